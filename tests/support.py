@@ -20,6 +20,10 @@ ALL_TABLES = (*STORE, *DATED, *FEEDS, IMPORT_LINE, SEARCH_REQUEST)
 Tables = Mapping[Table, Sequence[tuple]]
 
 
+class Stop(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
