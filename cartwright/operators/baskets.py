@@ -1,202 +1,160 @@
-"""What sells together, computed exactly without squaring the largest orders.
+"""What sells together, computed exactly without squaring the large orders.
 
-A basket is the set of distinct products of one order. An order of a million products has
-half a trillion pairs, so each operator here has its own way of not listing them.
+A basket is the set of distinct products of one order. Only small baskets are paired outright,
+which costs a bounded number of rows per line. A basket of a million products would have half
+a trillion pairs, so each operator has its own exact way of not listing those.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import find_hot_keys, lookup, salted_join
-from cartwright.operators.ranking import first_per_group, top_per_group
-from cartwright.operators.sizing import shuffle_partitions
+from cartwright.operators.frames import stack
+from cartwright.operators.joins import lookup
+from cartwright.operators.ranking import top_per_group
+from cartwright.operators.sizing import shuffle_partitions, spread
+from cartwright.parallel import run_together
 from cartwright.sources.scratch import materialize
 
-# Pairing a basket up to this size costs less than avoiding it would.
-SMALL_BASKET = 64
-# A basket above this size is summed across tasks instead of within one.
-GIANT_BASKET = 100_000
-# Scores of up to this many products, 16 bytes each, are broadcast.
-_BROADCAST_SCORES = 1_000_000
-_ITERATIONS_PER_CUT = 5
-
+# Pairing an order of up to this many lines costs less than avoiding it would.
+SMALL_BASKET = 32
 
-def baskets(lines: DataFrame) -> DataFrame:
-    """One stored row per ``order_id`` and ``product_id``, with the ``size`` of the basket."""
-    members = lines.select("order_id", "product_id").distinct()
-    sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes, "order_id", keys_like=lines))
+_PAIR = ["product_a", "product_b"]
 
 
-def frequent_pairs(members: DataFrame, min_orders: int, small: int = SMALL_BASKET) -> DataFrame:
-    """The pairs of products that at least ``min_orders`` of the baskets hold together.
+@dataclass(frozen=True)
+class Baskets:
+    """All baskets, stored in two forms.
 
-    This is prefix filtering (Chaudhuri et al., ICDE 2006). Every product sets its
-    ``min_orders - 1`` largest baskets aside. A frequent pair still meets in a basket that
-    neither has set aside, and its count is completed by looking into those few.
-
-    Returns:
-        ``product_a`` below ``product_b``, ``pair_orders``, and the numbers of baskets that
-        hold each, ``orders_a`` and ``orders_b``.
+    Attributes:
+        small: One row per order of up to ``limit`` lines: ``order_id`` and its ``products``.
+        large: One row per product of the other orders: ``order_id``, ``product_id`` and the
+            ``size`` of the basket.
     """
-    large = members.where(F.col("size") > small)
-    aside = (
-        top_per_group(large, ["product_id"], [F.desc("size"), "order_id"], min_orders - 1)
-        .groupBy("product_id")
-        .agg(F.collect_list("order_id").alias("aside"))
-    )
-    products = materialize(
-        members.groupBy("product_id")
-        .agg(F.count("*").alias("orders"))
-        .where(F.col("orders") >= min_orders)
-        .join(aside, "product_id", "left")
-        .withColumn("aside", F.coalesce("aside", F.array()))
-    )
 
-    paired = (
-        lookup(members.where(F.col("size") > 1), products.drop("orders"), "product_id")
-        .where(~F.array_contains("aside", F.col("order_id")))
-        .select("order_id", "size", "product_id", F.size("aside").alias("unseen"))
-    )
-    meetings = _meet_in_baskets(
-        paired.toDF("order_id", "size", "product_a", "unseen_a"),
-        "product_a",
-        paired.toDF("order_id", "size", "product_b", "unseen_b"),
-        "product_b",
-        small,
-    )
-    candidates = materialize(
-        meetings.where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("seen"), F.min(F.least("unseen_a", "unseen_b")).alias("unseen"))
-        .where(F.col("seen") + F.col("unseen") >= min_orders)
-    )
-    return _complete_counts(candidates, products, large).where(F.col("pair_orders") >= min_orders)
+    small: DataFrame
+    large: DataFrame
+    limit: int
+
+    @classmethod
+    def of(cls, lines: DataFrame, limit: int = SMALL_BASKET) -> "Baskets":
+        lines = lines.select("order_item_id", "order_id", "product_id")
+        long_orders = lines.groupBy("order_id").count().where(F.col("count") > limit)
+        long_orders = materialize(long_orders.select("order_id"))
+        small = (
+            lookup(lines, long_orders, "order_id", "left_anti")
+            .groupBy("order_id")
+            .agg(F.collect_set("product_id").alias("products"))
+        )
+        long_lines = lookup(lines, long_orders, "order_id", "left_semi")
+
+        def store_large() -> DataFrame:
+            members = materialize(long_lines.select("order_id", "product_id").distinct())
+            sizes = members.groupBy("order_id").agg(F.count("*").alias("size"))
+            return materialize(lookup(members, sizes, "order_id"))
+
+        stored = run_together(lines.sparkSession, lambda: materialize(small), store_large)
+        return cls(*stored, limit)
+
+    def count(self) -> int:
+        return self.small.count() + self.large.select("order_id").distinct().count()
+
+    def members(self) -> DataFrame:
+        """All baskets in the form of the large ones."""
+        product, size = F.explode("products").alias("product_id"), F.size("products").alias("size")
+        return stack([self.small.select("order_id", product, size), self.large])
+
+    def small_pairs(self) -> DataFrame:
+        """``product_a`` below ``product_b``, once for each small basket that holds both."""
+        return (
+            spread(self.small, "order_id")
+            .select("products", F.explode("products").alias("product_a"))
+            .select("product_a", F.explode("products").alias("product_b"))
+            .where(F.col("product_a") < F.col("product_b"))
+        )
 
+    def meet(self, left: DataFrame, left_key: str, right: DataFrame, right_key: str) -> DataFrame:
+        """Join two selections from the large baskets, cutting each basket into a grid of tasks."""
+        partitions = shuffle_partitions(left.sparkSession)
+        strips = F.least(F.ceil(F.col("size") / self.limit), F.lit(partitions)).cast("int")
+        cell = ["order_id", "_row", "_column"]
 
-def _complete_counts(candidates: DataFrame, products: DataFrame, large: DataFrame) -> DataFrame:
-    """Add to each pair the baskets that one product has set aside and the other is in."""
-    pairs = candidates
-    for side in "ab":
-        described = products.toDF(f"product_{side}", f"orders_{side}", f"aside_{side}")
-        pairs = lookup(pairs, described, f"product_{side}", keys_like=candidates)
+        def place(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
+            placed = rows.withColumn(own, F.pmod(F.hash(key), strips))
+            placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), strips - 1)))
+            return placed.drop("size").repartition(partitions, *cell)
 
-    def ask(orders: Column, product: str) -> Column:
-        wanted = F.col(product).alias("product_id")
-        return F.transform(orders, lambda order: F.struct(order.alias("order_id"), wanted))
+        rows = place(left, left_key, "_row", "_column")
+        columns = place(right, right_key, "_column", "_row")
+        return rows.join(columns.hint("merge"), cell).drop("_row", "_column")
 
-    questions = F.concat(
-        ask(F.col("aside_a"), "product_b"), ask(F.array_except("aside_b", "aside_a"), "product_a")
-    )
-    pair = ["product_a", "product_b", "orders_a", "orders_b", "seen"]
-    probes = pairs.select(*pair, F.inline_outer(F.when(F.col("unseen") > 0, questions)))
-    return (
-        lookup(probes, large, ["order_id", "product_id"], "left")
-        .groupBy(pair)
-        .agg((F.col("seen") + F.count("size")).alias("pair_orders"))
-        .select("product_a", "product_b", "pair_orders", "orders_a", "orders_b")
-    )
 
+def frequent_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
+    """The pairs of products that at least ``min_orders`` baskets hold together.
 
-def neighbour_counts(members: DataFrame, small: int = SMALL_BASKET) -> DataFrame:
-    """The exact ``neighbour_count`` of every product that shares a basket with another.
+    This is prefix filtering (Chaudhuri et al., ICDE 2006). Every product sets up to
+    ``min_orders - 1`` of its largest baskets aside. A frequent pair still meets in a basket
+    that neither has set aside, and its count is completed by looking into those few.
 
-    A product's largest basket is counted by its size alone. Its other baskets are merged as
-    bitmaps, 64 product ids to the word, and add the bits that the largest lacks.
+    Returns:
+        ``product_a`` below ``product_b``, ``pair_orders``, the numbers of baskets that hold
+        each, ``orders_a`` and ``orders_b``, and the pair's ``lift``.
     """
-    shared = members.where(F.col("size") > 1)
-    largest = materialize(
-        first_per_group(shared, ["product_id"], [F.desc("size"), "order_id"]).select(
-            "product_id", F.col("order_id").alias("largest"), (F.col("size") - 1).alias("inside")
-        )
+    if min_orders < 1:
+        raise ValueError("a pair needs at least one order")
+    members = baskets.members()
+
+    def describe(pairs: DataFrame, products: DataFrame, trait: str) -> DataFrame:
+        for side in "ab":
+            key = f"product_{side}"
+            keys = members.select(F.col("product_id").alias(key))
+            traits = products.toDF(key, f"{trait}_{side}")
+            pairs = lookup(pairs, traits, key, "left", keys_like=keys)
+        return pairs
+
+    aside = materialize(
+        top_per_group(baskets.large, ["product_id"], [F.desc("size"), "order_id"], min_orders - 1)
+        .groupBy("product_id")
+        .agg(F.collect_list("order_id").alias("aside"))
     )
-    words = materialize(
-        shared.groupBy("order_id", "size", F.shiftright("product_id", 6).alias("word")).agg(
-            F.expr("bit_or(shiftleft(1L, int(product_id & 63))) AS bits")
-        )
+    seen = stack([baskets.small_pairs(), _open_pairs(baskets, aside)]).groupBy(_PAIR).count()
+    at_most_unseen = F.least(*(F.zeroifnull(F.array_size(f"aside_{side}")) for side in "ab"))
+    questions = F.concat(
+        _is_in(F.col("aside_a"), "product_b"),
+        _is_in(F.array_except("aside_b", "aside_a"), "product_a"),
     )
-    others = lookup(shared, largest.drop("inside"), "product_id")
-    others = others.where(F.col("order_id") != F.col("largest"))
-    merged = (
-        _meet_in_baskets(others, "product_id", words, "word", small)
-        .groupBy("product_id", "largest", "word")
-        .agg(F.bit_or("bits").alias("bits"))
+    candidates = materialize(
+        describe(seen, aside, "aside")
+        .where(F.col("count") + at_most_unseen >= min_orders)
+        .select(*_PAIR, "count", questions.alias("questions"))
     )
-    known = words.select(F.col("order_id").alias("largest"), "word", F.col("bits").alias("known"))
-    outside = (
-        merged.join(known, ["largest", "word"], "left")
-        .groupBy("product_id")
-        .agg(F.expr("sum(bit_count(bits & ~coalesce(known, 0L))) AS outside"))
+
+    asked = candidates.select(*_PAIR, F.inline("questions"))
+    unseen = lookup(asked, baskets.large, ["order_id", "product_id"], "left_semi")
+    frequent = (
+        stack([candidates.drop("questions"), unseen.select(*_PAIR, F.lit(1).alias("count"))])
+        .groupBy(_PAIR)
+        .agg(F.sum("count").alias("pair_orders"))
+        .where(F.col("pair_orders") >= min_orders)
     )
-    count = F.col("inside") + F.zeroifnull("outside")
-    return largest.join(outside, "product_id", "left").select(
-        "product_id", count.alias("neighbour_count")
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("pair_orders") * float(baskets.count()) / by_chance
+    return describe(frequent, members.groupBy("product_id").count(), "orders").select(
+        *_PAIR, "pair_orders", "orders_a", "orders_b", lift.alias("lift")
     )
 
 
-def _meet_in_baskets(
-    left: DataFrame, left_key: str, right: DataFrame, right_key: str, tile: int
-) -> DataFrame:
-    """Join two sides on their basket, cutting a large basket into a grid of separate tasks."""
-    partitions = shuffle_partitions(left.sparkSession)
-    strips = F.least(F.ceil(F.col("size") / tile), F.lit(partitions)).cast("int")
-    cell = ["order_id", "_row", "_column"]
-
-    def place(rows: DataFrame, key: str, own: str, every: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.hash(key), strips))
-        placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), strips - 1)))
-        return placed.drop("size").repartition(partitions, *cell)
+def _open_pairs(baskets: Baskets, aside: DataFrame) -> DataFrame:
+    """The pairs in each large basket among the products that have not set it aside."""
+    closed = aside.select("product_id", F.explode("aside").alias("order_id"))
+    members = baskets.large.join(closed, ["order_id", "product_id"], "left_anti")
+    one, other = (members.withColumnRenamed("product_id", name) for name in _PAIR)
+    met = baskets.meet(one, "product_a", other, "product_b")
+    return met.where(F.col("product_a") < F.col("product_b")).select(_PAIR)
 
-    rows = place(left, left_key, "_row", "_column")
-    columns = place(right, right_key, "_column", "_row")
-    return rows.join(columns.hint("merge"), cell).drop("_row", "_column")
 
-
-def page_rank(
-    members: DataFrame, iterations: int, damping: float, giant: int = GIANT_BASKET
-) -> DataFrame:
-    """The weighted PageRank ``score`` of products, linked once by each basket that they share.
-
-    The links are never listed. A product offers the same share of its score along each of
-    them, so what it takes from a basket is the sum of the basket's offers less its own. An
-    iteration therefore costs one pass over the basket members.
-    """
-    shared = members.where(F.col("size") > 1)
-    links = F.sum(F.col("size") - 1).alias("links")
-    scores = materialize(shared.groupBy("product_id").agg(links))
-    products = max(scores.count(), 1)
-    scores = scores.withColumn("score", F.lit(1 / products))
-
-    ordinary = shared.where(F.col("size") <= giant)
-    giants = shared.where(F.col("size") > giant)
-    hot_orders = None if giants.isEmpty() else find_hot_keys(giants, ["order_id"])
-    if products <= _BROADCAST_SCORES:
-        hot_products = None
-        partitions = shuffle_partitions(members.sparkSession)
-        ordinary = ordinary.repartition(partitions, "order_id").sortWithinPartitions("order_id")
-        ordinary.persist().count()
-    else:
-        hot_products = find_hot_keys(shared, ["product_id"])
-
-    def with_offers(rows: DataFrame, current: DataFrame) -> DataFrame:
-        offers = current.select("product_id", (F.col("score") / F.col("links")).alias("offer"))
-        if hot_products is None:
-            return rows.join(F.broadcast(offers), "product_id")
-        return salted_join(rows, offers, hot_products)
-
-    basket_offer = F.sum("offer").over(Window.partitionBy("order_id"))
-    score = (1 - damping) / products + damping * F.sum(F.col("offered") - F.col("offer"))
-    try:
-        for iteration in range(1, iterations + 1):
-            offered = with_offers(ordinary, scores).withColumn("offered", basket_offer)
-            if hot_orders is not None:
-                offers = with_offers(giants, scores)
-                sums = offers.groupBy("order_id").agg(F.sum("offer").alias("offered"))
-                offered = offered.unionByName(salted_join(offers, sums, hot_orders))
-            scores = offered.groupBy("product_id").agg(links, score.alias("score"))
-            # Giant baskets use the scores three times, which would triple the plan each time.
-            if hot_orders is not None or (iterations - iteration) % _ITERATIONS_PER_CUT == 0:
-                scores = materialize(scores)
-    finally:
-        ordinary.unpersist()
-    return scores.select("product_id", "score")
+def _is_in(orders: Column, product: str) -> Column:
+    """For each of the orders, the basket member to look for."""
+    wanted = F.col(product).alias("product_id")
+    return F.transform(orders, lambda order: F.struct(order.alias("order_id"), wanted))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.joins import narrow
 from cartwright.operators.ranking import last_per_group
 
 
@@ -16,8 +17,9 @@ def classify_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str])
     values = F.struct(*(column for column in stored.columns if column not in key))
     before = F.col("_before")
     action = F.when(before.isNull(), "inserted").otherwise("updated")
+    earlier = narrow(stored.select(*key, values.alias("_before")), incoming, key)
     return (
-        incoming.join(stored.select(*key, values.alias("_before")), list(key), "left")
+        incoming.join(earlier, list(key), "left")
         .where(~before.eqNullSafe(values))
         .select(*stored.columns, action.alias("action"))
     )

@@ -7,9 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, narrow
 from cartwright.operators.ranking import first_per_group
 from cartwright.sources.schema import Table
+from cartwright.sources.scratch import materialize
 
 LOADED = "loaded"
 DUPLICATE_KEY = "duplicate_key"
@@ -78,11 +79,9 @@ def with_outcome(
     """
     row_id = arrival[-1]
     sound = checked.where(F.isnull("fault")).select(*key, *arrival)
-    winners = (
-        first_per_group(sound, key, arrival)
-        .join(stored.select(*key), list(key), "left_anti")
-        .select(row_id, F.lit(LOADED).alias("outcome"))
-    )
+    first = materialize(first_per_group(sound, key, arrival).select(*key, row_id))
+    winners = first.join(narrow(stored.select(*key), first, key), list(key), "left_anti")
+    winners = winners.select(row_id, F.lit(LOADED).alias("outcome"))
     outcome = F.coalesce("fault", "outcome", F.lit(DUPLICATE_KEY))
     return checked.join(winners, row_id, "left").withColumn("outcome", outcome).drop("fault")
 
@@ -102,10 +101,10 @@ def audit(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
 
 
 def key_clashes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that would be null or repeated after an append, with each side's row count."""
+    """The incoming keys that would be null or repeated once stored, with each side's rows."""
     is_stored = F.col("is_stored")
     return (
-        stored.select(*key, F.lit(True).alias("is_stored"))
+        narrow(stored.select(*key, F.lit(True).alias("is_stored")), incoming, key)
         .unionByName(incoming.select(*key, F.lit(False).alias("is_stored")))
         .groupBy(*key)
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.sizing import fits_broadcast, shuffle_partitions
+from cartwright.sources.scratch import materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 8
@@ -78,11 +79,12 @@ def lookup(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension.
 
-    The dimension is broadcast if its size is within the session's limit. Otherwise both
-    sides are shuffled, with the hot keys salted.
+    A side whose size is within the session's limit is broadcast. Otherwise both sides are
+    shuffled, with the hot keys salted.
 
     Args:
         facts: The many side, cut to the columns needed. Identical rows share a salt, so it
@@ -90,14 +92,28 @@ def lookup(
         dimension: The side with few rows per key.
         on: The columns that both sides share.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        keys_like: Rows with the same hot keys as ``facts`` that are cheaper to sample.
+        keys_like: Rows that are cheaper to read and have every key of ``facts``, about as often.
+        costly: Store the facts before sampling them, rather than compute them twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how!r}")
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
-    sampled = facts if keys_like is None else keys_like
-    if fits_broadcast(sampled):
-        return facts.join(dimension, on, how)
-    return salted_join(facts, dimension, find_hot_keys(sampled, on), how)
+    keys = facts if keys_like is None else keys_like
+    if fits_broadcast(keys):
+        return facts.join(narrow(dimension, keys, on), on, how)
+    if costly:
+        keys = facts = materialize(facts)
+    return salted_join(facts, narrow(dimension, keys, on), find_hot_keys(keys, on), how)
+
+
+def narrow(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the rows of a large table whose key is not wanted, if that can be done in its scan.
+
+    Spark cannot broadcast the side that an outer or anti join keeps, so checking a small
+    delivery against the store would shuffle the whole store. Its keys can be broadcast.
+    """
+    if fits_broadcast(table) or not fits_broadcast(keys := wanted.select(*on)):
+        return table
+    return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")

@@ -32,8 +32,8 @@ def quick_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's row, null and distinct counts, and its extremes as text."""
-    cells, names = _cells(tables, _as_identity)
-    counts = cells.dropna(how="all", subset=["number", "text"]).distinct().groupBy("slot").count()
+    cells, names = _cells(tables)
+    counts = cells.distinct().groupBy("slot").count()
     distinct = counts.select(*names, F.col("count").alias("distinct_count"))
     return (
         _per_column(tables, _row_count, _null_count, _extremes)
@@ -44,9 +44,10 @@ def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def common_values(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
-    """Every column's ``k`` most frequent values as text, with their share of the table's rows."""
-    cells, names = _cells(tables, lambda field: [_as_text(F.col(field.name), field).alias("value")])
-    counts = cells.dropna().groupBy("slot", "value").agg(F.count("*").alias("row_count"))
+    """The ``k`` most frequent values of text and integer columns, with their share of the rows."""
+    cells, names = _cells(tables)
+    counts = cells.groupBy(cells.columns).agg(F.count("*").alias("row_count"))
+    counts = counts.withColumn("value", F.coalesce("text", F.col("number").cast("string")))
     sizes = stack_named({name: rows.groupBy().count() for name, rows in tables.items()})
     return (
         top_per_group(counts, ["slot"], [F.desc("row_count"), "value"], k)
@@ -122,8 +123,8 @@ def _as_identity(field: StructField) -> list[Column]:
     return [F.expr(f"bigint({number}) AS number"), F.expr(f"string({text}) AS text")]
 
 
-def _cells(tables: Mapping[str, DataFrame], encode: Measures) -> tuple[DataFrame, list[Column]]:
-    """One row per value, and the expressions that name its table and column.
+def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, list[Column]]:
+    """One row per non-null value, and the expressions that name its table and column.
 
     The rows carry a small ``slot`` number through the shuffle in place of the two names.
     """
@@ -131,7 +132,7 @@ def _cells(tables: Mapping[str, DataFrame], encode: Measures) -> tuple[DataFrame
 
     def unpivot(name: str, rows: DataFrame) -> DataFrame:
         values = [
-            F.struct(F.lit(slots.index((name, field.name))).alias("slot"), *encode(field))
+            F.struct(F.lit(slots.index((name, field.name))).alias("slot"), *_as_identity(field))
             for field in rows.schema
         ]
         return rows.select(F.inline(F.array(*values)))
@@ -140,4 +141,5 @@ def _cells(tables: Mapping[str, DataFrame], encode: Measures) -> tuple[DataFrame
         F.get(F.lit(list(labels)), "slot").alias(column)
         for column, labels in zip(_COLUMN, zip(*slots))
     ]
-    return stack(unpivot(name, rows) for name, rows in tables.items()), names
+    cells = stack(unpivot(name, rows) for name, rows in tables.items())
+    return cells.dropna(how="all", subset=["number", "text"]), names

@@ -10,7 +10,7 @@ from cartwright.functions.dates import Period, utc_day
 from cartwright.operators.constraints import ConstraintError, audit
 from cartwright.operators.frames import stack_named
 from cartwright.operators.joins import lookup
-from cartwright.parallel import run_each
+from cartwright.parallel import run_each, run_together
 from cartwright.sources.journal import forget_loads
 from cartwright.sources.months import DEFAULT, LISTED_MONTHS, PARTITION, MonthTable, month_names
 from cartwright.sources.readers import read_table
@@ -33,22 +33,29 @@ def build_dated_facts(
     A line without an order, or whose price does not fit the narrower type, is quarantined
     and never clipped. Returns the written lines.
     """
+    warehouse = Warehouse(spark, store_dir)
     orders = read_table(spark, data_dir, ORDERS).withColumn("order_date", utc_day("order_date"))
     days = orders.select("order_id", "order_date")
-    price = F.col("unit_price").try_cast(DATED_ORDER_ITEM.types["unit_price"])
-    reason = F.when(F.isnull("order_date"), "orphan").when(price.isNull(), "price_too_wide")
-    lines = lookup(read_table(spark, data_dir, ORDER_ITEM), days, "order_id", "left")
-    accepted = lines.where(reason.isNull()).withColumn("unit_price", price)
-    refused = lines.where(reason.isNotNull()).select(*ORDER_ITEM.columns, reason.alias("reason"))
-    outputs = {
-        DATED_ORDER.name: orders,
-        DATED_ORDER_ITEM.name: accepted.select(DATED_ORDER_ITEM.columns),
-        f"{DATED_ORDER_ITEM.name}-build-quarantine": refused,
-    }
-    warehouse = Warehouse(spark, store_dir)
-    drafts = run_each(spark, lambda name: warehouse.draft(name, outputs[name]), outputs)
-    for name, draft in zip(outputs, drafts):
-        warehouse.publish(name, draft)
+    lines = read_table(spark, data_dir, ORDER_ITEM)
+    price, narrow = F.col("unit_price"), DATED_ORDER_ITEM.types["unit_price"]
+    bound = 10 ** (narrow.precision - narrow.scale)
+    fits = (price > -bound) & (price < bound)
+    dated = lookup(lines.where(fits), days, "order_id").withColumn("unit_price", price.cast(narrow))
+    order_draft, line_draft, fitting = run_together(
+        spark,
+        lambda: warehouse.draft(DATED_ORDER.name, orders),
+        lambda: warehouse.draft(DATED_ORDER_ITEM.name, dated.select(DATED_ORDER_ITEM.columns)),
+        lines.where(fits).count,
+    )
+
+    refused = {"price_too_wide": lines.where(~fits)}
+    # Finding the orphans takes a second join, so it runs only when the counts show some.
+    if warehouse.read(DATED_ORDER_ITEM.name, line_draft).count() < fitting:
+        refused["orphan"] = lookup(lines.where(fits), days, "order_id", "left_anti")
+    quarantine = stack_named(refused, "reason").select(*ORDER_ITEM.columns, "reason")
+    warehouse.replace(f"{DATED_ORDER_ITEM.name}-build-quarantine", quarantine)
+    warehouse.publish(DATED_ORDER.name, order_draft)
+    warehouse.publish(DATED_ORDER_ITEM.name, line_draft)
     return warehouse.read(DATED_ORDER_ITEM.name)
 
 

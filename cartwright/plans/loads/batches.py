@@ -7,7 +7,7 @@ the verdicts follow in order from those few rows.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.constraints import DUPLICATE_KEY, value_fault
 from cartwright.operators.frames import stack, stack_named
+from cartwright.operators.joins import narrow
 from cartwright.parallel import run_each
 from cartwright.plans.loads.target import LoadTarget
 from cartwright.sources.journal import Journal
@@ -161,24 +162,24 @@ def _findings(
     On the ``key`` finding, ``shared_with`` marks the batches that have one of the same keys.
     """
 
-    def batches_per(*columns: str) -> DataFrame:
-        return rows.groupBy(*columns).agg(F.bit_or("bit").alias("bit"))
+    def match(columns: Sequence[str], stored: DataFrame) -> DataFrame:
+        batches = rows.groupBy(*columns).agg(F.bit_or("bit").alias("bit"))
+        return batches.join(narrow(stored, rows, columns), list(columns), "left")
 
     def report(found: DataFrame, mask: Column, *findings: Column) -> DataFrame:
         return found.select(mask.alias("mask"), F.explode(F.array(*findings)).alias("finding"))
 
     bit = F.col("bit")
     stored_keys = target.current(table).select(*table.key, F.lit(DUPLICATE_KEY).alias("clash"))
-    keys = batches_per(*table.key).join(stored_keys, list(table.key), "left")
     reports = [
         report(rows, bit, F.lit("row"), value_fault(table)),
-        report(keys, bit, F.lit("key"), F.col("clash")),
+        report(match(table.key, stored_keys), bit, F.lit("key"), F.col("clash")),
     ]
     for column, parent in table.parents.items():
         parents = target.current(parent).select(column, F.lit(-1).cast("long").alias("seen_by"))
         if parent in new_parents:
             parents = parents.unionByName(new_parents[parent])
-        wanted = batches_per(column).where(F.isnotnull(column)).join(parents, column, "left")
+        wanted = match([column], parents).where(F.isnotnull(column))
         unmet = bit.bitwiseAND(F.bitwise_not(F.zeroifnull("seen_by")))
         reports.append(report(wanted, unmet, F.lit("orphan")))
 

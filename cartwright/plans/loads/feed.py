@@ -91,8 +91,9 @@ def append_to_month_partitions(
     def store() -> None:
         orders.append(dated(loaded(journal.owed_to(orders.name))), journal.step)
 
-    judged = orders.route(dated(target.sort_out(journal, target.source(STAGED_ORDER), judge, store)))
-    arrivals = judged.groupBy(PARTITION).agg(
+    judged = target.sort_out(journal, target.source(STAGED_ORDER), judge, store)
+    routed = orders.route(dated(judged))
+    arrivals = routed.groupBy(PARTITION).agg(
         F.count_if(F.col("outcome") == LOADED).alias("rows_added"),
         F.count_if(F.col("outcome") == DUPLICATE_KEY).alias("rows_skipped"),
     )

@@ -9,8 +9,8 @@ from cartwright.operators.frames import stack_named
 from cartwright.operators.joins import lookup
 from cartwright.operators.statistics import quick_profile
 from cartwright.parallel import run_each
-from cartwright.plans.loads.target import LoadTarget
 from cartwright.sources.journal import forget_loads
+from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT, PRODUCT, STORE, Table
 from cartwright.sources.warehouse import Warehouse
 
@@ -25,11 +25,8 @@ def rebuild_store(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     parent is stored wholly or not at all, every table can be checked at the same time against
     the input, and the verdicts combined afterwards.
     """
-    target = LoadTarget(spark, data_dir, store_dir)
-    warehouse = target.warehouse
-    if warehouse.root == str(data_dir).rstrip("/"):
-        raise ValueError("a store cannot be rebuilt from itself, since it is emptied first")
-    inputs = {table: target.source(table) for table in STORE}
+    warehouse = Warehouse(spark, store_dir)
+    inputs = _inputs_for(warehouse, data_dir)
     empty_store(warehouse)
 
     audits = stack_named({table.name: audit(table, inputs.get) for table in STORE})
@@ -48,8 +45,8 @@ def rebuild_store(spark: SparkSession, data_dir: str, *, store_dir: str | None =
 
     input_rows = F.col("row_count")
     bad_rows = F.when(F.col("table_name").isin(orphaned), input_rows).otherwise(F.col("bad_rows"))
-    checked = audits.select("table_name", input_rows.alias("input_rows"), bad_rows.alias("bad_rows"))
-    return checked.join(collect_statistics(warehouse), "table_name")
+    found = audits.select("table_name", input_rows.alias("input_rows"), bad_rows.alias("bad_rows"))
+    return found.join(collect_statistics(warehouse), "table_name")
 
 
 def empty_store(warehouse: Warehouse) -> None:
@@ -87,11 +84,8 @@ def sample_store(
 
     Returns each picked customer's numbers of orders, lines and payments in the copy.
     """
-    target = LoadTarget(spark, data_dir, store_dir)
-    warehouse = target.warehouse
-    if warehouse.root == str(data_dir).rstrip("/"):
-        raise ValueError("a sample cannot take the place of the store that it is drawn from")
-    inputs = {table: target.source(table) for table in STORE}
+    warehouse = Warehouse(spark, store_dir)
+    inputs = _inputs_for(warehouse, data_dir)
     picked = Draws(seed, "customer_id").uniform("sample") < fraction
     inputs[CUSTOMER] = inputs[CUSTOMER].where(picked)
     empty_store(warehouse)
@@ -120,3 +114,10 @@ def sample_store(
         )
     )
     return customers.select("customer_id").join(counts, "customer_id", "left").fillna(0)
+
+
+def _inputs_for(warehouse: Warehouse, data_dir: str) -> dict[Table, DataFrame]:
+    """The input tables, opened before the store is emptied so that a wrong path is harmless."""
+    if warehouse.is_at(data_dir):
+        raise ValueError("a store cannot be filled from itself, because it is emptied first")
+    return {table: read_table(warehouse.spark, data_dir, table) for table in STORE}

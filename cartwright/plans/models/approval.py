@@ -26,6 +26,7 @@ _TRAITS = ["payment_method", "hour", "log_amount", "is_late"]
 # About the variance of one label; it turns a unit prior on each weight into a ridge penalty.
 _LABEL_VARIANCE = 0.2
 _MAX_LOGIT = 12.0
+_DECIMALS = 4
 
 
 def predict_payment_approval(
@@ -84,8 +85,9 @@ def train(warehouse: Warehouse, payments: DataFrame, orders: DataFrame) -> None:
             maxIter=8,
             tol=1e-3,
         ).fit(examples)
-        model["intercept"] = fit.intercept
-        model["weights"] = dict(zip(features, fit.coefficients.toArray().tolist()))
+        # Further digits only reflect the order in which tasks finished, and would not repeat.
+        model["intercept"] = round(fit.intercept, _DECIMALS)
+        model["weights"] = dict(zip(features, fit.coefficients.toArray().round(_DECIMALS).tolist()))
     warehouse.publish(MODEL, draft, properties=model)
 
 

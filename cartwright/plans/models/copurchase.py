@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import instant
-from cartwright.operators.baskets import baskets, frequent_pairs, neighbour_counts, page_rank
+from cartwright.operators.baskets import Baskets, frequent_pairs
 from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
+from cartwright.operators.network import ProductNetwork
 from cartwright.operators.ranking import number_rows, top_per_group
 from cartwright.operators.sizing import shuffle_partitions
 from cartwright.parallel import run_together
@@ -14,9 +15,14 @@ from cartwright.sources.readers import read_table
 from cartwright.sources.schema import ORDER_ITEM, ORDERS
 from cartwright.sources.scratch import materialize
 
-# An association rule needs this many orders, and this share of its first product's orders.
+# What makes an association rule: its orders, its share of the first product's orders, its lift.
 _RULE_ORDERS = 3
-_RULE_CONFIDENCE = 0.02
+_RULE_CONFIDENCE = 0.1
+_RULE_LIFT = 2.0
+# Added to the count below a ratio, so that a few observations do not look like a certainty.
+_SMOOTHING = 10
+# How much a buyer's own history weighs against what everybody buys.
+_TASTE_WEIGHT = 0.25
 _RANKS_PER_ROW = 1024
 
 
@@ -27,22 +33,18 @@ def products_bought_together(
 
     A lift above 1 means that the two meet more often than their popularity alone explains.
     """
-    lines = read_table(spark, data_dir, ORDER_ITEM)
-    all_orders = lines.agg(F.count_distinct("order_id").cast("double")).scalar()
-    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    pairs = frequent_pairs(baskets(lines), min_orders)
-    return pairs.withColumn("lift", F.col("pair_orders") * all_orders / by_chance)
+    return frequent_pairs(Baskets.of(read_table(spark, data_dir, ORDER_ITEM)), min_orders)
 
 
 def rank_products_by_copurchase(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score products by their PageRank in the network of products bought together."""
-    members = baskets(read_table(spark, data_dir, ORDER_ITEM))
+    network = ProductNetwork.of(Baskets.of(read_table(spark, data_dir, ORDER_ITEM)))
     neighbours, scores = run_together(
         spark,
-        lambda: materialize(neighbour_counts(members)),
-        lambda: page_rank(members, iterations, damping),
+        lambda: materialize(network.neighbour_counts()),
+        lambda: network.page_rank(iterations, damping),
     )
     return neighbours.join(scores, "product_id")
 
@@ -50,60 +52,87 @@ def rank_products_by_copurchase(
 def recommend_products(
     spark: SparkSession, data_dir: str, *, learn_before: str = "2025-01-01", k: int = 10
 ) -> DataFrame:
-    """Recommend to each buyer the products most likely to be in their next order.
+    """Recommend to each buyer the products most likely to be their next new purchase.
 
-    A product scores by its share of all purchases, plus the mean confidence of the
-    association rules that lead to it from what the buyer has. Nothing is recommended that
-    the buyer has already, and only orders before ``learn_before`` are looked at.
+    A product scores by its share of all purchases, plus the confidence of the association
+    rules that lead to it from what the buyer has, weighted by how often they bought that.
+    Only orders before ``learn_before`` are looked at.
     """
     orders = read_table(spark, data_dir, ORDERS).where(F.col("order_date") < instant(learn_before))
     lines = read_table(spark, data_dir, ORDER_ITEM)["order_item_id", "order_id", "product_id"]
-    history = lookup(lines, orders.select("order_id", "customer_id"), "order_id")
-    history = materialize(history.drop("order_item_id"))
-
-    def learn_tastes() -> tuple[DataFrame, DataFrame]:
-        owned = materialize(history.select("customer_id", "product_id").distinct())
-        buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-        ranked = number_rows(buyers, [F.desc("buyers"), "product_id"])
-        share = F.col("buyers") / max(owned.count(), 1)
-        return owned, ranked.select("position", "product_id", share.alias("share"))
-
-    (owned, popular), rules = run_together(spark, learn_tastes, lambda: _rules(history))
-    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("owns"))
-    rules = lookup(rules, popular.select(F.col("product_id").alias("implied"), "share"), "implied")
-    by_rule = lookup(owned, materialize(rules), "product_id").select(
-        "customer_id", F.col("implied").alias("product_id"), "share", "confidence"
+    history = materialize(lookup(lines, orders.select("order_id", "customer_id"), "order_id"))
+    (owned, popular), rules = run_together(spark, lambda: _tastes(history), lambda: _rules(history))
+
+    shares = popular.select(F.col("product_id").alias("implied"), "share")
+    rules = materialize(lookup(rules, shares, "implied"))
+    by_rule = lookup(owned["customer_id", "product_id", "weight"], rules, "product_id").select(
+        "customer_id",
+        F.col("implied").alias("product_id"),
+        "share",
+        (F.col("weight") * F.col("confidence")).alias("affinity"),
     )
-    # However many of the best sellers a buyer owns, this many leave at least k over.
-    by_rank = lookup(_ranks_up_to(sizes, k), popular, "position").drop("position")
-    unowned = (
-        stack([by_rule, by_rank, owned.withColumn("is_owned", F.lit(True))])
+    by_rank = lookup(_ranks_to_offer(owned, k), popular, "position", costly=True).drop("position")
+    excluded = owned.select("customer_id", "product_id", F.lit(True).alias("is_owned"))
+    score = F.max("share") + _TASTE_WEIGHT * F.zeroifnull(F.sum("affinity"))
+    scored = (
+        stack([by_rule, by_rank, excluded])
         .groupBy("customer_id", "product_id")
-        .agg(*(F.max(name).alias(name) for name in ("share", "is_owned")), F.sum("confidence"))
-        .where(F.isnull("is_owned"))
+        .agg(score.alias("score"), F.count("is_owned").alias("owned"))
+        .where(F.col("owned") == 0)
     )
-    score = F.col("share") + F.zeroifnull("sum(confidence)") / F.col("owns")
-    scored = lookup(unowned, sizes, "customer_id", keys_like=owned).withColumn("score", score)
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], k)
     return best.select("customer_id", "position", "product_id")
 
 
-def _rules(lines: DataFrame) -> DataFrame:
-    """The share, ``confidence``, of a product's orders that also hold the ``implied`` product."""
-    both_ways = frequent_pairs(baskets(lines), _RULE_ORDERS).selectExpr(
-        "stack(2, product_a, product_b, pair_orders / orders_a,"
-        " product_b, product_a, pair_orders / orders_b) AS (product_id, implied, confidence)"
+def _tastes(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each buyer owns, and how popular each product is.
+
+    An owned product has its ``weight`` among the buyer's lines, its ``position`` by number of
+    buyers, and the count of products that the buyer ``owns``.
+    """
+    bought = materialize(history.groupBy("customer_id", "product_id").count())
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    share = (F.col("buyers") / max(bought.count(), 1)).alias("share")
+    ranked = number_rows(buyers, [F.desc("buyers"), "product_id"])
+    popular = materialize(ranked.select("product_id", "position", share))
+
+    sizes = bought.groupBy("customer_id").agg(
+        F.count("*").alias("owns"), F.sum("count").alias("lines")
+    )
+    weight = (F.col("count") / (F.col("lines") + _SMOOTHING)).alias("weight")
+    owned = lookup(bought, popular.drop("share"), "product_id")
+    owned = lookup(owned, sizes, "customer_id", keys_like=bought)
+    owned = owned.select("customer_id", "product_id", weight, "position", "owns")
+    return materialize(owned), popular
+
+
+def _rules(history: DataFrame) -> DataFrame:
+    """The ``confidence`` that an order with one product also holds the ``implied`` one."""
+    pairs = frequent_pairs(Baskets.of(history), _RULE_ORDERS).where(F.col("lift") > _RULE_LIFT)
+    both_ways = pairs.selectExpr(
+        "pair_orders",
+        "stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)"
+        " AS (product_id, implied, orders)",
     )
-    return materialize(both_ways.where(F.col("confidence") >= _RULE_CONFIDENCE))
+    together, orders = F.col("pair_orders"), F.col("orders")
+    confidence = (together / (orders + _SMOOTHING)).alias("confidence")
+    rules = both_ways.where(together >= _RULE_CONFIDENCE * orders)
+    return materialize(rules.select("product_id", "implied", confidence))
 
 
-def _ranks_up_to(sizes: DataFrame, extra: int) -> DataFrame:
-    """Every ``position`` from 1 to a buyer's ``owns`` plus ``extra``, a long run in many tasks."""
-    first, last = F.col("first"), F.col("owns") + extra
-    starts = F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))
+def _ranks_to_offer(owned: DataFrame, k: int) -> DataFrame:
+    """For each buyer, enough of the first ``position``s that ``k`` of them are not owned.
+
+    Whoever owns n products lacks ``k`` of the first n + k, so only owned ones among those
+    push the list further down. A long run of positions is produced by several tasks.
+    """
+    depth = k + F.count_if(F.col("position") <= F.col("owns") + k)
+    first, last = F.col("first"), F.col("depth")
     run = F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), last))
     return (
-        sizes.withColumn("first", F.explode(starts))
-        .repartition(shuffle_partitions(sizes.sparkSession), "customer_id", "first")
+        owned.groupBy("customer_id")
+        .agg(depth.alias("depth"))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        .repartition(shuffle_partitions(owned.sparkSession), "customer_id", "first")
         .select("customer_id", F.explode(run).alias("position"))
     )

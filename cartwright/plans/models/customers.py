@@ -62,17 +62,19 @@ def segment_customers(
             total("total_amount").alias("total_spent"),
         )
     )
-    latest_day = buyers.agg(F.max("last_day")).first()[0]
-    measures = ["recency_days", "order_count", "total_spent"]
+    spent = F.greatest("total_spent", F.lit(0))
+    traits = F.struct("last_day", "order_count", spent.alias("spent"))
+    latest_day, differ = buyers.agg(F.max("last_day"), F.min(traits) != F.max(traits)).first()
     buyers = buyers.withColumn("recency_days", (latest_day or 0) - F.col("last_day"))
-    if latest_day is None:
-        return buyers.select("customer_id", *measures, F.lit(0).alias("segment"))
+    shown = ["customer_id", "recency_days", "order_count", "total_spent"]
+    if not differ:
+        return buyers.select(*shown, F.lit(0).alias("segment"))
 
-    logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in measures]
-    points = buyers.withColumn("logs", array_to_vector(F.array(*logs)))
+    logs = F.array(F.log1p("recency_days"), F.log1p("order_count"), F.log1p(spent))
+    points = buyers.withColumn("logs", array_to_vector(logs))
     scale = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
-    model = Pipeline(stages=[scale, KMeans(k=segments, seed=seed, maxIter=60, tol=0.01)]).fit(points)
+    cluster = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01)
+    model = Pipeline(stages=[scale, cluster]).fit(points)
     spending = [(centre[-1], n) for n, centre in enumerate(model.stages[-1].clusterCenters())]
-    numbering = F.lit([sorted(spending).index(cluster) for cluster in spending])
-    segment = F.get(numbering, "prediction").alias("segment")
-    return model.transform(points).select("customer_id", *measures, segment)
+    numbering = F.lit([sorted(spending).index(centre) for centre in spending])
+    return model.transform(points).select(*shown, F.get(numbering, "prediction").alias("segment"))

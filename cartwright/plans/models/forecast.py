@@ -7,6 +7,7 @@ the shop as a whole, and the shop's forecast is then divided among the cities.
 from datetime import date
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,14 +75,9 @@ def forecast_series(history: np.ndarray, days: int) -> np.ndarray:
     """Continue daily totals, given in whole weeks, as recent level times weekday times season.
 
     The season is how the same stretch of earlier years compared with the weeks before it,
-    which takes in growth as well. Sale days, far above their surroundings, are ignored.
+    which takes in growth as well. Sale days are ignored throughout.
     """
-    day = np.arange(-len(history), 0)
-    nearby = np.convolve(np.pad(history, 14, mode="reflect"), np.full(29, 1 / 29), "valid")
-    usual = history <= 2 * nearby + 4 * np.sqrt(nearby)
-    # A weekday that stands out week after week is the rhythm, not a sale.
-    usual |= np.roll(~usual, 7) | np.roll(~usual, -7)
-
+    day, usual = np.arange(-len(history), 0), _usual_days(history)
     last_year = usual & (day >= -_YEAR)
     orders = np.bincount(day[last_year] % 7, history[last_year], 7) + _WEEKDAY_PRIOR
     weekday = orders / np.bincount(day[last_year] % 7, minlength=7)
@@ -96,3 +92,11 @@ def forecast_series(history: np.ndarray, days: int) -> np.ndarray:
             before += level(then - _RECENT_DAYS, _RECENT_DAYS)
             after += level(then, days)
     return level(-_RECENT_DAYS, _RECENT_DAYS) * weekday[np.arange(days) % 7] * after / before
+
+
+def _usual_days(history: np.ndarray) -> np.ndarray:
+    """Which days are not far above the same weekday of the four weeks on either side."""
+    weeks = history.reshape(-1, 7)
+    padded = np.pad(weeks, ((4, 4), (0, 0)), mode="reflect")
+    nearby = (sliding_window_view(padded, 9, axis=0).sum(axis=-1) - weeks) / 8
+    return (weeks <= 2 * nearby + 4 * np.sqrt(nearby + 1)).ravel()

@@ -32,8 +32,9 @@ def revenue_by_status_partitioned(
     much that is. The tables are built from ``data_dir`` if ``store_dir`` does not have them.
     """
     warehouse, period = Warehouse(spark, store_dir), Period.month(month)
-    orders, lines = run_each(spark, lambda table: MonthTable.open(warehouse, table, data_dir), DATED)
-    return _rank_statuses(orders.read_period(period), lines.read_period(period))
+    stored = run_each(spark, lambda table: MonthTable.open(warehouse, table, data_dir), DATED)
+    orders, lines = (table.read_period(period) for table in stored)
+    return _rank_statuses(orders, lines)
 
 
 def compare_revenue_forms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ The list is stored with the table, so that writers and readers always agree on i
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import Period
@@ -27,10 +27,6 @@ def month_names(months: Iterable[str]) -> list[str]:
     return [f"{start.year:04d}_{start.month:02d}" for start in starts]
 
 
-def _month_name(day: str) -> Column:
-    return F.translate(F.substring(F.col(day).cast("string"), 1, 7), "-", "_")
-
-
 @dataclass(frozen=True)
 class MonthTable:
     """The month-partitioned copy of ``table`` in a warehouse."""
@@ -60,9 +56,10 @@ class MonthTable:
 
     def route(self, rows: DataFrame, listed: Collection[str] | None = None) -> DataFrame:
         """Add the name of the partition that each row belongs to."""
-        month = _month_name("order_date")
-        has_own = month.isin(list(self.listed() if listed is None else listed))
-        return rows.withColumn(PARTITION, F.when(has_own, month).otherwise(DEFAULT))
+        names = self.listed() if listed is None else listed
+        entries = ", ".join(f"DATE'{name.replace('_', '-')}-01', '{name}'" for name in names)
+        own = f"try_element_at(map({entries}), trunc(order_date, 'month'))" if names else "NULL"
+        return rows.withColumn(PARTITION, F.coalesce(F.expr(own), F.lit(DEFAULT)))
 
     def replace(self, rows: DataFrame, months: Iterable[str] = LISTED_MONTHS) -> None:
         """Store rows afresh. Every task writes its own share, so no partition meets in one task."""
@@ -100,7 +97,8 @@ class MonthTable:
         rows = self.warehouse.read(self.name, default)
         if rows.where(F.col("order_date").isNotNull()).isEmpty():
             return
-        moved = rows.withColumn(PARTITION, F.coalesce(_month_name("order_date"), F.lit(DEFAULT)))
+        month = F.translate(F.substring(F.col("order_date").cast("string"), 1, 7), "-", "_")
+        moved = rows.withColumn(PARTITION, F.coalesce(month, F.lit(DEFAULT)))
         # Rebalancing gathers a small month into one file and splits a large one among tasks.
         draft = self.warehouse.draft(self.name, moved.hint("rebalance", PARTITION), PARTITION)
         new_months = {folder.rpartition("=")[2] for folder in draft.folders} - {DEFAULT}

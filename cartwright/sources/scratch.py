@@ -26,11 +26,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/cartwright-{application}/{purpose}-{uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of an iteration's state by a reliable checkpoint in the shared folder."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them back.
 
-    This cuts the lineage as ``checkpoint`` does, but later steps can also prune columns and
-    know the true size when they choose a join.
+    This costs a little more than a checkpoint, but later steps can prune columns and know the
+    true size when they choose a join.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")

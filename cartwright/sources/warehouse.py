@@ -57,6 +57,10 @@ class Warehouse:
         self.root = str(root or new_folder(spark, "store")).rstrip("/")
         self._files = Files(spark, self.root)
 
+    def is_at(self, location: str) -> bool:
+        theirs = Files(self.spark, str(location)).qualified(str(location))
+        return self._files.qualified(self.root) == theirs
+
     def version(self, name: str) -> Version:
         """The current version of a table; a blank one if it was never published."""
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.operators.trigrams import postings_of
-from cartwright.parallel import run_together
 from cartwright.plans.layouts.access import email_texts
 from cartwright.sources.readers import stream_table
 from cartwright.sources.schema import CUSTOMER
@@ -41,14 +40,15 @@ def stream_email_trigrams(
     )
 
     def extend(batch: DataFrame, step: Step) -> None:
+        if warehouse.has_taken(LIVE_TRIGRAMS, step):
+            return
         postings = postings_of(email_texts(batch), "customer_id")
-        entries = postings.sortWithinPartitions("trigram", "customer_id")
-        counts = postings.select("trigram", F.lit(1), "customer_id", "customer_id")
-        run_together(
-            spark,
-            lambda: warehouse.append(LIVE_TRIGRAMS, entries, step),
-            lambda: frequencies.add(counts.toDF(*frequencies.schema.names), step),
-        )
+        draft = warehouse.draft(LIVE_TRIGRAMS, postings.sortWithinPartitions(postings.columns))
+        written = warehouse.read(LIVE_TRIGRAMS, draft)
+        counts = written.select("trigram", F.lit(1), "customer_id", "customer_id")
+        frequencies.add(counts.toDF(*frequencies.schema.names), step)
+        earlier = warehouse.version(LIVE_TRIGRAMS).folders
+        warehouse.publish(LIVE_TRIGRAMS, draft, keep=earlier, step=step)
 
     customers = stream_table(spark, data_dir, CUSTOMER, files_per_batch)
     catch_up(customers, warehouse, LIVE_TRIGRAMS, extend)
