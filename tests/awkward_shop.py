@@ -13,7 +13,9 @@ from decimal import Decimal
 from cartwright.sources import schema
 from tests.support import Tables, utc
 
-CITIES = ["Aldea", "aldea", "Aldea ", "", "Bahía", "Bahi\u0301a", "Ｚona", "🙂ville", "Cerro", "Delta"]
+CITIES = [
+    "Aldea", "aldea", "Aldea ", "", "Bahía", "Bahi\u0301a", "Ｚona", "🙂ville", "Cerro", "Delta",
+]
 CATEGORIES = ["Electrónica", "Electrónica", "Electro\u0301nica", "electrónica", "Hogar", ""]
 WORDS = [
     "lámpara", "LÁMPARA", "Talla 42", "４２", "a_b", "axb", "100%", "c:\\d", "İzmir", "ΟΔΟΣ", "🙂🙂",
@@ -36,6 +38,7 @@ DAYS = [
 ]
 MICRO, HOUR = timedelta(microseconds=1), timedelta(hours=1)
 SHIFTS = [0 * HOUR, 0 * HOUR, MICRO, -MICRO, HOUR, 3 * HOUR, 3 * HOUR + MICRO, 5 * HOUR, 50 * HOUR]
+QUANTITIES = [1, 1, 2, 3, 0, -1, 2**31 - 1]
 AMOUNTS = ["0.00", "0.01", "10.00", "10.00", "20.00", "35.55", "-0.01", "99999999.99"]
 
 CSV_IDS = ["", '""', "007", "-1", "+5", " 5", "１２", "9223372036854775807", "9223372036854775808"]
@@ -47,7 +50,8 @@ CSV_PRICES = [
 CSV_TIMES = [
     "2025-03-09T08:15:00-05:00", "2024-02-29T23:59:59Z", "2025-02-29T00:00:00Z", "", '""',
     "2025-01-01T24:00:00Z", "2025-01-01T00:00:60Z", "2025-01-01T00:00:00+18:00", "2025-01-01",
-    "2025-01-01T00:00:00+18:01", "2025-01-01 00:00:00Z", "2025-01-01T00:00:00", '"1500-03-01T00:00:00Z"',
+    "2025-01-01T00:00:00+18:01", "2025-01-01 00:00:00Z", "2025-01-01T00:00:00",
+    '"1500-03-01T00:00:00Z"',
 ]
 
 
@@ -77,7 +81,7 @@ def awkward_shop(seed: int = 7) -> Tables:
 
     def line(line_id: int, orders: Sequence[int]) -> tuple:
         price = Decimal("100000000.00") if rng.random() < 0.02 else amount()
-        return line_id, skewed(orders), skewed(product_ids), pick([1, 1, 2, 3, 0, -1, 2**31 - 1]), price
+        return line_id, skewed(orders), skewed(product_ids), pick(QUANTITIES), price
 
     def payment(payment_id: int, order_id: int, placed: datetime) -> tuple:
         method = pick(["CARD", "card", "", "CASH"])
@@ -115,7 +119,9 @@ def awkward_shop(seed: int = 7) -> Tables:
             for n, day in dated_keys
         ],
         schema.DATED_ORDER_ITEM: dated_lines + dated_lines[:40],
-        schema.STAGED_ORDER: staged(200, lambda: pick([order(skewed(fed_order_ids)), pick(orders)])),
+        schema.STAGED_ORDER: staged(
+            200, lambda: pick([order(skewed(fed_order_ids)), pick(orders)])
+        ),
         schema.STAGED_ORDER_ITEM: staged(
             300, lambda: line(3 * 10**9 + skewed(range(1300, 1100, -1)), fed_order_ids)
         ),

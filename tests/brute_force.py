@@ -90,10 +90,8 @@ def import_products(tables: Tables) -> list[tuple]:
             price = Decimal(fields[3]).quantize(Decimal("0.01"), ROUND_HALF_UP)
             if price < 10**10:
                 after[key] = (key, fields[1], fields[2], price)
-    return [
-        (*row, "inserted" if key not in before else "unchanged" if row == before[key] else "updated")
-        for key, row in after.items()
-    ]
+    actions = {key: "unchanged" if after[key] == row else "updated" for key, row in before.items()}
+    return [(*row, actions.get(key, "inserted")) for key, row in after.items()]
 
 
 def append_batches(tables: Tables) -> tuple[list[tuple], Tables]:

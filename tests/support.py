@@ -1,16 +1,19 @@
 """Writing small tables, and comparing a job's result with its SQL definition."""
 
+import io
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cartwright.definitions import sql_definition
 from cartwright.sources.schema import DATED, FEEDS, IMPORT_LINE, SEARCH_REQUEST, STORE, Table
@@ -28,19 +31,24 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-def write_file(path: Path, table: Table, rows: Iterable[tuple]) -> None:
-    records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema)), path)
+def to_arrow(schema: StructType, rows: Iterable[tuple]) -> pa.Table:
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(to_arrow(StructType.fromDDL(columns), rows))
 
 
 def deliver(folder: Path, tables: Tables, files: int = 1) -> str:
     """Add rows to the exports in a folder, dealt out over a number of new files per table."""
     for table, rows in tables.items():
-        export = Path(folder) / f"{table.export_name}.parquet"
-        first = len(list(export.glob("*.parquet")))
+        path = Path(folder) / f"{table.export_name}.parquet"
+        path.mkdir(parents=True, exist_ok=True)
+        first = len(data_files(path))
         for number in range(files):
-            write_file(export / f"part-{first + number:03d}.parquet", table, rows[number::files])
+            part = to_arrow(table.schema, rows[number::files])
+            pq.write_table(part, path / f"part-{first + number:03d}.parquet")
     return str(folder)
 
 
@@ -53,13 +61,13 @@ def tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def rows_of(rows: DataFrame) -> list[tuple]:
     """The rows in order, with instants in UTC whatever the zone of the machine or session."""
-    return tuples(frame.toArrow())
+    return tuples(rows.toArrow())
 
 
-def bag(frame: DataFrame) -> Counter:
-    return Counter(rows_of(frame))
+def bag(rows: DataFrame) -> Counter:
+    return Counter(rows_of(rows))
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -73,8 +81,25 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def read_export(data_dir: str, table: Table) -> list[tuple]:
-    return tuples(run_sql(data_dir, f"FROM {table.export_name}"))
+def read_exports(data_dir: str, *tables: Table) -> Tables:
+    return {table: tuples(run_sql(data_dir, f"FROM {table.export_name}")) for table in tables}
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows leave the file scan of a simple read, which is what skipping reduces."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
 
 
 def assert_meets_definition(job: Callable, result: DataFrame, data_dir: str) -> None:
