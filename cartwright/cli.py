@@ -7,17 +7,30 @@ from collections.abc import Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import DataFrame, SparkSession
+
 import cartwright
+from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.session import build_session
 from cartwright.sources.parquet import parquet_writer
+from cartwright.sources.readers import register_views
+
+
+def sql(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS") -> DataFrame:
+    """Run a Spark SQL statement, with every table of the folder as a view."""
+    register_views(spark, data_dir)
+    return spark.sql(query)
+
+
+COMMANDS = {name: getattr(cartwright, name) for name in cartwright.__all__}
+COMMANDS |= {"compact_table": compact_table, "sql": sql}
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser("cartwright", description=cartwright.__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in cartwright.__all__:
-        job = getattr(cartwright, name)
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -33,7 +46,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(
                     "--" + option.name.replace("_", "-"),
                     default=option.default,
-                    help=None if option.default is None else "default: %(default)s",
+                    required=option.default is option.empty,
+                    help=None if option.default in (None, option.empty) else "default: %(default)s",
                     **_conversion(option.annotation),
                 )
     return parser
@@ -53,7 +67,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and write its result or print the first rows of it."""
     options = vars(build_parser().parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
-    result = getattr(cartwright, job)(build_session(), **options)
+    result = COMMANDS[job](build_session(), **options)
     if output:
         parquet_writer(result).save(output)
     else:

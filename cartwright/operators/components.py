@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup
+from cartwright.operators.sizing import measured
 from cartwright.sources.scratch import materialize
 
 
@@ -20,7 +21,7 @@ def link_by_value(rows: DataFrame, node: str, value: Sequence[str]) -> DataFrame
     """
     nodes = rows.select(*value, F.col(node).alias("node"))
     roots = nodes.groupBy(*value).agg(F.min("node").alias("root"), F.count("*").alias("count"))
-    shared = roots.where(F.col("count") > 1).drop("count")
+    shared = measured(roots.where(F.col("count") > 1).drop("count"))
     return lookup(nodes, shared, value).select("node", "root")
 
 

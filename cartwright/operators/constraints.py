@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import lookup, narrow
-from cartwright.operators.ranking import first_per_group
+from cartwright.operators.sizing import fits_broadcast, measured
 from cartwright.sources.schema import Table
-from cartwright.sources.scratch import materialize
 
 LOADED = "loaded"
 DUPLICATE_KEY = "duplicate_key"
@@ -60,30 +59,52 @@ def with_fault(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
         table: The declaration to check against.
         read: Gives the rows of a parent table, whose key must be unique.
     """
-    checked, flags = rows, []
+    checked, orphaned = rows, []
     for column, parent in table.parents.items():
-        flags.append(f"_known_{column}")
-        keys = read(parent).select(column, F.lit(True).alias(flags[-1]))
-        checked = lookup(checked, keys, column, "left", keys_like=rows)
-    fault = value_fault(table).when(any_null(flags), "orphan")
+        keys, flag = read(parent).select(column), f"_listed_{column}"
+        if fits_broadcast(keys):
+            orphaned.append(F.isnull(flag))
+        else:
+            # The missing keys are usually few, so marking those spares the rows a shuffle.
+            wanted = rows.select(column).distinct()
+            keys = measured(wanted.join(narrow(keys, rows, [column]), column, "left_anti"))
+            orphaned.append(F.isnotnull(flag))
+        listed = keys.withColumn(flag, F.lit(True))
+        checked = lookup(checked, listed, column, "left", keys_like=rows)
+    fault = value_fault(table).when(any_of(orphaned), "orphan")
     return checked.select(*rows.columns, fault.alias("fault"))
 
 
 def with_outcome(
-    checked: DataFrame, stored: DataFrame, key: Sequence[str], arrival: Sequence[str]
+    checked: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    arrival: Sequence[str],
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Replace ``fault`` by ``outcome``: the fault, else ``loaded`` or ``duplicate_key``.
 
     A key that is not stored yet goes to the first sound row that brings it, so a faulty row
     never blocks a later one. The last of the ``arrival`` columns must identify a row.
+    ``keys_like`` is as for ``lookup``.
     """
-    row_id = arrival[-1]
-    sound = checked.where(F.isnull("fault")).select(*key, *arrival)
-    first = materialize(first_per_group(sound, key, arrival).select(*key, row_id))
-    winners = first.join(narrow(stored.select(*key), first, key), list(key), "left_anti")
-    winners = winners.select(row_id, F.lit(LOADED).alias("outcome"))
-    outcome = F.coalesce("fault", "outcome", F.lit(DUPLICATE_KEY))
-    return checked.join(winners, row_id, "left").withColumn("outcome", outcome).drop("fault")
+    keys_like = checked if keys_like is None else keys_like
+    row_id, taken = F.col(arrival[-1]), F.isnotnull("_taken")
+    first = F.min_by(row_id, F.struct(*arrival))
+    stored_keys = narrow(stored.select(*key, F.lit(True).alias("_taken")), keys_like, key)
+    # Only the keys that are stored or repeated need to be joined back to the rows.
+    contested = measured(
+        checked.where(F.isnull("fault"))
+        .groupBy(*key)
+        .agg(first.alias("_first"), F.count("*").alias("count"))
+        .join(stored_keys, list(key), "left")
+        .where(taken | (F.col("count") > 1))
+        .select(*key, "_first", "_taken")
+    )
+    fresh = F.when(taken | (row_id != F.col("_first")), DUPLICATE_KEY).otherwise(LOADED)
+    kept = [column for column in checked.columns if column != "fault"]
+    judged = lookup(checked, contested, key, "left", keys_like=keys_like)
+    return judged.select(*kept, F.coalesce("fault", fresh).alias("outcome"))
 
 
 def audit(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
@@ -96,7 +117,8 @@ def audit(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
         .groupBy(*table.key)
         .agg(F.count("*").alias("rows"), F.count("fault").alias("faulty"))
     )
-    bad = F.when(F.col("rows") > 1, F.col("rows")).otherwise(F.col("faulty"))
+    repeated = F.col("rows") > 1 if table.key else F.lit(False)
+    bad = F.when(repeated, F.col("rows")).otherwise(F.col("faulty"))
     return per_key.agg(F.sum("rows").alias("row_count"), F.sum(bad).alias("bad_rows")).fillna(0)
 
 

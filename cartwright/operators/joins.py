@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.sizing import fits_broadcast, shuffle_partitions
-from cartwright.sources.scratch import materialize
+from cartwright.operators.sizing import fits_broadcast, measured, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 8
@@ -100,12 +99,12 @@ def lookup(
     on = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
+    if costly:
+        facts = measured(facts)
     keys = facts if keys_like is None else keys_like
     if fits_broadcast(keys):
-        return facts.join(narrow(dimension, keys, on), on, how)
-    if costly:
-        keys = facts = materialize(facts)
-    return salted_join(facts, narrow(dimension, keys, on), find_hot_keys(keys, on), how)
+        return facts.join(dimension if how == "inner" else narrow(dimension, keys, on), on, how)
+    return salted_join(facts, dimension, find_hot_keys(keys, on), how)
 
 
 def narrow(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.sources.scratch import materialize
+
 _BYTES_PER_BUSY_TASK = 16 * 2**20
 
 
@@ -16,6 +18,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The same rows, stored first unless they are already known to fit a broadcast.
+
+    Spark's estimate ignores what a filter or an aggregate takes away. This is for a side
+    that is likely to be small, so that its join is chosen by its true size.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

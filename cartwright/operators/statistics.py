@@ -14,6 +14,8 @@ from cartwright.operators.ranking import top_per_group
 SKETCH_BITS = 14
 # Quantile sketches misplace a value by no more than one row in this many.
 _QUANTILE_ACCURACY = 2000
+# One task merges the sketches of all others, so their number must not grow with the table.
+_MAX_SKETCHES = 10_000
 
 _COLUMN = ["table_name", "column_name"]
 
@@ -63,11 +65,12 @@ def histogram_bounds(rows: DataFrame, value: Column) -> DataFrame:
     fractions = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
     inner = F.percentile_approx(value, fractions, _QUANTILE_ACCURACY)
     bounds = F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))
-    return rows.agg(bounds.alias("bounds")).select(F.posexplode("bounds").alias("percent", "bound"))
+    sketched = rows.coalesce(_MAX_SKETCHES).agg(bounds.alias("bounds"))
+    return sketched.select(F.posexplode("bounds").alias("percent", "bound"))
 
 
 def _per_column(tables: Mapping[str, DataFrame], *measures: Measures) -> DataFrame:
-    def measure(rows: DataFrame) -> DataFrame:
+    def describe(rows: DataFrame) -> DataFrame:
         columns = [
             F.struct(
                 F.lit(field.name).alias("column_name"),
@@ -75,9 +78,10 @@ def _per_column(tables: Mapping[str, DataFrame], *measures: Measures) -> DataFra
             )
             for field in rows.schema
         ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        totals = rows.coalesce(_MAX_SKETCHES).agg(F.array(*columns).alias("columns"))
+        return totals.select(F.inline("columns"))
 
-    return stack_named({name: measure(rows) for name, rows in tables.items()})
+    return stack_named({name: describe(rows) for name, rows in tables.items()})
 
 
 def _row_count(_: StructField) -> list[Column]:

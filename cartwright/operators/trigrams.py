@@ -13,7 +13,7 @@ from cartwright.functions.text import ngrams
 from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import first_per_group, top_per_group
-from cartwright.operators.sizing import spread
+from cartwright.operators.sizing import measured, spread
 from cartwright.sources.scratch import materialize
 
 # A term of four or more code points is represented by the widest of these windows that it fills.
@@ -49,15 +49,10 @@ def find_all(terms: DataFrame, texts: DataFrame, postings: DataFrame, id_column:
     texts' own short runs. Longer terms are found by ``_find_long``.
     """
     length = F.length("term")
-    short_runs = _runs(spread(texts, id_column), id_column, (0, 1, 2)).toDF("term", id_column)
-    trigram_runs = postings.withColumnRenamed("trigram", "term")
-    return stack(
-        [
-            lookup(short_runs, terms.where(length < 3), "term", "left_semi"),
-            lookup(trigram_runs, terms.where(length == 3), "term", "left_semi"),
-            _find_long(terms.where(length > 3), texts, postings, id_column),
-        ]
-    )
+    short_runs = _runs(spread(texts, id_column), id_column, (0, 1, 2))
+    runs = short_runs.union(postings.select("trigram", id_column)).toDF("term", id_column)
+    found_short = lookup(runs, measured(terms.where(length <= 3)), "term", "left_semi")
+    return found_short.unionByName(_find_long(terms.where(length > 3), texts, postings, id_column))
 
 
 def _find_long(
@@ -70,7 +65,8 @@ def _find_long(
     16 code points around that trigram is selective enough to join on.
     """
     anchors = materialize(_anchors(terms, postings))
-    listed = lookup(postings, anchors.select("trigram").distinct(), "trigram", "left_semi")
+    rarest = measured(anchors.select("trigram").distinct())
+    listed = lookup(postings, rarest, "trigram", "left_semi")
     readable = texts.join(listed.select(id_column).distinct(), id_column, "left_semi")
     windows = _runs(spread(readable, id_column), id_column, _WINDOWS)
     candidates = lookup(
@@ -102,7 +98,8 @@ def _anchors(terms: DataFrame, postings: DataFrame) -> DataFrame:
 def _term_trigrams(terms: DataFrame, postings: DataFrame) -> DataFrame:
     """Each term's distinct trigrams, with the ``count`` of texts that have them."""
     trigrams = terms.select("term", F.explode(ngrams("term", 3)).alias("trigram"))
-    return lookup(trigrams, postings.groupBy("trigram").count(), "trigram", "left").fillna(0)
+    counts = measured(postings.groupBy("trigram").count())
+    return lookup(trigrams, counts, "trigram", "left").fillna(0)
 
 
 def _runs(texts: DataFrame, id_column: str, widths: Sequence[int]) -> DataFrame:

@@ -14,12 +14,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators.constraints import DUPLICATE_KEY, value_fault
+from cartwright.operators.constraints import DUPLICATE_KEY, ConstraintError, value_fault
 from cartwright.operators.frames import stack, stack_named
 from cartwright.operators.joins import narrow
 from cartwright.parallel import run_each
 from cartwright.plans.loads.target import LoadTarget
-from cartwright.sources.journal import Journal
+from cartwright.sources.journal import LOAD_NO, Journal
 from cartwright.sources.schema import (
     FEEDS,
     ORDERS,
@@ -78,7 +78,7 @@ def append_batches(
     target.adopt(*STORE)
     ledger = Journal(target.warehouse, ORDERS.name, "batches")
     if not ledger.is_blank():
-        _deliver(target, ledger)
+        _deliver(target, ledger, resumed=True)
     more = True
     while more:
         wave = _next_wave(target, ledger)
@@ -99,15 +99,21 @@ def _next_wave(target: LoadTarget, ledger: Journal) -> _Wave:
     return _Wave(dict(per_batch.orderBy("batch_no").take(WAVE_SIZE)))
 
 
-def _deliver(target: LoadTarget, ledger: Journal) -> None:
+def _deliver(target: LoadTarget, ledger: Journal, resumed: bool = False) -> None:
     """Append the batches that the ledger's latest wave has accepted, parents first."""
+    step = ledger.step
+    accepted = ledger.rows().where((F.col(LOAD_NO) == step.number) & F.col("appended")).collect()
 
     def append(staged: Table) -> None:
-        table = FEEDS[staged]
-        owed = ledger.owed_to(table.name).where(F.col("table_name") == staged.name)
-        accepted = [verdict.batch_no for verdict in owed.where("appended").collect()]
-        rows = target.source(staged).where(F.col("batch_no").isin(accepted))
-        target.warehouse.append(table.name, rows.select(table.columns), ledger.step)
+        table, warehouse = FEEDS[staged], target.warehouse
+        if warehouse.has_taken(table.name, step):
+            return
+        sizes = {row.batch_no: row.batch_rows for row in accepted if row.table_name == staged.name}
+        rows = target.source(staged).where(F.col("batch_no").isin(list(sizes)))
+        draft = warehouse.draft(table.name, rows.select(table.columns))
+        if resumed and warehouse.read(table.name, draft).count() != sum(sizes.values()):
+            raise ConstraintError(f"batches of {staged.name} have changed since they were checked")
+        warehouse.extend(table.name, draft, step)
 
     append(STAGED_ORDER)
     run_each(target.spark, append, _CHILDREN)

@@ -45,7 +45,7 @@ def load_with_quarantine(
 
         def judge(rows: DataFrame) -> DataFrame:
             checked = with_fault(rows, table, target.current)
-            return with_outcome(checked, target.current(table), table.key, ARRIVAL)
+            return with_outcome(checked, target.current(table), table.key, ARRIVAL, keys_like=rows)
 
         judged = target.append(table, "load", target.source(staged), judge)
         return staged.name, judged.select("row_id", "outcome")

@@ -18,7 +18,7 @@ from cartwright.operators.constraints import ConstraintError, audit
 from cartwright.operators.frames import stack_named
 from cartwright.operators.ranking import nth_smallest
 from cartwright.parallel import run_each
-from cartwright.plans.loads.rebuild import AUDIT, collect_statistics, empty_store
+from cartwright.plans.loads.rebuild import collect_statistics, empty_store, record_audit
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import (
     CUSTOMER,
@@ -28,7 +28,6 @@ from cartwright.sources.schema import (
     PAYMENT,
     PAYMENT_WINDOW_MICROS,
     PRODUCT,
-    STORE,
     Table,
 )
 from cartwright.sources.warehouse import Warehouse
@@ -246,7 +245,7 @@ def generate_store(
         strict = replace(table, labels=_GENERATED_LABELS.get(table, table.labels))
         return audit(strict, lambda needed: written[needed.name])
 
-    audits = warehouse.replace(AUDIT, stack_named({table.name: check(table) for table in STORE}))
+    audits = record_audit(warehouse, check)
     if bad := [row.table_name for row in audits.collect() if row.bad_rows]:
         raise ConstraintError(f"generated rows break the constraints of {', '.join(bad)}")
     empty_store(warehouse)

@@ -1,5 +1,7 @@
 """Filling all five tables of a store at once: in full, or as a consistent sample."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +31,7 @@ def rebuild_store(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     inputs = _inputs_for(warehouse, data_dir)
     empty_store(warehouse)
 
-    audits = stack_named({table.name: audit(table, inputs.get) for table in STORE})
-    audits = warehouse.replace(AUDIT, audits)
+    audits = record_audit(warehouse, lambda table: audit(table, inputs.get))
     refused = {row.table_name for row in audits.collect() if row.bad_rows}
     orphaned = []
     for table in STORE:
@@ -56,6 +57,12 @@ def empty_store(warehouse: Warehouse) -> None:
         forget_loads(warehouse, table.name)
 
 
+def record_audit(warehouse: Warehouse, check: Callable[[Table], DataFrame]) -> DataFrame:
+    """Check the five tables side by side, and store one row of findings for each."""
+    findings = run_each(warehouse.spark, lambda table: (table.name, check(table)), STORE)
+    return warehouse.replace(AUDIT, stack_named(dict(findings)))
+
+
 def collect_statistics(warehouse: Warehouse) -> DataFrame:
     """Store a profile of the five tables; return their ``stored_rows`` and their range of keys."""
     profile = quick_profile({table.name: warehouse.read(table.name) for table in STORE})

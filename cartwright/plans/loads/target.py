@@ -25,9 +25,13 @@ class LoadTarget:
         self.spark = spark
         self.data_dir = data_dir
         self.warehouse = Warehouse(spark, store_dir)
+        self._opened: dict[Table, DataFrame] = {}
 
     def source(self, table: Table) -> DataFrame:
-        return read_table(self.spark, self.data_dir, table)
+        """The table in ``data_dir`` as it was on first use; later files wait for the next run."""
+        if table not in self._opened:
+            self._opened.setdefault(table, read_table(self.spark, self.data_dir, table))
+        return self._opened[table]
 
     def current(self, table: Table) -> DataFrame:
         """The stored table, or the one in ``data_dir`` until there is one."""

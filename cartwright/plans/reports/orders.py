@@ -11,6 +11,7 @@ from cartwright.operators.ranking import top_per_group
 from cartwright.plans.reports.payments import payment_counts
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT, PRODUCT
+from cartwright.sources.scratch import checkpoint
 from cartwright.sources.warehouse import Warehouse
 
 
@@ -55,7 +56,7 @@ def orders_on_day_trunc(
 
 def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the calendar of daily orders, sales and year-to-date counts, empty days included."""
-    days = (
+    days = checkpoint(
         read_table(spark, data_dir, ORDERS)
         .groupBy(utc_day("order_date").alias("order_day"))
         .agg(F.count("*").alias("order_count"), F.sum("total_amount").alias("total_sales"))

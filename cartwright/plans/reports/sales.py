@@ -14,6 +14,7 @@ from cartwright.functions.dates import Period, calendar_months_between, utc_mont
 from cartwright.functions.money import line_revenue, total
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group
+from cartwright.operators.sizing import measured
 from cartwright.operators.statistics import SKETCH_BITS
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PRODUCT
@@ -85,7 +86,7 @@ def top_cities_by_category(
     k: int = 5,
 ) -> DataFrame:
     """Find the cities with the highest line revenue in one product category and year."""
-    chosen = products_in(read_table(spark, data_dir, PRODUCT), category)
+    chosen = measured(products_in(read_table(spark, data_dir, PRODUCT), category))
     per_order = revenue_per_order(read_table(spark, data_dir, ORDER_ITEM), chosen)
     orders, customers = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, CUSTOMER)
     return rank_city_revenue(per_order, orders, customers, year, k)
@@ -93,15 +94,12 @@ def top_cities_by_category(
 
 def top_cities_all_categories(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find the cities with the highest line revenue for every product category and year."""
-    per_order = (
-        _lines_with_category(spark, data_dir)
-        .groupBy("order_id", "category")
-        .agg(F.sum(line_revenue()).alias("revenue"))
-    )
+    lines = read_table(spark, data_dir, ORDER_ITEM)
+    placed = _orders_with_city(spark, data_dir)
     cities = (
-        per_order.join(_orders_with_city(spark, data_dir), "order_id")
+        lookup(_with_category(lines, data_dir), placed, "order_id", keys_like=lines)
         .groupBy("category", "order_year", "city")
-        .agg(total("revenue").alias("total_revenue"))
+        .agg(total(line_revenue()).alias("total_revenue"))
     )
     best = top_per_group(cities, ["category", "order_year"], [F.desc("total_revenue"), "city"], k)
     return best.select("category", "order_year", "position", "city", "total_revenue")
@@ -115,7 +113,7 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     The cube thus expands the finished cells, never the lines.
     """
     per_order = (
-        _lines_with_category(spark, data_dir)
+        _with_category(read_table(spark, data_dir, ORDER_ITEM), data_dir)
         .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
         .agg(F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
     )
@@ -168,9 +166,9 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _lines_with_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    categories = read_table(spark, data_dir, PRODUCT).select("product_id", "category")
-    return lookup(read_table(spark, data_dir, ORDER_ITEM), categories, "product_id")
+def _with_category(lines: DataFrame, data_dir: str) -> DataFrame:
+    categories = read_table(lines.sparkSession, data_dir, PRODUCT).select("product_id", "category")
+    return lookup(lines, categories, "product_id")
 
 
 def _orders_with_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def size(self, path: str) -> int:
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def stamp(self, path: str) -> str:
         """Text that changes when the file, or the files of the folder, are replaced."""
         content = self._system.getContentSummary(self._path(path))

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.sources.files import Files
-from cartwright.sources.schema import Table
+from cartwright.sources.schema import ALL_TABLES, Table
 from cartwright.sources.warehouse import Warehouse
 
 
@@ -22,6 +22,24 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(f"{data_dir}/{table.export_name}.parquet")
 
 
+def register_views(spark: SparkSession, data_dir: str) -> list[str]:
+    """Make every table in ``data_dir`` a temporary view for ``spark.sql``, and return the names.
+
+    Views take the tables' warehouse names, such as ``orders``, with ``_`` for any hyphen.
+    """
+    warehouse, files = Warehouse(spark, data_dir), Files(spark, str(data_dir))
+    views = {
+        table.name: read_table(spark, data_dir, table)
+        for table in ALL_TABLES
+        if files.exists(f"{data_dir}/{table.export_name}.parquet")
+    }
+    for name in filter(warehouse.exists, warehouse.names()):
+        views[name.replace("-", "_")] = warehouse.read(name)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return sorted(views)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

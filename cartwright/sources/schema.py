@@ -41,6 +41,7 @@ class Table:
         types: Its columns, in order.
         key: The columns that identify a row.
         optional: The columns that may be null.
+        stamped: The columns that take the load time when an insert leaves them out.
         minimums: The lowest allowed value of a column.
         labels: The only allowed values of a column.
         parents: The table that must hold a column's value in its own column of that name.
@@ -51,6 +52,7 @@ class Table:
     types: Mapping[str, DataType]
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    stamped: tuple[str, ...] = ()
     minimums: Mapping[str, int] = field(default_factory=dict)
     labels: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     parents: Mapping[str, "Table"] = field(default_factory=dict)
@@ -73,6 +75,7 @@ CUSTOMER = Table(
     "shop_customer",
     dict(customer_id=_ID, name=_TEXT, email=_TEXT, city=_TEXT, created_at=_INSTANT),
     key=("customer_id",),
+    stamped=("created_at",),
 )
 PRODUCT = Table(
     "product",
@@ -164,3 +167,5 @@ SEARCH_REQUEST = Table(
     dict(request_id=_ID, requested_at=_INSTANT, search_field=_TEXT, needle=_TEXT),
     optional=("search_field", "needle"),
 )
+
+ALL_TABLES = (*STORE, *DATED, *FEEDS, IMPORT_LINE, SEARCH_REQUEST)

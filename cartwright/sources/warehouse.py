@@ -148,7 +148,11 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows without touching the stored ones, unless the table has taken ``step``."""
         if not self.has_taken(name, step):
-            self.publish(name, self.draft(name, rows), keep=self.version(name).folders, step=step)
+            self.extend(name, self.draft(name, rows), step)
+
+    def extend(self, name: str, draft: Version, step: Step | None = None) -> None:
+        """Add a draft to what the table holds."""
+        self.publish(name, draft, keep=self.version(name).folders, step=step)
 
     def refresh(self, name: str, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived table unless it is already ``made_from`` the same inputs, and read it."""

@@ -47,8 +47,7 @@ def stream_email_trigrams(
         written = warehouse.read(LIVE_TRIGRAMS, draft)
         counts = written.select("trigram", F.lit(1), "customer_id", "customer_id")
         frequencies.add(counts.toDF(*frequencies.schema.names), step)
-        earlier = warehouse.version(LIVE_TRIGRAMS).folders
-        warehouse.publish(LIVE_TRIGRAMS, draft, keep=earlier, step=step)
+        warehouse.extend(LIVE_TRIGRAMS, draft, step)
 
     customers = stream_table(spark, data_dir, CUSTOMER, files_per_batch)
     catch_up(customers, warehouse, LIVE_TRIGRAMS, extend)

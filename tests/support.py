@@ -16,9 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cartwright.definitions import sql_definition
-from cartwright.sources.schema import DATED, FEEDS, IMPORT_LINE, SEARCH_REQUEST, STORE, Table
-
-ALL_TABLES = (*STORE, *DATED, *FEEDS, IMPORT_LINE, SEARCH_REQUEST)
+from cartwright.sources.schema import ALL_TABLES, Table
 
 Tables = Mapping[Table, Sequence[tuple]]
 

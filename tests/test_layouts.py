@@ -9,8 +9,11 @@ import cartwright
 from cartwright.functions.dates import Period
 from cartwright.operators.constraints import ConstraintError
 from cartwright.plans.layouts import access
+from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.sources.months import MonthTable
+from cartwright.sources.readers import read_table
 from cartwright.sources.schema import DATED_ORDER, DATED_ORDER_ITEM, ORDER_ITEM, ORDERS, PAYMENT
+from cartwright.sources.warehouse import Step
 from tests.support import (
     Stop,
     assert_meets_definition,
@@ -182,3 +185,22 @@ def test_bucketed_copies_join_without_a_shuffle(spark, sample_dir, warehouse, co
     for file in data_files(f"{warehouse.root}/bucketed_payments"):
         rows = tuples(pq.ParquetFile(file).read())
         assert rows == sorted(rows)
+
+
+def test_compaction_merges_small_folders_and_keeps_all_else(spark, awkward_dir, warehouse):
+    warehouse.append("numbers", spark.range(100_000))
+    (large,) = warehouse.version("numbers").folders
+    lines = MonthTable(warehouse, DATED_ORDER_ITEM)
+    lines.replace(read_table(spark, awkward_dir, DATED_ORDER_ITEM), months=["2024-08"])
+    for number in range(3):
+        warehouse.append("numbers", spark.range(5), Step("feed", number))
+        lines.append(lines.read().limit(30))
+
+    for name in ("numbers", lines.name):
+        before = bag(warehouse.read(name))
+        assert bag(compact_table(spark, warehouse.root, table=name, small_bytes=50_000)) == before
+        version = warehouse.version(name)
+        compact_table(spark, warehouse.root, table=name, small_bytes=50_000)
+        assert warehouse.version(name) == version and len(version.folders) == 2
+    assert large in warehouse.version("numbers").folders
+    assert warehouse.has_taken("numbers", Step("feed", 2)) and lines.listed() == ["2024_08"]

@@ -5,13 +5,15 @@ from decimal import Decimal
 import pytest
 
 import cartwright
-from cartwright.operators.constraints import audit
+from cartwright.operators.constraints import ConstraintError, audit
 from cartwright.plans.loads import batches
+from cartwright.plans.loads.inserts import insert
 from cartwright.plans.loads.rebuild import STATISTICS
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import (
     CUSTOMER,
     DATED_ORDER,
+    DATED_ORDER_ITEM,
     FEEDS,
     IMPORT_LINE,
     ORDER_ITEM,
@@ -23,6 +25,7 @@ from cartwright.sources.schema import (
     STAGED_PAYMENT,
     STORE,
 )
+from cartwright.sources.warehouse import Step
 from tests import brute_force
 from tests.support import (
     Stop,
@@ -65,6 +68,37 @@ def test_audit_counts_each_bad_row_once(spark, tmp_path):
     assert rows_of(audit(ORDER_ITEM, lambda table: read_table(spark, data_dir, table))) == [(6, 5)]
 
 
+def test_an_insert_casts_fills_in_and_is_all_or_nothing(spark, warehouse):
+    def customers(first, last, *more):
+        columns = ["int(id) AS customer_id", "id AS name", "'' AS email", "'Aldea' AS city"]
+        return spark.range(first, last + 1).selectExpr(*columns, *more)
+
+    def order(customer, status):
+        values = f"(1, {customer}, '2024-06-01T12:00:00Z', '{status}', 9.995)"
+        return spark.sql(f"VALUES {values}").toDF(*ORDERS.columns)
+
+    for _ in range(2):
+        insert(warehouse, CUSTOMER, customers(1, 2), load_time=NOON, step=Step("first", 1))
+    for table, rows in [
+        (CUSTOMER, customers(2, 3)),
+        (CUSTOMER, customers(3, 3, "NULL AS created_at")),
+        (ORDERS, order(3, "PAID")),
+        (ORDERS, order(1, "LOST")),
+    ]:
+        with pytest.raises(ConstraintError):
+            insert(warehouse, table, rows)
+    with pytest.raises(ValueError, match="colour"):
+        insert(warehouse, CUSTOMER, customers(3, 3, "1 AS colour"))
+    insert(warehouse, ORDERS, order(1, "PAID"))
+    expected = {CUSTOMER: [(n, str(n), "", "Aldea", NOON) for n in (1, 2)], ORDERS: TIDY[ORDERS]}
+    assert stored(warehouse, expected) == as_bags(expected)
+
+
+def test_a_table_without_a_key_takes_copies_and_nulls(spark, warehouse):
+    insert(warehouse, DATED_ORDER_ITEM, spark.range(2).selectExpr("-1 AS quantity"))
+    assert bag(warehouse.read(DATED_ORDER_ITEM.name)) == {(None, None, -1, None, None): 2}
+
+
 def test_rebuild_empties_a_bad_table_and_its_children_only(spark, tmp_path, warehouse, stop_before):
     tidy = export(tmp_path / "tidy", TIDY)
     stop_before(ORDER_ITEM.name)
@@ -242,6 +276,18 @@ def test_batches_that_depend_on_each_other_across_waves(spark, tmp_path, warehou
     assert reasons <= {row.reason for row in ledger}
 
 
+def test_rows_added_to_a_checked_batch_are_not_appended(spark, tmp_path, warehouse, stop_before):
+    feed = {STAGED_ORDER: [(1, 1, NOON, 2, 1, NOON, "PAID", TEN)]}
+    data_dir = export(tmp_path / "in", TIDY | feed)
+    stop_before(ORDERS.name, after=1)
+    with pytest.raises(Stop):
+        cartwright.append_batches(spark, data_dir, store_dir=warehouse.root)
+    deliver(data_dir, {STAGED_ORDER: [(2, 1, NOON, 3, 1, NOON, "LOST", TEN)]})
+    with pytest.raises(ConstraintError):
+        cartwright.append_batches(spark, data_dir, store_dir=warehouse.root)
+    assert stored(warehouse) == as_bags(TIDY)
+
+
 def test_a_sample_holds_all_that_belongs_to_its_customers(spark, tmp_path, sample_dir, warehouse):
     full = read_exports(sample_dir, *STORE)
     result = rows_of(cartwright.sample_store(spark, sample_dir, store_dir=warehouse.root))
