@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 import cartwright
 from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.session import build_session
-from cartwright.sources.parquet import parquet_writer
+from cartwright.sources.parquet import write_parquet
 from cartwright.sources.readers import register_views
 
 
@@ -69,6 +69,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
     result = COMMANDS[job](build_session(), **options)
     if output:
-        parquet_writer(result).save(output)
+        write_parquet(result, output)
     else:
         result.show(shown, truncate=False)

@@ -3,12 +3,15 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import lookup, narrow
-from cartwright.operators.sizing import fits_broadcast, measured
+from cartwright.operators.frames import stack, stack_named
+from cartwright.operators.idsets import id_count, keys_in, keys_not_in, pack
+from cartwright.operators.joins import lookup
+from cartwright.operators.sizing import measured
 from cartwright.sources.schema import Table
 
 LOADED = "loaded"
@@ -51,28 +54,31 @@ def value_fault(table: Table) -> Column:
     return fault
 
 
+def mark_orphans(
+    rows: DataFrame, parents: DataFrame, column: str, flag: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Add ``flag``: whether ``column`` holds an id that no parent row has. A null passes.
+
+    The missing ids are found first. They are usually few, which spares the rows a shuffle.
+    """
+    keys_like = rows if keys_like is None else keys_like
+    missing = measured(keys_not_in(keys_like, parents, [column])).withColumn(flag, F.lit(True))
+    return lookup(rows, missing, column, "left", keys_like=keys_like).fillna(False, flag)
+
+
 def with_fault(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
     """Add ``fault``: a row's ``value_fault``, else ``orphan`` if it lacks a parent, else null.
 
     Args:
         rows: The columns of ``table`` and any others, which are kept.
         table: The declaration to check against.
-        read: Gives the rows of a parent table, whose key must be unique.
+        read: Gives the rows of a parent table.
     """
-    checked, orphaned = rows, []
+    checked = rows
     for column, parent in table.parents.items():
-        keys, flag = read(parent).select(column), f"_listed_{column}"
-        if fits_broadcast(keys):
-            orphaned.append(F.isnull(flag))
-        else:
-            # The missing keys are usually few, so marking those spares the rows a shuffle.
-            wanted = rows.select(column).distinct()
-            keys = measured(wanted.join(narrow(keys, rows, [column]), column, "left_anti"))
-            orphaned.append(F.isnotnull(flag))
-        listed = keys.withColumn(flag, F.lit(True))
-        checked = lookup(checked, listed, column, "left", keys_like=rows)
-    fault = value_fault(table).when(any_of(orphaned), "orphan")
-    return checked.select(*rows.columns, fault.alias("fault"))
+        checked = mark_orphans(checked, read(parent), column, f"_no_{column}", keys_like=rows)
+    orphaned = any_of(F.col(f"_no_{column}") for column in table.parents)
+    return checked.select(*rows.columns, value_fault(table).when(orphaned, "orphan").alias("fault"))
 
 
 def with_outcome(
@@ -89,17 +95,19 @@ def with_outcome(
     ``keys_like`` is as for ``lookup``.
     """
     keys_like = checked if keys_like is None else keys_like
-    row_id, taken = F.col(arrival[-1]), F.isnotnull("_taken")
-    first = F.min_by(row_id, F.struct(*arrival))
-    stored_keys = narrow(stored.select(*key, F.lit(True).alias("_taken")), keys_like, key)
+    row_id, taken = F.col(arrival[-1]), F.col("_taken")
+    sound = checked.where(F.isnull("fault")).select(*key, *arrival, F.lit(False).alias("_taken"))
     # Only the keys that are stored or repeated need to be joined back to the rows.
     contested = measured(
-        checked.where(F.isnull("fault"))
+        stack([sound, keys_in(keys_like, stored, key).withColumn("_taken", F.lit(True))])
         .groupBy(*key)
-        .agg(first.alias("_first"), F.count("*").alias("count"))
-        .join(stored_keys, list(key), "left")
-        .where(taken | (F.col("count") > 1))
-        .select(*key, "_first", "_taken")
+        .agg(
+            F.min_by(row_id, F.struct(*arrival)).alias("_first"),
+            F.max(taken).alias("_taken"),
+            F.count("*").alias("count"),
+        )
+        .where(F.col("count") > 1)
+        .drop("count")
     )
     fresh = F.when(taken | (row_id != F.col("_first")), DUPLICATE_KEY).otherwise(LOADED)
     kept = [column for column in checked.columns if column != "fault"]
@@ -107,31 +115,34 @@ def with_outcome(
     return judged.select(*kept, F.coalesce("fault", fresh).alias("outcome"))
 
 
-def audit(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row: the table's ``row_count`` and its ``bad_rows``, which break some constraint.
+class Audit(NamedTuple):
+    """A table's number of rows, and how many of them break some constraint."""
+
+    row_count: int
+    bad_rows: int
 
-    A row counts once however many it breaks, and all rows that share a key are bad.
-    """
-    per_key = (
-        with_fault(read(table), table, read)
-        .groupBy(*table.key)
-        .agg(F.count("*").alias("rows"), F.count("fault").alias("faulty"))
-    )
-    repeated = F.col("rows") > 1 if table.key else F.lit(False)
-    bad = F.when(repeated, F.col("rows")).otherwise(F.col("faulty"))
-    return per_key.agg(F.sum("rows").alias("row_count"), F.sum(bad).alias("bad_rows")).fillna(0)
+
+def audit(table: Table, read: Callable[[Table], DataFrame]) -> Audit:
+    """Check a whole table. A bad row counts once, and all rows that share a key are bad."""
+    checked = with_fault(read(table), table, read)
+    counts = [F.count("*").alias("rows"), F.count("fault").alias("faulty")]
+    if not table.key:
+        return Audit(*checked.agg(*counts).first())
+    packed = pack(checked, table.key, *counts)
+    rows, faulty, keys = packed.agg(F.sum("rows"), F.sum("faulty"), id_count()).first()
+    if keys < (rows or 0):
+        # Only a table with a null or repeated key pays for a shuffle of all its keys.
+        bad = F.when(F.col("rows") > 1, F.col("rows")).otherwise(F.col("faulty"))
+        faulty = checked.groupBy(*table.key).agg(*counts).agg(F.sum(bad)).first()[0]
+    return Audit(rows or 0, faulty or 0)
 
 
 def key_clashes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming keys that would be null or repeated once stored, with each side's rows."""
-    is_stored = F.col("is_stored")
+    """The incoming keys that would be null or repeated in a table whose own keys are sound."""
+    sides = {"stored": keys_in(incoming, stored, key), "staged": incoming.select(*key)}
     return (
-        narrow(stored.select(*key, F.lit(True).alias("is_stored")), incoming, key)
-        .unionByName(incoming.select(*key, F.lit(False).alias("is_stored")))
+        stack_named(sides, "side")
         .groupBy(*key)
-        .agg(
-            F.count_if(is_stored).alias("stored_rows"),
-            F.count_if(~is_stored).alias("staged_rows"),
-        )
+        .agg(*(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides))
         .where(any_null(key) | (F.col("stored_rows") + F.col("staged_rows") > 1))
     )

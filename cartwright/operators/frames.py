@@ -1,10 +1,20 @@
-"""Stacking and comparing whole DataFrames."""
+"""Making, stacking and comparing whole DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few rows of plain values. Unlike ``createDataFrame``, this starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(records), ArrayType(schema))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.baskets import Baskets
 from cartwright.operators.frames import stack
+from cartwright.operators.idsets import bit_of, word_of
 from cartwright.operators.joins import find_hot_keys, lookup, salted_join
 from cartwright.operators.ranking import first_per_group
 from cartwright.sources.scratch import checkpoint, materialize
@@ -59,8 +60,8 @@ class ProductNetwork:
         )
         share = (F.col("weight") / F.col("total_weight")).alias("share")
         links = lookup(stack([direct, via_hubs]), products, "product_id", keys_like=members)
-        # Sorted by target, the links of one task add up to few rows before each shuffle.
-        links = links.select("product_id", "target", "parts", share).orderBy("target", "product_id")
+        # Gathered by target, the links of one task add up to few rows before each shuffle.
+        links = links.select("product_id", "target", "parts", share).hint("rebalance", "target")
         return cls(baskets, products, materialize(links))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
@@ -135,5 +136,4 @@ def _hub_parts() -> Column:
 
 
 def _bitmap(product: str) -> list[Column]:
-    """A product id as one of the ``bits`` of a 64-bit ``word``."""
-    return [F.expr(f"{product} >> 6 AS word"), F.expr(f"1L << int({product} & 63) AS bits")]
+    return [word_of(product), bit_of(product).alias("bits")]

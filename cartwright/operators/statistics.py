@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField, Ti
 
 from cartwright.functions.dates import utc_text
 from cartwright.operators.frames import stack, stack_named
+from cartwright.operators.idsets import id_count, pack
 from cartwright.operators.ranking import top_per_group
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
@@ -24,25 +25,21 @@ Measures = Callable[[StructField], list[Column]]
 
 def estimated_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's ``row_count`` and ``distinct_estimate``, from one scan and no wide shuffle."""
-    return _per_column(tables, _row_count, _distinct_estimate)
+    hashed = {name: _hashed(rows) for name, rows in tables.items()}
+    return _per_column(hashed, _row_count, _distinct_estimate)
 
 
 def quick_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Like ``exact_profile`` with a ``distinct_estimate``, cheap enough to follow every load."""
-    return _per_column(tables, _row_count, _null_count, _distinct_estimate, _extremes)
+    return _profile(tables, estimated_distinct(tables), "distinct_estimate")
 
 
 def exact_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's row, null and distinct counts, and its extremes as text."""
     cells, names = _cells(tables)
-    counts = cells.distinct().groupBy("slot").count()
-    distinct = counts.select(*names, F.col("count").alias("distinct_count"))
-    return (
-        _per_column(tables, _row_count, _null_count, _extremes)
-        .join(distinct, _COLUMN, "left")
-        .fillna(0, "distinct_count")
-        .select(*_COLUMN, "row_count", "null_count", "distinct_count", "min_value", "max_value")
-    )
+    packed = pack(cells.fillna(0, "number"), ["number", "text", "slot"])
+    counts = packed.groupBy("slot").agg(id_count().alias("distinct_count"))
+    return _profile(tables, counts.select(*names, "distinct_count"), "distinct_count")
 
 
 def common_values(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
@@ -69,6 +66,15 @@ def histogram_bounds(rows: DataFrame, value: Column) -> DataFrame:
     return sketched.select(F.posexplode("bounds").alias("percent", "bound"))
 
 
+def _profile(tables: Mapping[str, DataFrame], distinct: DataFrame, measure: str) -> DataFrame:
+    return (
+        _per_column(tables, _row_count, _null_count, _extremes)
+        .join(distinct.select(*_COLUMN, measure), _COLUMN, "left")
+        .fillna(0, measure)
+        .select(*_COLUMN, "row_count", "null_count", measure, "min_value", "max_value")
+    )
+
+
 def _per_column(tables: Mapping[str, DataFrame], *measures: Measures) -> DataFrame:
     def describe(rows: DataFrame) -> DataFrame:
         columns = [
@@ -92,10 +98,13 @@ def _null_count(field: StructField) -> list[Column]:
     return [F.expr(f"count(*) - count(`{field.name}`) AS null_count")]
 
 
+def _hashed(rows: DataFrame) -> DataFrame:
+    """Values as hashes, since the sketch takes no decimals or timestamps and skips empty text."""
+    return rows.selectExpr(*(f"nvl2(`{c}`, xxhash64(`{c}`), NULL) AS `{c}`" for c in rows.columns))
+
+
 def _distinct_estimate(field: StructField) -> list[Column]:
-    # The sketch takes neither decimals nor timestamps, and skips empty text. It takes any hash.
-    hashed = f"if(`{field.name}` IS NULL, NULL, xxhash64(`{field.name}`))"
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg(`{field.name}`, {SKETCH_BITS}))"
     return [F.expr(f"least({estimate}, count(`{field.name}`)) AS distinct_estimate")]
 
 

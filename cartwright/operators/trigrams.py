@@ -14,8 +14,11 @@ from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import first_per_group, top_per_group
 from cartwright.operators.sizing import measured, spread
+from cartwright.parallel import run_together
 from cartwright.sources.scratch import materialize
 
+# Trying this many terms on a text costs less than cutting it into all its short runs.
+MAX_TRIED_TERMS = 128
 # A term of four or more code points is represented by the widest of these windows that it fills.
 _WINDOWS = (4, 8, 16)
 _FIRST_SLICE_ROWS = 16_384
@@ -45,14 +48,27 @@ def candidates_for(term: str, rows: DataFrame, postings: DataFrame, id_column: s
 def find_all(terms: DataFrame, texts: DataFrame, postings: DataFrame, id_column: str) -> DataFrame:
     """One row (``term``, id) for every text that contains a term literally.
 
-    A term of three code points is answered by the postings alone, and a shorter one by the
-    texts' own short runs. Longer terms are found by ``_find_long``.
+    A term of exactly three code points is answered by the postings alone.
     """
     length = F.length("term")
-    short_runs = _runs(spread(texts, id_column), id_column, (0, 1, 2))
-    runs = short_runs.union(postings.select("trigram", id_column)).toDF("term", id_column)
-    found_short = lookup(runs, measured(terms.where(length <= 3)), "term", "left_semi")
-    return found_short.unionByName(_find_long(terms.where(length > 3), texts, postings, id_column))
+    listed = postings.withColumnRenamed("trigram", "term")
+    found = run_together(
+        terms.sparkSession,
+        lambda: _find_short(terms.where(length < 3), texts, id_column),
+        lambda: lookup(listed, measured(terms.where(length == 3)), "term", "left_semi"),
+        lambda: _find_long(terms.where(length > 3), texts, postings, id_column),
+    )
+    return stack(found)
+
+
+def _find_short(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame:
+    """Try a few terms on every text; join more of them to the texts' own short runs."""
+    few = [row.term for row in terms.take(MAX_TRIED_TERMS + 1)]
+    if len(few) > MAX_TRIED_TERMS:
+        runs = _runs(spread(texts, id_column), id_column, (0, 1, 2)).toDF("term", id_column)
+        return lookup(runs, measured(terms), "term", "left_semi")
+    tried = texts.withColumn("term", F.explode(F.lit(few).cast("array<string>")))
+    return tried.where(F.contains("text", "term")).select("term", id_column)
 
 
 def _find_long(
@@ -104,7 +120,12 @@ def _term_trigrams(terms: DataFrame, postings: DataFrame) -> DataFrame:
 
 def _runs(texts: DataFrame, id_column: str, widths: Sequence[int]) -> DataFrame:
     runs = [ngrams("text", width) if width else F.array(F.lit("")) for width in widths]
-    return texts.select(F.explode(F.concat(*runs)).alias("run"), id_column)
+    return _unbroadcast(texts.select(F.explode(F.concat(*runs)).alias("run"), id_column))
+
+
+def _unbroadcast(exploded: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting rows that it takes to be as few as the texts they came from."""
+    return exploded.hint("merge")
 
 
 def most_similar(
@@ -166,7 +187,7 @@ def _qualifying(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame
     # A text is met once for each probe that it has; only the meeting on the rarest one counts.
     counts = (F.size("shared") >= F.col("needed")) & (F.get("shared", 0) == F.col("trigram"))
     return (
-        lookup(entries, probes, "trigram")
+        lookup(_unbroadcast(entries), probes, "trigram")
         .withColumn("shared", F.explode(F.array(shared)))
         .where(counts)
         .select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.dates import Period, utc_day
 from cartwright.operators.constraints import ConstraintError, audit
 from cartwright.operators.frames import stack_named
+from cartwright.operators.idsets import id_count, pack
 from cartwright.operators.joins import lookup
 from cartwright.parallel import run_each, run_together
 from cartwright.sources.journal import forget_loads
@@ -71,7 +72,7 @@ def partition_by_month(
     Raises:
         ConstraintError: An order's key of id and date is null or repeated. Nothing is written.
     """
-    findings = audit(DATED_ORDER, lambda table: read_table(spark, data_dir, table)).first()
+    findings = audit(DATED_ORDER, lambda table: read_table(spark, data_dir, table))
     if findings.bad_rows:
         raise ConstraintError(f"{findings.bad_rows} dated orders have a null or repeated key")
     warehouse = Warehouse(spark, store_dir)
@@ -80,13 +81,20 @@ def partition_by_month(
         stored = MonthTable(warehouse, table)
         stored.replace(read_table(spark, data_dir, table), months)
         forget_loads(warehouse, stored.name)
-        contents = stored.read().groupBy(PARTITION)
-        summary = contents.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull("order_date")).alias("null_dates"),
-            F.count_distinct("order_id").alias("distinct_orders"),
+        packed = pack(
+            stored.read(),
+            ["order_id", PARTITION],
+            F.count("*").alias("rows"),
+            F.count_if(F.isnull("order_date")).alias("undated"),
             *_date_range(),
         )
+        summary = packed.groupBy(PARTITION).agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("undated").alias("null_dates"),
+            id_count().alias("distinct_orders"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
         return table.name, stored.partitions().join(summary, PARTITION, "left").fillna(0)
 
     return stack_named(dict(run_each(spark, store, DATED)))

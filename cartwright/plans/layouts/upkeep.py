@@ -18,7 +18,7 @@ def compact_table(
     """
     warehouse, files = Warehouse(spark, data_dir), Files(spark, str(data_dir))
     version = warehouse.version(table)
-    sizes = {folder: files.size(f"{warehouse.root}/{table}/{folder}") for folder in version.folders}
+    sizes = {folder: files.size(warehouse.uri(table, folder)) for folder in version.folders}
     small = [folder for folder, size in sizes.items() if size < small_bytes]
     partitions = {folder.partition("/")[2] for folder in small}
     if len(small) > len(partitions):

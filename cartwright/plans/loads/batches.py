@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.operators.constraints import DUPLICATE_KEY, ConstraintError, value_fault
-from cartwright.operators.frames import stack, stack_named
-from cartwright.operators.joins import narrow
+from cartwright.operators.frames import literal_rows, stack, stack_named
+from cartwright.operators.idsets import keys_in
 from cartwright.parallel import run_each
 from cartwright.plans.loads.target import LoadTarget
 from cartwright.sources.journal import LOAD_NO, Journal
@@ -84,7 +84,7 @@ def append_batches(
         wave = _next_wave(target, ledger)
         if wave.numbers or ledger.is_blank():
             verdicts = _decide(target, wave) if wave.numbers else []
-            ledger.record(spark.createDataFrame(verdicts, _VERDICT).repartition(1))
+            ledger.record(literal_rows(spark, verdicts, _VERDICT))
             _deliver(target, ledger)
         more = len(wave.numbers) == WAVE_SIZE
     return ledger.rows().select("table_name", "batch_no", "batch_rows", "appended", "rows_after")
@@ -168,24 +168,26 @@ def _findings(
     On the ``key`` finding, ``shared_with`` marks the batches that have one of the same keys.
     """
 
-    def match(columns: Sequence[str], stored: DataFrame) -> DataFrame:
-        batches = rows.groupBy(*columns).agg(F.bit_or("bit").alias("bit"))
-        return batches.join(narrow(stored, rows, columns), list(columns), "left")
+    def batches_per(key: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*key).agg(F.bit_or("bit").alias("bit"))
 
     def report(found: DataFrame, mask: Column, *findings: Column) -> DataFrame:
         return found.select(mask.alias("mask"), F.explode(F.array(*findings)).alias("finding"))
 
     bit = F.col("bit")
-    stored_keys = target.current(table).select(*table.key, F.lit(DUPLICATE_KEY).alias("clash"))
+    taken = keys_in(rows, target.current(table), table.key)
+    taken = taken.withColumn("clash", F.lit(DUPLICATE_KEY))
+    keys = batches_per(table.key).join(taken, list(table.key), "left")
     reports = [
         report(rows, bit, F.lit("row"), value_fault(table)),
-        report(match(table.key, stored_keys), bit, F.lit("key"), F.col("clash")),
+        report(keys, bit, F.lit("key"), F.col("clash")),
     ]
     for column, parent in table.parents.items():
-        parents = target.current(parent).select(column, F.lit(-1).cast("long").alias("seen_by"))
+        parents = keys_in(rows, target.current(parent), [column])
+        parents = parents.withColumn("seen_by", F.lit(-1).cast("long"))
         if parent in new_parents:
             parents = parents.unionByName(new_parents[parent])
-        wanted = match([column], parents).where(F.isnotnull(column))
+        wanted = batches_per([column]).where(F.isnotnull(column)).join(parents, column, "left")
         unmet = bit.bitwiseAND(F.bitwise_not(F.zeroifnull("seen_by")))
         reports.append(report(wanted, unmet, F.lit("orphan")))
 

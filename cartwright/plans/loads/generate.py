@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import as_utc
 from cartwright.functions.draws import Draws
-from cartwright.operators.constraints import ConstraintError, audit
+from cartwright.operators.constraints import Audit, ConstraintError, audit
 from cartwright.operators.frames import stack_named
+from cartwright.operators.idsets import id_count, pack
 from cartwright.operators.ranking import nth_smallest
-from cartwright.parallel import run_each
-from cartwright.plans.loads.rebuild import collect_statistics, empty_store, record_audit
+from cartwright.operators.statistics import quick_profile
+from cartwright.parallel import run_each, run_together
+from cartwright.plans.loads.rebuild import STATISTICS, describe_load, empty_store
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import (
     CUSTOMER,
@@ -28,6 +30,7 @@ from cartwright.sources.schema import (
     PAYMENT,
     PAYMENT_WINDOW_MICROS,
     PRODUCT,
+    STORE,
     Table,
 )
 from cartwright.sources.warehouse import Warehouse
@@ -241,24 +244,29 @@ def generate_store(
     drafts = dict(zip(tables, run_each(spark, lambda t: warehouse.draft(t, tables[t]), tables)))
     written = {name: warehouse.read(name, draft) for name, draft in drafts.items()}
 
-    def check(table: Table) -> DataFrame:
+    def check(table: Table) -> tuple[Table, Audit]:
         strict = replace(table, labels=_GENERATED_LABELS.get(table, table.labels))
-        return audit(strict, lambda needed: written[needed.name])
+        return table, audit(strict, lambda needed: written[needed.name])
 
-    audits = record_audit(warehouse, check)
-    if bad := [row.table_name for row in audits.collect() if row.bad_rows]:
+    audits, drafts[STATISTICS] = run_together(
+        spark,
+        lambda: dict(run_each(spark, check, STORE)),
+        lambda: warehouse.draft(STATISTICS, quick_profile(written)),
+    )
+    if bad := [table.name for table, found in audits.items() if found.bad_rows]:
         raise ConstraintError(f"generated rows break the constraints of {', '.join(bad)}")
     empty_store(warehouse)
     for name, draft in drafts.items():
         warehouse.publish(name, draft)
 
     distinct_orders = {
-        name: rows.agg(F.count_distinct("order_id").alias("distinct_orders"))
+        name: pack(rows, ["order_id"]).agg(id_count().alias("distinct_orders"))
         for name, rows in written.items()
         if "order_id" in rows.columns
     }
     return (
-        audits.join(collect_statistics(warehouse), "table_name")
+        describe_load(warehouse.read(STATISTICS), audits)
+        .withColumnRenamed("stored_rows", "row_count")
         .join(stack_named(distinct_orders), "table_name", "left")
         .select("table_name", "row_count", "min_key", "max_key", "distinct_orders", "bad_rows")
     )

@@ -9,6 +9,7 @@ from cartwright.operators.constraints import LOADED, any_null, with_outcome
 from cartwright.plans.loads.target import LoadTarget, fault_as_outcome
 from cartwright.sources.journal import LOAD_NO
 from cartwright.sources.schema import CUSTOMER, IMPORT_LINE, PRODUCT, Table
+from cartwright.sources.scratch import materialize
 
 # How a field becomes a value of each column type. Text is taken as it is.
 _READERS = {"long": as_id, "decimal": as_amount, "timestamp": as_instant}
@@ -58,7 +59,7 @@ def import_customers_csv(
     target = LoadTarget(spark, data_dir, store_dir)
 
     def judge(lines: DataFrame) -> DataFrame:
-        parsed = parse_lines(lines, CUSTOMER, last_default=instant(load_time))
+        parsed = materialize(parse_lines(lines, CUSTOMER, last_default=instant(load_time)))
         return with_outcome(parsed, target.current(CUSTOMER), CUSTOMER.key, ["line_id"])
 
     judged = target.append(CUSTOMER, "import", _lines_for(target, CUSTOMER), judge)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import instant
-from cartwright.operators.constraints import ConstraintError, audit, key_clashes
+from cartwright.operators.constraints import ConstraintError, audit
+from cartwright.operators.idsets import keys_in
 from cartwright.sources.schema import Table
 from cartwright.sources.warehouse import Step, Warehouse
 
@@ -54,8 +55,8 @@ def insert(
     def read(needed: Table) -> DataFrame:
         return written if needed is table else warehouse.read(needed.name)
 
-    if bad_rows := audit(table, read).first().bad_rows:
+    if bad_rows := audit(table, read).bad_rows:
         raise ConstraintError(f"{bad_rows} rows break a constraint of {table.name}")
-    if table.key and not key_clashes(warehouse.read(table.name), written, table.key).isEmpty():
+    if table.key and not keys_in(written, warehouse.read(table.name), table.key).isEmpty():
         raise ConstraintError(f"some keys are stored in {table.name} already")
     warehouse.extend(table.name, draft, step)

@@ -1,13 +1,13 @@
 """Filling all five tables of a store at once: in full, or as a consistent sample."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.draws import Draws
-from cartwright.operators.constraints import audit
-from cartwright.operators.frames import stack_named
+from cartwright.operators.constraints import Audit, audit
+from cartwright.operators.frames import literal_rows
 from cartwright.operators.joins import lookup
 from cartwright.operators.statistics import quick_profile
 from cartwright.parallel import run_each
@@ -16,7 +16,6 @@ from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT, PRODUCT, STORE, Table
 from cartwright.sources.warehouse import Warehouse
 
-AUDIT = "store_audit"
 STATISTICS = "store_statistics"
 
 
@@ -31,23 +30,18 @@ def rebuild_store(spark: SparkSession, data_dir: str, *, store_dir: str | None =
     inputs = _inputs_for(warehouse, data_dir)
     empty_store(warehouse)
 
-    audits = record_audit(warehouse, lambda table: audit(table, inputs.get))
-    refused = {row.table_name for row in audits.collect() if row.bad_rows}
-    orphaned = []
+    found = dict(zip(STORE, run_each(spark, lambda table: audit(table, inputs.get), STORE)))
     for table in STORE:
-        if any(parent.name in refused for parent in table.parents.values()):
-            orphaned.append(table.name)
-            refused.add(table.name)
+        if any(found[parent].bad_rows for parent in table.parents.values()):
+            found[table] = Audit(found[table].row_count, bad_rows=found[table].row_count)
 
-    accepted = [table for table in STORE if table.name not in refused]
+    accepted = [table for table in STORE if not found[table].bad_rows]
     drafts = run_each(spark, lambda table: warehouse.draft(table.name, inputs[table]), accepted)
     for table, draft in zip(accepted, drafts):
         warehouse.publish(table.name, draft)
 
-    input_rows = F.col("row_count")
-    bad_rows = F.when(F.col("table_name").isin(orphaned), input_rows).otherwise(F.col("bad_rows"))
-    found = audits.select("table_name", input_rows.alias("input_rows"), bad_rows.alias("bad_rows"))
-    return found.join(collect_statistics(warehouse), "table_name")
+    profile = quick_profile({table.name: warehouse.read(table.name) for table in STORE})
+    return describe_load(warehouse.replace(STATISTICS, profile), found)
 
 
 def empty_store(warehouse: Warehouse) -> None:
@@ -57,25 +51,20 @@ def empty_store(warehouse: Warehouse) -> None:
         forget_loads(warehouse, table.name)
 
 
-def record_audit(warehouse: Warehouse, check: Callable[[Table], DataFrame]) -> DataFrame:
-    """Check the five tables side by side, and store one row of findings for each."""
-    findings = run_each(warehouse.spark, lambda table: (table.name, check(table)), STORE)
-    return warehouse.replace(AUDIT, stack_named(dict(findings)))
-
-
-def collect_statistics(warehouse: Warehouse) -> DataFrame:
-    """Store a profile of the five tables; return their ``stored_rows`` and their range of keys."""
-    profile = quick_profile({table.name: warehouse.read(table.name) for table in STORE})
-    keys = [f"{table.name}.{table.key[0]}" for table in STORE]
-    return (
-        warehouse.replace(STATISTICS, profile)
-        .where(F.concat_ws(".", "table_name", "column_name").isin(keys))
-        .select(
-            "table_name",
-            F.col("row_count").alias("stored_rows"),
-            F.col("min_value").cast("long").alias("min_key"),
-            F.col("max_value").cast("long").alias("max_key"),
-        )
+def describe_load(statistics: DataFrame, audits: Mapping[Table, Audit]) -> DataFrame:
+    """One row per table: what its audit found, and its stored rows and range of keys."""
+    checked = literal_rows(
+        statistics.sparkSession,
+        [(table.name, table.key[0], *found) for table, found in audits.items()],
+        "table_name string, column_name string, input_rows long, bad_rows long",
+    )
+    return statistics.join(checked, ["table_name", "column_name"]).select(
+        "table_name",
+        "input_rows",
+        "bad_rows",
+        F.col("row_count").alias("stored_rows"),
+        F.col("min_value").cast("long").alias("min_key"),
+        F.col("max_value").cast("long").alias("max_key"),
     )
 
 

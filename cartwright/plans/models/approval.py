@@ -1,15 +1,16 @@
 """How likely a payment attempt is to be approved.
 
 The model starts from each method's smoothed approval rate and corrects it, by a ridge
-logistic regression, for the amount, the hour and the time since the order. With little data
-the corrections stay small, so it does not fall behind the plain rates.
+logistic regression, for the amount, the hour and the time since the order. The corrections are
+kept only if the history clearly supports them, so thin data gets the plain rates.
 """
 
 import math
+from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import instant, micros_between, utc_hour
@@ -28,6 +29,8 @@ _LABEL_VARIANCE = 0.2
 _MAX_LOGIT = 12.0
 _DECIMALS = 4
 
+Model = dict[str, Any]
+
 
 def predict_payment_approval(
     spark: SparkSession,
@@ -68,40 +71,49 @@ def train(warehouse: Warehouse, payments: DataFrame, orders: DataFrame) -> None:
     priced = F.sum(F.when(F.isnotnull("log_amount"), F.col("attempts")))
     mean = F.try_divide(F.sum(F.col("log_amount") * F.col("attempts")), priced)
     count, centre = cells.agg(attempts, F.zeroifnull(mean)).first()
-    model = {"centre": centre, "intercept": 0.0, "weights": {}}
-    if count:
-        features = _features(centre)
-        examples = lookup(cells, warehouse.read(MODEL, draft), "payment_method").select(
-            array_to_vector(F.expr(f"array({', '.join(features.values())})")).alias("features"),
-            (F.col("approvals") / F.col("attempts")).alias("label"),
-            "attempts",
-            "method_logit",
-        )
-        fit = GeneralizedLinearRegression(
-            family="binomial",
-            weightCol="attempts",
-            offsetCol="method_logit",
-            regParam=1 / (_LABEL_VARIANCE * count),
-            maxIter=8,
-            tol=1e-3,
-        ).fit(examples)
-        # Further digits only reflect the order in which tasks finished, and would not repeat.
-        model["intercept"] = round(fit.intercept, _DECIMALS)
-        model["weights"] = dict(zip(features, fit.coefficients.toArray().round(_DECIMALS).tolist()))
-    warehouse.publish(MODEL, draft, properties=model)
+    plain = {"centre": centre, "intercept": 0.0, "weights": {}}
+    rated = lookup(cells, warehouse.read(MODEL, draft), "payment_method")
+    warehouse.publish(MODEL, draft, properties=_corrected(plain, rated, count) if count else plain)
 
 
 def score(warehouse: Warehouse, payments: DataFrame, orders: DataFrame) -> DataFrame:
     """Add the saved model's ``probability`` to the payments whose order is known."""
     version = warehouse.version(MODEL)
-    rates, model = warehouse.read(MODEL, version), version.properties
+    rates, attempts = warehouse.read(MODEL, version), _with_traits(payments, orders)
+    rated = lookup(attempts, rates, "payment_method", "left", keys_like=payments)
+    return rated.select(*payments.columns, _chance(version.properties).alias("probability"))
+
+
+def _corrected(plain: Model, cells: DataFrame, count: int) -> Model:
+    """The model with fitted corrections, if they pay for their number by Akaike's criterion."""
+    features = _features(plain["centre"])
+    approved, attempts = F.col("approvals"), F.col("attempts")
+    inputs = array_to_vector(F.expr(f"array({', '.join(features.values())})"))
+    fit = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="attempts",
+        offsetCol="method_logit",
+        regParam=1 / (_LABEL_VARIANCE * count),
+        maxIter=8,
+        tol=1e-3,
+    ).fit(cells.withColumns({"features": inputs, "label": approved / attempts}))
+    # Further digits only reflect the order in which tasks finished, and would not repeat.
+    weights = dict(zip(features, fit.coefficients.toArray().round(_DECIMALS).tolist()))
+    fitted = plain | {"intercept": round(fit.intercept, _DECIMALS), "weights": weights}
+
+    def likelihood(model: Model) -> Column:
+        chance = _chance(model)
+        return F.sum(approved * F.log(chance) + (attempts - approved) * F.log(1 - chance))
+
+    gain = cells.agg(likelihood(fitted) - likelihood(plain)).first()[0]
+    return fitted if gain > len(weights) + 1 else plain
+
+
+def _chance(model: Model) -> Column:
     features = _features(model["centre"])
     terms = [f"double({weight!r}) * {features[name]}" for name, weight in model["weights"].items()]
     logit = F.zeroifnull("method_logit") + model["intercept"] + F.expr(" + ".join(terms) or "0")
-    bounded = F.greatest(F.least(logit, F.lit(_MAX_LOGIT)), F.lit(-_MAX_LOGIT))
-    attempts = _with_traits(payments, orders)
-    rated = lookup(attempts, rates, "payment_method", "left", keys_like=payments)
-    return rated.select(*payments.columns, (1 / (1 + F.exp(-bounded))).alias("probability"))
+    return 1 / (1 + F.exp(-F.greatest(F.least(logit, F.lit(_MAX_LOGIT)), F.lit(-_MAX_LOGIT))))
 
 
 def _with_traits(payments: DataFrame, orders: DataFrame) -> DataFrame:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import utc_day
 from cartwright.functions.money import AMOUNT
-from cartwright.operators.constraints import any_of, key_clashes, too_low, unlisted
+from cartwright.operators.constraints import any_of, key_clashes, mark_orphans, too_low, unlisted
 from cartwright.operators.frames import stack, stack_named
-from cartwright.operators.joins import lookup
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import DATED_ORDER, FEEDS, ORDERS, STAGED_ORDER, Table
 
@@ -28,17 +27,11 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the staged rows whose customer, order or product is neither stored nor staged."""
 
-    def known_ids(parent: Table, column: str) -> DataFrame:
-        staged = [
-            read_table(spark, data_dir, feed).select(column).distinct()
-            for feed, target in FEEDS.items()
-            if target is parent
-        ]
-        return stack([read_table(spark, data_dir, parent).select(column), *staged])
-
     def orphans(rows: DataFrame, column: str, parent: Table) -> DataFrame:
-        children = rows.select("row_id", column).where(F.isnotnull(column))
-        return lookup(children, known_ids(parent, column), column, "left_anti").select(
+        holders = [parent, *(staged for staged, target in FEEDS.items() if target is parent)]
+        known = stack(read_table(spark, data_dir, table).select(column) for table in holders)
+        marked = mark_orphans(rows.select("row_id", column), known, column, "is_orphan")
+        return marked.where("is_orphan").select(
             "row_id", F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
         )
 

@@ -1,6 +1,9 @@
 """A Spark session with the settings that the jobs run best under. Any other session works too."""
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +14,22 @@ PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing, not sorting, when every partition of one side has been measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let equal stages of different plans share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 # These can only be chosen before the session starts.
 _AT_START = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # By default every sort or aggregate of a task starts by clearing up to 64 MB of memory.
+    "spark.buffer.pageSize": "2m",
 }
 
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_users_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +42,22 @@ def build_session(
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, until their last user is done."""
+    with _users_lock:
+        held = [key for key in settings if _users[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _users[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _users_lock:
+            for key in held:
+                _users[spark, key] -= 1
+                if not _users[spark, key]:
+                    del _users[spark, key]
+                    spark.conf.unset(key)

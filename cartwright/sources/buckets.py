@@ -20,9 +20,9 @@ def replace_bucketed(
 ) -> None:
     """Replace a table. Each task writes one sorted file for every bucket that it holds."""
     folder = new_write_folder()
-    writer = parquet_writer(rows).bucketBy(buckets, key).sortBy(*sort_by)
-    with _catalog_name(warehouse.spark) as entry:
-        writer.option("path", f"{warehouse.root}/{name}/{folder}").saveAsTable(entry)
+    with parquet_writer(rows) as writer, _catalog_name(warehouse.spark) as entry:
+        bucketed = writer.bucketBy(buckets, key).sortBy(*sort_by)
+        bucketed.saveAsTable(entry, path=warehouse.uri(name, folder))
     layout = {"key": key, "buckets": buckets}
     warehouse.publish(name, Version(rows.schema.jsonValue(), [folder]), properties=layout)
 
@@ -31,7 +31,7 @@ def read_bucketed(warehouse: Warehouse, name: str) -> DataFrame:
     """Open a table with one task per bucket. ``Warehouse.read`` splits it by size instead."""
     spark, version = warehouse.spark, warehouse.version(name)
     (folder,) = version.folders
-    location = f"{warehouse.root}/{name}/{folder}".replace("\\", "\\\\").replace("'", "\\'")
+    location = warehouse.uri(name, folder).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_name(spark) as entry:
         spark.sql(
             f"CREATE TABLE {entry} ({StructType.fromJson(version.schema).toDDL()}) USING parquet "

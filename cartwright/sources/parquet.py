@@ -1,13 +1,24 @@
 """Parquet writing that keeps min/max statistics useful."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from cartwright.session import preferring
+
+# Spark's default for timestamps, INT96, has no statistics, so no time filter could skip data.
+_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+@contextmanager
+def parquet_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer that refuses to overwrite and stores timestamps as 64-bit microseconds."""
+    with preferring(rows.sparkSession, _SETTINGS):
+        yield rows.write.format("parquet").mode("errorifexists")
 
-def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that refuses to overwrite and stores timestamps as 64-bit microseconds.
 
-    Spark's default, INT96, carries no statistics, so no time filter could skip any data. The
-    choice exists only as a session setting, which is left in place for concurrent writes.
-    """
-    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    return rows.write.format("parquet").mode("errorifexists")
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows to a folder that does not exist yet."""
+    with parquet_writer(rows) as writer:
+        writer.save(path, partitionBy=partition_by)

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources.parquet import parquet_writer
+from cartwright.sources.parquet import write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,5 +42,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    parquet_writer(rows).save(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

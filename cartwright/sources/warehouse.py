@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.sources.files import Files
-from cartwright.sources.parquet import parquet_writer
+from cartwright.sources.parquet import write_parquet
 from cartwright.sources.scratch import new_folder
 
 
@@ -61,6 +61,10 @@ class Warehouse:
         theirs = Files(self.spark, str(location)).qualified(str(location))
         return self._files.qualified(self.root) == theirs
 
+    def uri(self, name: str, folder: str) -> str:
+        """The full address of one of a table's folders."""
+        return self._files.qualified(f"{self.root}/{name}/{folder}")
+
     def version(self, name: str) -> Version:
         """The current version of a table; a blank one if it was never published."""
 
@@ -102,10 +106,9 @@ class Warehouse:
         """Write rows to a new folder of the table without showing them to readers."""
         folder = new_write_folder()
         path = f"{self.root}/{name}/{folder}"
+        write_parquet(rows, path, partition_by)
         if partition_by is None:
-            parquet_writer(rows).save(path)
             return Version(rows.schema.jsonValue(), [folder])
-        parquet_writer(rows).partitionBy(partition_by).save(path)
         partitions = [f"{folder}/{partition}" for partition in self._files.subfolders(path)]
         return Version(rows.schema.jsonValue(), partitions)
 

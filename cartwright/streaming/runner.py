@@ -8,10 +8,11 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwright.session import preferring
 from cartwright.sources.warehouse import Step, Warehouse
 
 MAX_FOLDERS = 16
@@ -36,7 +37,7 @@ def catch_up(
         .option("checkpointLocation", f"{warehouse.root}/stream_checkpoints/{name}")
         .trigger(availableNow=True)
     )
-    with _state_on_disk(warehouse.spark):
+    with preferring(warehouse.spark, _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -100,15 +101,3 @@ class RunningTable:
         version = self.warehouse.version(self.name)
         rows = self.warehouse.read(self.name, version)
         return self.fold(rows) if len(version.folders) > 1 else rows
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -65,7 +65,7 @@ def test_audit_counts_each_bad_row_once(spark, tmp_path):
     lines = [(1, 1, 1, 1, TEN), (2, 1, 1, 1, TEN), (2, 1, 1, 1, TEN), (3, 9, 9, 0, -TEN)]
     lines += [(None, 1, 1, 1, TEN), (4, None, 1, 1, TEN)]
     data_dir = export(tmp_path, TIDY | {ORDER_ITEM: lines})
-    assert rows_of(audit(ORDER_ITEM, lambda table: read_table(spark, data_dir, table))) == [(6, 5)]
+    assert audit(ORDER_ITEM, lambda table: read_table(spark, data_dir, table)) == (6, 5)
 
 
 def test_an_insert_casts_fills_in_and_is_all_or_nothing(spark, warehouse):

@@ -85,29 +85,38 @@ def test_approval_model_beats_the_rates_by_method(spark, data_root, size):
 
 
 def test_the_saved_model_scores_alone_and_never_sees_later_labels(
-    spark, tmp_path, awkward, awkward_dir, warehouse
+    spark, tmp_path, sample_dir, warehouse
 ):
     def chances(data_dir, **options):
         result = cartwright.predict_payment_approval(spark, data_dir, **options)
         return dict(rows_of(result.drop("approved")))
 
-    trained = chances(awkward_dir, store_dir=warehouse.root)
-    assert trained and all(0 < chance < 1 for chance in trained.values())
-    later = [(*row[:4], "DECLINED") for row in awkward[PAYMENT] if row[2] >= CUT]
-    earlier = [row for row in awkward[PAYMENT] if row[2] < CUT]
-    relabelled = export(tmp_path / "relabelled", awkward | {PAYMENT: earlier + later})
-    assert chances(relabelled) == pytest.approx(trained, abs=1e-12)
-    no_history = export(tmp_path / "no_history", awkward | {PAYMENT: later})
+    tables = read_exports(sample_dir, ORDERS, PAYMENT)
+    trained = chances(sample_dir, store_dir=warehouse.root)
+    assert len(set(trained.values())) > 100 and all(0 < chance < 1 for chance in trained.values())
+    later = [(*row[:4], "DECLINED") for row in tables[PAYMENT] if row[2] >= CUT]
+    earlier = [row for row in tables[PAYMENT] if row[2] < CUT]
+    relabelled = export(tmp_path / "relabelled", tables | {PAYMENT: earlier + later}, files=3)
+    assert chances(relabelled) == trained
+    no_history = export(tmp_path / "no_history", tables | {PAYMENT: later})
     assert chances(no_history, store_dir=warehouse.root, retrain=False) == trained
     assert set(chances(no_history).values()) == {0.5}
 
 
+def test_only_later_payments_of_known_orders_are_scored(spark, awkward, awkward_dir, as_if_large):
+    known = {order[0] for order in awkward[ORDERS]}
+    result = rows_of(cartwright.predict_payment_approval(spark, awkward_dir))
+    expected = [row[0] for row in awkward[PAYMENT] if row[2] >= CUT and row[1] in known]
+    assert sorted(row[0] for row in result) == expected
+    assert all(0 < chance < 1 for *_, chance in result)
+
+
 @pytest.mark.parametrize("status", ["APPROVED", "DECLINED"])
-def test_a_history_of_one_outcome_gives_no_certainty(spark, tmp_path, status):
+def test_a_thin_history_gives_the_smoothed_rate(spark, tmp_path, status):
     payments = [(n, 1, CUT - timedelta(days=n), "CARD", status) for n in range(3)]
     data_dir = export(tmp_path, {ORDERS: [(1, 1, CUT, "PAID", ONE)], PAYMENT: payments})
     ((_, approved, chance),) = rows_of(cartwright.predict_payment_approval(spark, data_dir))
-    assert 0 < chance < 1 and (chance > 0.5) == approved
+    assert chance == pytest.approx(0.75 if approved else 0.25)
 
 
 def purchases(data_dir):

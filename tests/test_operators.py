@@ -9,6 +9,7 @@ from cartwright.operators import network
 from cartwright.operators.baskets import Baskets, frequent_pairs
 from cartwright.operators.components import connected_components
 from cartwright.operators.frames import compare_rows
+from cartwright.operators.idsets import id_count, keys_in, keys_not_in, pack
 from cartwright.operators.intervals import following_events
 from cartwright.operators.joins import find_hot_keys, lookup
 from cartwright.operators.network import ProductNetwork
@@ -62,6 +63,16 @@ def test_lookup_refuses_joins_that_would_repeat_dimension_rows(facts, dimension)
         lookup(facts, dimension, "key", "full")
 
 
+def test_packed_id_sets_are_exact_at_the_edges_of_words(spark):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    wanted = [(n, "a") for n in (*edges, 5, 5, 700)] + [(5, "b")]
+    stored = [(n, "a") for n in (*edges[1::2], 5, 6, None)]
+    sides = [frame(spark, "id long, tag string", rows) for rows in ([*wanted, (None, "a")], stored)]
+    assert bag(keys_in(*sides, ["id", "tag"])) == Counter(set(wanted) & set(stored))
+    assert bag(keys_not_in(*sides, ["id", "tag"])) == Counter(set(wanted) - set(stored))
+    assert rows_of(pack(sides[0], ["id"]).agg(id_count())) == [(10,)]
+
+
 def test_top_per_group_limits_rows_before_the_shuffle(facts):
     plan = plan_of(top_per_group(facts, ["key"], ["id"], 20))
     assert "Partial" in plan[plan.index("Exchange") :]

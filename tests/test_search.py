@@ -29,7 +29,9 @@ def test_indexed_email_search_equals_a_scan(spark, awkward, awkward_dir, store,
     assert bag(found) == Counter(row[1:3] for row in awkward[CUSTOMER] if needle in row[2])
 
 
-def test_every_substring_of_every_length_is_found(spark):
+@pytest.mark.parametrize("tried", [0, 1000])
+def test_every_substring_of_every_length_is_found(spark, monkeypatch, tried):
+    monkeypatch.setattr("cartwright.operators.trigrams.MAX_TRIED_TERMS", tried)
     texts = ["", "ab", "ab" * 10, "the quick 🙂 brown fox\njumps", "the quick 🙂 brown fix"]
     terms = {text[a:b] for text in texts for a in range(len(text)) for b in range(a, len(text) + 1)}
     terms |= {term + "a" for term in terms} | {"b" + term for term in terms}

@@ -1,16 +1,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cartwright.parallel import run_each
 from cartwright.sources.files import Files
 from cartwright.sources.readers import input_stamp, read_table
 from cartwright.sources.schema import ORDERS
 from cartwright.sources.scratch import materialize, shared_folder
 from cartwright.sources.warehouse import Step
-from tests.support import bag, deliver, export, data_files
+from tests.support import bag, data_files, deliver, export
 
 
 def ids(rows):
@@ -78,6 +80,15 @@ def test_exports_and_warehouses_read_alike_and_show_changes(spark, tmp_path, war
     assert not stamps() & before
 
 
+def test_concurrent_writes_keep_time_statistics_and_restore_the_session(spark, warehouse):
+    before = spark.conf.getAll
+    instants = spark.range(1, numPartitions=1).select(F.timestamp_seconds("id").alias("at"))
+    run_each(spark, lambda number: warehouse.replace(f"instants_{number}", instants), range(12))
+    columns = [pq.read_metadata(file).row_group(0).column(0) for file in data_files(warehouse.root)]
+    assert len(columns) == 12 and all(column.statistics.has_min_max for column in columns)
+    assert spark.conf.getAll == before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     folder = Path(shared_folder(spark).removeprefix("file:"))
