@@ -116,3 +116,15 @@ def narrow(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     if fits_broadcast(table) or not fits_broadcast(keys := wanted.select(*on)):
         return table
     return table.join(F.broadcast(keys.distinct()), list(on), "left_semi")
+
+
+def within_range(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Restrict a large table to the range of the wanted ids, by a filter that reaches its scan.
+
+    Ids rise with time, so this lets a report on one period skip the other periods' lines even
+    when the period's orders are far too many to broadcast.
+    """
+    if fits_broadcast(table):
+        return table
+    low, high = wanted.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(low, high))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import Period
 from cartwright.functions.money import line_revenue, or_zero, total
+from cartwright.operators.joins import narrow, within_range
+from cartwright.operators.sizing import measured
 from cartwright.parallel import run_each
 from cartwright.sources.months import MonthTable
 from cartwright.sources.readers import read_table
@@ -20,7 +22,8 @@ def revenue_by_status(spark: SparkSession, data_dir: str, *, month: str = "2024-
     """Total the line revenue of one month's orders by status, whatever the lines' own dates."""
     orders = read_table(spark, data_dir, DATED_ORDER)
     in_month = orders.where(Period.month(month).holds_date("order_date"))
-    return _rank_statuses(in_month, read_table(spark, data_dir, DATED_ORDER_ITEM))
+    lines = within_range(read_table(spark, data_dir, DATED_ORDER_ITEM), in_month, "order_id")
+    return _rank_statuses(in_month, narrow(lines, measured(in_month[["order_id"]]), ["order_id"]))
 
 
 def revenue_by_status_partitioned(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import Period, calendar_months_between, utc_month, utc_year
 from cartwright.functions.money import line_revenue, total
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, within_range
 from cartwright.operators.ranking import top_per_group
 from cartwright.operators.sizing import measured
 from cartwright.operators.statistics import SKETCH_BITS
@@ -86,9 +86,11 @@ def top_cities_by_category(
     k: int = 5,
 ) -> DataFrame:
     """Find the cities with the highest line revenue in one product category and year."""
-    chosen = measured(products_in(read_table(spark, data_dir, PRODUCT), category))
-    per_order = revenue_per_order(read_table(spark, data_dir, ORDER_ITEM), chosen)
     orders, customers = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, CUSTOMER)
+    in_year = orders.where(Period.year(year).holds_instant("order_date"))
+    lines = within_range(read_table(spark, data_dir, ORDER_ITEM), in_year, "order_id")
+    chosen = measured(products_in(read_table(spark, data_dir, PRODUCT), category))
+    per_order = revenue_per_order(lines, chosen)
     return rank_city_revenue(per_order, orders, customers, year, k)
 
 
