@@ -60,9 +60,9 @@ class ProductNetwork:
         )
         share = (F.col("weight") / F.col("total_weight")).alias("share")
         links = lookup(stack([direct, via_hubs]), products, "product_id", keys_like=members)
-        # Gathered by target, the links of one task add up to few rows before each shuffle.
+        # Sorted by target, the links of one task add up to few rows before each shuffle.
         links = links.select("product_id", "target", "parts", share).hint("rebalance", "target")
-        return cls(baskets, products, materialize(links))
+        return cls(baskets, products, materialize(links.sortWithinPartitions("target")))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Every product's weighted PageRank ``score``."""

@@ -4,15 +4,13 @@ Throughout, ``texts`` has an id column and ``text``, ``postings`` has ``trigram`
 id column, and ``terms`` has one row for each distinct ``term`` to search for.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import ngrams
 from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
-from cartwright.operators.ranking import first_per_group, top_per_group
+from cartwright.operators.ranking import first_per_group, nth_smallest, top_per_group
 from cartwright.operators.sizing import measured, spread
 from cartwright.parallel import run_together
 from cartwright.sources.scratch import materialize
@@ -21,8 +19,10 @@ from cartwright.sources.scratch import materialize
 MAX_TRIED_TERMS = 128
 # A term of four or more code points is represented by the widest of these windows that it fills.
 _WINDOWS = (4, 8, 16)
+_PIECE = 64
 _FIRST_SLICE_ROWS = 16_384
 _SLICE_GROWTH = 8
+_SIGNATURE_SEEDS = (1, 2)
 
 
 def postings_of(texts: DataFrame, id_column: str) -> DataFrame:
@@ -65,7 +65,8 @@ def _find_short(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame
     """Try a few terms on every text; join more of them to the texts' own short runs."""
     few = [row.term for row in terms.take(MAX_TRIED_TERMS + 1)]
     if len(few) > MAX_TRIED_TERMS:
-        runs = _runs(spread(texts, id_column), id_column, (0, 1, 2)).toDF("term", id_column)
+        run = F.explode(F.concat(F.lit([""]), ngrams("text", 1), ngrams("text", 2)))
+        runs = spread(texts, id_column).select(run.alias("term"), id_column)
         return lookup(runs, measured(terms), "term", "left_semi")
     tried = texts.withColumn("term", F.explode(F.lit(few).cast("array<string>")))
     return tried.where(F.contains("text", "term")).select("term", id_column)
@@ -84,21 +85,38 @@ def _find_long(
     rarest = measured(anchors.select("trigram").distinct())
     listed = lookup(postings, rarest, "trigram", "left_semi")
     readable = texts.join(listed.select(id_column).distinct(), id_column, "left_semi")
-    windows = _runs(spread(readable, id_column), id_column, _WINDOWS)
-    candidates = lookup(
-        windows.select(F.xxhash64("run").alias("window"), id_column),
-        anchors.select("window", "term"),
-        "window",
-    )
+    windows = _windows(spread(readable, id_column), id_column)
+    candidates = lookup(windows, anchors.drop("trigram"), "window")
+    is_first_match = F.position("term", "text") == F.col("start") - F.col("offset")
     return (
-        candidates.join(texts, id_column)
-        .where(F.contains("text", "term"))
+        candidates.where(F.col("start") > F.col("offset"))
+        .join(texts, id_column)
+        .where(is_first_match)
         .select("term", id_column)
     )
 
 
+def _windows(texts: DataFrame, id_column: str) -> DataFrame:
+    """The hash of every ``window`` of the texts, with its ``start`` from 1.
+
+    ``substr`` walks its text from the beginning, so texts are first cut into overlapping pieces.
+    """
+    piece = f"(?s)(?=(.{{1,{_PIECE + max(_WINDOWS) - 1}}})).{{1,{_PIECE}}}"
+    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(piece), 1)).alias("n", "piece")
+    return _unbroadcast(
+        texts.select(id_column, pieces)
+        .withColumn("width", F.explode(F.lit(list(_WINDOWS))))
+        .withColumn("last", F.expr(f"least({_PIECE}, length(piece) - width + 1)"))
+        .where("last > 0")
+        .withColumn("i", F.expr("explode(sequence(1, last))"))
+        .selectExpr(
+            "xxhash64(substr(piece, i, width)) AS window", id_column, f"n * {_PIECE} + i AS start"
+        )
+    )
+
+
 def _anchors(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each term's rarest ``trigram`` and the hash of a ``window`` around it.
+    """Each term's rarest ``trigram`` and the hash and ``offset`` of a ``window`` around it.
 
     A term with a trigram that no text has is left out, since nothing can contain it.
     """
@@ -108,7 +126,9 @@ def _anchors(terms: DataFrame, postings: DataFrame) -> DataFrame:
     centred = F.position("trigram", "term") - F.shiftright(width - 3, 1)
     start = F.greatest(F.lit(1), F.least(centred, length - width + 1))
     window = F.xxhash64(F.col("term").substr(start, width))
-    return rarest.where(F.col("count") > 0).select("term", "trigram", window.alias("window"))
+    return rarest.where(F.col("count") > 0).select(
+        "term", "trigram", window.alias("window"), (start - 1).alias("offset")
+    )
 
 
 def _term_trigrams(terms: DataFrame, postings: DataFrame) -> DataFrame:
@@ -118,11 +138,6 @@ def _term_trigrams(terms: DataFrame, postings: DataFrame) -> DataFrame:
     return lookup(trigrams, counts, "trigram", "left").fillna(0)
 
 
-def _runs(texts: DataFrame, id_column: str, widths: Sequence[int]) -> DataFrame:
-    runs = [ngrams("text", width) if width else F.array(F.lit("")) for width in widths]
-    return _unbroadcast(texts.select(F.explode(F.concat(*runs)).alias("run"), id_column))
-
-
 def _unbroadcast(exploded: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting rows that it takes to be as few as the texts they came from."""
     return exploded.hint("merge")
@@ -166,13 +181,12 @@ def most_similar(
 
 def _id_slices(texts: DataFrame, id_column: str, first_slice: int) -> list[Column]:
     """Conditions that cut all texts into ranges of id, each several times the one before."""
-    rows, size, fractions = texts.count(), first_slice, []
+    rows, size, cuts = texts.count(), first_slice, []
     while size * 2 < rows:
-        fractions.append(size / rows)
+        cuts.append(nth_smallest(texts, id_column, size))
         size *= _SLICE_GROWTH
-    if not fractions:
+    if not cuts:
         return [F.lit(True)]
-    cuts = texts.agg(F.percentile_approx(id_column, fractions, 100_000)).first()[0]
     text_id = F.col(id_column)
     middle = [(text_id > low) & (text_id <= high) for low, high in zip(cuts, cuts[1:])]
     return [text_id <= cuts[0], *middle, text_id > cuts[-1]]
@@ -180,14 +194,25 @@ def _id_slices(texts: DataFrame, id_column: str, first_slice: int) -> list[Colum
 
 def _qualifying(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame:
     """The texts that have at least the ``needed`` number of a term's ``trigrams``."""
-    rarest = F.slice("trigrams", 1, F.size("trigrams") - F.col("needed") + 1)
-    probes = materialize(terms.withColumn("trigram", F.explode(rarest)))
-    entries = spread(texts, id_column).withColumn("trigram", F.explode(ngrams("text", 3)))
+    may_lack = F.size("trigrams") - F.col("needed")
+    probes = materialize(
+        terms.withColumns({"may_lack": may_lack, **_signatures("trigrams", "term")})
+        .withColumn("trigram", F.explode(F.slice("trigrams", 1, F.col("may_lack") + 1)))
+    )
+    entries = (
+        spread(texts, id_column)
+        .withColumn("own", ngrams("text", 3))
+        .withColumns(_signatures("own", "text"))
+        .withColumn("trigram", F.explode_outer("own"))
+        .drop("own")
+    )
+    plausible = [f"bit_count(term_{seed} & ~text_{seed}) <= may_lack" for seed in _SIGNATURE_SEEDS]
     shared = F.filter("trigrams", lambda trigram: F.contains(F.col("text"), trigram))
     # A text is met once for each probe that it has; only the meeting on the rarest one counts.
     counts = (F.size("shared") >= F.col("needed")) & (F.get("shared", 0) == F.col("trigram"))
     return (
         lookup(_unbroadcast(entries), probes, "trigram")
+        .where(" AND ".join(plausible))
         .withColumn("shared", F.explode(F.array(shared)))
         .where(counts)
         .select(
@@ -197,3 +222,13 @@ def _qualifying(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame
             F.size("trigrams").alias("term_trigrams"),
         )
     )
+
+
+def _signatures(trigrams: str, owner: str) -> dict[str, Column]:
+    """Words with one hashed bit per trigram. Each bit that a text lacks is a trigram it lacks."""
+    word = "aggregate({}, 0L, (bits, t) -> bits | (1L << (hash({}, t) & 63)))"
+    # Were it nullable, Spark would compute each word once more to test it for null in the scan.
+    return {
+        f"{owner}_{seed}": F.zeroifnull(F.expr(word.format(trigrams, seed)))
+        for seed in _SIGNATURE_SEEDS
+    }

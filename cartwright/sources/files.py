@@ -9,6 +9,7 @@ class Files:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,10 +28,14 @@ class Files:
         return self._system.getContentSummary(self._path(path)).getLength()
 
     def stamp(self, path: str) -> str:
-        """Text that changes when the file, or the files of the folder, are replaced."""
-        content = self._system.getContentSummary(self._path(path))
-        modified = self._system.getFileStatus(self._path(path)).getModificationTime()
-        return f"{path} files={content.getFileCount()} bytes={content.getLength()} at={modified}"
+        """Text that changes when the file, or any file of the folder, is added or replaced."""
+        status = self._system.getFileStatus(self._path(path))
+        if status.isFile():
+            return f"{path} bytes={status.getLen()} modified={status.getModificationTime()}"
+        # Without its content column, this source only lists the files.
+        listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        return f"{path} digest={digest}"
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -33,6 +33,7 @@ def test_indexed_email_search_equals_a_scan(spark, awkward, awkward_dir, store,
 def test_every_substring_of_every_length_is_found(spark, monkeypatch, tried):
     monkeypatch.setattr("cartwright.operators.trigrams.MAX_TRIED_TERMS", tried)
     texts = ["", "ab", "ab" * 10, "the quick 🙂 brown fox\njumps", "the quick 🙂 brown fix"]
+    texts.append("🙂" * 50 + "a text that is long enough to be cut into pieces " * 2)
     terms = {text[a:b] for text in texts for a in range(len(text)) for b in range(a, len(text) + 1)}
     terms |= {term + "a" for term in terms} | {"b" + term for term in terms}
     rows = frame(spark, "id long, text string", list(enumerate(texts)))
