@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.joins import narrow
 from cartwright.operators.ranking import last_per_group
+from cartwright.operators.sizing import measured
 
 
 def classify_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,10 +38,9 @@ def corrections(
     """The signed rows that bring totals up to date.
 
     For every key whose newest incoming version is newer than any known one, that version
-    has the ``sign`` 1, and the version that it supersedes, if any, has -1. Keys that do not
-    come in cost a scan and nothing more.
+    has the ``sign`` 1, and the version that it supersedes, if any, has -1.
     """
-    newest = last_per_group(incoming, key, version)
+    newest = measured(last_per_group(incoming, key, version))
     current = last_per_group(known.join(newest.select(*key), list(key), "left_semi"), key, version)
     others = [column for column in incoming.columns if column not in (*key, *version)]
 

@@ -16,7 +16,7 @@ from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT, PRO
 from cartwright.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class AccessTable:
     """A sorted table derived from one source table.
 
@@ -92,6 +92,14 @@ LINES_BY_PRODUCT = AccessTable(
     "lines_by_product", ORDER_ITEM, ["product_id"], ["order_id", "quantity", "unit_price"]
 )
 PAYMENTS_BY_STATUS = AccessTable("payments_by_status", PAYMENT, ["payment_status", "order_id"])
+SORTED_COPIES = (
+    LINES_BY_PRODUCT,
+    ORDERS_BY_DATE,
+    ORDERS_BY_DATE_CUSTOMER,
+    ORDERS_BY_CUSTOMER,
+    ORDERS_BY_ID,
+    PAYMENTS_BY_STATUS,
+)
 EMAIL_TRIGRAMS = AccessTable(
     "email_trigrams",
     CUSTOMER,
@@ -106,34 +114,6 @@ NAME_TRIGRAMS = AccessTable(
 )
 
 
-def open_access_tables(
-    warehouse: Warehouse,
-    data_dir: str,
-    names: Sequence[str] | None = None,
-    category: str = FEATURED_CATEGORY,
-) -> dict[str, tuple[AccessTable, DataFrame]]:
-    """The named access tables, or all of them, each brought up to date and with its rows."""
-    known = {
-        table.name: table
-        for table in (
-            EMAIL_TRIGRAMS,
-            NAME_TRIGRAMS,
-            LINES_BY_PRODUCT,
-            ORDERS_BY_DATE,
-            ORDERS_BY_DATE_CUSTOMER,
-            ORDERS_BY_CUSTOMER,
-            ORDERS_BY_ID,
-            PAYMENTS_BY_STATUS,
-            category_products(category),
-        )
-    }
-    if names is not None and not (names and known.keys() >= set(names)):
-        raise ValueError(f"choose one or more of these tables: {', '.join(known)}")
-    chosen = [table for name, table in known.items() if names is None or name in names]
-    stored = run_each(warehouse.spark, lambda table: table.open(warehouse, data_dir), chosen)
-    return {table.name: (table, rows) for table, rows in zip(chosen, stored)}
-
-
 def build_access_tables(
     spark: SparkSession,
     data_dir: str,
@@ -148,11 +128,18 @@ def build_access_tables(
         Each table's ``row_count``, and in ``leading_values`` the number of distinct values of
         its first sort column, which tells how selective a lookup can be.
     """
-    summaries = {}
-    opened = open_access_tables(Warehouse(spark, store_dir), data_dir, tables, category)
-    for name, (table, rows) in opened.items():
-        summaries[name] = rows.agg(
+    known = [EMAIL_TRIGRAMS, NAME_TRIGRAMS, *SORTED_COPIES, category_products(category)]
+    names = [table.name for table in known]
+    wanted = set(names if tables is None else tables)
+    if not wanted or not wanted.issubset(names):
+        raise ValueError(f"choose one or more of these tables: {', '.join(names)}")
+    warehouse = Warehouse(spark, store_dir)
+
+    def build(table: AccessTable) -> tuple[str, DataFrame]:
+        return table.name, table.open(warehouse, data_dir).agg(
             F.count("*").alias("row_count"),
             F.count_distinct(table.sort_by[0]).alias("leading_values"),
         )
-    return stack_named(summaries)
+
+    chosen = [table for table in known if table.name in wanted]
+    return stack_named(dict(run_each(spark, build, chosen)))

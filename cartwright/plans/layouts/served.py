@@ -1,10 +1,13 @@
 """The reports as answered from the access tables, checked against their sources."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwright.functions.dates import Period
 from cartwright.operators.frames import compare_rows, stack_named
-from cartwright.plans.layouts.access import open_access_tables
+from cartwright.parallel import run_each
+from cartwright.plans.layouts import access
 from cartwright.plans.reports import orders, payments, sales
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import APPROVED, CUSTOMER
@@ -27,31 +30,24 @@ def verify_access_tables(
     period = Period.day(day)
     year = period.start.year
     customers = read_table(spark, data_dir, CUSTOMER)
+    product_ids = access.category_products(category)
 
-    def answer(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        dates, buyers = tables["orders_by_date"], tables["orders_by_date_customer"]
-        earned = sales.revenue_per_order(tables["lines_by_product"], tables["category_products"])
+    def answer(read: Callable[[access.AccessTable], DataFrame]) -> dict[str, DataFrame]:
+        dates, buyers = read(access.ORDERS_BY_DATE), read(access.ORDERS_BY_DATE_CUSTOMER)
+        earned = sales.revenue_per_order(read(access.LINES_BY_PRODUCT), read(product_ids))
         return {
             "orders_in_year": orders.count_orders(dates, Period.year(year)),
             "orders_on_day": orders.count_orders(dates, period),
             "sales_by_city": sales.rank_city_sales(buyers, customers, year),
             "top_cities_by_category": sales.rank_city_revenue(earned, buyers, customers, year, k=5),
-            "latest_orders": orders.history_of(tables["orders_by_customer"], customer_id, k=20),
+            "latest_orders": orders.history_of(read(access.ORDERS_BY_CUSTOMER), customer_id, k=20),
             "payments_by_order_status": payments.count_by_order_status(
-                tables["orders_by_id"], tables["payments_by_status"], APPROVED
+                read(access.ORDERS_BY_ID), read(access.PAYMENTS_BY_STATUS), APPROVED
             ),
         }
 
-    names = [
-        "orders_by_date",
-        "orders_by_date_customer",
-        "orders_by_customer",
-        "orders_by_id",
-        "lines_by_product",
-        "payments_by_status",
-        "category_products",
-    ]
-    opened = open_access_tables(Warehouse(spark, store_dir), data_dir, names, category).values()
-    plain = answer({t.name: t.derive(read_table(spark, data_dir, t.source)) for t, _ in opened})
-    served = answer({table.name: rows for table, rows in opened})
+    warehouse, tables = Warehouse(spark, store_dir), [*access.SORTED_COPIES, product_ids]
+    stored = dict(zip(tables, run_each(spark, lambda t: t.open(warehouse, data_dir), tables)))
+    served = answer(stored.get)
+    plain = answer(lambda table: table.derive(read_table(spark, data_dir, table.source)))
     return stack_named({name: compare_rows(plain[name], served[name]) for name in plain}, "report")

@@ -10,7 +10,8 @@ from cartwright.operators.constraints import with_fault
 from cartwright.operators.frames import stack
 from cartwright.plans.loads.target import LoadTarget
 from cartwright.plans.reports.sales import sales_per_city
-from cartwright.sources.journal import Journal
+from cartwright.sources.journal import Journal, forget_loads
+from cartwright.sources.readers import input_stamp
 from cartwright.sources.schema import ARRIVAL, CUSTOMER, ORDERS, STAGED_ORDER
 from cartwright.sources.scratch import materialize
 
@@ -24,9 +25,9 @@ def refresh_city_sales(
 ) -> DataFrame:
     """Bring the stored sales per year and city up to date with the staged orders.
 
-    The summary starts from the order table of ``data_dir``, which must then stay as it is.
-    Each order that the feed changes adds its new version and takes back the one before, so
-    the order table is scanned for those few but not aggregated again.
+    The summary starts from the orders and customers of ``data_dir``, and starts over if those
+    change. Each order that the feed changes adds its new version and takes back the one
+    before, so the order table is scanned for those few but not aggregated again.
     """
     target = LoadTarget(spark, data_dir, store_dir)
     warehouse = target.warehouse
@@ -37,10 +38,13 @@ def refresh_city_sales(
     # Stored orders have no arrival time, which makes them older than every staged version.
     known = stack([valid.limit(0), orders])
 
+    origin = {"made_from": input_stamp(spark, data_dir, [ORDERS, CUSTOMER])}
+    if warehouse.version(CITY_SALES).properties != origin:
+        forget_loads(warehouse, CITY_SALES)
     if ledger.is_blank():
         start = sales_per_city(_with_year(orders), customers, ["order_year"])
         opening = {"first_count": F.col("order_count"), "first_sales": F.col("total_sales")}
-        warehouse.replace(CITY_SALES, start.withColumns(opening))
+        warehouse.replace(CITY_SALES, start.withColumns(opening), properties=origin)
         ledger.record(corrections(known, valid, ORDERS.key, ARRIVAL))
     else:
         known = stack([known, ledger.rows().where(F.col("sign") == 1)])
@@ -50,7 +54,7 @@ def refresh_city_sales(
 
     updated = _corrected(warehouse.read(CITY_SALES), ledger.owed_to(CITY_SALES), customers)
     change = (F.col("total_sales") - F.col("first_sales")).cast(TOTAL)
-    return warehouse.replace(CITY_SALES, updated, ledger.step).select(
+    return warehouse.replace(CITY_SALES, updated, ledger.step, origin).select(
         *_CELL, "order_count", "total_sales", change.alias("sales_change")
     )
 

@@ -7,8 +7,7 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-# Applied where neither the caller nor the cluster's configuration has chosen otherwise.
-PREFERRED = {
+_PREFERRED = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even if that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,13 +37,19 @@ def build_session(
     builder = SparkSession.builder.appName("cartwright")
     builder = builder.config(map={**_AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    for key, value in (PREFERRED | (one_machine if is_local(spark) else {})).items():
+    for key, value in preferred_settings(spark).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def preferred_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to use where neither the caller nor the cluster has chosen otherwise."""
+    if not is_local(spark):
+        return dict(_PREFERRED)
+    return _PREFERRED | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.split("[")[0] == "local"

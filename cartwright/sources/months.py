@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.dates import Period
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import Table
-from cartwright.sources.warehouse import Step, Warehouse
+from cartwright.sources.warehouse import Step, Version, Warehouse
 
 # The months that start with a partition of their own.
 LISTED_MONTHS = ("2024-05", "2024-06", "2024-07")
@@ -64,14 +64,14 @@ class MonthTable:
     def replace(self, rows: DataFrame, months: Iterable[str] = LISTED_MONTHS) -> None:
         """Store rows afresh. Every task writes its own share, so no partition meets in one task."""
         listed = month_names(months)
-        draft = self.warehouse.draft(self.name, self.route(rows, listed), PARTITION)
+        draft = self._draft(self.route(rows, listed))
         self.warehouse.publish(self.name, draft, properties={"months": listed})
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add rows to their partitions, leaving the stored files as they are."""
         if self.warehouse.has_taken(self.name, step):
             return
-        draft = self.warehouse.draft(self.name, self.route(rows[self.table.columns]), PARTITION)
+        draft = self._draft(self.route(rows.select(self.table.columns)))
         stored, layout = self.warehouse.version(self.name).folders, {"months": self.listed()}
         self.warehouse.publish(self.name, draft, keep=stored, step=step, properties=layout)
 
@@ -100,7 +100,7 @@ class MonthTable:
         month = F.translate(F.substring(F.col("order_date").cast("string"), 1, 7), "-", "_")
         moved = rows.withColumn(PARTITION, F.coalesce(month, F.lit(DEFAULT)))
         # Rebalancing gathers a small month into one file and splits a large one among tasks.
-        draft = self.warehouse.draft(self.name, moved.hint("rebalance", PARTITION), PARTITION)
+        draft = self._draft(moved.hint("rebalance", PARTITION))
         new_months = {folder.rpartition("=")[2] for folder in draft.folders} - {DEFAULT}
         self.warehouse.publish(
             self.name,
@@ -108,3 +108,8 @@ class MonthTable:
             keep=[folder for folder in version.folders if folder not in default.folders],
             properties={"months": sorted(new_months.union(self.listed()))},
         )
+
+    def _draft(self, routed: DataFrame) -> Version:
+        """Write files sorted by date, so that a range skips most of even the default partition."""
+        by_date = routed.sortWithinPartitions(PARTITION, "order_date")
+        return self.warehouse.draft(self.name, by_date, PARTITION)

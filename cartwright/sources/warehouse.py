@@ -142,10 +142,16 @@ class Warehouse:
         """Make the table empty, creating it if need be."""
         self.publish(name, Version(schema.jsonValue()))
 
-    def replace(self, name: str, rows: DataFrame, step: Step | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        step: Step | None = None,
+        properties: Mapping[str, Any] | None = None,
+    ) -> DataFrame:
         """Replace the table's rows, unless it has taken ``step`` already, and read it back."""
         if not self.has_taken(name, step):
-            self.publish(name, self.draft(name, rows), step=step)
+            self.publish(name, self.draft(name, rows), step=step, properties=properties)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame, step: Step | None = None) -> None:
@@ -159,9 +165,9 @@ class Warehouse:
 
     def refresh(self, name: str, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived table unless it is already ``made_from`` the same inputs, and read it."""
-        if self.version(name).properties.get("made_from") != made_from:
-            self.publish(name, self.draft(name, build()), properties={"made_from": made_from})
-        return self.read(name)
+        if self.version(name).properties.get("made_from") == made_from:
+            return self.read(name)
+        return self.replace(name, build(), properties={"made_from": made_from})
 
     def unused_folders(self, name: str) -> list[str]:
         """The writes that the current version does not use, for a retention policy to expire."""

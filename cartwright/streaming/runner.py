@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartwright.session import preferring
+from cartwright.session import preferred_settings, preferring
 from cartwright.sources.warehouse import Step, Warehouse
 
 MAX_FOLDERS = 16
@@ -37,7 +37,7 @@ def catch_up(
         .option("checkpointLocation", f"{warehouse.root}/stream_checkpoints/{name}")
         .trigger(availableNow=True)
     )
-    with preferring(warehouse.spark, _STATE_SETTINGS):
+    with preferring(warehouse.spark, preferred_settings(warehouse.spark) | _STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

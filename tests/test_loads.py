@@ -188,6 +188,8 @@ def test_city_sales_refreshed_in_parts_equal_a_fresh_summary(
     files = data_files(warehouse.root)
     assert_meets_definition(job, job(spark, data_dir, store_dir=warehouse.root), data_dir)
     assert data_files(warehouse.root) == files
+    deliver(data_dir, {ORDERS: [(-5, 12345, NOON, "PAID", TEN)]})
+    assert_meets_definition(job, job(spark, data_dir, store_dir=warehouse.root), data_dir)
 
 
 def test_month_append_keeps_stored_files_and_adds_rows_once(
