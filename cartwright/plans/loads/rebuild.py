@@ -63,8 +63,8 @@ def describe_load(statistics: DataFrame, audits: Mapping[Table, Audit]) -> DataF
         "input_rows",
         "bad_rows",
         F.col("row_count").alias("stored_rows"),
-        F.col("min_value").cast("long").alias("min_key"),
-        F.col("max_value").cast("long").alias("max_key"),
+        F.col("min_value").try_cast("long").alias("min_key"),
+        F.col("max_value").try_cast("long").alias("max_key"),
     )
 
 

@@ -31,7 +31,7 @@ class Journal:
     @property
     def step(self) -> Step:
         """The latest load. Tables that have taken this step are up to date."""
-        return Step(self.name, self.warehouse.version(self.name).number)
+        return Step(self.name, self._last_load_in(self.name))
 
     def sibling(self, role: str) -> str:
         """The name of another table of the same job, such as its quarantine."""
@@ -45,11 +45,12 @@ class Journal:
 
     def record(self, verdicts: DataFrame) -> None:
         """Write down the next load."""
-        self.warehouse.append(self.name, verdicts.withColumn(LOAD_NO, F.lit(self.step.number + 1)))
+        step = Step(self.name, self.step.number + 1)
+        self.warehouse.append(self.name, verdicts.withColumn(LOAD_NO, F.lit(step.number)), step)
 
     def owed_to(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """The journal's rows, or the given ones of them, from loads that ``table`` still lacks."""
-        taken = self.warehouse.version(table).steps.get(self.name, 0)
+        taken = self._last_load_in(table)
         return (self.rows() if rows is None else rows).where(F.col(LOAD_NO) > taken)
 
     def process(
@@ -71,6 +72,9 @@ class Journal:
         self.record(judge(rows))
         deliver()
 
+    def _last_load_in(self, table: str) -> int:
+        return self.warehouse.version(table).steps.get(self.name, 0)
+
 
 def forget_loads(warehouse: Warehouse, table: str) -> None:
     """Empty the journals of a table that starts afresh, so that it takes their rows again."""

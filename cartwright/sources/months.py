@@ -33,6 +33,7 @@ class MonthTable:
 
     warehouse: Warehouse
     table: Table
+    prefix: str = ""
 
     @classmethod
     def open(cls, warehouse: Warehouse, table: Table, data_dir: str) -> "MonthTable":
@@ -44,7 +45,7 @@ class MonthTable:
 
     @property
     def name(self) -> str:
-        return f"{self.table.name}_by_month"
+        return f"{self.prefix}{self.table.name}_by_month"
 
     def exists(self) -> bool:
         return self.warehouse.exists(self.name)

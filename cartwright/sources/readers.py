@@ -56,8 +56,8 @@ def input_stamp(spark: SparkSession, data_dir: str, tables: Iterable[Table]) ->
     warehouse, files = Warehouse(spark, data_dir), Files(spark, str(data_dir))
     stamps = []
     for table in tables:
-        if number := warehouse.version(table.name).number:
-            stamps.append(f"{warehouse.root}/{table.name} version={number}")
+        if (version := warehouse.version(table.name)).number:
+            stamps.append(f"{table.name} version={version.number} last={version.folders[-1:]}")
         else:
             stamps.append(files.stamp(f"{warehouse.root}/{table.export_name}.parquet"))
     return "; ".join(stamps)

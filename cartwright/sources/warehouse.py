@@ -160,7 +160,7 @@ class Warehouse:
             self.extend(name, self.draft(name, rows), step)
 
     def extend(self, name: str, draft: Version, step: Step | None = None) -> None:
-        """Add a draft to what the table holds."""
+        """Add a draft to what the table holds. Properties, which described that, are dropped."""
         self.publish(name, draft, keep=self.version(name).folders, step=step)
 
     def refresh(self, name: str, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:

@@ -62,7 +62,7 @@ def stream_top_products(
 ) -> DataFrame:
     """Append dated lines to their month partitions and keep each partition's best sellers."""
     warehouse = Warehouse(spark, store_dir)
-    stored = MonthTable(warehouse, DATED_ORDER_ITEM)
+    stored = MonthTable(warehouse, DATED_ORDER_ITEM, prefix="live_")
     units = RunningTable(
         warehouse,
         "partition_units",

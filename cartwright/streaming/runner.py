@@ -88,10 +88,12 @@ class RunningTable:
 
     def add(self, changes: DataFrame, step: Step) -> None:
         changes = changes.select(self.schema.names)
-        if len(self.warehouse.version(self.name).folders) < MAX_FOLDERS:
+        folders = len(self.warehouse.version(self.name).folders)
+        if 0 < folders < MAX_FOLDERS:
             self.warehouse.append(self.name, self.fold(changes), step)
         else:
-            self.warehouse.replace(self.name, self.fold(self.unfolded().unionByName(changes)), step)
+            everything = self.unfolded().unionByName(changes) if folders else changes
+            self.warehouse.replace(self.name, self.fold(everything), step, {"folded": True})
 
     def unfolded(self) -> DataFrame:
         """The stored changes as they are, for readers that filter before they merge."""
@@ -100,4 +102,4 @@ class RunningTable:
     def read(self) -> DataFrame:
         version = self.warehouse.version(self.name)
         rows = self.warehouse.read(self.name, version)
-        return self.fold(rows) if len(version.folders) > 1 else rows
+        return rows if version.properties.get("folded") else self.fold(rows)

@@ -22,6 +22,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(
+            f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+            for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+        ),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ import pytest
 
 import cartwright
 from cartwright.operators.constraints import ConstraintError, audit
+from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.plans.loads import batches
 from cartwright.plans.loads.inserts import insert
 from cartwright.plans.loads.rebuild import STATISTICS
@@ -269,6 +270,10 @@ def test_batches_that_depend_on_each_other_across_waves(spark, tmp_path, warehou
     stop_before(PAYMENT.name, after=1)
     with pytest.raises(Stop):
         cartwright.append_batches(spark, data_dir, store_dir=warehouse.root)
+    stop_before(ORDERS.name)
+    with pytest.raises(Stop):
+        cartwright.append_batches(spark, data_dir, store_dir=warehouse.root)
+    compact_table(spark, warehouse.root, table="orders-batches-journal")
     result = cartwright.append_batches(spark, data_dir, store_dir=warehouse.root)
     assert bag(result) == Counter(verdicts)
     assert stored(warehouse) == as_bags(store)

@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 import cartwright
+from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.sources.schema import CUSTOMER, DATED_ORDER_ITEM, FEEDS
+from cartwright.sources.warehouse import Step
 from cartwright.streaming import runner
 from tests.support import assert_meets_definition, bag, data_files, deliver, export
 
@@ -46,7 +48,7 @@ def test_cuts_stops_and_late_files_change_nothing(
         postings = warehouse.read("live_email_trigrams")
         assert_meets_definition(cartwright.email_trigram_table, postings, data_dir)
     if job is cartwright.stream_top_products:
-        lines = warehouse.read("dated_order_item_by_month").drop("partition_name")
+        lines = warehouse.read("live_dated_order_item_by_month").drop("partition_name")
         assert bag(lines) == Counter(awkward[DATED_ORDER_ITEM])
 
 
@@ -54,3 +56,11 @@ def test_cuts_stops_and_late_files_change_nothing(
 def test_a_stream_without_files_yet_gives_no_rows(spark, tmp_path, job):
     data_dir = export(tmp_path, {}, files=0)
     assert job(spark, data_dir).isEmpty()
+
+
+def test_a_running_table_is_still_folded_after_its_files_are_merged(spark, warehouse):
+    seen = runner.RunningTable(warehouse, "seen", spark.range(0).schema, lambda r: r.distinct())
+    for number in range(3):
+        seen.add(spark.range(2), Step("feed", number))
+    compact_table(spark, warehouse.root, table="seen")
+    assert bag(seen.read()) == {(0,): 1, (1,): 1}
