@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartwright.operators.frames import stack, stack_named
 from cartwright.operators.idsets import id_count, keys_in, keys_not_in, pack
 from cartwright.operators.joins import lookup
-from cartwright.operators.sizing import measured
+from cartwright.operators.sizing import fits_broadcast, measured
 from cartwright.sources.schema import Table
 
 LOADED = "loaded"
@@ -59,10 +59,14 @@ def mark_orphans(
 ) -> DataFrame:
     """Add ``flag``: whether ``column`` holds an id that no parent row has. A null passes.
 
-    The missing ids are found first. They are usually few, which spares the rows a shuffle.
+    Against a large parent table the missing ids are found first. They are usually few, which
+    spares the rows a shuffle.
     """
+    if fits_broadcast(ids := parents.select(column)):
+        marked = lookup(rows, ids.distinct().withColumn(flag, F.lit(False)), column, "left")
+        return marked.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
     keys_like = rows if keys_like is None else keys_like
-    missing = measured(keys_not_in(keys_like, parents, [column])).withColumn(flag, F.lit(True))
+    missing = measured(keys_not_in(keys_like, ids, [column])).withColumn(flag, F.lit(True))
     return lookup(rows, missing, column, "left", keys_like=keys_like).fillna(False, flag)
 
 
