@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import narrow
+from cartwright.operators.sizing import measured
 
 
 def word_of(column: str) -> Column:
@@ -44,6 +45,13 @@ def keys_not_in(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
     return _combine(wanted, stored, key, "bits & ~coalesce(stored_bits, 0L)")
 
 
+def listed_in(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
+    """The rows, one per id, whose id occurs in ``ids`` any number of times."""
+    words = measured(pack(ids, [column]))
+    is_listed = F.col("bits").bitwiseAND(bit_of(column)) != 0
+    return rows.select("*", word_of(column)).join(words, "word").where(is_listed)[rows.columns]
+
+
 def _combine(wanted: DataFrame, stored: DataFrame, key: Sequence[str], bits: str) -> DataFrame:
     theirs = pack(narrow(stored.select(*key), wanted, key), key)
     return (

@@ -5,13 +5,15 @@ Where a plan only needs totals, it aggregates to the join key first and uses a p
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.sizing import fits_broadcast, measured, shuffle_partitions
+from cartwright.sources.buckets import read_bucketed, replace_bucketed
+from cartwright.sources.warehouse import Warehouse
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 8
@@ -71,6 +73,24 @@ def salted_join(
     return scattered.join(repeated, [*hot.on, _SALT], how).drop(_SALT)
 
 
+def prepared_join(
+    facts: DataFrame, on: Sequence[str], sort_by: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """A ``salted_join`` to repeat: the facts are bucketed once, and only each dimension moves."""
+    hot, key = find_hot_keys(facts, on), [*on, _SALT]
+    scratch, buckets = Warehouse(facts.sparkSession), shuffle_partitions(facts.sparkSession)
+    scattered = facts.withColumn(_SALT, hot.salt(*facts.columns)).repartition(buckets, *key)
+    replace_bucketed(scratch, "facts", scattered, key, buckets, sort_by)
+    stored = read_bucketed(scratch, "facts")
+
+    def join(dimension: DataFrame) -> DataFrame:
+        repeated = dimension.withColumn(_SALT, F.explode(hot.all_salts()))
+        aligned = repeated.repartition(buckets, *key).hint("shuffle_hash")
+        return stored.join(aligned, key).drop(_SALT)
+
+    return join
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

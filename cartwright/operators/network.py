@@ -5,6 +5,7 @@ it, it hands the sum back to each of them, and a negative link from each product
 takes its own part out again. That is the same network with a linear number of rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from cartwright.operators.baskets import Baskets
 from cartwright.operators.frames import stack
 from cartwright.operators.idsets import bit_of, word_of
-from cartwright.operators.joins import find_hot_keys, lookup, salted_join
+from cartwright.operators.joins import lookup, prepared_join
 from cartwright.operators.ranking import first_per_group
 from cartwright.sources.scratch import checkpoint, materialize
 
 # Scores of up to this many products, 16 bytes each, are broadcast.
-MAX_BROADCAST_SCORES = 1_000_000
+MAX_BROADCAST_SCORES = 4_000_000
 # A hub hands its sum back in parts of about this many products, which separate tasks can take.
 HUB_PART = 10_000
 
@@ -67,7 +68,7 @@ class ProductNetwork:
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Every product's weighted PageRank ``score``."""
         count = max(self.products.count(), 1)
-        hot = None if count <= MAX_BROADCAST_SCORES else find_hot_keys(self.links, ["product_id"])
+        send = self._sender(count)
         hubs = _hub_members(self.baskets).select(
             F.col("order_id").alias("target"),
             F.pmod(F.hash("product_id"), _hub_parts()).alias("part"),
@@ -80,16 +81,18 @@ class ProductNetwork:
 
         scores = self.products.select("product_id", F.lit(1 / count).alias("score"))
         for left in reversed(range(iterations)):
-            if hot is None:
-                sent = self.links.join(F.broadcast(scores), "product_id")
-            else:
-                sent = salted_join(self.links, scores, hot)
-            gathered = sent.groupBy("target", "parts").agg(flow).withColumn("part", part)
+            gathered = send(scores).groupBy("target", "parts").agg(flow).withColumn("part", part)
             scores = gathered.join(hubs, ["target", "part"], "left").groupBy(receiver).agg(score)
             if left % _ITERATIONS_PER_CUT == 0:
                 scores = checkpoint(scores)
         return scores
 
+    def _sender(self, products: int) -> Callable[[DataFrame], DataFrame]:
+        """The join that puts scores on their links. In neither form do the links move."""
+        if products <= MAX_BROADCAST_SCORES:
+            return lambda scores: self.links.join(F.broadcast(scores), "product_id")
+        return prepared_join(self.links, ["product_id"], sort_by=["target"])
+
     def neighbour_counts(self) -> DataFrame:
         """Every product's exact ``neighbour_count``.
 

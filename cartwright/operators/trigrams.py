@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.text import ngrams
 from cartwright.operators.frames import stack
+from cartwright.operators.idsets import listed_in
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import first_per_group, nth_smallest, top_per_group
 from cartwright.operators.sizing import measured, spread
@@ -84,8 +85,7 @@ def _find_long(
     anchors = materialize(_anchors(terms, postings))
     rarest = measured(anchors.select("trigram").distinct())
     listed = lookup(postings, rarest, "trigram", "left_semi")
-    readable = texts.join(listed.select(id_column).distinct(), id_column, "left_semi")
-    windows = _windows(spread(readable, id_column), id_column)
+    windows = _windows(listed_in(spread(texts, id_column), listed, id_column), id_column)
     candidates = lookup(windows, anchors.drop("trigram"), "window")
     is_first_match = F.position("term", "text") == F.col("start") - F.col("offset")
     return (

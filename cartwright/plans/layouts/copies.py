@@ -118,7 +118,7 @@ def colocate_orders_and_payments(
     attempts = payments.repartitionById(buckets, task.cast("int"))["payment_status", "order_id"]
 
     def store(name: str, rows: DataFrame) -> None:
-        replace_bucketed(warehouse, name, rows, "order_id", buckets, sort_by=rows.columns)
+        replace_bucketed(warehouse, name, rows, ["order_id"], buckets, sort_by=rows.columns)
 
     run_together(
         spark,

@@ -16,14 +16,19 @@ from cartwright.sources.warehouse import Version, Warehouse, new_write_folder
 
 
 def replace_bucketed(
-    warehouse: Warehouse, name: str, rows: DataFrame, key: str, buckets: int, sort_by: Sequence[str]
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    buckets: int,
+    sort_by: Sequence[str],
 ) -> None:
     """Replace a table. Each task writes one sorted file for every bucket that it holds."""
     folder = new_write_folder()
     with parquet_writer(rows) as writer, _catalog_name(warehouse.spark) as entry:
-        bucketed = writer.bucketBy(buckets, key).sortBy(*sort_by)
+        bucketed = writer.bucketBy(buckets, *key).sortBy(*sort_by)
         bucketed.saveAsTable(entry, path=warehouse.uri(name, folder))
-    layout = {"key": key, "buckets": buckets}
+    layout = {"key": list(key), "buckets": buckets}
     warehouse.publish(name, Version(rows.schema.jsonValue(), [folder]), properties=layout)
 
 
@@ -35,7 +40,7 @@ def read_bucketed(warehouse: Warehouse, name: str) -> DataFrame:
     with _catalog_name(spark) as entry:
         spark.sql(
             f"CREATE TABLE {entry} ({StructType.fromJson(version.schema).toDDL()}) USING parquet "
-            f"CLUSTERED BY ({version.properties['key']}) "
+            f"CLUSTERED BY ({', '.join(version.properties['key'])}) "
             f"INTO {version.properties['buckets']} BUCKETS LOCATION '{location}'"
         )
         return spark.table(entry)

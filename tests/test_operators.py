@@ -11,7 +11,7 @@ from cartwright.operators.components import connected_components
 from cartwright.operators.frames import compare_rows
 from cartwright.operators.idsets import id_count, keys_in, keys_not_in, pack
 from cartwright.operators.intervals import following_events
-from cartwright.operators.joins import find_hot_keys, lookup
+from cartwright.operators.joins import find_hot_keys, lookup, prepared_join
 from cartwright.operators.network import ProductNetwork
 from cartwright.operators.ranking import exact_percentiles, nth_smallest, number_rows, top_per_group
 from cartwright.operators.sizing import estimated_bytes
@@ -58,6 +58,14 @@ def test_lookup_spreads_hot_and_null_keys_over_the_tasks(facts, dimension, confi
     assert max(count for _, count in per_task.collect()) < 60_000 / 6
 
 
+@pytest.mark.parametrize("kept", ["true", "id % 3 = 1"])
+def test_a_prepared_join_shuffles_only_the_dimension(facts, dimension, configure, kept):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = prepared_join(facts.where(kept), ["key"], sort_by=["id"])(dimension)
+    assert plan_of(joined).count("Exchange") == 1
+    assert bag(joined) == bag(facts.where(kept).join(dimension, "key"))
+
+
 def test_lookup_refuses_joins_that_would_repeat_dimension_rows(facts, dimension):
     with pytest.raises(ValueError):
         lookup(facts, dimension, "key", "full")
