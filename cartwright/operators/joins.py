@@ -63,12 +63,16 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, hot: HotKeys, how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    hot: HotKeys,
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Shuffle join that scatters the facts of hot keys and repeats their dimension rows."""
     if not hot:
         return facts.join(dimension, list(hot.on), how)
-    scattered = facts.withColumn(_SALT, hot.salt(*facts.columns))
+    scattered = facts.withColumn(_SALT, hot.salt(*(spread_by or facts.columns)))
     repeated = dimension.withColumn(_SALT, F.explode(hot.all_salts()))
     return scattered.join(repeated, [*hot.on, _SALT], how).drop(_SALT)
 
@@ -99,6 +103,7 @@ def lookup(
     *,
     keys_like: DataFrame | None = None,
     costly: bool = False,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension.
 
@@ -113,6 +118,7 @@ def lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: Rows that are cheaper to read and have every key of ``facts``, about as often.
         costly: Store the facts before sampling them, rather than compute them twice.
+        spread_by: The columns that tell the facts of one key apart; all of them by default.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how!r}")
@@ -124,7 +130,7 @@ def lookup(
     keys = facts if keys_like is None else keys_like
     if fits_broadcast(keys):
         return facts.join(dimension if how == "inner" else narrow(dimension, keys, on), on, how)
-    return salted_join(facts, dimension, find_hot_keys(keys, on), how)
+    return salted_join(facts, dimension, find_hot_keys(keys, on), how, spread_by)
 
 
 def narrow(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
