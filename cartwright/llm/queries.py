@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm.decontamination import judge_contamination
+from cartwright.llm.differencing import extract_main_text
+from cartwright.llm.jaccard import similarity_groups
+from cartwright.llm.language_model import score_texts
 from cartwright.llm.licenses import find_licenses
 from cartwright.llm.mixing import allot_words, cyclic_weights
 from cartwright.llm.pii import find_personal_data
 from cartwright.llm.pii_kinds import CERTAIN
 from cartwright.llm.quality import judge_quality
 from cartwright.llm.reputation import Rule, judge_urls
+from cartwright.llm.sentence_spans import remove_repeats
 from cartwright.llm.tables import read_corpus_table
 from cartwright.llm.text import url_path
 from cartwright.operators.joins import lookup
@@ -24,6 +28,11 @@ URL_RULES = (
 )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word, symbol and repetition counts, and whether the rules keep it."""
     verdicts = judge_quality(read_corpus_table(spark, data_dir, "documents"))
@@ -87,3 +96,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and how much that took away."""
+    docs = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
+    return docs.select("doc_id", "text", "n_chars", "n_removed")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of nine tenths of the corpus."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    return score_texts(read_corpus_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where a link is 90% of three-word shingles in common."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similarity_groups(docs, shingle_words=3, min_percent=90).drop("key", "first")

@@ -30,15 +30,15 @@ def unpack(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*fields.values())
 
 
-def unpack_with_text(rows: DataFrame, text: Column) -> DataFrame:
+def unpack_with_text(rows: DataFrame, text: Column, **columns: Column) -> DataFrame:
     """Unpack with a new ``text``. Where it differs, an ``n_chars`` column follows suit."""
-    rows, new = rows.select("row", text.alias("text")), F.col("text")
+    rows, new = rows.withColumn("text", text), F.col("text")
     fields = rows.schema["row"].dataType
     if "n_chars" not in fields.names:
-        return unpack(rows, text=new)
+        return unpack(rows, text=new, **columns)
     unchanged = F.when(new.eqNullSafe(F.col("row.text")), F.col("row.n_chars"))
     n_chars = unchanged.otherwise(F.length(new).cast(fields["n_chars"].dataType))
-    return unpack(rows, text=new, n_chars=n_chars)
+    return unpack(rows, text=new, n_chars=n_chars, **columns)
 
 
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
