@@ -71,11 +71,9 @@ def bag(rows: DataFrame) -> Counter:
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
-            path = Path(data_dir) / f"{table.export_name}.parquet"
-            if path.exists():
-                files = str(path / "*.parquet" if path.is_dir() else path)
-                database.read_parquet(files).create_view(table.export_name)
+        for path in Path(data_dir).glob("*.parquet"):
+            files = str(path / "*.parquet" if path.is_dir() else path)
+            database.read_parquet(files).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
