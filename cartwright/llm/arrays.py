@@ -54,7 +54,8 @@ def window_hashes(items: Column, width: int) -> Column:
 
 def sorted_distinct(items: Column) -> Column:
     """The distinct items in order. ``array_distinct`` compares all pairs of structs."""
-    return let(
-        F.sort_array(items),
-        lambda ordered: F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1))),
-    )
+
+    def without_repeats(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))
+
+    return let(F.sort_array(items), without_repeats)

@@ -25,6 +25,7 @@ from cartwright.llm.text import or_empty
 BLOCK_BYTES = 5 * 2**20
 QUESTIONS = "block long, shard long, payload binary"
 
+_ENCODED = "lengths binary, words binary, vocabulary binary, size long"
 _ANSWERS = f"{QUESTIONS}, census array<long>"
 _CENSUS = ("total", "keys", "once", "twice")
 _BYTES_PER_ROW = 32
@@ -58,7 +59,7 @@ class Blocks:
         self.tag_type = texts.schema["tag"].dataType.simpleString()
         packed = texts.mapInArrow(
             lambda batches: map(_encode, _regroup(batches, block_bytes)),
-            f"tags array<{self.tag_type}>, lengths binary, words binary, vocabulary binary, size long",
+            f"tags array<{self.tag_type}>, {_ENCODED}",
         )
         self.rows = store(packed.withColumn("block", F.monotonically_increasing_id()))
         size = self.rows.agg(F.sum("size")).first()[0] or 0
@@ -203,7 +204,8 @@ def _pack(*columns: np.ndarray) -> bytes:
     packed = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths):
         for plane in column.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width]:
-            packed += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+            packed.append(stream.compress(plane.tobytes()))
+            packed.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*packed, stream.flush()])
 
 

@@ -5,16 +5,17 @@ aligned with the page beside it by the longest common subsequence of their lines
 lines are deleted. Differencing cannot see furniture that changes from page to page, such as adverts
 and comments, so the lines that the markup calls furniture go afterwards.
 
-A page is parsed once, and only its text is shuffled. The sort order is cut into ranges from the URLs
-alone, so a large host spans many tasks. A page at the edge of a range is also sent to the adjacent
-one, which makes the result independent of the cuts.
+A page is parsed once, and only its text is shuffled. The sort order is cut into ranges from the
+URLs alone, so a large host spans many tasks. A page at the edge of a range is also sent to the
+adjacent one, which makes the result independent of the cuts.
 """
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby, repeat
 from os.path import commonprefix
+from typing import Any
 from zlib import crc32
 
 import numpy as np
@@ -28,10 +29,11 @@ from cartwright.llm.html_lines import CONTENT, FURNITURE, MAIN, PLAIN, read_page
 from cartwright.llm.text import url_host, url_path
 from cartwright.operators.sizing import shuffle_partitions
 
-Page = dict
+Page = dict[str, Any]
 
 _ORDER = ("host", "path", "tie")
 _OUTLINE = "title long, hashes array<int>, zones binary, slots array<int>, text string"
+_EXTRACT = "text string, neighbour_url string, n_shared_lines long"
 _ROWS_AT_ONCE = 256
 # A neighbour with the same title and this much of the text is a copy, and shows no template.
 _COPY_SHARE = 0.8
@@ -66,9 +68,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ordered = outlines.repartitionById(max(len(ranges), 1), "part").sortWithinPartitions(
         "part", *_ORDER, "title", "hashes", "zones", "slots"
     )
-    texts = _map_rows(
-        ordered, _difference_pages, f"{page}, text string, neighbour_url string, n_shared_lines long"
-    )
+    texts = _map_rows(ordered, _difference_pages, f"{page}, {_EXTRACT}")
     n_chars = F.length("text").cast("long").alias("n_chars")
     return texts.select("page.*", "text", n_chars, "neighbour_url", "n_shared_lines")
 
@@ -97,13 +97,16 @@ def common_subsequence(left: np.ndarray, right: np.ndarray, offset: int = 0) ->
 
 def _ranges(located: DataFrame) -> list[tuple[tuple, tuple]]:
     """The first and last sort key of each range; there is at most one per shuffle partition."""
-    keys = located.select(*_ORDER).repartitionByRange(shuffle_partitions(located.sparkSession), *_ORDER)
+    partitions = shuffle_partitions(located.sparkSession)
+    keys = located.select(*_ORDER).repartitionByRange(partitions, *_ORDER)
     key = F.struct(*_ORDER)
     edges = keys.groupBy(F.spark_partition_id()).agg(F.min(key), F.max(key)).collect()
     return sorted((tuple(first), tuple(last)) for _, first, last in edges)
 
 
-def _map_rows(rows: DataFrame, step, columns: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, step: Callable[[Iterable[Page]], Iterator[Page]], columns: str
+) -> DataFrame:
     """Pass each partition through ``step`` as a stream of dictionaries."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -166,7 +169,7 @@ def _main_text(page: Page, neighbours: list[Page]) -> Page:
     best = max((zones[at] for at in left), default=PLAIN)
     lowest = best if best >= MAIN else PLAIN
     text = "\n".join(texts[at] for at in left if zones[at] >= lowest)
-    return {"page": page["page"], "text": text, "neighbour_url": url, "n_shared_lines": len(deleted)}
+    return dict(page=page["page"], text=text, neighbour_url=url, n_shared_lines=len(deleted))
 
 
 def _shared_lines(own: list[int], other: list[int]) -> set[int]:

@@ -145,10 +145,12 @@ class _Reader:
             kind = "p" if tag in _HEADINGS else tag
             place = (parent.number, kind, attributes.get("class"))
             slot = self._slots.setdefault(place, len(self._slots) + 1)
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        style = attributes.get("style", "").replace(" ", "")
+        is_hidden = "hidden" in attributes or "display:none" in style
         is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN
         self._elements += 1
-        return _Element(tag, self._elements, slot, zone, furniture, parent.is_link or tag == "a", is_unseen)
+        is_link = parent.is_link or tag == "a"
+        return _Element(tag, self._elements, slot, zone, furniture, is_link, is_unseen)
 
 
 def _only_links(pieces: list[tuple[str, _Element]]) -> bool:

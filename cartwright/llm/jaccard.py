@@ -44,7 +44,9 @@ _PROFILE = {
     "n_indexed": pa.int32(),
     "typicality": pa.float64(),
 }
-_PROFILE_COLUMNS = "digest binary, shingles array<long>, n_probing int, n_indexed int, typicality double"
+_PROFILE_COLUMNS = (
+    "digest binary, shingles array<long>, n_probing int, n_indexed int, typicality double"
+)
 _SEARCHED = "hub long, node long, root long, settled boolean, links long"
 # A set takes at least this much of a chunk, since the work grows with the number of sets too.
 _LEAST_LOAD = 1000
@@ -246,7 +248,8 @@ def _profile(width: int, percent: int, block: Block, answers: pa.Table) -> pa.Ta
     frequency = read_answers(answers)[1] if len(keys) else np.zeros(0, int)
     sizes = np.bincount(documents, minlength=len(block.lengths))
     is_shared = frequency[shingles] > 1
-    shingles, n_shared = shingles[is_shared], np.bincount(documents[is_shared], minlength=len(sizes))
+    shingles = shingles[is_shared]
+    n_shared = np.bincount(documents[is_shared], minlength=len(sizes))
     ends, least_overlap = n_shared.cumsum(), -(-percent * sizes // 100)
 
     profiles = [(None,) * len(_PROFILE)] * len(sizes)

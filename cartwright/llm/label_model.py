@@ -39,7 +39,7 @@ def soft_labels(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The weights of a ridge logistic regression on soft labels, by Newton steps of bounded size."""
+    """The weights of a ridge logistic regression on soft labels, by bounded Newton steps."""
     weights = np.zeros(features.shape[1])
     for _ in range(_MAX_STEPS):
         predicted = _sigmoid(features @ weights)

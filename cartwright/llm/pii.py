@@ -121,7 +121,8 @@ def _candidates(text: Column) -> Column:
 
         def with_context(before: Column) -> Column:
             def if_of(kind: Kind) -> Column:
-                span = _span(found, F.lit(kind.name)).withField("votes", _votes(kind, value, before))
+                votes = _votes(kind, value, before)
+                span = _span(found, F.lit(kind.name)).withField("votes", votes)
                 return F.when(value.rlike(f"^(?:{kind.candidate})$"), span)
 
             return F.coalesce(*map(if_of, KINDS)).withField("traits", _traits(value, before))

@@ -111,6 +111,7 @@ _IBAN_COUNTRIES = "(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE)"
 _STREET_TYPES = _one_of("Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Court Way")
 _MONTHS = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 
+_INTRODUCTIONS = _one_of(r"mr mrs ms dr prof herr frau dear name name\sis")
 _OTHER_NUMBERS = _one_of("order invoice serial tracking ticket isbn sku reference version total")
 _ONE_DIGIT_REPEATED = r"^\D*+(\d)(?:\D*+\1)++$"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
@@ -153,7 +154,7 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        rf"\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|(?:\d\d? {_MONTHS}|{_MONTHS} \d\d?,) \d{{4}}",
+        rf"\d{{4}}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|\d\d? {_MONTHS} |{_MONTHS} \d\d?, )\d{{4}}",
         context=Evidence(_one_of("born birth birthday dob geboren naissance nacimiento")),
     ),
     Kind(
@@ -190,6 +191,6 @@ KINDS = (
         rf"{_CAPITALISED}(?: \p{{Lu}}\.)? {_CAPITALISED}(?! {_CAPITALISED})",
         layout=Evidence(r" \p{Lu}\. ", r"^(\S++) \1$"),
         gazetteer=Evidence(f"^{_GIVEN_NAMES}", _NOT_PERSONS),
-        context=Evidence(_one_of(r"mr mrs ms dr prof dear name name\x20is herr frau") + r"\W{1,3}$"),
+        context=Evidence(rf"{_INTRODUCTIONS}\W{{1,3}}$"),
     ),
 )

@@ -43,7 +43,7 @@ class SpanRule:
     enough_words: int = 30
 
     def spans(self, text: str) -> list[tuple[int, int, int]]:
-        """The hash, start and end of the span that begins, and of that which ends, at each sentence.
+        """The hash, start and end of the spans that begin or end at each sentence.
 
         Case and white space do not affect the hash.
         """
@@ -89,7 +89,8 @@ def find_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     place = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key", "start")
     firsts = store(places.groupBy("hash").agg(F.min(place).alias("first")))
     later = lookup(places, firsts, "hash").where(place != F.col("first"))
-    return later.groupBy("key").agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    covered = merge_spans(F.collect_set(F.struct("start", "end")))
+    return later.groupBy("key").agg(covered.alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:

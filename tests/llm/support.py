@@ -30,7 +30,8 @@ def prose(seed: object, n_words: int, word_length: int = 5) -> str:
 
 def odd_texts(first_id: int = 9000) -> list[tuple]:
     """Ids and texts: null, empty, blank, beyond ASCII, very long, repeated, and without an id."""
-    texts = [None, "", " \t\n\x0b\x0c\r", "İI ıi É\u00a0é 😀 字\u2028x", "x" * 50_000, prose("long", 20_000)]
+    blank, foreign = " \t\n\x0b\x0c\r", "İI ıi É\u00a0é 😀 字\u2028x"
+    texts = [None, "", blank, foreign, "x" * 50_000, prose("long", 20_000)]
     twin = (first_id - 1, prose("twin", 35))
     others = [(first_id - 1, prose("same id", 35)), (None, prose("no id", 35)), (None, None)]
     return [*enumerate(texts, first_id), twin, twin, *others]

@@ -29,7 +29,8 @@ def marked_page(number, paragraphs):
     return f"""<!DOCTYPE html><html><head><title>{paragraphs[-1]}</title><style>p {{}}</style>
         <script>var tag = "</p>";</script></head><body class="has-sidebar">
         <header>Site {number}</header><nav><ul><li><a href="/{number}">Menu {number}</a></ul></nav>
-        <div class="cookie-notice">Cookies {number}</div><!-- <p>note</p> --><div>Teaser {number}</div>
+        <div class="cookie-notice">Cookies {number}</div><!-- <p>note</p> -->
+        <div>Teaser {number}</div>
         <article>{body}<div class="ad">Buy {number}</div><div>Tell your friends</div></article>
         <section id="comments"><article><p>Comment {number}</p></article></section>
         <form><label>Search {number}</label></form><aside>More {number}</aside><footer>{number}"""
@@ -46,7 +47,8 @@ def test_differencing_alone_removes_each_sections_template(spark, configure, par
         rows.append((number, f"https://{host}/{section}/{number}", html))
         expected.append((number, "\n".join(paragraphs), 3))
     texts = extract_main_text(pages(spark, [*rows, rows[0], rows[0]]))
-    assert bag(texts.select("page_id", "text", "n_shared_lines")) == Counter(expected + expected[:1] * 2)
+    expected += expected[:1] * 2
+    assert bag(texts.select("page_id", "text", "n_shared_lines")) == Counter(expected)
 
 
 def test_changing_furniture_goes_and_shared_paragraphs_stay(spark):
@@ -83,7 +85,7 @@ def test_no_pages(spark):
         ("<p>a\n  <b>b</b>c&nbsp;&#233;&lt;p&gt;<br>d", ["a bc é<p>", "d"]),
         ('<P title="a > b"><b>one<p>two</i></P>1 < 2', ["one", "two", "1 < 2"]),
         ('<p>a <span class="ad">buy</span>b<p hidden>c<p style="display: none">d', ["a b"]),
-        ('<div><a href="/">Home</a> | <a href="/x">About</a></div><p>See <a>this</a>', ["See this"]),
+        ('<div><a href="/">Home</a> | <a>About</a></div><p>See <a>this</a>', ["See this"]),
         ("<form><article><header><h1>Title</h1></header>Body</article></form>", ["Title", "Body"]),
         ("<p>kept<svg/> too<script>never closed", ["kept too"]),
         ("<p>cut<!-- off", ["cut"]),

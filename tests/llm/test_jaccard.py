@@ -103,7 +103,8 @@ def test_one_row_of_each_group_stays(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (2, " ")]])
 def test_documents_without_words_all_stay(spark, rows):
-    assert bag(drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")) == Counter(rows)
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert bag(kept.select("doc_id", "text")) == Counter(rows)
 
 
 SETS = st.lists(st.sets(st.integers(0, 12), min_size=1), min_size=2, max_size=12)

@@ -15,7 +15,8 @@ def test_every_template_is_found_at_every_alignment(spark):
     for name, text in planted:
         for before in range(5):
             doc_id = len(rows)
-            rows.append((doc_id, f"{prose(doc_id, before)} {text} {prose(-doc_id, 11 * (before % 2))}"))
+            after = prose(-doc_id, 11 * (before % 2))
+            rows.append((doc_id, f"{prose(doc_id, before)} {text} {after}"))
             expected.append((doc_id, name, 1.0))
     found = find_licenses(documents(spark, [*rows, rows[0], *odd_texts()]))
     assert bag(found.drop("near_word")) == Counter(expected)
@@ -44,7 +45,7 @@ def test_matches_equal_exact_containment_on_reworded_templates(spark):
 
 def test_notices_are_found_to_the_end_of_a_long_text(spark):
     text = f"All rights reserved. {prose('long', 20_000)} Released under the MIT License."
-    found = sorted(find_licenses(documents(spark, [(None, text)])).collect(), key=lambda row: row[-1])
+    found = find_licenses(documents(spark, [(None, text)])).orderBy("near_word").collect()
     assert [row[:2] for row in found] == [(None, "all-rights-reserved"), (None, "MIT")]
     assert abs(found[1].near_word - 20_004) <= WINDOW
 

@@ -15,8 +15,9 @@ from tests.llm.support import corpus_folder, document_rows, documents, odd_texts
 from tests.support import bag
 
 
-def passes_luhn(digits):
-    return sum(sum(divmod(int(d) * (1 + at % 2), 10)) for at, d in enumerate(digits[::-1])) % 10 == 0
+def is_card(digits):
+    scaled = (int(digit) * (1 + at % 2) for at, digit in enumerate(digits[::-1]))
+    return 16 <= len(digits) <= 19 and sum(sum(divmod(one, 10)) for one in scaled) % 10 == 0
 
 
 def certain_spans(text):
@@ -26,7 +27,7 @@ def certain_spans(text):
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda v: max(map(int, v.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda v: 16 <= len(digits(v)) <= 19 and passes_luhn(digits(v))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda v: is_card(digits(v))),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(digits(v)) <= 15),
     }
     return [
@@ -45,7 +46,7 @@ def test_certain_spans_equal_plain_patterns(spark, tmp_path):
         *("4111 1111 1111 1111", "4111-1111-1111-1112", "000"),
     ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(400)]
-    folder = corpus_folder(tmp_path, documents=document_rows([*enumerate(texts), (len(texts), None)]))
+    folder = corpus_folder(tmp_path, documents=document_rows(enumerate([*texts, None])))
     rows, totals = personal_data_spans(spark, folder).collect(), Counter()
     assert len(rows) == len(texts) + 1
     for row in rows:

@@ -1,7 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.support import corpus_folder, document_rows, documents, odd_texts, prose
+from tests.llm.support import corpus_folder, documents, odd_texts, prose
 from tests.support import bag
 
 

@@ -45,7 +45,7 @@ def test_the_longest_fitting_rule_decides(spark, tmp_path):
 
 def test_hosts_borrow_from_their_domain_and_suffix(spark, as_if_large):
     hosts = [f"h{number}" for number in range(4)]
-    labels = {f"{h}.d{d}.{end}": (19, 1) for h in hosts for d in range(5) for end in ("org", "co.uk")}
+    labels = {f"{h}.d{d}.{s}": (19, 1) for h in hosts for d in range(5) for s in ("org", "co.uk")}
     labels |= {f"{h}.d{d}.junk": (1, 19) for h in hosts for d in range(12)}
     labels |= {f"{h}.spam.co.uk": (1, 19) for h in hosts}
     labels |= {"unlucky.d0.org": (0, 1), "lucky.spam.co.uk": (1, 0)}

@@ -33,7 +33,8 @@ def test_removal_equals_a_sequential_pass(spark, as_if_large):
     def text():
         starts = (draw.randrange(len(pool)) for _ in range(draw.randrange(1, 4)))
         chosen = [one for start in starts for one in pool[start : start + draw.randrange(1, 7)]]
-        return [draw.choice([one, one.upper()]) + draw.choice([". ", ".\n", ".  "]) for one in chosen]
+        ends = [". ", ".\n", ".  "]
+        return [draw.choice([one, one.upper()]) + draw.choice(ends) for one in chosen]
 
     texts = [text() for _ in range(60)]
     cleaned = remove_repeats(documents(spark, enumerate(map("".join, texts))))
