@@ -19,9 +19,9 @@ from cartwright.sources.scratch import materialize
 
 # A year of whole weeks, so that going back one keeps the weekday.
 _YEAR = 364
-_PAST_YEARS = 4
 _RECENT_DAYS = 56
-_HISTORY_DAYS = _PAST_YEARS * _YEAR + _RECENT_DAYS
+# An order's weight in its city's long-run share halves every half year, down to this.
+_LEAST_WEIGHT = 0.003
 # How many orders of evidence it takes to move halfway from a default to what the data shows.
 _WEEKDAY_PRIOR = 5
 _SEASON_PRIOR = 200
@@ -33,7 +33,7 @@ def forecast_daily_orders(
 ) -> DataFrame:
     """Forecast each city's daily orders from ``start`` on, beside the counts that came true.
 
-    Only earlier orders inform the forecast. A city's share of the shop is its recent share
+    All earlier orders inform it, and no others. A city's share of the shop is its recent share
     where there are enough orders to tell, and its long-run share where there are not.
     """
     if not 1 <= days <= _YEAR:
@@ -48,13 +48,10 @@ def forecast_daily_orders(
     daily = materialize(located.groupBy("city", "ahead").count())
     past = daily.where(ahead < 0)
 
-    history = np.zeros(_HISTORY_DAYS)
-    for day, total in past.where(ahead >= -_HISTORY_DAYS).groupBy(ahead).sum("count").collect():
-        history[day] = total
-    shop = F.lit(forecast_series(history, days).tolist())
+    shop = F.lit(forecast_series(_daily_totals(past), days).tolist())
 
     recent = F.sum(F.when(ahead >= -_RECENT_DAYS, count).otherwise(0))
-    lasting = F.sum(count * F.pow(2, F.greatest(ahead, F.lit(-_HISTORY_DAYS)) / (_YEAR / 2)))
+    lasting = F.sum(count * F.greatest(F.pow(2, ahead / (_YEAR / 2)), F.lit(_LEAST_WEIGHT)))
     all_recent, all_lasting = past.agg(F.zeroifnull(recent), F.zeroifnull(lasting)).first()
     share = (recent + _SHARE_PRIOR * lasting / all_lasting) / (all_recent + _SHARE_PRIOR)
     return (
@@ -83,17 +80,26 @@ def forecast_series(history: np.ndarray, days: int) -> np.ndarray:
     weekday = orders / np.bincount(day[last_year] % 7, minlength=7)
 
     def level(first: int, length: int) -> float:
-        chosen = usual & (day >= first) & (day < first + length)
-        return history[chosen].sum() / weekday[day[chosen] % 7].sum() if chosen.any() else 0.0
+        chosen = np.arange(first, first + length)
+        chosen = chosen[usual[chosen]]
+        return history[chosen].sum() / weekday[chosen % 7].sum() if len(chosen) else 0.0
 
     before = after = _SEASON_PRIOR / (days * weekday.mean())
     for then in range(-_YEAR, _RECENT_DAYS - len(history) - 1, -_YEAR):
-        if history[day < then - _RECENT_DAYS + 7].any():
+        if history[: then - _RECENT_DAYS + 7].any():
             before += level(then - _RECENT_DAYS, _RECENT_DAYS)
             after += level(then, days)
     return level(-_RECENT_DAYS, _RECENT_DAYS) * weekday[np.arange(days) % 7] * after / before
 
 
+def _daily_totals(past: DataFrame) -> np.ndarray:
+    """The shop's orders on every day since its first, in whole weeks and for a year at least."""
+    totals = dict(past.groupBy("ahead").sum("count").collect())
+    history = np.zeros(-7 * (min([-_YEAR, *totals]) // 7))
+    history[list(totals)] = list(totals.values())
+    return history
+
+
 def _usual_days(history: np.ndarray) -> np.ndarray:
     """Which days are not far above the same weekday of the four weeks on either side."""
     weeks = history.reshape(-1, 7)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 import cartwright
+from cartwright.plans.models import forecast
 from cartwright.plans.models.forecast import forecast_series
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT
 from tests import brute_force
@@ -181,7 +182,7 @@ def test_forecast_beats_the_mean_of_the_same_weekday(spark, tmp_path, data_root,
         return sum(counts[city, start + timedelta(offset - 7 * n)] for n in range(1, 9)) / 8
 
     plain = sum((actual - weekday_mean(city, day)) ** 2 for city, day, actual, _ in result)
-    assert sum((actual - forecast) ** 2 for *_, actual, forecast in result) < plain
+    assert sum((actual - guess) ** 2 for *_, actual, guess in result) < plain
 
     past = tables | {ORDERS: [row for row in tables[ORDERS] if row[2].date() < start]}
     blind = sorted(rows_of(cartwright.forecast_daily_orders(spark, export(tmp_path, past))))
@@ -193,3 +194,18 @@ def test_a_series_keeps_its_rhythm_and_forgets_a_sale(week):
     history = np.array(week * 216, float)
     history[-16] += 5 * sum(week)
     assert forecast_series(history, 14) == pytest.approx(np.array(week * 2), rel=0.02, abs=0.5)
+
+
+def test_orders_of_any_age_reach_the_shops_series(spark, tmp_path, monkeypatch):
+    def record(history, days):
+        series.append(history)
+        return np.ones(days)
+
+    series, start = [], utc("2025-12-01T12:00")
+    monkeypatch.setattr(forecast, "forecast_series", record)
+    ages = [1, 1513, 9000]
+    orders = [(age, 1, start - timedelta(age), "PAID", Decimal(1)) for age in ages]
+    data_dir = export(tmp_path, {CUSTOMER: [(1, "", "", "Aldea", start)], ORDERS: orders})
+    cartwright.forecast_daily_orders(spark, data_dir)
+    assert sorted(len(series[0]) - np.flatnonzero(series[0])) == ages
+    assert np.isfinite(forecast_series(series[0], 364)).all()
