@@ -1,8 +1,9 @@
 """Column statistics. Each function takes tables by name and returns one tidy table."""
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StringType, StructField, TimestampType
 
@@ -13,14 +14,23 @@ from cartwright.operators.ranking import top_per_group
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
-# Quantile sketches misplace a value by no more than one row in this many.
-_QUANTILE_ACCURACY = 2000
-# One task merges the sketches of all others, so their number must not grow with the table.
-_MAX_SKETCHES = 10_000
+# Quantile sketches of this size misplace a value by well under one row in 2,000.
+_QUANTILE_SIZE = 16_384
+# The tasks' sketches are merged in this many groups first, so that no task takes them all.
+_MERGE_GROUPS = 1000
 
 _COLUMN = ["table_name", "column_name"]
 
-Measures = Callable[[StructField], list[Column]]
+
+class _Measure(NamedTuple):
+    """An aggregate over a part of the rows, and the one that makes the whole of such parts."""
+
+    name: str
+    of_part: Column
+    of_parts: Callable[[str], Column]
+
+
+Measures = Callable[[StructField], list[_Measure]]
 
 
 def estimated_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,11 +69,17 @@ def common_values(tables: Mapping[str, DataFrame], k: int) -> DataFrame:
 
 def histogram_bounds(rows: DataFrame, value: Column) -> DataFrame:
     """The ``bound`` at each ``percent`` from 0 to 100 of an integer; exact at both ends."""
+    parts = _in_parts(rows.select(value.cast("long").alias("value")).dropna()).agg(
+        F.kll_sketch_agg_bigint("value", _QUANTILE_SIZE).alias("sketch"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
     fractions = F.expr(f"array({', '.join(f'{percent / 100}D' for percent in range(1, 100))})")
-    inner = F.percentile_approx(value, fractions, _QUANTILE_ACCURACY)
-    bounds = F.concat(F.array(F.min(value)), inner, F.array(F.max(value)))
-    sketched = rows.coalesce(_MAX_SKETCHES).agg(bounds.alias("bounds"))
-    return sketched.select(F.posexplode("bounds").alias("percent", "bound"))
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SIZE)
+    inner = F.kll_sketch_get_quantile_bigint(merged, fractions)
+    bounds = F.concat(F.array(F.min("low")), inner, F.array(F.max("high")))
+    whole = parts.agg(F.when(F.count("*") > 0, bounds).alias("bounds"))
+    return whole.select(F.posexplode("bounds").alias("percent", "bound"))
 
 
 def _profile(tables: Mapping[str, DataFrame], distinct: DataFrame, measure: str) -> DataFrame:
@@ -75,27 +91,34 @@ def _profile(tables: Mapping[str, DataFrame], distinct: DataFrame, measure: str)
     )
 
 
+def _in_parts(rows: DataFrame) -> GroupedData:
+    return rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
+
+
 def _per_column(tables: Mapping[str, DataFrame], *measures: Measures) -> DataFrame:
     def describe(rows: DataFrame) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                *(aggregate for measure in measures for aggregate in measure(field)),
-            )
-            for field in rows.schema
-        ]
-        totals = rows.coalesce(_MAX_SKETCHES).agg(F.array(*columns).alias("columns"))
-        return totals.select(F.inline("columns"))
+        partials, columns = [], []
+        for place, field in enumerate(rows.schema):
+            own = {f"{one.name}_{place}": one for measure in measures for one in measure(field)}
+            partials += [one.of_part.alias(part) for part, one in own.items()]
+            totals = [one.of_parts(part).alias(one.name) for part, one in own.items()]
+            columns.append(F.struct(F.lit(field.name).alias("column_name"), *totals))
+        whole = _in_parts(rows).agg(*partials).agg(F.array(*columns).alias("columns"))
+        return whole.select(F.inline("columns"))
 
     return stack_named({name: describe(rows) for name, rows in tables.items()})
 
 
-def _row_count(_: StructField) -> list[Column]:
-    return [F.expr("count(*) AS row_count")]
+def _sum(part: str) -> Column:
+    return F.expr(f"coalesce(sum({part}), 0L)")
 
 
-def _null_count(field: StructField) -> list[Column]:
-    return [F.expr(f"count(*) - count(`{field.name}`) AS null_count")]
+def _row_count(_: StructField) -> list[_Measure]:
+    return [_Measure("row_count", F.expr("count(*)"), _sum)]
+
+
+def _null_count(field: StructField) -> list[_Measure]:
+    return [_Measure("null_count", F.expr(f"count(*) - count(`{field.name}`)"), _sum)]
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
@@ -103,15 +126,20 @@ def _hashed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"nvl2(`{c}`, xxhash64(`{c}`), NULL) AS `{c}`" for c in rows.columns))
 
 
-def _distinct_estimate(field: StructField) -> list[Column]:
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(`{field.name}`, {SKETCH_BITS}))"
-    return [F.expr(f"least({estimate}, count(`{field.name}`)) AS distinct_estimate")]
+def _distinct_estimate(field: StructField) -> list[_Measure]:
+    def estimate(part: str) -> Column:
+        sketched = f"hll_sketch_estimate(hll_union_agg({part}.sketch))"
+        return F.expr(f"least({sketched}, coalesce(sum({part}.values), 0L))")
+
+    sketch = f"hll_sketch_agg(`{field.name}`, {SKETCH_BITS}) AS sketch"
+    of_part = F.expr(f"struct({sketch}, count(`{field.name}`) AS values)")
+    return [_Measure("distinct_estimate", of_part, estimate)]
 
 
-def _extremes(field: StructField) -> list[Column]:
+def _extremes(field: StructField) -> list[_Measure]:
     return [
-        _as_text(F.min(field.name), field).alias("min_value"),
-        _as_text(F.max(field.name), field).alias("max_value"),
+        _Measure("min_value", F.min(field.name), lambda part: _as_text(F.min(part), field)),
+        _Measure("max_value", F.max(field.name), lambda part: _as_text(F.max(part), field)),
     ]
 
 

@@ -9,11 +9,19 @@ import cartwright
 from cartwright.operators.constraints import ConstraintError
 from cartwright.plans.loads import generate
 from cartwright.plans.loads.generate import ShopGenerator
-from cartwright.sources.schema import CUSTOMER, ORDER_STATUSES, ORDERS, PRODUCT, STORE
+from cartwright.sources.schema import CUSTOMER, ORDERS, PRODUCT, STORE
 from tests.support import bag, read_exports, rows_of, utc
 
 ROWS = 20_000
 SMALL = {"customers": 50, "products": 20, "orders": 101}
+# The labels that a generated shop must have, in order.
+CITIES = (
+    "Medellín, Bogotá, Cali, Barranquilla, Bucaramanga, Cartagena, Manizales, Pereira, "
+    "Santa Marta, Ibagué"
+)
+CATEGORIES = (
+    "Electrónica, Hogar, Deportes, Libros, Moda, Juguetes, Salud, Alimentos, Automotor, Ferretería"
+)
 
 
 def assert_weights(values, weights):
@@ -42,14 +50,14 @@ def test_customers(spark):
     ids, names, emails, cities, signups = columns(ShopGenerator(spark).customers(ROWS))
     assert ids == tuple(range(1, ROWS + 1))
     assert (names[122], emails[122]) == ("Customer 123", "customer123@example.com")
-    assert_ends_halved(cities, generate.CITIES)
+    assert_ends_halved(cities, CITIES.split(", "))
     assert_uniform(signups, utc("2018-01-01"), utc("2026-01-01"))
 
 
 def test_products(spark):
     _, names, categories, prices = columns(ShopGenerator(spark).products(ROWS))
     assert names[41] == "Product 42"
-    assert_ends_halved(categories, generate.CATEGORIES)
+    assert_ends_halved(categories, CATEGORIES.split(", "))
     assert_uniform(prices, 10, 1000)
 
 
@@ -57,7 +65,7 @@ def test_orders(spark):
     _, buyers, placed, statuses, totals = columns(ShopGenerator(spark).orders(ROWS, 6))
     assert_ends_halved(buyers, range(1, 7))
     assert_uniform(placed, utc("2021-01-01"), utc("2026-01-01"))
-    assert_ends_halved(statuses, ORDER_STATUSES)
+    assert_ends_halved(statuses, ["CREATED", "PAID", "SHIPPED", "COMPLETED", "CANCELLED"])
     assert_uniform(totals, 10, 810)
 
 
@@ -79,8 +87,8 @@ def test_payments_follow_the_lowest_order_ids_despite_gaps(spark, request, shop)
     assert ids == order_ids == tuple(order[0] for order in orders[: len(orders) * 4 // 5])
     delays = [at - order[2] for at, order in zip(paid, orders)]
     assert_uniform(delays, timedelta(0), timedelta(hours=3))
-    assert_ends_halved(methods, generate.PAYMENT_METHODS)
-    assert_ends_halved(statuses, generate.PAYMENT_STATUSES)
+    assert_ends_halved(methods, ["CARD", "PSE", "CASH_ON_DELIVERY", "TRANSFER", "WALLET"])
+    assert_ends_halved(statuses, ["APPROVED", "REJECTED", "PENDING"])
 
 
 def test_sizes_default_to_those_of_the_given_tables(spark, awkward, awkward_dir):
