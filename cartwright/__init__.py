@@ -5,6 +5,7 @@ options, and returns a DataFrame.
 """
 
 from cartwright.plans.layouts.access import build_access_tables
+from cartwright.plans.layouts.additions import append_to_access_tables
 from cartwright.plans.layouts.copies import (
     category_product_subset,
     cluster_orders_by_customer,
@@ -19,8 +20,10 @@ from cartwright.plans.layouts.partitions import (
     read_month_range,
     split_default_partition,
 )
-from cartwright.plans.layouts.served import verify_access_tables
+from cartwright.plans.layouts.served import serve_reports, verify_access_tables
+from cartwright.plans.layouts.upkeep import archive_staged_orders
 from cartwright.plans.loads.batches import append_batches
+from cartwright.plans.loads.exports import export_store_csv
 from cartwright.plans.loads.feed import (
     append_to_month_partitions,
     load_with_quarantine,
@@ -121,11 +124,13 @@ from cartwright.streaming.orders import (
 
 __all__ = [
     "append_batches",
+    "append_to_access_tables",
     "append_to_month_partitions",
     "approx_best_sellers",
     "approx_buyers_by_city",
     "approx_distinct_values",
     "approx_histogram_bounds",
+    "archive_staged_orders",
     "batch_email_search",
     "batch_product_search",
     "build_access_tables",
@@ -148,6 +153,7 @@ __all__ = [
     "customers_by_email",
     "customers_by_email_indexed",
     "email_trigram_table",
+    "export_store_csv",
     "forecast_daily_orders",
     "fuzzy_product_search",
     "generate_customers",
@@ -193,6 +199,7 @@ __all__ = [
     "search_products_ilike",
     "search_products_indexed",
     "segment_customers",
+    "serve_reports",
     "split_default_partition",
     "stream_current_orders",
     "stream_email_trigrams",

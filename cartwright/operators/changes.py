@@ -1,29 +1,56 @@
 """Applying new versions of rows to a table, or to totals made from it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import narrow
+from cartwright.operators.joins import with_keys
 from cartwright.operators.ranking import last_per_group
-from cartwright.operators.sizing import measured
+from cartwright.operators.sizing import file_count, measured
+from cartwright.sources.scratch import materialize
+from cartwright.sources.warehouse import Step, Version, Warehouse, stored_file
 
 
-def classify_changes(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows that alter the table, with the ``action`` ``inserted`` or ``updated``.
+def replace_keys(
+    warehouse: Warehouse,
+    name: str,
+    keys: DataFrame | None,
+    rows: DataFrame,
+    step: Step | None = None,
+    properties: Mapping[str, Any] | None = None,
+    write: Callable[[DataFrame], Version] | None = None,
+) -> None:
+    """In one change, take the rows with the given keys out of a table and add others.
 
-    Both sides have the same columns and one row per key.
+    Only the files that hold one of the keys are written anew, again in ranges of the key.
+
+    Args:
+        keys: The key columns, an id first. Without them this is an append.
+        write: Drafts rows, for a table with a layout of its own.
     """
-    values = F.struct(*(column for column in stored.columns if column not in key))
-    before = F.col("_before")
-    action = F.when(before.isNull(), "inserted").otherwise("updated")
-    earlier = narrow(stored.select(*key, values.alias("_before")), incoming, key)
-    return (
-        incoming.join(earlier, list(key), "left")
-        .where(~before.eqNullSafe(values))
-        .select(*stored.columns, action.alias("action"))
-    )
+    if warehouse.has_taken(name, step):
+        return
+    version, touched = warehouse.version(name), []
+    if keys is not None and version.folders:
+        stored = warehouse.read(name, version).select(*keys.columns, stored_file().alias("file"))
+        files = with_keys(stored, keys, keys.columns).select("file").distinct()
+        touched = [row.file for row in files.collect()]
+    if touched:
+        rows, old = materialize(rows), warehouse.read(name, replace(version, folders=touched))
+        together = rows.unionByName(old.join(keys, keys.columns, "left_anti"))
+        rows = in_key_ranges(together, keys.columns, len(touched) + file_count(rows, 1) - 1)
+    draft = (write or partial(warehouse.draft, name))(rows)
+    keep = warehouse.all_but(name, version, touched)
+    warehouse.publish(name, draft, keep=keep, step=step, properties=properties, after=version)
+
+
+def in_key_ranges(rows: DataFrame, key: Sequence[str], files: int) -> DataFrame:
+    """Arrange rows so that each file gets one range of the key, in order."""
+    return rows.repartitionByRange(files, *key).sortWithinPartitions(*key)
 
 
 def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,7 +68,7 @@ def corrections(
     has the ``sign`` 1, and the version that it supersedes, if any, has -1.
     """
     newest = measured(last_per_group(incoming, key, version))
-    current = last_per_group(known.join(newest.select(*key), list(key), "left_semi"), key, version)
+    current = last_per_group(with_keys(known, newest, key), key, version)
     others = [column for column in incoming.columns if column not in (*key, *version)]
 
     def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from cartwright.sources.schema import Table
 
 LOADED = "loaded"
 DUPLICATE_KEY = "duplicate_key"
+ORPHAN = "orphan"
 
 
 class ConstraintError(ValueError):
@@ -82,7 +83,7 @@ def with_fault(rows: DataFrame, table: Table, read: Callable[[Table], DataFrame]
     for column, parent in table.parents.items():
         checked = mark_orphans(checked, read(parent), column, f"_no_{column}", keys_like=rows)
     orphaned = any_of(F.col(f"_no_{column}") for column in table.parents)
-    return checked.select(*rows.columns, value_fault(table).when(orphaned, "orphan").alias("fault"))
+    return checked.select(*rows.columns, value_fault(table).when(orphaned, ORPHAN).alias("fault"))
 
 
 def with_outcome(

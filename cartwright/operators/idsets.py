@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import narrow
-from cartwright.operators.sizing import measured
 
 
 def word_of(column: str) -> Column:
@@ -45,21 +44,18 @@ def keys_not_in(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> Dat
     return _combine(wanted, stored, key, "bits & ~coalesce(stored_bits, 0L)")
 
 
-def listed_in(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
-    """The rows, one per id, whose id occurs in ``ids`` any number of times."""
-    words = measured(pack(ids, [column]))
-    is_listed = F.col("bits").bitwiseAND(bit_of(column)) != 0
-    return rows.select("*", word_of(column)).join(words, "word").where(is_listed)[rows.columns]
-
-
-def _combine(wanted: DataFrame, stored: DataFrame, key: Sequence[str], bits: str) -> DataFrame:
-    theirs = pack(narrow(stored.select(*key), wanted, key), key)
+def unpack(packed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row of the key for each bit that is set."""
     return (
-        pack(wanted, key)
-        .join(theirs.withColumnRenamed("bits", "stored_bits"), ["word", *key[1:]], "left")
-        .withColumn("bits", F.expr(bits))
-        .where("bits != 0")
+        packed.where("bits != 0")
         .withColumn("offset", F.expr("explode(sequence(0, 63))"))
         .where("bit_get(bits, offset) = 1")
         .selectExpr(f"(word << 6) + offset AS `{key[0]}`", *key[1:])
     )
+
+
+def _combine(wanted: DataFrame, stored: DataFrame, key: Sequence[str], bits: str) -> DataFrame:
+    theirs = pack(narrow(stored.select(*key), wanted, key), key)
+    theirs = theirs.withColumnRenamed("bits", "stored_bits")
+    both = pack(wanted, key).join(theirs, ["word", *key[1:]], "left")
+    return unpack(both.withColumn("bits", F.expr(bits)), key)

@@ -7,6 +7,7 @@ Where a plan only needs totals, it aggregates to the join key first and uses a p
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ _MIN_SAMPLED_ROWS = 8
 _MAX_HOT_KEYS = 1000
 _MIN_SALTS = 32
 _SALT = "_salt"
+_MAX_ID_BLOCKS = 4096
+_MAX_ID_RANGES = 48
 
 
 @dataclass(frozen=True)
@@ -154,3 +157,29 @@ def within_range(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
         return table
     low, high = wanted.agg(F.min(column), F.max(column)).first()
     return table.where(F.col(column).between(low, high))
+
+
+def near_ids(table: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Restrict a table to a few dozen ranges that hold all wanted ids, however many those are.
+
+    The filter reaches the scan, so files sorted by the id are read only around these ranges.
+    """
+    ids = wanted.select(column).dropna()
+    for shift in range(6, 64, 8):
+        blocks = ids.groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column))
+        if len(found := sorted(blocks.take(_MAX_ID_BLOCKS + 1))) <= _MAX_ID_BLOCKS:
+            break
+    if not found:
+        return table.where(F.lit(False))
+    _, lows, highs = zip(*found)
+    widest_gaps = sorted(range(1, len(found)), key=lambda at: highs[at - 1] - lows[at])
+    cuts = [0, *sorted(widest_gaps[: _MAX_ID_RANGES - 1]), len(found)]
+    ranges = ((lows[first], highs[after - 1]) for first, after in pairwise(cuts))
+    tests = (f"`{column}` >= {low}L AND `{column}` <= {high}L" for low, high in ranges)
+    return table.where(" OR ".join(tests))
+
+
+def with_keys(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large table that have a wanted key, whose first column is an id."""
+    nearby = near_ids(table, wanted, key[0])
+    return nearby.join(wanted.select(*key).distinct(), list(key), "left_semi").select(table.columns)

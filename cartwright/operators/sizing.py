@@ -1,8 +1,12 @@
 """What the session knows about sizes, for choosing between plans before running them."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.sources.scratch import materialize
+from cartwright.sources.scratch import has_shared_folder, materialize
+
+FILE_BYTES = 128 * 2**20
 
 _BYTES_PER_BUSY_TASK = 16 * 2**20
 
@@ -12,9 +16,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes in ``spark.sql.autoBroadcastJoinThreshold``; negative if nothing may be sent."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the rows are within the session's limit."""
+    limit = broadcast_limit(rows.sparkSession)
     return limit >= 0 and estimated_bytes(rows) <= limit
 
 
@@ -22,9 +31,17 @@ def measured(rows: DataFrame) -> DataFrame:
     """The same rows, stored first unless they are already known to fit a broadcast.
 
     Spark's estimate ignores what a filter or an aggregate takes away. This is for a side
-    that is likely to be small, so that its join is chosen by its true size.
+    that is likely to be small, so that its join is chosen by its true size. A session without a
+    shared folder keeps the plan as it is, and leaves that choice to adaptive execution.
     """
-    return rows if fits_broadcast(rows) else materialize(rows)
+    if fits_broadcast(rows) or not has_shared_folder(rows.sparkSession):
+        return rows
+    return materialize(rows)
+
+
+def file_count(stored: DataFrame, at_least: int = 8) -> int:
+    """Into how many files to cut the rows of a scan."""
+    return max(at_least, math.ceil(estimated_bytes(stored) / FILE_BYTES))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

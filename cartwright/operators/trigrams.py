@@ -1,16 +1,18 @@
 """Substring and similarity search through a table of trigrams.
 
 Throughout, ``texts`` has an id column and ``text``, ``postings`` has ``trigram`` and the same
-id column, and ``terms`` has one row for each distinct ``term`` to search for.
+id column, and ``terms`` has one row for each distinct ``term`` to search for. Texts are cut up
+once, by the ``..._of`` functions, whose results are meant to be stored.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import ngrams
 from cartwright.operators.frames import stack
-from cartwright.operators.idsets import listed_in
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, near_ids
 from cartwright.operators.ranking import first_per_group, nth_smallest, top_per_group
 from cartwright.operators.sizing import measured, spread
 from cartwright.parallel import run_together
@@ -24,6 +26,20 @@ _PIECE = 64
 _FIRST_SLICE_ROWS = 16_384
 _SLICE_GROWTH = 8
 _SIGNATURE_SEEDS = (1, 2)
+# A single search intersects up to this many posting lists, but none far longer than the shortest.
+_MAX_LISTS, _MAX_LIST_RATIO = 3, 8
+
+WINDOW_COLUMNS = ("window", "start")
+SIGNATURE_COLUMNS = ("trigram", *(f"text_{seed}" for seed in _SIGNATURE_SEEDS))
+
+
+class TextIndex(NamedTuple):
+    """Texts with the tables that ``postings_of`` and ``windows_of`` have made of them."""
+
+    id_column: str
+    texts: DataFrame
+    postings: DataFrame
+    windows: DataFrame
 
 
 def postings_of(texts: DataFrame, id_column: str) -> DataFrame:
@@ -32,32 +48,72 @@ def postings_of(texts: DataFrame, id_column: str) -> DataFrame:
     return spread(texts, id_column).select(trigram, id_column)
 
 
-def candidates_for(term: str, rows: DataFrame, postings: DataFrame, id_column: str) -> DataFrame:
-    """The rows listed under the term's rarest trigram; all rows if it is too short to have one.
+def windows_of(texts: DataFrame, id_column: str) -> DataFrame:
+    """The hash of every ``window`` of the texts, with its ``start`` from 1.
 
-    The trigrams are literals, so both reads skip most of a table that is sorted by trigram.
+    ``substr`` walks its text from the beginning, so texts are first cut into overlapping pieces.
+    """
+    piece = f"(?s)(?=(.{{1,{_PIECE + max(_WINDOWS) - 1}}})).{{1,{_PIECE}}}"
+    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(piece), 1)).alias("n", "piece")
+    return (
+        spread(texts, id_column)
+        .select(id_column, pieces)
+        .withColumn("width", F.explode(F.lit(list(_WINDOWS))))
+        .withColumn("last", F.expr(f"least({_PIECE}, length(piece) - width + 1)"))
+        .where("last > 0")
+        .withColumn("i", F.expr("explode(sequence(1, last))"))
+        .selectExpr(
+            "xxhash64(substr(piece, i, width)) AS window", id_column, f"n * {_PIECE} + i AS start"
+        )
+    )
+
+
+def signatures_of(texts: DataFrame, id_column: str, k: int) -> DataFrame:
+    """Postings that carry bit signatures of their whole text, for ``most_similar``.
+
+    Ties go to the lower id, so of equal texts only the first ``k`` can ever be among the best.
+    """
+    return (
+        spread(top_per_group(texts, ["text"], [id_column], k), id_column)
+        .withColumn("own", ngrams("text", 3))
+        .withColumns(_signatures("own", "text"))
+        .withColumn("trigram", F.explode_outer("own"))
+        .select(id_column, *SIGNATURE_COLUMNS)
+    )
+
+
+def candidates_for(
+    term: str, rows: DataFrame, postings: DataFrame, counts: DataFrame, id_column: str
+) -> DataFrame:
+    """A part of the rows that has all which contain the term; all rows if it has no trigram.
+
+    ``counts`` has the ``count`` of each trigram. Every step is a filter of literals, so it skips
+    most of a table that is sorted: ``counts`` and ``postings`` by trigram, and ``rows`` by id.
     """
     wanted = sorted({term[start : start + 3] for start in range(len(term) - 2)})
     if not wanted:
         return rows
     trigram = F.col("trigram")
-    counts = dict(postings.where(trigram.isin(wanted)).groupBy(trigram).count().collect())
-    rarest = min(wanted, key=lambda candidate: counts.get(candidate, 0))
-    return rows.join(postings.where(trigram == rarest), id_column, "left_semi")
+    sizes = dict.fromkeys(wanted, 0)
+    sizes.update(counts.where(trigram.isin(wanted)).groupBy(trigram).sum("count").collect())
+    rarest = sorted(wanted, key=sizes.get)[:_MAX_LISTS]
+    rarest = [one for one in rarest if sizes[one] <= _MAX_LIST_RATIO * sizes[rarest[0]]]
+    listed = postings.where(trigram.isin(rarest)).groupBy(id_column).count()
+    return near_ids(rows, listed.where(F.col("count") >= len(rarest)), id_column)
 
 
-def find_all(terms: DataFrame, texts: DataFrame, postings: DataFrame, id_column: str) -> DataFrame:
+def find_all(terms: DataFrame, index: TextIndex) -> DataFrame:
     """One row (``term``, id) for every text that contains a term literally.
 
     A term of exactly three code points is answered by the postings alone.
     """
     length = F.length("term")
-    listed = postings.withColumnRenamed("trigram", "term")
+    listed = index.postings.withColumnRenamed("trigram", "term")
     found = run_together(
         terms.sparkSession,
-        lambda: _find_short(terms.where(length < 3), texts, id_column),
+        lambda: _find_short(terms.where(length < 3), index.texts, index.id_column),
         lambda: lookup(listed, measured(terms.where(length == 3)), "term", "left_semi"),
-        lambda: _find_long(terms.where(length > 3), texts, postings, id_column),
+        lambda: _find_long(terms.where(length > 3), index),
     )
     return stack(found)
 
@@ -73,50 +129,25 @@ def _find_short(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame
     return tried.where(F.contains("text", "term")).select("term", id_column)
 
 
-def _find_long(
-    terms: DataFrame, texts: DataFrame, postings: DataFrame, id_column: str
-) -> DataFrame:
-    """Read the texts listed under some term's rarest trigram, and match them by a wider window.
+def _find_long(terms: DataFrame, index: TextIndex) -> DataFrame:
+    """Look each term up by a window around its rarest trigram, and check the texts that have it.
 
     There are only so many trigrams, so even the rarest lists grow with the table, and
     checking each term against its whole list would cost terms times texts. A window of up to
-    16 code points around that trigram is selective enough to join on.
+    16 code points is selective enough to join on.
     """
-    anchors = materialize(_anchors(terms, postings))
-    rarest = measured(anchors.select("trigram").distinct())
-    listed = lookup(postings, rarest, "trigram", "left_semi")
-    windows = _windows(listed_in(spread(texts, id_column), listed, id_column), id_column)
-    candidates = lookup(windows, anchors.drop("trigram"), "window")
+    candidates = lookup(index.windows, materialize(_anchors(terms, index.postings)), "window")
     is_first_match = F.position("term", "text") == F.col("start") - F.col("offset")
     return (
         candidates.where(F.col("start") > F.col("offset"))
-        .join(texts, id_column)
+        .join(index.texts, index.id_column)
         .where(is_first_match)
-        .select("term", id_column)
-    )
-
-
-def _windows(texts: DataFrame, id_column: str) -> DataFrame:
-    """The hash of every ``window`` of the texts, with its ``start`` from 1.
-
-    ``substr`` walks its text from the beginning, so texts are first cut into overlapping pieces.
-    """
-    piece = f"(?s)(?=(.{{1,{_PIECE + max(_WINDOWS) - 1}}})).{{1,{_PIECE}}}"
-    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(piece), 1)).alias("n", "piece")
-    return _unbroadcast(
-        texts.select(id_column, pieces)
-        .withColumn("width", F.explode(F.lit(list(_WINDOWS))))
-        .withColumn("last", F.expr(f"least({_PIECE}, length(piece) - width + 1)"))
-        .where("last > 0")
-        .withColumn("i", F.expr("explode(sequence(1, last))"))
-        .selectExpr(
-            "xxhash64(substr(piece, i, width)) AS window", id_column, f"n * {_PIECE} + i AS start"
-        )
+        .select("term", index.id_column)
     )
 
 
 def _anchors(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    """Each term's rarest ``trigram`` and the hash and ``offset`` of a ``window`` around it.
+    """The hash and ``offset`` of a ``window`` around each term's rarest trigram.
 
     A term with a trigram that no text has is left out, since nothing can contain it.
     """
@@ -127,7 +158,7 @@ def _anchors(terms: DataFrame, postings: DataFrame) -> DataFrame:
     start = F.greatest(F.lit(1), F.least(centred, length - width + 1))
     window = F.xxhash64(F.col("term").substr(start, width))
     return rarest.where(F.col("count") > 0).select(
-        "term", "trigram", window.alias("window"), (start - 1).alias("offset")
+        "term", window.alias("window"), (start - 1).alias("offset")
     )
 
 
@@ -138,16 +169,10 @@ def _term_trigrams(terms: DataFrame, postings: DataFrame) -> DataFrame:
     return lookup(trigrams, counts, "trigram", "left").fillna(0)
 
 
-def _unbroadcast(exploded: DataFrame) -> DataFrame:
-    """Keep Spark from broadcasting rows that it takes to be as few as the texts they came from."""
-    return exploded.hint("merge")
-
-
 def most_similar(
     terms: DataFrame,
-    texts: DataFrame,
-    postings: DataFrame,
-    id_column: str,
+    index: TextIndex,
+    signatures: DataFrame,
     k: int,
     first_slice: int = _FIRST_SLICE_ROWS,
 ) -> DataFrame:
@@ -161,19 +186,27 @@ def most_similar(
     Returns:
         ``term``, the id, ``shared_trigrams``, ``term_trigrams`` and ``position``.
     """
+    id_column, texts = index.id_column, index.texts
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"]
-    ranked = _term_trigrams(terms, postings).groupBy("term").agg(rarest_first.alias("trigrams"))
-    ranked = materialize(ranked.withColumn("needed", F.ceil(F.size("trigrams") / 2).cast("int")))
+    ranked = materialize(
+        _term_trigrams(terms, index.postings)
+        .groupBy("term")
+        .agg(rarest_first.alias("trigrams"))
+        .withColumn("needed", F.ceil(F.size("trigrams") / 2).cast("int"))
+        .withColumn("term_no", F.monotonically_increasing_id())
+    )
 
     best = None
     for in_slice in _id_slices(texts, id_column, first_slice):
         open_terms, found = ranked, []
         if best is not None:
             weakest = best.where(F.col("position") == k).select("term", "shared_trigrams")
-            needed = F.coalesce(F.col("shared_trigrams") + 1, "needed").alias("needed")
-            open_terms = ranked.join(weakest, "term", "left").select("term", "trigrams", needed)
+            needed = F.coalesce(F.col("shared_trigrams") + 1, "needed")
+            open_terms = ranked.join(weakest, "term", "left").withColumn("needed", needed)
+            open_terms = materialize(open_terms.select(ranked.columns))
             found = [best.drop("position")]
-        found.append(_qualifying(open_terms, texts.where(in_slice), id_column))
+        pairs = _plausible_pairs(open_terms, signatures.where(in_slice), id_column)
+        found.append(_qualifying(pairs, open_terms, texts.where(in_slice), id_column))
         order = [F.desc("shared_trigrams"), id_column]
         best = materialize(top_per_group(stack(found), ["term"], order, k))
     return best
@@ -192,35 +225,28 @@ def _id_slices(texts: DataFrame, id_column: str, first_slice: int) -> list[Colum
     return [text_id <= cuts[0], *middle, text_id > cuts[-1]]
 
 
-def _qualifying(terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame:
-    """The texts that have at least the ``needed`` number of a term's ``trigrams``."""
+def _plausible_pairs(terms: DataFrame, signatures: DataFrame, id_column: str) -> DataFrame:
+    """The distinct ``term_no`` and id that meet on a probe and pass the signatures."""
     may_lack = F.size("trigrams") - F.col("needed")
     probes = materialize(
         terms.withColumns({"may_lack": may_lack, **_signatures("trigrams", "term")})
         .withColumn("trigram", F.explode(F.slice("trigrams", 1, F.col("may_lack") + 1)))
-    )
-    entries = (
-        spread(texts, id_column)
-        .withColumn("own", ngrams("text", 3))
-        .withColumns(_signatures("own", "text"))
-        .withColumn("trigram", F.explode_outer("own"))
-        .drop("own")
+        .drop("term", "trigrams", "needed")
     )
     plausible = [f"bit_count(term_{seed} & ~text_{seed}) <= may_lack" for seed in _SIGNATURE_SEEDS]
-    shared = F.filter("trigrams", lambda trigram: F.contains(F.col("text"), trigram))
-    # A text is met once for each probe that it has; only the meeting on the rarest one counts.
-    counts = (F.size("shared") >= F.col("needed")) & (F.get("shared", 0) == F.col("trigram"))
+    met = lookup(signatures, probes, "trigram").where(" AND ".join(plausible))
+    return materialize(met.select("term_no", id_column).distinct())
+
+
+def _qualifying(pairs: DataFrame, terms: DataFrame, texts: DataFrame, id_column: str) -> DataFrame:
+    """The pairs whose text has at least the ``needed`` number of the term's ``trigrams``."""
+    shared = F.size(F.filter("trigrams", lambda trigram: F.contains(F.col("text"), trigram)))
     return (
-        lookup(_unbroadcast(entries), probes, "trigram")
-        .where(" AND ".join(plausible))
-        .withColumn("shared", F.explode(F.array(shared)))
-        .where(counts)
-        .select(
-            "term",
-            id_column,
-            F.size("shared").alias("shared_trigrams"),
-            F.size("trigrams").alias("term_trigrams"),
-        )
+        lookup(lookup(pairs, terms, "term_no"), texts, id_column, keys_like=pairs)
+        # As a generator the count is taken once; a projection would be copied into the filter.
+        .withColumn("shared_trigrams", F.explode(F.array(shared)))
+        .where(F.col("shared_trigrams") >= F.col("needed"))
+        .select("term", id_column, "shared_trigrams", F.size("trigrams").alias("term_trigrams"))
     )
 
 

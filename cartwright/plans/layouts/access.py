@@ -1,19 +1,26 @@
 """The access tables: sorted copies whose Parquet statistics let selective reports skip data."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import lower_case
 from cartwright.operators.frames import stack_named
 from cartwright.operators.trigrams import postings_of
 from cartwright.parallel import run_each
-from cartwright.plans.reports.sales import FEATURED_CATEGORY, products_in
-from cartwright.sources.readers import input_stamp, read_table
+from cartwright.sources.readers import Source, read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT, PRODUCT, Table
-from cartwright.sources.warehouse import Warehouse
+from cartwright.sources.warehouse import Version, Warehouse
+
+# The category that reports look at unless told otherwise.
+FEATURED_CATEGORY = "Electrónica"
+
+
+def additions_to(table: Table) -> Table:
+    """The stored rows that a warehouse's access tables hold beyond those of their source."""
+    return replace(table, name=f"added_{table.name}")
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,7 +31,8 @@ class AccessTable:
     tasks and files, which stay adjacent.
 
     Attributes:
-        sort_by: The sort columns; those in ``descending`` run from high to low.
+        sort_by: The sort columns; those in ``descending`` run from high to low. A table that is
+            only ever joined has none.
         include: Further columns that the table's reports need.
         derive: Turns the source's rows into the table's, if they are not the same.
         variant: The parameters of ``derive``. A change of them rebuilds the table.
@@ -38,21 +46,65 @@ class AccessTable:
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
     variant: str = ""
 
-    def open(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
-        """The stored table, built first unless it reflects the current state of its source."""
-        spark = warehouse.spark
-        made_from = f"{input_stamp(spark, data_dir, [self.source])}; {self.variant}"
-        return warehouse.refresh(
-            self.name, made_from, lambda: self._sorted(read_table(spark, data_dir, self.source))
-        )
+    def rows(self, spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+        """The table as stored in ``store_dir``; without one, the same rows from its source."""
+        if store_dir is None:
+            return self.derive(read_table(spark, data_dir, self.source))
+        return self.open(Warehouse(spark, store_dir), data_dir)
 
-    def _sorted(self, source: DataFrame) -> DataFrame:
+    def open(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
+        """The stored table, first brought up to date with its source and any additions to that.
+
+        New rows are sorted by themselves and stored beside the others. Only a source that has
+        changed in another way has all its entries made again.
+        """
+        spark, version = warehouse.spark, warehouse.version(self.name)
+        sources = {"source": Source(spark, data_dir, self.source)}
+        if warehouse.exists(additions_to(self.source).name):
+            sources["additions"] = Source(spark, warehouse.root, additions_to(self.source))
+        known = version.properties if version.properties.get("variant") == self.variant else {}
+        news = {
+            role: source.added_since(known.get(role))
+            for role, source in sources.items()
+            if source.state != known.get(role)
+        }
+        if not news:
+            return warehouse.read(self.name, version)
+
+        keep, of_additions = version.folders, known.get("of_additions", [])
+        stale = {role for role, rows in news.items() if rows is None}
+        if "source" in stale or stale and not set(of_additions) <= set(keep):
+            keep, of_additions, stale = [], [], sources.keys()
+        elif stale:
+            keep, of_additions = [entry for entry in keep if entry not in of_additions], []
+        news |= {role: sources[role].rows for role in stale}
+        drafts = {role: self._draft(warehouse, rows) for role, rows in news.items()}
+
+        properties = {role: source.state for role, source in sources.items()}
+        properties |= dict(variant=self.variant, sort_by=self.sort_by, descending=self.descending)
+        properties["of_additions"] = of_additions + drafts.get("additions", Version()).folders
+        folders = [folder for draft in drafts.values() for folder in draft.folders]
+        written = replace(next(iter(drafts.values())), folders=folders)
+        warehouse.publish(self.name, written, keep=keep, properties=properties, after=version)
+        return warehouse.read(self.name)
+
+    def _draft(self, warehouse: Warehouse, source: DataFrame) -> Version:
         rows, kept = self.derive(source), {*self.sort_by, *self.include}
-        order = [
-            F.desc(column) if column in self.descending else F.asc(column)
-            for column in dict.fromkeys([*self.sort_by, *self.source.key])
-        ]
-        return rows.orderBy(order).select([column for column in rows.columns if column in kept])
+        if self.sort_by:
+            ending = [column for column in self.source.key if column in rows.columns]
+            rows = rows.orderBy(sort_order([*self.sort_by, *ending], self.descending))
+        entries = rows.select([column for column in rows.columns if column in kept])
+        return warehouse.draft(self.name, entries, seekable=bool(self.sort_by))
+
+
+def sort_order(columns: Sequence[str], descending: Sequence[str]) -> list[Column]:
+    """The distinct columns as sort keys."""
+    return [F.desc(name) if name in descending else F.asc(name) for name in dict.fromkeys(columns)]
+
+
+def products_in(products: DataFrame, category: str) -> DataFrame:
+    """The ids of one category's products."""
+    return products.where(F.col("category") == category).select("product_id")
 
 
 def email_texts(customers: DataFrame) -> DataFrame:
@@ -114,6 +166,11 @@ NAME_TRIGRAMS = AccessTable(
 )
 
 
+def standard_tables(category: str) -> list[AccessTable]:
+    """The nine tables that stand in for the indexes of a database."""
+    return [EMAIL_TRIGRAMS, NAME_TRIGRAMS, *SORTED_COPIES, category_products(category)]
+
+
 def build_access_tables(
     spark: SparkSession,
     data_dir: str,
@@ -122,13 +179,13 @@ def build_access_tables(
     tables: Sequence[str] | None = None,
     category: str = FEATURED_CATEGORY,
 ) -> DataFrame:
-    """Rebuild the access tables after a load, skipping those whose source has not changed.
+    """Bring the access tables up to date after a load, at the cost of what has changed.
 
     Returns:
         Each table's ``row_count``, and in ``leading_values`` the number of distinct values of
         its first sort column, which tells how selective a lookup can be.
     """
-    known = [EMAIL_TRIGRAMS, NAME_TRIGRAMS, *SORTED_COPIES, category_products(category)]
+    known = standard_tables(category)
     names = [table.name for table in known]
     wanted = set(names if tables is None else tables)
     if not wanted or not wanted.issubset(names):

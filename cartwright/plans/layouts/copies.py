@@ -1,7 +1,5 @@
 """Jobs that write one arranged copy of a table and answer a question from it."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,23 +7,21 @@ from cartwright.functions.dates import utc_month
 from cartwright.functions.money import line_revenue, total
 from cartwright.operators.joins import find_hot_keys
 from cartwright.operators.ranking import number_rows
-from cartwright.operators.sizing import estimated_bytes
+from cartwright.operators.sizing import file_count
 from cartwright.parallel import run_together
 from cartwright.plans.layouts.access import (
+    FEATURED_CATEGORY,
     LINES_BY_PRODUCT,
     ORDERS_BY_CUSTOMER,
     ORDERS_BY_DATE_CUSTOMER,
     category_products,
 )
-from cartwright.plans.reports.sales import FEATURED_CATEGORY, revenue_per_order, sales_per_city
+from cartwright.plans.reports.sales import revenue_per_order, sales_per_city
 from cartwright.sources.buckets import read_bucketed, replace_bucketed
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT
 from cartwright.sources.warehouse import Warehouse
 
-_FILE_BYTES = 128 * 2**20
-_MIN_FILES = 8
-
 
 def cluster_orders_by_date(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, files: int | None = None
@@ -35,7 +31,7 @@ def cluster_orders_by_date(
     Equal instants share a file. Unless given, the number of ``files`` follows the table's size.
     """
     orders = read_table(spark, data_dir, ORDERS)
-    ranges = orders.repartitionByRange(files or _file_count(orders), "order_date")
+    ranges = orders.repartitionByRange(files or file_count(orders), "order_date")
     warehouse = Warehouse(spark, store_dir)
     stored = warehouse.replace("orders_in_date_ranges", ranges.sortWithinPartitions("order_date"))
     per_file = stored.groupBy(F.col("_metadata.file_name")).agg(
@@ -110,7 +106,7 @@ def colocate_orders_and_payments(
     warehouse = Warehouse(spark, store_dir)
     orders, payments = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, PAYMENT)
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    buckets = buckets or min(_file_count(payments), most)
+    buckets = buckets or min(file_count(payments), most)
     hot = find_hot_keys(payments, ["order_id"])
     # Spark picks the bucket by this same hash, so a task without hot keys writes one file.
     task = F.pmod(F.hash("order_id").cast("long") + hot.salt("payment_id"), F.lit(buckets))
@@ -134,7 +130,3 @@ def colocate_orders_and_payments(
         .groupBy("payment_status", "status")
         .agg(F.sum("count").alias("payment_count"), F.count("*").alias("order_count"))
     )
-
-
-def _file_count(rows: DataFrame) -> int:
-    return max(_MIN_FILES, math.ceil(estimated_bytes(rows) / _FILE_BYTES))

@@ -14,7 +14,7 @@ from cartwright.operators.joins import lookup
 from cartwright.parallel import run_each, run_together
 from cartwright.sources.journal import forget_loads
 from cartwright.sources.months import DEFAULT, LISTED_MONTHS, PARTITION, MonthTable, month_names
-from cartwright.sources.readers import read_table
+from cartwright.sources.readers import Source, read_table
 from cartwright.sources.schema import (
     DATED,
     DATED_ORDER,
@@ -79,7 +79,7 @@ def partition_by_month(
 
     def store(table: Table) -> tuple[str, DataFrame]:
         stored = MonthTable(warehouse, table)
-        stored.replace(read_table(spark, data_dir, table), months)
+        stored.replace(Source(spark, data_dir, table), months)
         forget_loads(warehouse, stored.name)
         packed = pack(
             stored.read(),
@@ -110,7 +110,7 @@ def read_month_range(
 ) -> DataFrame:
     """Read the lines from ``start`` up to ``end`` from only the partitions that can hold them.
 
-    The partitioned table is built from ``data_dir`` if ``store_dir`` does not have it yet.
+    The partitioned table in ``store_dir`` is first built, or brought up to date.
     """
     period = Period(date.fromisoformat(start), date.fromisoformat(end))
     lines = MonthTable.open(Warehouse(spark, store_dir), DATED_ORDER_ITEM, data_dir)

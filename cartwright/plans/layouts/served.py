@@ -1,18 +1,71 @@
-"""The reports as answered from the access tables, checked against their sources."""
+"""The six reports that the access tables can answer, run as a set."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.functions.dates import Period
+from cartwright.functions.money import TOTAL
 from cartwright.operators.frames import compare_rows, stack_named
+from cartwright.operators.ranking import SEQUENCE, close_gaps, with_sequence
 from cartwright.parallel import run_each
 from cartwright.plans.layouts import access
-from cartwright.plans.reports import orders, payments, sales
-from cartwright.sources.readers import read_table
-from cartwright.sources.schema import APPROVED, CUSTOMER
+from cartwright.plans.reports.orders import latest_orders, orders_in_year, orders_on_day
+from cartwright.plans.reports.payments import payments_by_order_status
+from cartwright.plans.reports.sales import sales_by_city, top_cities_by_category
+from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Warehouse
 
+# Each report with the sorted copies that it reads.
+_READS = {
+    orders_in_year: [access.ORDERS_BY_DATE],
+    orders_on_day: [access.ORDERS_BY_DATE],
+    top_cities_by_category: [access.ORDERS_BY_DATE_CUSTOMER, access.LINES_BY_PRODUCT],
+    sales_by_city: [access.ORDERS_BY_DATE_CUSTOMER],
+    latest_orders: [access.ORDERS_BY_CUSTOMER],
+    payments_by_order_status: [access.ORDERS_BY_ID, access.PAYMENTS_BY_STATUS],
+}
+SERVED = {report.__name__: report for report in _READS}
+
+# The columns that all reports are shown in, and the names that some have for them.
+_COLUMNS = {
+    "city": "string",
+    "order_id": "long",
+    "customer_id": "long",
+    "order_date": "timestamp",
+    "status": "string",
+    "amount": TOTAL,
+    "row_count": "long",
+}
+_SYNONYMS = dict.fromkeys(["total_revenue", "total_sales", "total_amount"], "amount")
+_SYNONYMS |= dict.fromkeys(["count", "n"], "row_count")
+
+
+def serve_reports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    reports: Sequence[str] = tuple(SERVED),
+    parameters: Mapping[str, Mapping[str, Any]] | None = None,
+) -> DataFrame:
+    """Answer reports from the access tables, without reading the source orders, lines or payments.
+
+    Tables that are missing or behind their source are brought up to date first.
+
+    Args:
+        reports: The names of the reports to answer.
+        parameters: Options by report, such as ``{"latest_orders": {"customer_id": 7}}``.
+
+    Returns:
+        One row per report row, with its ``position``. Columns that a report lacks are null.
+    """
+    answers = _answers(Warehouse(spark, store_dir), data_dir, reports, parameters or {})
+    rows = stack_named({name: _in_common_columns(one) for name, one in answers.items()}, "report")
+    return close_gaps(materialize(rows), ["report"]).select("report", "position", *_COLUMNS)
+
 
 def verify_access_tables(
     spark: SparkSession,
@@ -21,33 +74,50 @@ def verify_access_tables(
     store_dir: str | None = None,
     day: str = "2023-11-15",
     customer_id: int = 12345,
-    category: str = sales.FEATURED_CATEGORY,
+    category: str = access.FEATURED_CATEGORY,
 ) -> DataFrame:
     """Answer each report that has sorted access tables from them and from the source, and compare.
 
     Run it before pointing readers at rebuilt tables. The yearly reports take the year of ``day``.
     """
-    period = Period.day(day)
-    year = period.start.year
-    customers = read_table(spark, data_dir, CUSTOMER)
-    product_ids = access.category_products(category)
-
-    def answer(read: Callable[[access.AccessTable], DataFrame]) -> dict[str, DataFrame]:
-        dates, buyers = read(access.ORDERS_BY_DATE), read(access.ORDERS_BY_DATE_CUSTOMER)
-        earned = sales.revenue_per_order(read(access.LINES_BY_PRODUCT), read(product_ids))
-        return {
-            "orders_in_year": orders.count_orders(dates, Period.year(year)),
-            "orders_on_day": orders.count_orders(dates, period),
-            "sales_by_city": sales.rank_city_sales(buyers, customers, year),
-            "top_cities_by_category": sales.rank_city_revenue(earned, buyers, customers, year, k=5),
-            "latest_orders": orders.history_of(read(access.ORDERS_BY_CUSTOMER), customer_id, k=20),
-            "payments_by_order_status": payments.count_by_order_status(
-                read(access.ORDERS_BY_ID), read(access.PAYMENTS_BY_STATUS), APPROVED
-            ),
-        }
-
-    warehouse, tables = Warehouse(spark, store_dir), [*access.SORTED_COPIES, product_ids]
-    stored = dict(zip(tables, run_each(spark, lambda t: t.open(warehouse, data_dir), tables)))
-    served = answer(stored.get)
-    plain = answer(lambda table: table.derive(read_table(spark, data_dir, table.source)))
-    return stack_named({name: compare_rows(plain[name], served[name]) for name in plain}, "report")
+    year = {"year": Period.day(day).start.year}
+    parameters = {
+        "orders_in_year": year,
+        "orders_on_day": {"day": day},
+        "top_cities_by_category": {"category": category, **year},
+        "sales_by_city": year,
+        "latest_orders": {"customer_id": customer_id},
+    }
+    served = _answers(Warehouse(spark, store_dir), data_dir, tuple(SERVED), parameters)
+    verdicts = {
+        name: compare_rows(report(spark, data_dir, **parameters.get(name, {})), served[name])
+        for name, report in SERVED.items()
+    }
+    return stack_named(verdicts, "report")
+
+
+def _answers(
+    warehouse: Warehouse,
+    data_dir: str,
+    reports: Sequence[str],
+    parameters: Mapping[str, Mapping[str, Any]],
+) -> dict[str, DataFrame]:
+    if not reports or not SERVED.keys() >= {*reports, *parameters}:
+        raise ValueError(f"choose one or more of these reports: {', '.join(SERVED)}")
+    spark = warehouse.spark
+    # Reports share tables and a table takes one writer, so the tables are opened first.
+    tables = {table for name in reports for table in _READS[SERVED[name]]}
+    run_each(spark, lambda table: table.open(warehouse, data_dir), tables)
+    return {
+        name: SERVED[name](spark, data_dir, store_dir=warehouse.root, **parameters.get(name, {}))
+        for name in reports
+    }
+
+
+def _in_common_columns(answer: DataFrame) -> DataFrame:
+    rows = with_sequence(answer).withColumnsRenamed(_SYNONYMS)
+    columns = [
+        (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in _COLUMNS.items()
+    ]
+    return rows.select(SEQUENCE, *columns)

@@ -1,33 +1,100 @@
 """Keeping a table quick to read after many small appends."""
 
+import math
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartwright.sources.files import Files
-from cartwright.sources.months import PARTITION
-from cartwright.sources.warehouse import Warehouse
+from cartwright.functions.dates import utc_day
+from cartwright.operators.frames import literal_rows
+from cartwright.operators.sizing import FILE_BYTES, file_count
+from cartwright.parallel import run_each
+from cartwright.plans.layouts.access import sort_order
+from cartwright.sources.months import LISTED_MONTHS, PARTITION, month_names, partition_name
+from cartwright.sources.readers import read_table
+from cartwright.sources.schema import STAGED_ORDER
+from cartwright.sources.warehouse import Version, Warehouse, partition_of
+
+ARCHIVE = "staged_order_archive"
 
 
 def compact_table(
-    spark: SparkSession, data_dir: str, *, table: str, small_bytes: int = 128 * 2**20
+    spark: SparkSession, data_dir: str, *, table: str, target_bytes: int = FILE_BYTES
 ) -> DataFrame:
-    """Merge the small folders of a warehouse table, leaving its rows and large folders alone.
+    """Merge the files of a warehouse table that are under half the target size, in one change.
 
-    Like any writer, it must not run while another job writes to the same table.
+    Rows stay in their partition, and merged files are sorted so that reads can still skip. Large
+    files, and partitions with nothing to merge, are left alone. Like any writer, this must not run
+    while another job writes to the same table.
     """
-    warehouse, files = Warehouse(spark, data_dir), Files(spark, str(data_dir))
+    warehouse = Warehouse(spark, data_dir)
     version = warehouse.version(table)
-    sizes = {folder: files.size(warehouse.uri(table, folder)) for folder in version.folders}
-    small = [folder for folder, size in sizes.items() if size < small_bytes]
-    partitions = {folder.partition("/")[2] for folder in small}
-    if len(small) > len(partitions):
-        rows = warehouse.read(table, replace(version, folders=small))
-        if any(partitions):
-            draft = warehouse.draft(table, rows.hint("rebalance", PARTITION), PARTITION)
-        else:
-            # Tables that are searched by a column have it first, so this keeps them skippable.
-            draft = warehouse.draft(table, rows.hint("rebalance").sortWithinPartitions(rows[0]))
-        large = [folder for folder, size in sizes.items() if size >= small_bytes]
-        warehouse.publish(table, draft, keep=large, properties=version.properties)
+    if "buckets" in version.properties:
+        raise ValueError(f"the files of {table} are its buckets, and cannot be merged")
+    small: dict[str, dict[str, int]] = defaultdict(dict)
+    for file, size in warehouse.file_sizes(table, version.folders).items():
+        if size < target_bytes / 2:
+            small[partition_of(file)][file] = size
+    small = {partition: sizes for partition, sizes in small.items() if len(sizes) > 1}
+
+    def merge(partition: str) -> list[str]:
+        rows = warehouse.read(table, replace(version, folders=list(small[partition])))
+        # Where a table does not name its order, it is searched by date or by its first column.
+        searched_by = "order_date" if partition else rows.columns[0]
+        sort_by = version.properties.get("sort_by") or [searched_by]
+        order = sort_order([*sort_by, *rows.columns], version.properties.get("descending", ()))
+        files = math.ceil(sum(small[partition].values()) / target_bytes)
+        by = [PARTITION] if partition else []
+        merged = rows.repartitionByRange(files, *order).sortWithinPartitions(*by, *order)
+        return warehouse.draft(table, merged, *by, seekable=True).folders
+
+    if small:
+        written = [folder for folders in run_each(spark, merge, small) for folder in folders]
+        keep = warehouse.all_but(table, version, [file for of in small.values() for file in of])
+        draft = Version(version.schema, written)
+        warehouse.publish(table, draft, keep=keep, properties=version.properties, after=version)
     return warehouse.read(table)
+
+
+def archive_staged_orders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    target_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Keep every staged order, unchecked, by month: first batch by batch, then compacted.
+
+    Returns the archived rows, with their partition's numbers of files before and after compaction.
+    """
+    warehouse = Warehouse(spark, store_dir)
+    month = partition_name(utc_day("order_date"), month_names(LISTED_MONTHS))
+    batches = _one_batch_per_task(read_table(spark, data_dir, STAGED_ORDER))
+    routed = batches.withColumn(PARTITION, month)
+    warehouse.publish(ARCHIVE, warehouse.draft(ARCHIVE, routed, PARTITION))
+
+    def count_files() -> Counter[str]:
+        stored = warehouse.file_sizes(ARCHIVE, warehouse.version(ARCHIVE).folders)
+        return Counter(map(partition_of, stored))
+
+    before = count_files()
+    rows = compact_table(spark, warehouse.root, table=ARCHIVE, target_bytes=target_bytes)
+    counts = [(partition, before[partition], after) for partition, after in count_files().items()]
+    files = literal_rows(spark, counts, f"{PARTITION} string, files_before long, files_after long")
+    return rows.join(F.broadcast(files), PARTITION).select(*rows.columns, *files.columns[1:])
+
+
+def _one_batch_per_task(staged: DataFrame) -> DataFrame:
+    """Deal rows out so that no task has two batches, and a large batch has several tasks."""
+    sizes = sorted(staged.groupBy("batch_no").count().collect())
+    rows_per_task = sum(size for _, size in sizes) / file_count(staged, 1)
+    shares, tasks = [], 0
+    for batch_no, size in sizes:
+        shares.append((batch_no, tasks, math.ceil(size / rows_per_task)))
+        tasks += shares[-1][-1]
+    plan = literal_rows(staged.sparkSession, shares, "batch_no int, first_task int, tasks int")
+    task = F.col("first_task") + F.pmod(F.hash("row_id"), "tasks")
+    dealt = staged.join(F.broadcast(plan), "batch_no").repartitionById(max(tasks, 1), task)
+    return dealt.select(staged.columns)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.operators.constraints import DUPLICATE_KEY, ConstraintError, value_fault
+from cartwright.operators.constraints import DUPLICATE_KEY, ORPHAN, ConstraintError, value_fault
 from cartwright.operators.frames import literal_rows, stack, stack_named
 from cartwright.operators.idsets import keys_in
 from cartwright.parallel import run_each
@@ -73,11 +73,16 @@ def append_batches(
 
     Batches go in rising order and, within one, orders before lines and payments. Every
     verdict is recorded with its reason, and no batch is ever tried a second time.
+
+    Raises:
+        ConstraintError: A batch has gained rows since its verdict. Nothing more is appended until
+            they are sent under a new batch number.
     """
     target = LoadTarget(spark, data_dir, store_dir)
     target.adopt(*STORE)
     ledger = Journal(target.warehouse, ORDERS.name, "batches")
     if not ledger.is_blank():
+        _refuse_late_rows(target, ledger)
         _deliver(target, ledger, resumed=True)
     more = True
     while more:
@@ -90,9 +95,22 @@ def append_batches(
     return ledger.rows().select("table_name", "batch_no", "batch_rows", "appended", "rows_after")
 
 
-def _next_wave(target: LoadTarget, ledger: Journal) -> _Wave:
+def _batch_sizes(target: LoadTarget) -> DataFrame:
     batches = stack_named({feed.name: target.source(feed).select("batch_no") for feed in FEEDS})
-    undecided = batches.distinct()
+    return batches.groupBy("table_name", "batch_no").count()
+
+
+def _refuse_late_rows(target: LoadTarget, ledger: Journal) -> None:
+    decided = _batch_sizes(target).join(ledger.rows(), ["table_name", "batch_no"])
+    if grown := decided.where(F.col("count") > F.col("batch_rows")).orderBy("batch_no").first():
+        raise ConstraintError(
+            f"batch {grown.batch_no} of {grown.table_name} was decided with {grown.batch_rows} "
+            f"rows and now has {grown['count']}: send the late ones as a new batch"
+        )
+
+
+def _next_wave(target: LoadTarget, ledger: Journal) -> _Wave:
+    undecided = _batch_sizes(target)
     if not ledger.is_blank():
         undecided = undecided.join(ledger.rows(), ["table_name", "batch_no"], "left_anti")
     per_batch = undecided.groupBy("batch_no").agg(F.collect_list("table_name"))
@@ -189,7 +207,7 @@ def _findings(
             parents = parents.unionByName(new_parents[parent])
         wanted = batches_per([column]).where(F.isnotnull(column)).join(parents, column, "left")
         unmet = bit.bitwiseAND(F.bitwise_not(F.zeroifnull("seen_by")))
-        reports.append(report(wanted, unmet, F.lit("orphan")))
+        reports.append(report(wanted, unmet, F.lit(ORPHAN)))
 
     return (
         stack(reports)

@@ -5,16 +5,10 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import utc_day
 from cartwright.functions.money import or_zero
-from cartwright.operators.constraints import (
-    DUPLICATE_KEY,
-    LOADED,
-    value_fault,
-    with_fault,
-    with_outcome,
-)
+from cartwright.operators.constraints import DUPLICATE_KEY, LOADED, value_fault, with_fault
 from cartwright.operators.frames import stack_named
 from cartwright.parallel import run_each, run_together
-from cartwright.plans.loads.target import LoadTarget, fault_as_outcome, loaded
+from cartwright.plans.loads.target import Feed, LoadTarget, displaced, first_of_each_key, loaded
 from cartwright.sources.journal import Journal
 from cartwright.sources.months import PARTITION, MonthTable
 from cartwright.sources.schema import (
@@ -36,18 +30,18 @@ def load_with_quarantine(
 ) -> DataFrame:
     """Append the staged rows that keep every constraint, and tell what became of each row.
 
-    Orders go in first, so a line or payment is no orphan for having arrived before its order.
+    Orders go in first, so a line or payment is no orphan for having arrived before its order. If
+    the order only comes with a later delivery, that run takes them out of the quarantine.
     """
-    target = LoadTarget(spark, data_dir, store_dir)
+    return load_feeds(LoadTarget(spark, data_dir, store_dir))
 
-    def load(staged: Table) -> tuple[str, DataFrame]:
-        table = FEEDS[staged]
 
-        def judge(rows: DataFrame) -> DataFrame:
-            checked = with_fault(rows, table, target.current)
-            return with_outcome(checked, target.current(table), table.key, ARRIVAL, keys_like=rows)
+def load_feeds(target: LoadTarget) -> DataFrame:
+    """Load the staged orders, then their lines and payments, and return each row's outcome."""
+    spark = target.spark
 
-        judged = target.append(table, "load", target.source(staged), judge)
+    def load(staged: Table) -> tuple[str, DataFrame]:
+        judged = target.append(FEEDS[staged], "load", _checked_feed(target, staged))
         return staged.name, judged.select("row_id", "outcome")
 
     orders, _ = run_together(
@@ -60,11 +54,7 @@ def load_with_quarantine(
 def upsert_orders(spark: SparkSession, data_dir: str, *, store_dir: str | None = None) -> DataFrame:
     """Merge new orders and new versions of orders into the store; the latest valid one wins."""
     target = LoadTarget(spark, data_dir, store_dir)
-
-    def judge(rows: DataFrame) -> DataFrame:
-        return fault_as_outcome(with_fault(rows, ORDERS, target.current))
-
-    return target.merge(ORDERS, "upsert", target.source(STAGED_ORDER), judge, ARRIVAL)
+    return target.merge(ORDERS, "upsert", _checked_feed(target, STAGED_ORDER))
 
 
 def append_to_month_partitions(
@@ -79,19 +69,21 @@ def append_to_month_partitions(
     target = LoadTarget(spark, data_dir, store_dir)
     orders = MonthTable.open(target.warehouse, DATED_ORDER, data_dir)
     journal = Journal(target.warehouse, orders.name, "append")
+    added = {"day": utc_day("order_date"), "fault": value_fault(DATED_ORDER)}
+    feed = Feed(STAGED_ORDER, lambda rows: rows.withColumns(added), ARRIVAL)
 
     def dated(rows: DataFrame) -> DataFrame:
         return rows.withColumn("order_date", F.col("day"))
 
     def judge(rows: DataFrame) -> DataFrame:
-        added = {"day": utc_day("order_date"), "fault": value_fault(DATED_ORDER)}
         stored = orders.read().withColumnRenamed("order_date", "day")
-        return with_outcome(rows.withColumns(added), stored, ["order_id", "day"], ARRIVAL)
+        return first_of_each_key(journal, feed, rows, stored, ["order_id", "day"])
 
     def store() -> None:
-        orders.append(dated(loaded(journal.owed_to(orders.name))), journal.step)
+        owed = dated(journal.owed_to(orders.name))
+        orders.append(loaded(owed), journal.step, displaced(journal, owed, DATED_ORDER.key))
 
-    judged = target.sort_out(journal, target.source(STAGED_ORDER), judge, store)
+    judged = target.sort_out(journal, feed, judge, store)
     routed = orders.route(dated(judged))
     arrivals = routed.groupBy(PARTITION).agg(
         F.count_if(F.col("outcome") == LOADED).alias("rows_added"),
@@ -111,3 +103,7 @@ def append_to_month_partitions(
         .fillna(0, counts)
         .select(PARTITION, before, *counts, or_zero("amount").alias("total_amount"))
     )
+
+
+def _checked_feed(target: LoadTarget, staged: Table) -> Feed:
+    return Feed(staged, lambda rows: with_fault(rows, FEEDS[staged], target.parents), ARRIVAL)

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.csv_fields import as_amount, as_id, as_instant, split_record
 from cartwright.functions.dates import instant
-from cartwright.operators.constraints import LOADED, any_null, with_outcome
-from cartwright.plans.loads.target import LoadTarget, fault_as_outcome
-from cartwright.sources.journal import LOAD_NO
+from cartwright.operators.constraints import LOADED, any_null
+from cartwright.plans.loads.target import Feed, LoadTarget
 from cartwright.sources.schema import CUSTOMER, IMPORT_LINE, PRODUCT, Table
 from cartwright.sources.scratch import materialize
 
+# The sign-up time of a customer whose record has none, unless the load is given another.
+LOAD_TIME = "2026-01-15T00:00:00Z"
+
 # How a field becomes a value of each column type. Text is taken as it is.
 _READERS = {"long": as_id, "decimal": as_amount, "timestamp": as_instant}
 
@@ -50,19 +52,14 @@ def import_customers_csv(
     data_dir: str,
     *,
     store_dir: str | None = None,
-    load_time: str = "2026-01-15T00:00:00Z",
+    load_time: str = LOAD_TIME,
 ) -> DataFrame:
     """Append new customers from CSV lines, and tell what became of each line.
 
     A record without a sign-up time gets ``load_time``. The first line to bring an id keeps it.
     """
     target = LoadTarget(spark, data_dir, store_dir)
-
-    def judge(lines: DataFrame) -> DataFrame:
-        parsed = materialize(parse_lines(lines, CUSTOMER, last_default=instant(load_time)))
-        return with_outcome(parsed, target.current(CUSTOMER), CUSTOMER.key, ["line_id"])
-
-    judged = target.append(CUSTOMER, "import", _lines_for(target, CUSTOMER), judge)
+    judged = target.append(CUSTOMER, "import", csv_feed(CUSTOMER, instant(load_time)))
     is_loaded = F.col("outcome") == LOADED
     values = [F.when(is_loaded, F.col(column)).alias(column) for column in CUSTOMER.columns]
     return judged.select("line_id", "outcome", *values)
@@ -72,14 +69,14 @@ def import_products_csv(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None
 ) -> DataFrame:
     """Merge a CSV price list into the product table; the last valid line for a product wins."""
-    target = LoadTarget(spark, data_dir, store_dir)
+    return LoadTarget(spark, data_dir, store_dir).merge(PRODUCT, "import", csv_feed(PRODUCT))
 
-    def judge(lines: DataFrame) -> DataFrame:
-        return fault_as_outcome(parse_lines(lines, PRODUCT))
 
-    return target.merge(PRODUCT, "import", _lines_for(target, PRODUCT), judge, [LOAD_NO, "line_id"])
-
-
-def _lines_for(target: LoadTarget, table: Table) -> DataFrame:
-    lines = target.source(IMPORT_LINE).where(F.col("target_table") == table.name)
-    return lines.drop("target_table")
+def csv_feed(table: Table, last_default: Column | None = None) -> Feed:
+    """The CSV lines that are meant for a table, checked by ``parse_lines``."""
+    return Feed(
+        IMPORT_LINE,
+        check=lambda lines: materialize(parse_lines(lines, table, last_default)),
+        arrival=["line_id"],
+        choose=lambda lines: lines.where(F.col("target_table") == table.name).drop("target_table"),
+    )

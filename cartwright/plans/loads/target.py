@@ -1,21 +1,48 @@
-"""The steps that the incremental loads have in common."""
+"""The steps that the incremental loads have in common.
+
+However a feed is cut into deliveries, a load ends where one run over all of it would. For that, a
+later delivery may revise a verdict: an orphan is freed when its parent comes, and a loaded row
+gives way to one with the same key that arrived before it.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwright.operators.changes import apply_changes, classify_changes
-from cartwright.operators.constraints import LOADED
+from cartwright.operators.changes import apply_changes, in_key_ranges, replace_keys
+from cartwright.operators.constraints import LOADED, ORPHAN, with_outcome
+from cartwright.operators.frames import stack
+from cartwright.operators.joins import near_ids, with_keys
 from cartwright.operators.ranking import last_per_group
+from cartwright.operators.sizing import file_count
 from cartwright.parallel import run_each, run_together
-from cartwright.sources.journal import Journal
-from cartwright.sources.readers import read_table
+from cartwright.sources.journal import LOAD_NO, Journal
+from cartwright.sources.readers import Source, read_table
 from cartwright.sources.schema import Table
+from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Warehouse
 
-# Adds an ``outcome`` to every row: ``loaded``, or the reason why it is not.
-Judge = Callable[[DataFrame], DataFrame]
+# The outcome that a row had before its latest verdict; null if that is its first.
+_WAS = "was"
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Unchecked rows for a load.
+
+    Attributes:
+        table: Where they arrive. Its first column identifies a row.
+        check: Adds each row's ``fault`` or null, and keeps all columns.
+        arrival: The columns that put the rows in order.
+        choose: Picks the load's own rows and columns, if it does not take all.
+    """
+
+    table: Table
+    check: Callable[[DataFrame], DataFrame]
+    arrival: Sequence[str]
+    choose: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 class LoadTarget:
@@ -23,7 +50,7 @@ class LoadTarget:
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = self.feed_dir = data_dir
         self.warehouse = Warehouse(spark, store_dir)
         self._opened: dict[Table, DataFrame] = {}
 
@@ -33,67 +60,153 @@ class LoadTarget:
             self._opened.setdefault(table, read_table(self.spark, self.data_dir, table))
         return self._opened[table]
 
+    def name_of(self, table: Table) -> str:
+        """The stored table that takes the rows bound for ``table``."""
+        return table.name
+
+    def start(self, table: Table) -> DataFrame:
+        """What that stored table begins with."""
+        return self.source(table)
+
     def current(self, table: Table) -> DataFrame:
-        """The stored table, or the one in ``data_dir`` until there is one."""
-        stored = self.warehouse.exists(table.name)
-        return self.warehouse.read(table.name) if stored else self.source(table)
+        """The stored table, or what it will begin with until there is one."""
+        name = self.name_of(table)
+        return self.warehouse.read(name) if self.warehouse.exists(name) else self.start(table)
+
+    def parents(self, table: Table) -> DataFrame:
+        """The rows of a table that others may refer to."""
+        return self.current(table)
 
     def adopt(self, *tables: Table) -> None:
-        """Copy in the tables that the warehouse does not have yet."""
-        absent = [table for table in tables if not self.warehouse.exists(table.name)]
-        run_each(self.spark, lambda t: self.warehouse.replace(t.name, self.source(t)), absent)
+        """Begin the tables that the warehouse does not have yet."""
 
-    def sort_out(
-        self, journal: Journal, rows: DataFrame, judge: Judge, store: Callable[[], None]
-    ) -> DataFrame:
-        """Judge new rows, let ``store`` take the loaded ones and quarantine the others whole.
+        def begin(table: Table) -> None:
+            if not self.warehouse.exists(name := self.name_of(table)):
+                self.warehouse.replace(name, self.start(table))
 
-        Returns every row that the journal has seen, with its ``outcome``.
-        """
-
-        def quarantine() -> None:
-            name = journal.sibling("quarantine")
-            refused = journal.owed_to(name).where(F.col("outcome") != LOADED)
-            reasons = refused.select(*rows.columns, F.col("outcome").alias("reason"))
-            self.warehouse.append(name, reasons, journal.step)
+        run_each(self.spark, begin, tables)
 
-        journal.process(rows, judge, lambda: run_together(self.spark, store, quarantine))
-        return journal.rows()
+    def append(self, table: Table, job: str, feed: Feed) -> DataFrame:
+        """Add the sound rows whose key is new, and return all rows with their ``outcome``."""
+        name = self.name_of(table)
+        journal = Journal(self.warehouse, name, job)
 
-    def append(self, table: Table, job: str, rows: DataFrame, judge: Judge) -> DataFrame:
-        """Append the loaded rows to the stored table, and return all rows with their outcome."""
-        journal = Journal(self.warehouse, table.name, job)
+        def judge(rows: DataFrame) -> DataFrame:
+            return first_of_each_key(journal, feed, rows, self.current(table), table.key)
 
         def store() -> None:
             self.adopt(table)
-            added = loaded(journal.owed_to(table.name)).select(table.columns)
-            self.warehouse.append(table.name, added, journal.step)
+            owed = journal.owed_to(name)
+            added = loaded(owed).select(table.columns)
+            keys = displaced(journal, owed, table.key)
+            replace_keys(self.warehouse, name, keys, added, journal.step)
 
-        return self.sort_out(journal, rows, judge, store)
+        return self.sort_out(journal, feed, judge, store)
 
-    def merge(
-        self, table: Table, job: str, rows: DataFrame, judge: Judge, version: Sequence[str]
-    ) -> DataFrame:
-        """Let the loaded row with the highest ``version`` of each key replace or add that row.
+    def merge(self, table: Table, job: str, feed: Feed) -> DataFrame:
+        """Let the sound row that arrived last replace or add the row of its key.
 
-        Versions are compared across all loads, so one that comes late cannot undo a newer.
-        Returns the merged table, with the ``action`` that the latest load took on each row.
+        The winner of each key is kept with what the table held ``before`` the job first touched
+        it. A delivery is ranked against those alone, and rewrites only the files of its keys.
+
+        Returns the merged table, with the ``action`` that all loads together took on each row.
         """
-        journal = Journal(self.warehouse, table.name, job)
-        changes_name = journal.sibling("changes")
+        name, key, warehouse = self.name_of(table), list(table.key), self.warehouse
+        journal = Journal(warehouse, name, job)
+        changes = journal.sibling("changes")
+        values = F.struct(*(column for column in table.columns if column not in key))
+
+        def judge(rows: DataFrame) -> DataFrame:
+            return feed.check(rows).withColumnRenamed("fault", "outcome").fillna(LOADED, "outcome")
+
+        def rank() -> None:
+            newest = last_per_group(loaded(journal.owed_to(changes)), key, feed.arrival)
+            newest = materialize(newest.select(*table.columns, *feed.arrival, LOAD_NO))
+            stored = with_keys(self.current(table), newest, key)
+            winners = newest.join(stored.select(*key, values.alias("before")), key, "left")
+            if warehouse.version(changes).folders:
+                original = F.first("before").over(Window.partitionBy(key).orderBy(LOAD_NO))
+                rivals = stack([winners, with_keys(warehouse.read(changes), newest, key)])
+                winners = last_per_group(rivals.withColumn("before", original), key, feed.arrival)
+            replace_keys(warehouse, changes, newest.select(key), winners.orderBy(key), journal.step)
 
         def store() -> None:
-            before = self.current(table)
-            newest = last_per_group(loaded(journal.rows()), table.key, version)
-            changes = classify_changes(before, journal.owed_to(table.name, newest), table.key)
-            changes = self.warehouse.replace(changes_name, changes, journal.step)
-            after = apply_changes(before, changes, table.key)
-            self.warehouse.replace(table.name, after, journal.step)
+            if not warehouse.has_taken(changes, journal.step):
+                rank()
+            owed = journal.owed_to(name, warehouse.read(changes)).select(table.columns)
+            if warehouse.exists(name):
+                replace_keys(warehouse, name, owed.select(key), owed, journal.step)
+            else:
+                start = self.start(table)
+                merged = in_key_ranges(apply_changes(start, owed, key), key, file_count(start))
+                warehouse.replace(name, merged, journal.step)
+
+        self.sort_out(journal, feed, judge, store)
+        before = F.col("before")
+        differs = F.when(before.isNull(), "inserted").when(before != values, "updated")
+        actions = warehouse.read(changes).select(*key, differs.alias("action"))
+        return self.current(table).join(actions, key, "left").fillna("unchanged", "action")
+
+    def sort_out(
+        self,
+        journal: Journal,
+        feed: Feed,
+        judge: Callable[[DataFrame], DataFrame],
+        store: Callable[[], None],
+    ) -> DataFrame:
+        """Finish any interrupted load, then judge the new rows and the orphans.
+
+        ``judge`` adds an ``outcome``. ``store`` takes the loaded rows from the journal, and the
+        others are quarantined whole. Returns every row that the journal has seen.
+        """
+        source = Source(self.spark, self.feed_dir, feed.table)
+        rows, row_id = feed.choose(source.rows), feed.table.columns[0]
+
+        def revised(judged: DataFrame) -> DataFrame:
+            return judged.where(F.isnotnull(_WAS)).select(row_id)
+
+        def quarantine() -> None:
+            name = journal.sibling("quarantine")
+            owed = journal.owed_to(name)
+            reasons = owed.select(*rows.columns, F.col("outcome").alias("reason"))
+            refused = reasons.where(F.col("reason") != LOADED)
+            replace_keys(self.warehouse, name, revised(owed), refused, journal.step)
+
+        if journal.is_blank():
+            journal.record(judge(rows).withColumn(_WAS, F.lit(None).cast("string")), source.state)
+        else:
+            run_together(self.spark, store, quarantine)
+            known, has_news = journal.rows(), journal.judged_state() != source.state
+            pending = known.select(*rows.columns, F.col("outcome").alias(_WAS))
+            pending = pending.where(F.col(_WAS) == ORPHAN)
+            if has_news:
+                added = source.added_since(journal.judged_state())
+                new = rows if added is None else feed.choose(added)
+                seen = near_ids(known, new, row_id)
+                pending = stack([pending, new.join(seen, row_id, "left_anti")])
+            verdicts = judge(materialize(pending))
+            verdicts = materialize(verdicts.where(~F.col("outcome").eqNullSafe(F.col(_WAS))))
+            if not has_news and verdicts.isEmpty():
+                return known
+            journal.record(verdicts, source.state, revised(verdicts))
+        run_together(self.spark, store, quarantine)
+        return journal.rows()
+
 
-        self.sort_out(journal, rows, judge, store)
-        actions = self.warehouse.read(changes_name).select(*table.key, "action")
-        merged = self.current(table).join(actions, list(table.key), "left")
-        return merged.fillna("unchanged", "action")
+def first_of_each_key(
+    journal: Journal, feed: Feed, rows: DataFrame, stored: DataFrame, key: Sequence[str]
+) -> DataFrame:
+    """Judge rows for a table that takes each key once, along with those loaded for their keys."""
+    checked = feed.check(rows)
+    if journal.is_blank():
+        keys_like = rows if set(key) <= set(rows.columns) else None
+        return with_outcome(checked, stored, key, feed.arrival, keys_like)
+    checked = materialize(checked)
+    sound = checked.where(F.isnull("fault"))
+    holders = with_keys(loaded(journal.rows()), sound, key).drop(LOAD_NO, _WAS)
+    holders = materialize(holders.withColumnRenamed("outcome", _WAS))
+    from_elsewhere = near_ids(stored, sound, key[0]).join(holders, list(key), "left_anti")
+    return with_outcome(stack([checked, holders]), from_elsewhere, key, feed.arrival)
 
 
 def loaded(judged: DataFrame) -> DataFrame:
@@ -101,6 +214,6 @@ def loaded(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("outcome") == LOADED)
 
 
-def fault_as_outcome(checked: DataFrame) -> DataFrame:
-    """Turn ``fault`` into ``outcome``, for loads in which a repeated key is no fault."""
-    return checked.withColumnRenamed("fault", "outcome").fillna(LOADED, "outcome")
+def displaced(journal: Journal, judged: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys of the judged rows that were loaded and no longer are; None in a first load."""
+    return judged.where(F.col(_WAS) == LOADED).select(*key) if journal.step.number > 1 else None

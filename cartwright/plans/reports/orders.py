@@ -1,4 +1,8 @@
-"""Order counts, order histories and the wide order table."""
+"""Order counts, order histories and the wide order table.
+
+A count or history that is given a ``store_dir`` reads the sorted access table there, of which it
+can skip all but its own range.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +12,7 @@ from cartwright.functions.money import line_revenue, or_zero
 from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group
+from cartwright.plans.layouts.access import ORDERS_BY_CUSTOMER, ORDERS_BY_DATE
 from cartwright.plans.reports.payments import payment_counts
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PAYMENT, PRODUCT
@@ -30,9 +35,11 @@ def history_of(orders: DataFrame, customer_id: int, k: int) -> DataFrame:
     return orders.where(F.col("customer_id") == customer_id).orderBy(newest_first()).limit(k)
 
 
-def orders_in_year(spark: SparkSession, data_dir: str, *, year: int = 2023) -> DataFrame:
+def orders_in_year(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, year: int = 2023
+) -> DataFrame:
     """Count the orders of one calendar year."""
-    return count_orders(read_table(spark, data_dir, ORDERS), Period.year(year))
+    return count_orders(ORDERS_BY_DATE.rows(spark, data_dir, store_dir), Period.year(year))
 
 
 def orders_in_year_extract(spark: SparkSession, data_dir: str, *, year: int = 2023) -> DataFrame:
@@ -41,9 +48,11 @@ def orders_in_year_extract(spark: SparkSession, data_dir: str, *, year: int = 20
     return orders.where(utc_year("order_date") == year).groupBy().count()
 
 
-def orders_on_day(spark: SparkSession, data_dir: str, *, day: str = "2023-11-15") -> DataFrame:
+def orders_on_day(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, day: str = "2023-11-15"
+) -> DataFrame:
     """Count the orders of one day."""
-    return count_orders(read_table(spark, data_dir, ORDERS), Period.day(day))
+    return count_orders(ORDERS_BY_DATE.rows(spark, data_dir, store_dir), Period.day(day))
 
 
 def orders_on_day_trunc(
@@ -77,10 +86,15 @@ def orders_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_orders(
-    spark: SparkSession, data_dir: str, *, customer_id: int = 12345, k: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    customer_id: int = 12345,
+    k: int = 20,
 ) -> DataFrame:
     """List one customer's newest orders."""
-    return history_of(read_table(spark, data_dir, ORDERS), customer_id, k)
+    return history_of(ORDERS_BY_CUSTOMER.rows(spark, data_dir, store_dir), customer_id, k)
 
 
 def latest_orders_all_customers(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cartwright.functions.dates import micros_between, utc_month
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import exact_percentiles
+from cartwright.plans.layouts.access import ORDERS_BY_ID, PAYMENTS_BY_STATUS
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import APPROVED, ORDERS, PAYMENT
 from cartwright.sources.scratch import materialize
@@ -34,10 +35,18 @@ def count_by_order_status(orders: DataFrame, payments: DataFrame, payment_status
 
 
 def payments_by_order_status(
-    spark: SparkSession, data_dir: str, *, payment_status: str = APPROVED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    payment_status: str = APPROVED,
 ) -> DataFrame:
-    """Count the payments of one status by the status of their order."""
-    orders, payments = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, PAYMENT)
+    """Count the payments of one status by the status of their order.
+
+    With a ``store_dir``, both come from the access tables there.
+    """
+    orders = ORDERS_BY_ID.rows(spark, data_dir, store_dir)
+    payments = PAYMENTS_BY_STATUS.rows(spark, data_dir, store_dir)
     return count_by_order_status(orders, payments, payment_status)
 
 

@@ -3,6 +3,8 @@
 Sales are the amounts charged on orders; revenue is what their lines add up to. The two need
 not agree. Totals are taken per customer before customers are joined, so the busiest buyer
 is one row in that join.
+
+A report that is given a ``store_dir`` reads orders and lines from the access tables there.
 """
 
 from collections.abc import Sequence
@@ -16,12 +18,15 @@ from cartwright.operators.joins import lookup, within_range
 from cartwright.operators.ranking import top_per_group
 from cartwright.operators.sizing import measured
 from cartwright.operators.statistics import SKETCH_BITS
+from cartwright.plans.layouts.access import (
+    FEATURED_CATEGORY,
+    LINES_BY_PRODUCT,
+    ORDERS_BY_DATE_CUSTOMER,
+    category_products,
+)
 from cartwright.sources.readers import read_table
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PRODUCT
 
-# The category that reports look at unless told otherwise.
-FEATURED_CATEGORY = "Electrónica"
-
 
 def sales_per_city(orders: DataFrame, customers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``order_count`` and ``total_sales`` of known customers per city and ``by``."""
@@ -40,11 +45,6 @@ def rank_city_sales(orders: DataFrame, customers: DataFrame, year: int) -> DataF
     return sales.select("city", "total_sales").orderBy(F.desc("total_sales"), "city")
 
 
-def products_in(products: DataFrame, category: str) -> DataFrame:
-    """The ids of one category's products."""
-    return products.where(F.col("category") == category).select("product_id")
-
-
 def revenue_per_order(lines: DataFrame, product_ids: DataFrame) -> DataFrame:
     """Each order's ``line_count`` and ``revenue`` from the given products."""
     return (
@@ -71,37 +71,43 @@ def rank_city_revenue(
     )
 
 
-def sales_by_city(spark: SparkSession, data_dir: str, *, year: int = 2023) -> DataFrame:
+def sales_by_city(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, year: int = 2023
+) -> DataFrame:
     """Total one year's order amounts by the customer's city, highest first."""
-    orders, customers = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, CUSTOMER)
-    return rank_city_sales(orders, customers, year)
+    orders = ORDERS_BY_DATE_CUSTOMER.rows(spark, data_dir, store_dir)
+    return rank_city_sales(orders, read_table(spark, data_dir, CUSTOMER), year)
 
 
 def top_cities_by_category(
     spark: SparkSession,
     data_dir: str,
     *,
+    store_dir: str | None = None,
     category: str = FEATURED_CATEGORY,
     year: int = 2024,
     k: int = 5,
 ) -> DataFrame:
     """Find the cities with the highest line revenue in one product category and year."""
-    orders, customers = read_table(spark, data_dir, ORDERS), read_table(spark, data_dir, CUSTOMER)
+    orders = ORDERS_BY_DATE_CUSTOMER.rows(spark, data_dir, store_dir)
     in_year = orders.where(Period.year(year).holds_instant("order_date"))
-    lines = within_range(read_table(spark, data_dir, ORDER_ITEM), in_year, "order_id")
-    chosen = measured(products_in(read_table(spark, data_dir, PRODUCT), category))
+    lines = within_range(LINES_BY_PRODUCT.rows(spark, data_dir, store_dir), in_year, "order_id")
+    chosen = measured(category_products(category).rows(spark, data_dir, store_dir))
     per_order = revenue_per_order(lines, chosen)
-    return rank_city_revenue(per_order, orders, customers, year, k)
+    return rank_city_revenue(per_order, orders, read_table(spark, data_dir, CUSTOMER), year, k)
 
 
 def top_cities_all_categories(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
     """Find the cities with the highest line revenue for every product category and year."""
-    lines = read_table(spark, data_dir, ORDER_ITEM)
-    placed = _orders_with_city(spark, data_dir)
+    per_order = (
+        _with_category(read_table(spark, data_dir, ORDER_ITEM), data_dir)
+        .groupBy("order_id", "category")
+        .agg(F.sum(line_revenue()).alias("revenue"))
+    )
     cities = (
-        lookup(_with_category(lines, data_dir), placed, "order_id", keys_like=lines)
+        per_order.join(_orders_with_city(spark, data_dir), "order_id")
         .groupBy("category", "order_year", "city")
-        .agg(total(line_revenue()).alias("total_revenue"))
+        .agg(total("revenue").alias("total_revenue"))
     )
     best = top_per_group(cities, ["category", "order_year"], [F.desc("total_revenue"), "city"], k)
     return best.select("category", "order_year", "position", "city", "total_revenue")

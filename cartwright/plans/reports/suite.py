@@ -1,6 +1,5 @@
 """Running the reports as a set: publishing them all, and checking their tuned forms."""
 
-import hashlib
 import inspect
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -89,13 +88,10 @@ def run_report_suite(
     warehouse = Warehouse(spark, store_dir)
     chosen = [name for name in REPORTS if name in reports]
     by_month = [name for name in chosen if REPORTS[name].partitioned]
-    dated = dict.fromkeys(table for name in by_month for table in REPORTS[name].reads)
-    state = hashlib.sha256(input_stamp(spark, data_dir, dated).encode()).hexdigest()[:16]
-    months_dir = f"{warehouse.root}/report_months/{state}"
 
     def publish(*names: str) -> None:
         for name in names:
-            options = {"store_dir": months_dir} if REPORTS[name].partitioned else {}
+            options = {"store_dir": warehouse.root} if REPORTS[name].partitioned else {}
             _publish(warehouse, data_dir, name, {**options, **parameters.get(name, {})})
 
     # The partitioned reports share the month tables that the first of them builds.

@@ -1,22 +1,107 @@
 """The trigram tables, and the searches that they serve.
 
-Every job here builds the table that it needs in ``store_dir``, unless the one there was made
-from the current state of ``data_dir``.
+Every job here first builds the tables that it needs in ``store_dir``, or brings them up to date.
+An email search that is ``live`` takes its trigrams from the table that the customer stream keeps.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions.text import lower_case
+from cartwright.operators import trigrams
+from cartwright.operators.idsets import id_count, pack, unpack
 from cartwright.operators.joins import lookup
 from cartwright.operators.ranking import top_per_group
-from cartwright.operators.trigrams import candidates_for, find_all, most_similar
-from cartwright.plans.layouts.access import EMAIL_TRIGRAMS, NAME_TRIGRAMS, email_texts, name_texts
+from cartwright.parallel import run_together
+from cartwright.plans.layouts import access
+from cartwright.plans.layouts.access import EMAIL_TRIGRAMS, NAME_TRIGRAMS, AccessTable
 from cartwright.plans.search.scans import match_emails, match_names
 from cartwright.sources.readers import read_table
-from cartwright.sources.schema import CUSTOMER, PRODUCT, SEARCH_REQUEST
+from cartwright.sources.schema import SEARCH_REQUEST
 from cartwright.sources.scratch import materialize
 from cartwright.sources.warehouse import Warehouse
+from cartwright.streaming.customers import LIVE_TRIGRAMS, stream_email_trigrams
+
+
+@dataclass(frozen=True)
+class _Field:
+    """A searchable column in one store, with the access tables that complete its trigram table."""
+
+    warehouse: Warehouse
+    data_dir: str
+    name: str
+    trigram_table: AccessTable
+    texts: Callable[[DataFrame], DataFrame]
+    live: bool = False
+
+    @property
+    def id_column(self) -> str:
+        return self.trigram_table.source.key[0]
+
+    def rows(self) -> DataFrame:
+        """The rows that the access tables cover."""
+        source = self.trigram_table.source
+        rows = read_table(self.warehouse.spark, self.data_dir, source)
+        added = access.additions_to(source).name
+        if self.warehouse.exists(added):
+            return rows.unionByName(self.warehouse.read(added))
+        return rows
+
+    def candidates(self, term: str) -> DataFrame:
+        """The rows around those that may contain the term, from a copy that is sorted by id."""
+        source = self.trigram_table.source
+        by_id = AccessTable(f"{source.name}_by_id", source, source.key, source.columns)
+
+        def frequencies(texts: DataFrame, id_column: str) -> DataFrame:
+            return trigrams.postings_of(texts, id_column).groupBy("trigram").count()
+
+        tables = run_together(
+            self.warehouse.spark,
+            lambda: by_id.open(self.warehouse, self.data_dir),
+            self._postings,
+            lambda: self._open("trigram_frequencies", frequencies, ["count"], sort_by=["trigram"]),
+        )
+        return trigrams.candidates_for(term, *tables, self.id_column)
+
+    def index(self) -> trigrams.TextIndex:
+        tables = run_together(
+            self.warehouse.spark,
+            self._postings,
+            lambda: self._open("windows", trigrams.windows_of, trigrams.WINDOW_COLUMNS),
+        )
+        return trigrams.TextIndex(self.id_column, self.texts(self.rows()), *tables)
+
+    def signatures(self, k: int) -> DataFrame:
+        make = partial(trigrams.signatures_of, k=k)
+        return self._open("signatures", make, trigrams.SIGNATURE_COLUMNS, variant=f"k={k}")
+
+    def _postings(self) -> DataFrame:
+        if not self.live:
+            return self.trigram_table.open(self.warehouse, self.data_dir)
+        stream_email_trigrams(self.warehouse.spark, self.data_dir, store_dir=self.warehouse.root)
+        return self.warehouse.read(LIVE_TRIGRAMS)
+
+    def _open(
+        self,
+        role: str,
+        make: Callable[[DataFrame, str], DataFrame],
+        columns: Sequence[str],
+        sort_by: Sequence[str] = (),
+        variant: str = "",
+    ) -> DataFrame:
+        table = AccessTable(
+            f"{self.name}_{role}",
+            self.trigram_table.source,
+            sort_by,
+            [self.id_column, *columns],
+            derive=lambda rows: make(self.texts(rows), self.id_column),
+            variant=variant,
+        )
+        return table.open(self.warehouse, self.data_dir)
 
 
 def email_trigram_table(
@@ -34,12 +119,15 @@ def product_trigram_table(
 
 
 def customers_by_email_indexed(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, needle: str = "customer123"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    needle: str = "customer123",
+    live: bool = False,
 ) -> DataFrame:
-    """Find customers by part of their email, checking only those under its rarest trigram."""
-    postings = email_trigram_table(spark, data_dir, store_dir=store_dir)
-    customers = read_table(spark, data_dir, CUSTOMER)
-    return match_emails(candidates_for(needle, customers, postings, "customer_id"), needle)
+    """Find customers by part of their email, reading only around those under its rare trigrams."""
+    return match_emails(_emails(spark, data_dir, store_dir, live).candidates(needle), needle)
 
 
 def search_products_indexed(
@@ -50,27 +138,23 @@ def search_products_indexed(
     needle: str = "Talla 42",
     k: int = 50,
 ) -> DataFrame:
-    """Find products by part of their name, checking only those under its rarest trigram."""
-    postings = product_trigram_table(spark, data_dir, store_dir=store_dir)
+    """Find products by part of their name, reading only around those under its rare trigrams."""
     # Spark lower-cases the needle, as it did the names: Python may know another Unicode version.
     term = spark.range(1, numPartitions=1).select(lower_case(F.lit(needle))).first()[0]
-    products = read_table(spark, data_dir, PRODUCT)
-    return match_names(candidates_for(term, products, postings, "product_id"), needle, k)
+    return match_names(_names(spark, data_dir, store_dir).candidates(term), needle, k)
 
 
 def batch_email_search(
-    spark: SparkSession, data_dir: str, *, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, live: bool = False
 ) -> DataFrame:
     """Answer every logged email search at once: how often it was asked, and whom it finds."""
-    postings = email_trigram_table(spark, data_dir, store_dir=store_dir)
-    texts = email_texts(read_table(spark, data_dir, CUSTOMER))
     asked = (
         _requests(spark, data_dir, "customer_email")
         .groupBy(F.col("needle").alias("term"))
         .agg(F.count_distinct("request_id").alias("request_count"))
     )
     found = (
-        find_all(asked.select("term"), texts, postings, "customer_id")
+        trigrams.find_all(asked.select("term"), _emails(spark, data_dir, store_dir, live).index())
         .groupBy("term")
         .agg(
             F.count("*").alias("match_count"),
@@ -86,16 +170,18 @@ def batch_product_search(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, k: int = 50
 ) -> DataFrame:
     """Answer every logged product search at once, with its first products and its full count."""
-    postings = product_trigram_table(spark, data_dir, store_dir=store_dir)
-    products = read_table(spark, data_dir, PRODUCT)
+    names = _names(spark, data_dir, store_dir)
     needles = _requests(spark, data_dir, "product_name").select("needle").distinct()
     needles = needles.withColumn("term", lower_case("needle"))
     terms = needles.select("term").distinct()
-    matches = materialize(find_all(terms, name_texts(products), postings, "product_id"))
-    counts = matches.groupBy("term").agg(F.count("*").alias("match_count"))
-    shown = top_per_group(matches, ["term"], ["product_id"], k)
+    # A broad needle matches most of the catalogue, so matches are kept as bitmaps.
+    key = ["product_id", "term"]
+    matches = materialize(pack(trigrams.find_all(terms, names.index()), key))
+    counts = matches.groupBy("term").agg(id_count().alias("match_count"))
+    earliest = unpack(top_per_group(matches, ["term"], ["word"], k), key)
+    shown = top_per_group(earliest, ["term"], ["product_id"], k)
     answers = shown.join(counts, "term").join(needles, "term")
-    named = lookup(answers, products.select("product_id", "name"), "product_id", keys_like=shown)
+    named = lookup(answers, names.rows()["product_id", "name"], "product_id", keys_like=shown)
     return named.select("needle", "product_id", "name", "match_count")
 
 
@@ -103,17 +189,17 @@ def fuzzy_product_search(
     spark: SparkSession, data_dir: str, *, store_dir: str | None = None, k: int = 5
 ) -> DataFrame:
     """Suggest products for the logged searches that found nothing, by the trigrams they share."""
-    postings = product_trigram_table(spark, data_dir, store_dir=store_dir)
-    texts = name_texts(read_table(spark, data_dir, PRODUCT))
+    names = _names(spark, data_dir, store_dir)
+    index, signatures = run_together(spark, names.index, lambda: names.signatures(k))
     terms = (
         _requests(spark, data_dir, "product_name")
         .select(lower_case("needle").alias("term"))
         .where(F.length("term") >= 3)
         .distinct()
     )
-    answered = find_all(terms, texts, postings, "product_id").select("term").distinct()
+    answered = trigrams.find_all(terms, index).select("term").distinct()
     fruitless = terms.join(answered, "term", "left_anti")
-    return most_similar(fruitless, texts, postings, "product_id", k).select(
+    return trigrams.most_similar(fruitless, index, signatures, k).select(
         F.col("term").alias("needle"),
         "position",
         "product_id",
@@ -122,6 +208,15 @@ def fuzzy_product_search(
     )
 
 
+def _emails(spark: SparkSession, data_dir: str, store_dir: str | None, live: bool) -> _Field:
+    warehouse = Warehouse(spark, store_dir)
+    return _Field(warehouse, data_dir, "email", EMAIL_TRIGRAMS, access.email_texts, live)
+
+
+def _names(spark: SparkSession, data_dir: str, store_dir: str | None) -> _Field:
+    return _Field(Warehouse(spark, store_dir), data_dir, "name", NAME_TRIGRAMS, access.name_texts)
+
+
 def _requests(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     requests = read_table(spark, data_dir, SEARCH_REQUEST)
     return requests.where((F.col("search_field") == field) & F.isnotnull("needle"))

@@ -36,7 +36,10 @@ def search_products(
 def search_products_ilike(
     spark: SparkSession, data_dir: str, *, needle: str = "42", k: int = 50
 ) -> DataFrame:
-    """Find the first products, by id, whose name matches a given text under ``ILIKE``."""
+    """Find the first products, by id, whose name matches a given text under ``ILIKE``.
+
+    Spark's own ``ilike`` follows the JVM's locale, so both sides are lower-cased here.
+    """
     products = read_table(spark, data_dir, PRODUCT)
-    matches = products.where(F.col("name").ilike(containing_pattern(needle)))
-    return matches.orderBy("product_id").limit(k)
+    pattern = lower_case(F.lit(containing_pattern(needle)))
+    return products.where(F.like(lower_case("name"), pattern)).orderBy("product_id").limit(k)

@@ -24,18 +24,31 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def size(self, path: str) -> int:
-        return self._system.getContentSummary(self._path(path)).getLength()
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
 
-    def stamp(self, path: str) -> str:
-        """Text that changes when the file, or any file of the folder, is added or replaced."""
+    def data_files(self, folder: str) -> dict[str, int]:
+        """The names and sizes of the files that Spark reads in a folder."""
+        entries = self._system.listStatus(self._path(folder))
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: size for name, size in sorted(sizes.items()) if name[0] not in "._"}
+
+    def digest(self, path: str, until: int | None = None) -> tuple[str, int]:
+        """Text that changes with the file, or any file of the folder, and the time of the last.
+
+        Times are in milliseconds. Files of a folder that changed after ``until`` are left out.
+        """
         status = self._system.getFileStatus(self._path(path))
         if status.isFile():
-            return f"{path} bytes={status.getLen()} modified={status.getModificationTime()}"
+            modified = status.getModificationTime()
+            return f"{self.qualified(path)} bytes={status.getLen()} modified={modified}", modified
         # Without its content column, this source only lists the files.
         listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        digest = listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-        return f"{path} digest={digest}"
+        listing = listing.selectExpr("path", "length", "unix_millis(modificationTime) AS time")
+        if until is not None:
+            listing = listing.where(f"time <= {until}")
+        digest, last = listing.selectExpr("bit_xor(xxhash64(*))", "max(time)").first()
+        return f"{self.qualified(path)} digest={digest}", last or 0
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

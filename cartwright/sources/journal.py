@@ -5,16 +5,20 @@ other verdicts. It therefore writes its verdicts down first, and fills the store
 the quarantine from that journal alone.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.changes import replace_keys
 from cartwright.sources.warehouse import Step, Version, Warehouse
 
 LOAD_NO = "load_no"
 
+_ROLES = ("-journal", "-quarantine", "-changes")
+
 
 @dataclass(frozen=True)
 class Journal:
@@ -43,41 +47,33 @@ class Journal:
     def rows(self) -> DataFrame:
         return self.warehouse.read(self.name)
 
-    def record(self, verdicts: DataFrame) -> None:
-        """Write down the next load."""
+    def judged_state(self) -> Mapping[str, Any] | None:
+        """The state of the feed up to which every row has a verdict."""
+        return self.warehouse.version(self.name).properties.get("feed")
+
+    def record(
+        self,
+        verdicts: DataFrame,
+        feed_state: Mapping[str, Any] | None = None,
+        revised: DataFrame | None = None,
+    ) -> None:
+        """Write down the next load, in place of any earlier verdicts on the ``revised`` ids."""
         step = Step(self.name, self.step.number + 1)
-        self.warehouse.append(self.name, verdicts.withColumn(LOAD_NO, F.lit(step.number)), step)
+        numbered = verdicts.withColumn(LOAD_NO, F.lit(step.number))
+        replace_keys(self.warehouse, self.name, revised, numbered, step, {"feed": feed_state})
 
     def owed_to(self, table: str, rows: DataFrame | None = None) -> DataFrame:
         """The journal's rows, or the given ones of them, from loads that ``table`` still lacks."""
         taken = self._last_load_in(table)
         return (self.rows() if rows is None else rows).where(F.col(LOAD_NO) > taken)
 
-    def process(
-        self,
-        rows: DataFrame,
-        judge: Callable[[DataFrame], DataFrame],
-        deliver: Callable[[], object],
-    ) -> None:
-        """Finish any interrupted load, then judge and deliver the rows not seen before.
-
-        ``judge`` must keep every row and column that it is given. Rows are recognised by all
-        of their values, one of which has to be an id.
-        """
-        if not self.is_blank():
-            deliver()
-            rows = rows.subtract(self.rows().select(rows.columns))
-            if rows.isEmpty():
-                return
-        self.record(judge(rows))
-        deliver()
-
     def _last_load_in(self, table: str) -> int:
         return self.warehouse.version(table).steps.get(self.name, 0)
 
 
 def forget_loads(warehouse: Warehouse, table: str) -> None:
-    """Empty the journals of a table that starts afresh, so that it takes their rows again."""
+    """Empty all that loads keep beside a table that starts afresh, so it takes their rows again."""
     for name in warehouse.names():
-        if name.startswith(f"{table}-") and name.endswith("-journal"):
-            warehouse.publish(name, Version(warehouse.version(name).schema))
+        is_sibling = name.startswith(f"{table}-") and name.endswith(_ROLES)
+        if is_sibling and (version := warehouse.version(name)).folders:
+            warehouse.publish(name, Version(version.schema), after=version)

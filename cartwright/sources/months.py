@@ -7,13 +7,16 @@ The list is stored with the table, so that writers and readers always agree on i
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import Period
-from cartwright.sources.readers import read_table
+from cartwright.operators.changes import replace_keys
+from cartwright.operators.constraints import ConstraintError
+from cartwright.operators.idsets import keys_in
+from cartwright.sources.readers import Source
 from cartwright.sources.schema import Table
-from cartwright.sources.warehouse import Step, Version, Warehouse
+from cartwright.sources.warehouse import Step, Version, Warehouse, partition_of
 
 # The months that start with a partition of their own.
 LISTED_MONTHS = ("2024-05", "2024-06", "2024-07")
@@ -27,6 +30,15 @@ def month_names(months: Iterable[str]) -> list[str]:
     return [f"{start.year:04d}_{start.month:02d}" for start in starts]
 
 
+def partition_name(day: Column, listed: Collection[str]) -> Column:
+    """The partition of a date: its month if that is listed, and else the default."""
+    if not listed:
+        return F.lit(DEFAULT)
+    entries = ", ".join(f"DATE'{name.replace('_', '-')}-01', '{name}'" for name in listed)
+    own = F.try_element_at(F.expr(f"map({entries})"), F.trunc(day, "month"))
+    return F.coalesce(own, F.lit(DEFAULT))
+
+
 @dataclass(frozen=True)
 class MonthTable:
     """The month-partitioned copy of ``table`` in a warehouse."""
@@ -37,10 +49,31 @@ class MonthTable:
 
     @classmethod
     def open(cls, warehouse: Warehouse, table: Table, data_dir: str) -> "MonthTable":
-        """The stored table, first filled from ``data_dir`` if the warehouse lacks it."""
-        stored = cls(warehouse, table)
-        if not stored.exists():
-            stored.replace(read_table(warehouse.spark, data_dir, table))
+        """The stored table, first brought up to date with the one in ``data_dir``.
+
+        New files are added to their partitions. After any other change it is filled anew.
+
+        Raises:
+            ConstraintError: That would lose or repeat rows that were appended from elsewhere.
+        """
+        stored, source = cls(warehouse, table), Source(warehouse.spark, data_dir, table)
+        version = warehouse.version(stored.name)
+        known, has_own_rows = (version.properties.get(key) for key in ("source", "has_own_rows"))
+        if known == source.state:
+            return stored
+        added = source.added_since(known)
+        if has_own_rows and (added is None or stored._holds_a_key_of(added)):
+            raise ConstraintError(
+                f"{table.name} has changed in conflict with the rows appended to {stored.name}: "
+                "partition it again, then repeat the appends"
+            )
+        warehouse.publish(
+            stored.name,
+            stored._draft(stored.route(source.rows if added is None else added)),
+            keep=() if added is None else version.folders,
+            properties=version.properties | {"months": stored.listed(), "source": source.state},
+            after=version,
+        )
         return stored
 
     @property
@@ -58,23 +91,23 @@ class MonthTable:
     def route(self, rows: DataFrame, listed: Collection[str] | None = None) -> DataFrame:
         """Add the name of the partition that each row belongs to."""
         names = self.listed() if listed is None else listed
-        entries = ", ".join(f"DATE'{name.replace('_', '-')}-01', '{name}'" for name in names)
-        own = f"try_element_at(map({entries}), trunc(order_date, 'month'))" if names else "NULL"
-        return rows.withColumn(PARTITION, F.coalesce(F.expr(own), F.lit(DEFAULT)))
+        return rows.withColumn(PARTITION, partition_name(F.col("order_date"), names))
 
-    def replace(self, rows: DataFrame, months: Iterable[str] = LISTED_MONTHS) -> None:
+    def replace(self, source: Source, months: Iterable[str] = LISTED_MONTHS) -> None:
         """Store rows afresh. Every task writes its own share, so no partition meets in one task."""
         listed = month_names(months)
-        draft = self._draft(self.route(rows, listed))
-        self.warehouse.publish(self.name, draft, properties={"months": listed})
-
-    def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows to their partitions, leaving the stored files as they are."""
-        if self.warehouse.has_taken(self.name, step):
-            return
-        draft = self._draft(self.route(rows.select(self.table.columns)))
-        stored, layout = self.warehouse.version(self.name).folders, {"months": self.listed()}
-        self.warehouse.publish(self.name, draft, keep=stored, step=step, properties=layout)
+        draft = self._draft(self.route(source.rows, listed))
+        layout = {"months": listed, "source": source.state}
+        self.warehouse.publish(self.name, draft, properties=layout)
+
+    def append(
+        self, rows: DataFrame, step: Step | None = None, replacing: DataFrame | None = None
+    ) -> None:
+        """Add rows to their partitions. Stored files stay, unless they hold a key to replace."""
+        layout = self.warehouse.version(self.name).properties
+        layout |= {"months": self.listed(), "has_own_rows": True}
+        routed = self.route(rows.select(self.table.columns))
+        replace_keys(self.warehouse, self.name, replacing, routed, step, layout, self._draft)
 
     def partitions(self) -> DataFrame:
         """The names of all partitions, empty ones included."""
@@ -102,14 +135,18 @@ class MonthTable:
         moved = rows.withColumn(PARTITION, F.coalesce(month, F.lit(DEFAULT)))
         # Rebalancing gathers a small month into one file and splits a large one among tasks.
         draft = self._draft(moved.hint("rebalance", PARTITION))
-        new_months = {folder.rpartition("=")[2] for folder in draft.folders} - {DEFAULT}
+        new_months = set(map(partition_of, draft.folders)) - {DEFAULT}
         self.warehouse.publish(
             self.name,
             draft,
             keep=[folder for folder in version.folders if folder not in default.folders],
-            properties={"months": sorted(new_months.union(self.listed()))},
+            properties=version.properties | {"months": sorted(new_months.union(self.listed()))},
+            after=version,
         )
 
+    def _holds_a_key_of(self, rows: DataFrame) -> bool:
+        return bool(self.table.key) and not keys_in(rows, self.read(), self.table.key).isEmpty()
+
     def _draft(self, routed: DataFrame) -> Version:
         """Write files sorted by date, so that a range skips most of even the default partition."""
         by_date = routed.sortWithinPartitions(PARTITION, "order_date")

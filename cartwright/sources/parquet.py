@@ -9,6 +9,8 @@ from cartwright.session import preferring
 
 # Spark's default for timestamps, INT96, has no statistics, so no time filter could skip data.
 _SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A page is the least that a filter can skip. By default it holds 20,000 rows.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @contextmanager
@@ -18,7 +20,9 @@ def parquet_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
         yield rows.write.format("parquet").mode("errorifexists")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write rows to a folder that does not exist yet."""
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, seekable: bool = False
+) -> None:
+    """Write rows to a folder that does not exist yet; if ``seekable``, for reads of few rows."""
     with parquet_writer(rows) as writer:
-        writer.save(path, partitionBy=partition_by)
+        writer.save(path, partitionBy=partition_by, **(_SMALL_PAGES if seekable else {}))

@@ -4,9 +4,14 @@ A ``data_dir`` is either a warehouse that a load has written, or a folder of exp
 Parquet file or directory ``<export name>.parquet`` for each table.
 """
 
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import cached_property
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwright.sources.files import Files
 from cartwright.sources.schema import ALL_TABLES, Table
@@ -51,13 +56,58 @@ def stream_table(
     return reader.parquet(f"{data_dir}/{{{table.export_name}.parquet}}")
 
 
+class Source:
+    """A table of ``data_dir`` as it is now, for jobs that take in only what it has gained.
+
+    Attributes:
+        state: A few JSON values that identify the table's files, found without reading any rows.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, table: Table) -> None:
+        self._table = table
+        self._warehouse, self._files = Warehouse(spark, data_dir), Files(spark, str(data_dir))
+        self._version = self._warehouse.version(table.name)
+        self._export = f"{self._warehouse.root}/{table.export_name}.parquet"
+        if self._version.number:
+            folders = self._version.folders
+            self.state = {"digest": _digest(folders), "folders": len(folders)}
+        else:
+            self.state = dict(zip(("digest", "until"), self._files.digest(self._export)))
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows in this state. A file that arrives in the meantime waits for the next run."""
+        if self._version.number:
+            return self._stored(self._version.folders)
+        rows = self._warehouse.spark.read.schema(self._table.schema).parquet(self._export)
+        is_folder = not self._files.is_file(self._export)
+        return rows.where(~_changed_after(self.state["until"])) if is_folder else rows
+
+    def added_since(self, earlier: Mapping[str, Any] | None) -> DataFrame | None:
+        """The rows that came after an earlier state; None if anything else has changed."""
+        if not earlier or earlier.keys() != self.state.keys():
+            return None
+        if self._version.number:
+            folders, known = self._version.folders, earlier["folders"]
+            is_intact = _digest(folders[:known]) == earlier["digest"]
+            return self._stored(folders[known:]) if is_intact else None
+        is_intact = self._files.digest(self._export, earlier["until"])[0] == earlier["digest"]
+        return self.rows.where(_changed_after(earlier["until"])) if is_intact else None
+
+    def _stored(self, folders: list[str]) -> DataFrame:
+        version = replace(self._version, folders=folders)
+        return self._warehouse.read(self._table.name, version).select(self._table.columns)
+
+
 def input_stamp(spark: SparkSession, data_dir: str, tables: Iterable[Table]) -> str:
     """Text that changes whenever one of the tables does, found without reading any rows."""
-    warehouse, files = Warehouse(spark, data_dir), Files(spark, str(data_dir))
-    stamps = []
-    for table in tables:
-        if (version := warehouse.version(table.name)).number:
-            stamps.append(f"{table.name} version={version.number} last={version.folders[-1:]}")
-        else:
-            stamps.append(files.stamp(f"{warehouse.root}/{table.export_name}.parquet"))
-    return "; ".join(stamps)
+    return "; ".join(Source(spark, data_dir, table).state["digest"] for table in tables)
+
+
+def _digest(folders: Sequence[str]) -> str:
+    return hashlib.sha256(" ".join(folders).encode()).hexdigest()
+
+
+def _changed_after(millis: int) -> Column:
+    """A condition on whole files, which Spark settles without opening them."""
+    return F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(millis))

@@ -9,11 +9,15 @@ from cartwright.session import is_local
 from cartwright.sources.parquet import write_parquet
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether intermediate results can be stored."""
+    return bool(_named_folder(spark)) or is_local(spark)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := _named_folder(spark):
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -45,3 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _named_folder(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

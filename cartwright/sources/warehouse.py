@@ -12,12 +12,12 @@ Nothing is overwritten or deleted. A table takes one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,7 +35,10 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table, or a draft of one while its ``number`` is 0."""
+    """One state of a table, or a draft of one while its ``number`` is 0.
+
+    Where only a part of a folder is still in use, ``folders`` names those files in its place.
+    """
 
     schema: dict[str, Any] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
@@ -45,7 +48,7 @@ class Version:
 
     def only(self, partitions: Collection[str]) -> "Version":
         """The same table restricted to the named partitions."""
-        kept = [folder for folder in self.folders if folder.rpartition("=")[2] in partitions]
+        kept = [folder for folder in self.folders if partition_of(folder) in partitions]
         return replace(self, folders=kept)
 
 
@@ -102,11 +105,13 @@ class Warehouse:
         paths = [f"{self.root}/{name}/{folder}" for folder in version.folders]
         return reader.parquet(*paths).select(schema.names)
 
-    def draft(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Version:
+    def draft(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, seekable: bool = False
+    ) -> Version:
         """Write rows to a new folder of the table without showing them to readers."""
         folder = new_write_folder()
         path = f"{self.root}/{name}/{folder}"
-        write_parquet(rows, path, partition_by)
+        write_parquet(rows, path, partition_by, seekable)
         if partition_by is None:
             return Version(rows.schema.jsonValue(), [folder])
         partitions = [f"{folder}/{partition}" for partition in self._files.subfolders(path)]
@@ -120,9 +125,14 @@ class Warehouse:
         keep: Collection[str] = (),
         step: Step | None = None,
         properties: Mapping[str, Any] | None = None,
+        after: Version | None = None,
     ) -> None:
-        """Make the table consist of a draft and of the earlier folders in ``keep``."""
-        current = self.version(name)
+        """Make the table consist of a draft and of the earlier folders in ``keep``.
+
+        Raises:
+            FileExistsError: Another writer has changed the table since ``after`` was read.
+        """
+        current = after or self.version(name)
         version = Version(
             schema=draft.schema,
             folders=[*keep, *draft.folders],
@@ -161,7 +171,8 @@ class Warehouse:
 
     def extend(self, name: str, draft: Version, step: Step | None = None) -> None:
         """Add a draft to what the table holds. Properties, which described that, are dropped."""
-        self.publish(name, draft, keep=self.version(name).folders, step=step)
+        current = self.version(name)
+        self.publish(name, draft, keep=current.folders, step=step, after=current)
 
     def refresh(self, name: str, made_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived table unless it is already ``made_from`` the same inputs, and read it."""
@@ -169,6 +180,21 @@ class Warehouse:
             return self.read(name)
         return self.replace(name, build(), properties={"made_from": made_from})
 
+    def file_sizes(self, name: str, folders: Iterable[str]) -> dict[str, int]:
+        """The data files under some of a version's entries, named as such entries are."""
+        return {
+            entry if entry.endswith(file) else f"{entry}/{file}": size
+            for entry in folders
+            for file, size in self._files.data_files(f"{self.root}/{name}/{entry}").items()
+        }
+
+    def all_but(self, name: str, version: Version, files: Collection[str]) -> list[str]:
+        """What to ``keep`` of a version when the given files are written anew."""
+        gone, opened = set(files), {file.rpartition("/")[0] for file in files}
+        whole = [entry for entry in version.folders if entry not in opened]
+        parts = self.file_sizes(name, (entry for entry in version.folders if entry in opened))
+        return [entry for entry in (*whole, *parts) if entry not in gone]
+
     def unused_folders(self, name: str) -> list[str]:
         """The writes that the current version does not use, for a retention policy to expire."""
         used = {folder.partition("/")[0] for folder in self.version(name).folders} | {"_versions"}
@@ -182,3 +208,13 @@ class Warehouse:
 def new_write_folder() -> str:
     """A unique folder name, in the ``key=value`` form that lets Spark read several as one table."""
     return f"write_id={uuid4()}"
+
+
+def partition_of(entry: str) -> str:
+    """The partition that an entry of a version lies in; empty in a table without partitions."""
+    return entry.partition("/")[2].partition("/")[0].partition("=")[2]
+
+
+def stored_file() -> Column:
+    """The file that a stored row comes from, named as an entry of a version."""
+    return F.regexp_extract("_metadata.file_path", ".*/(write_id=.*)", 1)

@@ -11,8 +11,15 @@ from cartwright.operators.constraints import ConstraintError
 from cartwright.plans.layouts import access
 from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.sources.months import MonthTable
-from cartwright.sources.readers import read_table
-from cartwright.sources.schema import DATED_ORDER, DATED_ORDER_ITEM, ORDER_ITEM, ORDERS, PAYMENT
+from cartwright.sources.readers import Source
+from cartwright.sources.schema import (
+    DATED_ORDER,
+    DATED_ORDER_ITEM,
+    ORDER_ITEM,
+    ORDERS,
+    PAYMENT,
+    STAGED_ORDER,
+)
 from cartwright.sources.warehouse import Step
 from tests.support import (
     Stop,
@@ -187,20 +194,46 @@ def test_bucketed_copies_join_without_a_shuffle(spark, sample_dir, warehouse, co
         assert rows == sorted(rows)
 
 
-def test_compaction_merges_small_folders_and_keeps_all_else(spark, awkward_dir, warehouse):
-    warehouse.append("numbers", spark.range(100_000))
+def test_compaction_merges_small_files_and_keeps_all_else(spark, awkward_dir, warehouse):
+    warehouse.append("numbers", spark.range(100_000, numPartitions=1))
     (large,) = warehouse.version("numbers").folders
     lines = MonthTable(warehouse, DATED_ORDER_ITEM)
-    lines.replace(read_table(spark, awkward_dir, DATED_ORDER_ITEM), months=["2024-08"])
+    lines.replace(Source(spark, awkward_dir, DATED_ORDER_ITEM), months=["2024-08"])
     for number in range(3):
         warehouse.append("numbers", spark.range(5), Step("feed", number))
         lines.append(lines.read().limit(30))
 
     for name in ("numbers", lines.name):
         before = bag(warehouse.read(name))
-        assert bag(compact_table(spark, warehouse.root, table=name, small_bytes=50_000)) == before
+        assert bag(compact_table(spark, warehouse.root, table=name, target_bytes=100_000)) == before
         version = warehouse.version(name)
-        compact_table(spark, warehouse.root, table=name, small_bytes=50_000)
-        assert warehouse.version(name) == version and len(version.folders) == 2
+        compact_table(spark, warehouse.root, table=name, target_bytes=100_000)
+        assert warehouse.version(name) == version and len(warehouse.read(name).inputFiles()) == 2
     assert large in warehouse.version("numbers").folders
     assert warehouse.has_taken("numbers", Step("feed", 2)) and lines.listed() == ["2024_08"]
+
+
+def test_a_compacted_copy_is_sorted_and_current(spark, tmp_path, awkward, warehouse, stop_before):
+    table, data_dir = access.ORDERS_BY_CUSTOMER, str(tmp_path / "in")
+    for part in range(3):
+        deliver(data_dir, {ORDERS: awkward[ORDERS][part::3]})
+        table.open(warehouse, data_dir)
+    stop_before(table.name)
+    with pytest.raises(Stop):
+        compact_table(spark, warehouse.root, table=table.name)
+    (file,) = compact_table(spark, warehouse.root, table=table.name).inputFiles()
+    reopened = table.open(warehouse, data_dir)
+    in_order = sorted(awkward[ORDERS], key=lambda row: (row[1], -row[2].timestamp(), row[0]))
+    assert reopened.inputFiles() == [file] and rows_of(reopened) == in_order
+
+
+def test_the_archive_merges_each_months_batches(spark, awkward, awkward_dir, warehouse):
+    job = cartwright.archive_staged_orders
+    for _ in range(2):
+        rows = rows_of(job(spark, awkward_dir, store_dir=warehouse.root))
+    assert Counter(row[:8] for row in rows) == Counter(awkward[STAGED_ORDER])
+    batches = Counter(partition for partition, _ in {(row[8], row[1]) for row in rows})
+    for *_, placed, _, _, partition, before, after in rows:
+        month = placed and f"{placed:%Y_%m}"
+        assert partition == (month if month in ("2024_05", "2024_06", "2024_07") else "default")
+        assert before >= batches[partition] and after == 1

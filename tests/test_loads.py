@@ -167,6 +167,7 @@ def test_upserts_in_parts_equal_one_upsert(
     deliver(data_dir, rest)
     result = bag(cartwright.upsert_orders(spark, data_dir, store_dir=warehouse.root))
     at_once = cartwright.upsert_orders(spark, awkward_dir)
+    assert result == bag(at_once)
     assert bag(warehouse.read(ORDERS.name)) == bag(at_once.drop("action"))
     reasons = {row.reason for row in warehouse.read("orders-upsert-quarantine").collect()}
     assert reasons == {"missing", "out_of_range", "bad_status", "orphan"}

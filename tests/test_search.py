@@ -1,11 +1,27 @@
+import random
 from collections import Counter
+from decimal import Decimal
+from string import ascii_lowercase
 
 import pytest
 
 import cartwright
-from cartwright.operators.trigrams import find_all, most_similar, postings_of
-from cartwright.sources.schema import CUSTOMER, PRODUCT
-from tests.support import bag, frame, rows_of
+from cartwright.operators.trigrams import (
+    TextIndex,
+    find_all,
+    most_similar,
+    postings_of,
+    signatures_of,
+    windows_of,
+)
+from cartwright.plans.loads.generate import ShopGenerator
+from cartwright.sources.schema import CUSTOMER, PRODUCT, SEARCH_REQUEST
+from tests.metrics import recorded_work
+from tests.support import assert_meets_definition, bag, data_files, export, frame, rows_of, utc
+
+
+def index_of(texts):
+    return TextIndex("id", texts, postings_of(texts, "id"), windows_of(texts, "id"))
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +54,7 @@ def test_every_substring_of_every_length_is_found(spark, monkeypatch, tried):
     terms |= {term + "a" for term in terms} | {"b" + term for term in terms}
     rows = frame(spark, "id long, text string", list(enumerate(texts)))
     asked = frame(spark, "term string", [(term,) for term in terms])
-    assert bag(find_all(asked, rows, postings_of(rows, "id"), "id")) == Counter(
+    assert bag(find_all(asked, index_of(rows))) == Counter(
         (term, n) for term in terms for n, text in enumerate(texts) if term in text
     )
 
@@ -58,5 +74,52 @@ def test_pruning_by_slices_keeps_the_exact_best_matches(spark):
                 expected[term, n, -minus_shared, len(wanted), position] = 1
     rows = frame(spark, "id long, text string", list(texts.items()))
     asked = frame(spark, "term string", [(term,) for term in terms])
-    found = most_similar(asked, rows, postings_of(rows, "id"), "id", k=4, first_slice=6)
+    found = most_similar(asked, index_of(rows), signatures_of(rows, "id", 4), k=4, first_slice=6)
     assert bag(found) == expected
+
+
+def test_the_twin_searches_agree_on_a_capital_i(spark, tmp_path):
+    lamp = (1, "LÁMPARA IRIS", "Hogar", Decimal(1))
+    data_dir = export(tmp_path, {PRODUCT: [lamp]})
+    for search in (cartwright.search_products, cartwright.search_products_ilike):
+        for needle in ("iris", "IRIS"):
+            assert rows_of(search(spark, data_dir, needle=needle)) == [lamp]
+
+
+@pytest.mark.parametrize(
+    "job", [cartwright.customers_by_email_indexed, cartwright.search_products_indexed]
+)
+def test_a_rare_needle_reads_little_of_the_postings_and_the_rows(spark, tmp_path, warehouse, job):
+    shop, size = ShopGenerator(spark), 40_000
+    shop.customers(size).write.parquet(str(tmp_path / "shop_customer.parquet"))
+    shop.products(size).write.parquet(str(tmp_path / "shop_product.parquet"))
+    job(spark, str(tmp_path), store_dir=warehouse.root)
+    with recorded_work(spark) as work:
+        found = job(spark, str(tmp_path), store_dir=warehouse.root, needle="31415").collect()
+    assert len(found) == 1 and work.rows_read < size / 4
+
+
+def test_email_searches_can_read_the_streamed_trigrams(spark, awkward_dir, warehouse):
+    for job in (cartwright.customers_by_email_indexed, cartwright.batch_email_search):
+        found = job(spark, awkward_dir, store_dir=warehouse.root, live=True)
+        assert_meets_definition(job, found, awkward_dir)
+    assert not warehouse.exists("email_trigrams")
+
+
+def test_fuzzy_search_shuffles_in_proportion_to_long_names(spark, tmp_path, as_if_large):
+    def bytes_shuffled(length):
+        draw, now = random.Random(length), utc("2026-01-01T00:00")
+        names = ["".join(draw.choices(ascii_lowercase, k=length)) for _ in range(40)]
+        tables = {
+            PRODUCT: [(n, name, "", Decimal(1)) for n, name in enumerate(names)],
+            SEARCH_REQUEST: [(n, now, "product_name", f"{names[n][:20]}!") for n in range(40)],
+        }
+        data_dir, store = export(tmp_path / str(length), tables), str(tmp_path / f"store{length}")
+        with recorded_work(spark) as work:
+            assert cartwright.fuzzy_product_search(spark, data_dir, store_dir=store).count() == 40
+        files = data_files(store)
+        cartwright.batch_product_search(spark, data_dir, store_dir=store)
+        assert data_files(store) == files
+        return work.bytes_shuffled
+
+    assert bytes_shuffled(1600) < 5 * bytes_shuffled(400)

@@ -101,3 +101,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_change_made_on_an_outdated_version_is_refused(spark, warehouse):
+    warehouse.append("numbers", spark.range(1))
+    seen, draft = warehouse.version("numbers"), warehouse.draft("numbers", spark.range(1, 2))
+    warehouse.append("numbers", spark.range(2, 3))
+    with pytest.raises(FileExistsError):
+        warehouse.publish("numbers", draft, keep=seen.folders, after=seen)
+    assert ids(warehouse.read("numbers")) == [0, 2]
