@@ -1,4 +1,8 @@
-"""Tables that follow the stream of staged orders, in which any order may come again changed."""
+"""Tables that follow the stream of staged orders, in which any order may come again changed.
+
+A micro-batch reads the stored orders only around its own ids. As ids rise with time, that is
+little more than the orders that it corrects.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from cartwright.functions.money import total
 from cartwright.operators.changes import corrections
 from cartwright.operators.frames import stack
 from cartwright.operators.intervals import following_events
-from cartwright.operators.joins import lookup
+from cartwright.operators.joins import lookup, near_ids
 from cartwright.operators.ranking import last_per_group
 from cartwright.plans.reports.payments import is_approved
 from cartwright.sources.readers import read_table, stream_table
@@ -171,7 +175,8 @@ def stream_order_payments(
         history = log.unfolded()
         if step.number > 0:
             touched = batch.select("order_id").distinct()
-            history = materialize(lookup(history, touched, "order_id", "left_semi"))
+            nearby = near_ids(history, batch, "order_id")
+            history = materialize(lookup(nearby, touched, "order_id", "left_semi"))
         is_order = F.isnull("event_id")
         found = following_events(
             history.where(is_order), history.where(~is_order), "order_id", PAYMENT_WINDOW_MICROS

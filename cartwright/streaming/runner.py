@@ -6,7 +6,7 @@ number as its ``Step``, so the tables that have it already skip it and the other
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +71,9 @@ class RunningTable:
     """A table that a micro-batch updates at the cost of its own rows, not of all stored ones.
 
     Changes are appended, and ``fold`` merges the rows of each key when the table is read.
-    Once many folders have gathered, they are folded into one.
+    Whenever ``MAX_FOLDERS`` folders of one tier have gathered, they are folded into one of the
+    next, so a row is written again only once per tier. Files are sorted by the first column, which
+    lets a read for some ids skip the others.
 
     Attributes:
         schema: The table's columns, which changes have and ``fold`` keeps.
@@ -87,13 +89,26 @@ class RunningTable:
         self.warehouse.declare(self.name, self.schema)
 
     def add(self, changes: DataFrame, step: Step) -> None:
-        changes = changes.select(self.schema.names)
-        folders = len(self.warehouse.version(self.name).folders)
-        if 0 < folders < MAX_FOLDERS:
-            self.warehouse.append(self.name, self.fold(changes), step)
-        else:
-            everything = self.unfolded().unionByName(changes) if folders else changes
-            self.warehouse.replace(self.name, self.fold(everything), step, {"folded": True})
+        if self.warehouse.has_taken(self.name, step):
+            return
+        version = self.warehouse.version(self.name)
+        tiers = version.properties.get("tiers", {})
+        tier, merged = 0, []
+        while len(peers := [f for f in version.folders if tiers.get(f) == tier]) + 1 >= MAX_FOLDERS:
+            tier, merged = tier + 1, merged + peers
+
+        rows = changes.select(self.schema.names)
+        if merged:
+            earlier = self.warehouse.read(self.name, replace(version, folders=merged))
+            rows = rows.unionByName(earlier)
+        folded = self.fold(rows).sortWithinPartitions(self.schema.names[0])
+        draft = self.warehouse.draft(self.name, folded, seekable=True)
+        keep = [folder for folder in version.folders if folder not in merged]
+        tiers = {folder: tiers.get(folder) for folder in keep} | dict.fromkeys(draft.folders, tier)
+        state = {"tiers": tiers, "folded": not keep}
+        self.warehouse.publish(
+            self.name, draft, keep=keep, step=step, properties=state, after=version
+        )
 
     def unfolded(self) -> DataFrame:
         """The stored changes as they are, for readers that filter before they merge."""

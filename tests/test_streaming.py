@@ -1,14 +1,16 @@
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 import cartwright
 from cartwright.plans.layouts.upkeep import compact_table
-from cartwright.sources.schema import CUSTOMER, DATED_ORDER_ITEM, FEEDS
+from cartwright.sources.schema import CUSTOMER, DATED_ORDER_ITEM, FEEDS, STAGED_ORDER
 from cartwright.sources.warehouse import Step
 from cartwright.streaming import runner
-from tests.support import assert_meets_definition, bag, data_files, deliver, export
+from tests.metrics import recorded_work
+from tests.support import assert_meets_definition, bag, data_files, deliver, export, utc
 
 # Each job with the last table that one of its micro-batches writes.
 STREAMS = {
@@ -64,3 +66,29 @@ def test_a_running_table_is_still_folded_after_its_files_are_merged(spark, wareh
         seen.add(spark.range(2), Step("feed", number))
     compact_table(spark, warehouse.root, table="seen")
     assert bag(seen.read()) == {(0,): 1, (1,): 1}
+
+
+def test_a_running_table_writes_a_row_again_only_once_per_tier(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 4)
+    seen = runner.RunningTable(warehouse, "seen", spark.range(0).schema, lambda r: r.distinct())
+    with recorded_work(spark) as work:
+        for number in range(12):
+            seen.add(spark.range(10 * number, 10 * number + 10), Step("feed", number))
+    assert seen.read().count() == 120 and work.rows_written < 2 * 120
+    assert len(warehouse.version("seen").folders) == 3
+
+
+@pytest.mark.parametrize("job", [cartwright.stream_sales_by_city, cartwright.stream_order_payments])
+def test_a_small_micro_batch_reads_little_of_a_long_history(spark, tmp_path, warehouse, job):
+    def orders(ids, batch):
+        return [(batch * size + n, batch, noon, n, 1, noon, "PAID", Decimal(batch)) for n in ids]
+
+    size, noon = 40_000, utc("2026-01-01T12:00")
+    tables = {CUSTOMER: [(1, "", "", "Aldea", noon)], STAGED_ORDER: orders(range(size), 1)}
+    data_dir = export(tmp_path / "in", tables)
+    job(spark, data_dir, store_dir=warehouse.root)
+    deliver(data_dir, {STAGED_ORDER: orders([777, *range(size, size + 100)], 2)})
+    with recorded_work(spark) as work:
+        result = job(spark, data_dir, store_dir=warehouse.root)
+    assert work.rows_read < size / 4 and work.rows_written < 1000
+    assert_meets_definition(job, result, data_dir)
