@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 
 from cartwright.operators.baskets import Baskets
 from cartwright.operators.frames import stack
-from cartwright.operators.idsets import bit_of, word_of
+from cartwright.operators.idsets import bit_of, id_count, word_of
 from cartwright.operators.joins import lookup, prepared_join
-from cartwright.operators.ranking import first_per_group
+from cartwright.operators.sizing import broadcast_limit, fits_broadcast
 from cartwright.sources.scratch import checkpoint, materialize
 
-# Scores of up to this many products, 16 bytes each, are broadcast.
-MAX_BROADCAST_SCORES = 4_000_000
 # A hub hands its sum back in parts of about this many products, which separate tasks can take.
 HUB_PART = 10_000
 
 _ITERATIONS_PER_CUT = 2
+_SCORE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -68,12 +67,7 @@ class ProductNetwork:
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Every product's weighted PageRank ``score``."""
         count = max(self.products.count(), 1)
-        send = self._sender(count)
-        hubs = _hub_members(self.baskets).select(
-            F.col("order_id").alias("target"),
-            F.pmod(F.hash("product_id"), _hub_parts()).alias("part"),
-            F.col("product_id").alias("member"),
-        )
+        send, hand_back = self._sender(count), self._receivers()
         part = F.explode_outer(F.when(F.col("parts") > 0, F.sequence(F.lit(0), F.col("parts") - 1)))
         flow = F.sum(F.col("score") * F.col("share")).alias("flow")
         receiver = F.coalesce("member", "target").alias("product_id")
@@ -82,52 +76,81 @@ class ProductNetwork:
         scores = self.products.select("product_id", F.lit(1 / count).alias("score"))
         for left in reversed(range(iterations)):
             gathered = send(scores).groupBy("target", "parts").agg(flow).withColumn("part", part)
-            scores = gathered.join(hubs, ["target", "part"], "left").groupBy(receiver).agg(score)
+            scores = hand_back(gathered).groupBy(receiver).agg(score)
             if left % _ITERATIONS_PER_CUT == 0:
                 scores = checkpoint(scores)
         return scores
 
     def _sender(self, products: int) -> Callable[[DataFrame], DataFrame]:
         """The join that puts scores on their links. In neither form do the links move."""
-        if products <= MAX_BROADCAST_SCORES:
+        if products * _SCORE_BYTES <= broadcast_limit(self.links.sparkSession):
             return lambda scores: self.links.join(F.broadcast(scores), "product_id")
         return prepared_join(self.links, ["product_id"], sort_by=["target"])
 
+    def _receivers(self) -> Callable[[DataFrame], DataFrame]:
+        """The join that repeats a hub's flow for each ``member``. The members do not move."""
+        hubs = _hub_members(self.baskets).select(
+            F.col("order_id").alias("target"),
+            F.pmod(F.hash("product_id"), _hub_parts()).alias("part"),
+            F.col("product_id").alias("member"),
+        )
+        on, is_direct = ["target", "part"], F.col("parts") == 0
+        if fits_broadcast(hubs):
+            return lambda flows: flows.join(F.broadcast(hubs), on, "left")
+        to_members = prepared_join(hubs, on, sort_by=["member"])
+        return lambda flows: stack([flows.where(is_direct), to_members(flows.where(~is_direct))])
+
     def neighbour_counts(self) -> DataFrame:
         """Every product's exact ``neighbour_count``.
 
-        A product's largest hub is counted by its size alone. Its other neighbours are merged
-        as bitmaps, 64 product ids to the word, and add the bits that this hub lacks.
+        Products that are in the same hubs form a circle, whose members are counted once for all
+        of them: the largest hub by its size alone, and the others as bitmaps, 64 product ids to the
+        word, for the bits that this hub lacks. A product's direct neighbours add what is left.
         """
         members = _hub_members(self.baskets)
-        largest = materialize(
-            first_per_group(members, ["product_id"], [F.desc("size"), "order_id"]).select(
-                "product_id", F.col("order_id").alias("hub"), (F.col("size") - 1).alias("count")
+        largest = F.max(F.struct("size", "order_id"))
+        digests = (F.bit_xor(F.xxhash64(F.lit(seed), "order_id")).alias(seed) for seed in "ab")
+        circles = materialize(
+            members.groupBy("product_id").agg(
+                F.struct(*digests).alias("circle"),
+                largest["order_id"].alias("hub"),
+                (largest["size"] - 1).alias("count"),
             )
         )
-        hub_of = largest.drop("count")
-        direct = self.links.where((F.col("parts") == 0) & (F.col("share") > 0))
-        direct = direct.select(F.col("target").alias("product_id"), *_bitmap("product_id"))
         words = materialize(
             members.select("order_id", "size", *_bitmap("product_id"))
             .groupBy("order_id", "size", "word")
             .agg(F.bit_or("bits").alias("bits"))
         )
+        in_hub = words.select(F.col("order_id").alias("hub"), "word", "bits")
 
-        other_hubs = lookup(members, hub_of, "product_id").where(F.col("order_id") != F.col("hub"))
+        delegates = circles.groupBy("circle", "hub").agg(F.min("product_id").alias("product_id"))
+        other_hubs = lookup(members, delegates, "product_id").where("order_id != hub")
         met = self.baskets.meet(other_hubs, "product_id", words, "word")
-        merged = (
-            stack([lookup(direct, hub_of, "product_id"), met])
-            .groupBy("product_id", "hub", "word")
-            .agg(F.bit_or("bits").alias("bits"))
-        )
-        in_hub = words.select(F.col("order_id").alias("hub"), "word", F.col("bits").alias("known"))
-        beyond_hub = lookup(merged, in_hub, ["hub", "word"], "left", costly=True).selectExpr(
-            "product_id", "bit_count(bits & ~coalesce(known, 0L)) AS count"
-        )
-        hubless = direct.groupBy("product_id").count().join(hub_of, "product_id", "left_anti")
-        counts = stack([largest.drop("hub"), beyond_hub, hubless])
-        return counts.groupBy("product_id").agg(F.sum("count").alias("neighbour_count"))
+        united = met.groupBy("circle", "hub", "word").agg(F.bit_or("bits").alias("bits"))
+        beyond_hub = materialize(_lacking(united, in_hub, "hub").select("circle", "word", "bits"))
+        per_circle = beyond_hub.groupBy("circle").agg(id_count().alias("count"))
+
+        direct = self.links.where((F.col("parts") == 0) & (F.col("share") > 0))
+        direct = direct.select(F.col("target").alias("product_id"), *_bitmap("product_id"))
+        hubless = direct.groupBy("product_id").count().join(circles, "product_id", "left_anti")
+        direct = lookup(direct, circles.drop("count"), "product_id")
+        outside = _lacking(_lacking(direct, in_hub, "hub"), beyond_hub, "circle")
+        counts = [
+            circles,
+            lookup(circles.drop("count"), per_circle, "circle"),
+            outside.groupBy("product_id").count(),
+            hubless,
+        ]
+        return stack(counts).groupBy("product_id").agg(F.sum("count").alias("neighbour_count"))
+
+
+def _lacking(bitmaps: DataFrame, known: DataFrame, owner: str) -> DataFrame:
+    """The bitmaps without the bits that their ``owner`` has in ``known``, if any are left."""
+    known = known.withColumnRenamed("bits", "known")
+    both = lookup(bitmaps, known, [owner, "word"], "left", costly=True)
+    left = F.expr("bits & ~coalesce(known, 0L)")
+    return both.withColumn("bits", left).drop("known").where("bits != 0")
 
 
 def _hub_members(baskets: Baskets) -> DataFrame:

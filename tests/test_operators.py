@@ -15,7 +15,9 @@ from cartwright.operators.joins import find_hot_keys, lookup, prepared_join
 from cartwright.operators.network import ProductNetwork
 from cartwright.operators.ranking import exact_percentiles, nth_smallest, number_rows, top_per_group
 from cartwright.operators.sizing import estimated_bytes
+from cartwright.operators.sizing import measured
 from tests import brute_force
+from tests.metrics import recorded_work
 from tests.support import bag, frame, plan_of, rows_of
 
 JOIN_TYPES = ["inner", "left", "left_semi", "left_anti"]
@@ -181,7 +183,6 @@ def test_frequent_pairs_equal_counting_every_pair(mixed_baskets, min_orders):
 def test_network_equals_the_listed_links(mixed_baskets, request, monkeypatch, large):
     if large:
         request.getfixturevalue("as_if_large")
-        monkeypatch.setattr(network, "MAX_BROADCAST_SCORES", 0)
         monkeypatch.setattr(network, "HUB_PART", 7)
     baskets, weights = mixed_baskets
     links = ProductNetwork.of(baskets)
@@ -199,3 +200,29 @@ def test_a_giant_basket_is_never_squared(spark):
     assert rows_of(frequent_pairs(baskets, 3)) == [(0, 1, 3, 3, 3, 1.0)]
     counts = ProductNetwork.of(baskets).neighbour_counts().groupBy("neighbour_count").count()
     assert rows_of(counts) == [(size - 1, size)]
+
+
+def test_two_overlapping_giant_baskets_are_counted_once_for_all_their_common_products(spark):
+    size, shift = 40_000, 10_000
+    first = spark.range(size).selectExpr("id", "0L", "id * 64")
+    second = spark.range(shift, size + shift).selectExpr("-id", "1L", "id * 64")
+    lines = first.union(second).toDF("order_item_id", "order_id", "product_id")
+    links = ProductNetwork.of(Baskets.of(lines))
+    with recorded_work(spark) as work:
+        counts = bag(links.neighbour_counts().select("neighbour_count"))
+    assert counts == {(size - 1,): 2 * shift, (size + shift - 1,): size - shift}
+    assert work.rows_shuffled < 50 * size
+
+
+def test_scores_are_broadcast_only_within_the_sessions_limit(mixed_baskets, configure):
+    links = ProductNetwork.of(mixed_baskets[0])
+    scores = links.products.selectExpr("product_id", "1.0D AS score")
+    configure("spark.sql.autoBroadcastJoinThreshold", 160)
+    assert "Broadcast" in plan_of(links._sender(products=10)(scores))
+    assert "Broadcast" not in plan_of(links._sender(products=11)(scores))
+
+
+def test_a_large_side_needs_no_shared_folder_to_be_measured(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("cartwright.sources.scratch.is_local", lambda _: False)
+    monkeypatch.setattr("cartwright.sources.scratch._named_folder", lambda _: None)
+    assert measured(spark.range(3)).count() == 3

@@ -3,19 +3,23 @@
 Broadcasts and adaptive execution are off, so the balance has to come from the plans.
 """
 
-import json
-import os
-import time
-from collections import defaultdict
-from pathlib import Path
-from uuid import uuid4
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 import cartwright
 from cartwright.plans.loads.generate import ShopGenerator
-from cartwright.sources.schema import CUSTOMER, FEEDS, ORDER_ITEM, ORDERS, PAYMENT, PRODUCT
+from cartwright.sources.schema import (
+    CUSTOMER,
+    FEEDS,
+    ORDER_ITEM,
+    ORDERS,
+    PAYMENT,
+    PRODUCT,
+    SEARCH_REQUEST,
+)
+from tests.metrics import recorded_work
 
 ORDER_COUNT = 30_000
 
@@ -41,35 +45,16 @@ def hot_shop(spark, tmp_path_factory):
     for staged, target in FEEDS.items():
         arrival = [f"{target.key[0]} AS row_id", "1 AS batch_no", "timestamp(0) AS received_at"]
         tables[staged] = heat(tables[target].selectExpr(*arrival, "*"), **{target.key[0]: 1})
+    emails = tables[CUSTOMER].selectExpr("customer_id", "timestamp(0)", "'customer_email'", "email")
+    typed = "if(product_id % 2 = 0, name, substring(name, -5) || 'x')"
+    names = tables[PRODUCT].selectExpr("-product_id", "timestamp(0)", "'product_name'", typed)
+    requests = emails.union(names).toDF(*SEARCH_REQUEST.columns)
+    tables[SEARCH_REQUEST] = requests.where("request_id % 25 = 0")
     for table, rows in tables.items():
         rows.write.parquet(str(folder / f"{table.export_name}.parquet"))
     return str(folder)
 
 
-def catch_up_with(spark, log):
-    """The event log's new lines. It lags behind, so this reads on until a marker job shows."""
-    marker, text, deadline = uuid4().hex, b"", time.monotonic() + 60
-    spark.sparkContext.setJobDescription(marker)
-    spark.range(1).collect()
-    spark.sparkContext.setJobDescription(None)
-    while marker.encode() not in text:
-        assert time.monotonic() < deadline
-        time.sleep(0.05)
-        text += log.read()
-    return text.partition(marker.encode())[0].splitlines()
-
-
-def largest_share(events):
-    """The largest share of a sizeable shuffle that one task has read."""
-    stages = defaultdict(list)
-    for line in events:
-        if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
-            task = json.loads(line)
-            shuffle = task["Task Metrics"]["Shuffle Read Metrics"]
-            stages[task["Stage ID"]].append(shuffle["Total Records Read"])
-    return max(max(rows) / sum(rows) for rows in stages.values() if sum(rows) > 4000)
-
-
 @pytest.fixture
 def share_of(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -77,12 +62,9 @@ def share_of(spark, configure):
     configure("spark.sql.shuffle.partitions", 12)
 
     def measure(run):
-        path = Path(spark.conf.get("spark.eventLog.dir"))
-        with open(path / f"{spark.sparkContext.applicationId}.inprogress", "rb") as log:
-            log.seek(0, os.SEEK_END)
-            catch_up_with(spark, log)
+        with recorded_work(spark) as work:
             run().write.format("noop").mode("append").save()
-            return largest_share(catch_up_with(spark, log))
+        return work.largest_share()
 
     return measure
 
@@ -104,6 +86,15 @@ def test_a_plain_join_is_lopsided_on_this_shop(spark, hot_shop, share_of):
         cartwright.load_with_quarantine,
         cartwright.link_customer_accounts,
         cartwright.products_bought_together,
+        cartwright.recommend_products,
+        pytest.param(partial(cartwright.rank_products_by_copurchase, iterations=2), id="page_rank"),
+        cartwright.upsert_orders,
+        cartwright.batch_email_search,
+        cartwright.batch_product_search,
+        cartwright.fuzzy_product_search,
+        cartwright.stream_current_orders,
+        cartwright.stream_sales_by_city,
+        cartwright.stream_order_payments,
     ],
 )
 def test_jobs_stay_balanced(spark, hot_shop, share_of, job):
