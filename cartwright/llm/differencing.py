@@ -166,12 +166,18 @@ def _main_text(page: Page, neighbours: list[Page]) -> Page:
             break
 
     left = [at for at in range(len(zones)) if at not in deleted]
-    best = max((zones[at] for at in left), default=PLAIN)
-    lowest = best if best >= MAIN else PLAIN
+    lowest = _main_zone([(zones[at], len(texts[at])) for at in left])
     text = "\n".join(texts[at] for at in left if zones[at] >= lowest)
     return dict(page=page["page"], text=text, neighbour_url=url, n_shared_lines=len(deleted))
 
 
+def _main_zone(lines: list[tuple[int, int]]) -> int:
+    """The lowest zone to keep. A mere class name is believed only if it covers most of the text."""
+    best = max((zone for zone, _ in lines), default=PLAIN)
+    balance = sum(length if zone == CONTENT else -length for zone, length in lines)
+    return best if best >= MAIN or balance > 0 else PLAIN
+
+
 def _shared_lines(own: list[int], other: list[int]) -> set[int]:
     """The places of the lines that align. Those which only one page has cannot."""
     common = set(own) & set(other)

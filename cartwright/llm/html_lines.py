@@ -109,7 +109,7 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
-            self.close("p")
+            self.close("br" if tag == "br" else "p")
         if tag in _CLOSED_BY_NEXT and self._open[-1].tag == tag:
             self.close(tag)
         if tag not in _VOID and not (attributes.endswith("/") and tag in _UNSEEN):

@@ -30,7 +30,7 @@ KIND_ORDER = list(dict.fromkeys([*CERTAIN, *(kind.name for kind in KINDS)]))
 _CONTEXT_CHARS = 32
 _ANY_KIND = "|".join(kind.candidate for kind in KINDS)
 # No kind starts with a plain word, so most words are passed over without trying them all.
-_PLAIN_WORD = r"\p{L}\p{Ll}*+[,.]?\s(?![\[(\p{Lu}]|at )"
+_PLAIN_WORD = r"\p{L}\p{Ll}*+[,.]?\s(?![\[(\d\p{Lu}]|at )"
 _CANDIDATE = rf"(?<![\p{{L}}\d_])(?=\S)(?!{_PLAIN_WORD})(?:{_ANY_KIND})(?![\p{{L}}\d_])"
 
 

@@ -1,4 +1,6 @@
+import re
 from collections import Counter
+from html import unescape
 
 import numpy as np
 import pytest
@@ -7,7 +9,8 @@ from hypothesis import strategies as st
 
 from cartwright.llm.differencing import common_subsequence, extract_main_text
 from cartwright.llm.html_lines import FURNITURE, read_page
-from cartwright.llm.tables import SCHEMAS
+from cartwright.llm.queries import page_texts
+from cartwright.llm.tables import SCHEMAS, read_corpus_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import bag, frame
 
@@ -68,6 +71,7 @@ def test_odd_pages(spark):
         (4, "http://empty.example/", None, ""),
         (4, "http://empty.example/", "", ""),
         (5, "http://menu.example", "<nav>Only a menu</nav>", ""),
+        (7, "http://lone.example", 'Hello<div id="content">The story</div>', "The story"),
         (6, "http://long.example/é", "<br>".join(many), "\n".join(many)),
     ]
     texts = extract_main_text(pages(spark, [row[:3] for row in rows]))
@@ -75,6 +79,16 @@ def test_odd_pages(spark):
     assert bag(texts.select("page_id", "url", "text", "n_chars")) == expected
 
 
+def test_the_sample_pages_give_exactly_their_article_elements(spark, sample_dir):
+    def article(markup):
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", markup)[0])
+        return "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+
+    given = read_corpus_table(spark, sample_dir, "pages").collect()
+    expected = Counter((page.page_id, article(page.html)) for page in given)
+    assert bag(page_texts(spark, sample_dir).select("page_id", "text")) == expected
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
@@ -89,10 +103,11 @@ def test_no_pages(spark):
         ("<form><article><header><h1>Title</h1></header>Body</article></form>", ["Title", "Body"]),
         ("<p>kept<svg/> too<script>never closed", ["kept too"]),
         ("<p>cut<!-- off", ["cut"]),
+        ('<p class="ad">buy<br>now</p>text', ["text"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, ["deep"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_becomes_lines(markup, lines):
     assert [line.text for line in read_page(markup)[1] if line.zone != FURNITURE] == lines

@@ -73,6 +73,7 @@ def sentences(seed):
         ("call {} after six", f"({digits(3)}) 555-{digits(4)}", "phone"),
         ("my ssn is {}", f"{digits(3)}-{digits(2)}-{digits(4)}", "ssn"),
         ("was born on {} in town", f"19{digits(2)}-03-14", "birth_date"),
+        ("date of birth: {}", f"March 14, 19{digits(2)}", "birth_date"),
         ("pay to iban {} soon", "DE89 3704 0044 0532 0130 00", "iban"),
         ("my amex card {} expired", "378282246310005", "card"),
         ('set token = "{}"', key, "secret"),
