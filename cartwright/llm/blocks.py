@@ -166,6 +166,8 @@ def _regroup(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa
                 held, room = [], block_bytes
     if held:
         yield pa.Table.from_batches(held)
+    # The worker lives on for other tasks, and Arrow would keep its pages for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def _encode(docs: pa.Table) -> pa.RecordBatch:

@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 from cartwright.session import preferring
 from cartwright.sources.scratch import materialize
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Rows are whole documents, of which a Python worker should hold few at a time.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def row_key(*other_columns: str) -> Column:
@@ -52,5 +56,5 @@ def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the step's shuffle files."""
-    with preferring(rows.sparkSession, _RELEASE_SHUFFLES):
+    with preferring(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
