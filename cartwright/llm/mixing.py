@@ -56,7 +56,7 @@ def allot_words(
 ) -> DataFrame:
     """Every row of ``doc_id``, ``text`` and ``source``, with the words that the mix takes of it.
 
-    Each source gives its target rounded to a whole word. Only if the cut falls on repeated rows
+    Each source gives its target, rounded half up to a word. Only if the cut falls on repeated rows
     can it give less, by under one word for each: they have one key and get equal parts. The
     result depends on the rows and the seed alone.
 

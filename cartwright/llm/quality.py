@@ -142,8 +142,8 @@ def group_quartiles(sketches: DataFrame, min_docs: int) -> DataFrame:
         enough = F.min("n_docs") >= min_docs
         return _quartiles(sketches, by).groupBy(*by).agg(F.when(enough, by_signal).alias(name))
 
-    own = trusted(["group", "language"], "own")
-    both = lookup(own, trusted(["language"], "merged"), "language", keys_like=sketches)
+    own, merged = trusted(["group", "language"], "own"), trusted(["language"], "merged")
+    both = lookup(own, merged, "language", keys_like=sketches, spread_by=["group"])
     chosen = F.coalesce("own", "merged", fallback.cast("map<string, array<double>>"))
     return both.select("group", chosen.alias("quartiles"))
 

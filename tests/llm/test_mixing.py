@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -8,6 +9,10 @@ from tests.llm.support import assert_keeps_columns, documents, odd_texts, prose,
 from tests.support import bag
 
 
+def budget(target):
+    return math.floor(target + 0.5)
+
+
 def reshared_targets(sizes, weights):
     full = set()
     while True:
@@ -33,7 +38,7 @@ def test_each_source_is_cut_at_its_budget_in_the_order_of_the_draws(spark, confi
         sizes[source] += len(split_words(text))
     targets = reshared_targets(sizes, dict(zip(counts, [1, 2, 3, 1, 2, 3])))
     assert targets["b"] == 3 * sizes["b"] and targets["Z"] < sizes["Z"]
-    left = {source: round(target) % sizes[source] for source, target in targets.items()}
+    left = {source: budget(target) % sizes[source] for source, target in targets.items()}
     result = allotted.orderBy(F.xxhash64(F.lit(7), "doc_id", "text")).collect()
     assert len(result) == len(rows)
     for row in result:
@@ -41,7 +46,7 @@ def test_each_source_is_cut_at_its_budget_in_the_order_of_the_draws(spark, confi
         assert row.target == pytest.approx(targets[row.source])
         part = min(left[row.source], row.size)
         left[row.source] -= part
-        assert row.taken == round(row.target) // row.source_size * row.size + part
+        assert row.taken == budget(row.target) // row.source_size * row.size + part
 
 
 def test_the_mix_holds_exactly_the_words_allotted(spark):
@@ -54,7 +59,7 @@ def test_the_mix_holds_exactly_the_words_allotted(spark):
         assert row.taken == len(row.text.split()) > 0
         words[row.source] += row.taken
         epochs[row.doc_id].append(row.epoch)
-    assert words == {"large": round(52 * 31 * 5 / 9), "small": round(52 * 31 * 4 / 9)}
+    assert words == {"large": budget(52 * 31 * 5 / 9), "small": budget(52 * 31 * 4 / 9)}
     assert all(sorted(own) == list(range(1, len(own) + 1)) for own in epochs.values())
 
 
@@ -63,7 +68,7 @@ def test_odd_rows_and_a_cut_through_repeated_ones(spark):
     allotted = allot_words(documents(spark, rows), cyclic_weights([1]))
     assert bag(allotted.select("doc_id", "text")) == Counter(row[:2] for row in rows)
     for source, target, taken in allotted.groupBy("source", "target").sum("taken").collect():
-        assert 0 <= round(target + 1e-6) - taken < 10 and (taken > 0) == (source != "empty")
+        assert 0 <= budget(target) - taken < 10 and (taken > 0) == (source != "empty")
 
 
 def test_no_documents(spark):
