@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -15,6 +15,8 @@ from cartwright.session import build_session
 from cartwright.sources.parquet import write_parquet
 from cartwright.sources.readers import register_views
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
 def sql(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS") -> DataFrame:
     """Run a Spark SQL statement, with every table of the folder as a view."""
@@ -26,11 +28,11 @@ COMMANDS = {name: getattr(cartwright, name) for name in cartwright.__all__}
 COMMANDS |= {"compact_table": compact_table, "sql": sql}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = COMMANDS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
-    parser = argparse.ArgumentParser("cartwright", description=cartwright.__doc__.splitlines()[0])
+    parser = argparse.ArgumentParser("cartwright", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -63,11 +65,11 @@ def _conversion(annotation: Any) -> dict[str, Any]:
     return {"type": json.loads if get_origin(annotation) is Mapping else annotation}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = COMMANDS) -> None:
     """Run one job, and write its result or print the first rows of it."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
-    result = COMMANDS[job](build_session(), **options)
+    result = jobs[job](build_session(), options.pop("data_dir"), **options)
     if output:
         write_parquet(result, output)
     else:
