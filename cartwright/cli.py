@@ -36,7 +36,7 @@ def build_parser(jobs: Jobs = COMMANDS) -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
-            help=about.splitlines()[0],
+            help=about.splitlines()[0].replace("%", "%%"),
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
