@@ -6,6 +6,7 @@ crawl. How strong each prior is follows from how much siblings differ in the dat
 Bayes). A host is blocked only when even the upper bound of its posterior is poor.
 """
 
+import math
 import re
 from collections.abc import Sequence
 from statistics import NormalDist
@@ -71,7 +72,7 @@ def judge_urls(
     located = pack(pages, host=url_host("url"), path=url_path("url"), site=_site("url"))
     labelled = outcomes.select(_site("url").alias("site"), "good")
     seen = located.select("site").unionByName(labelled, allowMissingColumns=True)
-    bound = _upper_bound(F.col("share"), F.col("pages"), NormalDist().inv_cdf(confidence))
+    bound = _upper_bound(F.col("share"), F.col("doubt"), NormalDist().inv_cdf(confidence))
     reputations = store(_posteriors(seen, suffixes).select("site", "share", bound.alias("bound")))
 
     judged = lookup(located, reputations, "site", spread_by=["path"])
@@ -106,7 +107,7 @@ def _ancestors(suffixes: Sequence[str]) -> dict[str, Column]:
 
 
 def _posteriors(seen: DataFrame, suffixes: Sequence[str]) -> DataFrame:
-    """Each site's beta posterior, as its mean ``share`` and its weight in ``pages``."""
+    """Each site's beta posterior, as its mean ``share`` and its variance ``doubt``."""
     good, pages = F.col("good"), F.col("pages")
     tallies = seen.groupBy("site").agg(F.count_if(good).alias("good"), F.count(good).alias("pages"))
     tallies = tallies.withColumns(_ancestors(suffixes))
@@ -122,37 +123,47 @@ def _posteriors(seen: DataFrame, suffixes: Sequence[str]) -> DataFrame:
             F.sum(good * discount).alias("good"), F.sum(pages * discount).alias("pages")
         )
 
-    above = tallies.select("crawl", ((good + 1) / (pages + 2)).alias("share"))
+    def posterior(prior: Column, prior_doubt: Column, strength: float) -> list[Column]:
+        share = (good + strength * prior) / (pages + strength)
+        # What is borrowed from the parent is only as certain as the parent is.
+        borrowed = (strength / (pages + strength)) ** 2 * prior_doubt
+        doubt = share * (1 - share) / (pages + strength + 1) + borrowed
+        return [share.alias("share"), doubt.alias("doubt")]
+
+    above = tallies.select("crawl", *posterior(F.lit(0.5), F.lit(0.0), strength=2.0))
     for level, tallies, strength in reversed(levels):
-        priors = store(above.select(_PARENTS[level], F.col("share").alias("prior")))
-        share = (good + strength * F.col("prior")) / (pages + strength)
-        above = lookup(tallies, priors, _PARENTS[level]).select(
-            level, share.alias("share"), (pages + strength).alias("pages")
-        )
+        priors = store(above.toDF(_PARENTS[level], "prior", "prior_doubt"))
+        updated = posterior(F.col("prior"), F.col("prior_doubt"), strength)
+        above = lookup(tallies, priors, _PARENTS[level]).select(level, *updated)
     return above
 
 
 def _prior_strength(tallies: DataFrame, parent: str) -> float:
-    """The beta-binomial's concentration by moments (Kleinman 1973), pooled over all parents."""
+    """The beta-binomial's concentration by moments (Kleinman 1973), pooled over all parents.
+
+    Siblings are never taken to be more alike than their labels are able to show.
+    """
     good, pages = F.col("good").cast("double"), F.col("pages").cast("double")
-    mean, others = F.sum(good) / F.sum(pages), F.count("*") - 1
-    variance = mean * (1 - mean)
+    all_pages, others = F.sum(pages), F.count("*") - 1
+    mean = F.sum(good) / all_pages
+    variance = mean * (1 - mean) * F.try_divide(all_pages, all_pages - 1)
     scatter = F.sum(good * good / pages) - mean * F.sum(good)
-    room = F.sum(pages) - F.sum(pages * pages) / F.sum(pages) - others
     families = tallies.where(pages > 0).groupBy(parent)
     moments = families.agg(
-        (scatter - variance * others).alias("excess"), (variance * room).alias("most")
+        (scatter - variance * others).alias("excess"),
+        (2 * variance**2 * others).alias("noise"),
+        (variance * (all_pages - F.sum(pages * pages) / all_pages - others)).alias("most"),
     )
-    excess, most = moments.agg(F.sum("excess"), F.sum("most")).fillna(0).first()
-    if most < 1e-9:
+    excess, noise, most = moments.groupBy().sum("excess", "noise", "most").fillna(0).first()
+    if not noise:
         return _UNMEASURED
-    return _STRONGEST if excess <= 0 else min(max(most / excess - 1, _WEAKEST), _STRONGEST)
+    return min(max(most / max(excess, math.sqrt(noise)) - 1, _WEAKEST), _STRONGEST)
 
 
-def _upper_bound(share: Column, pages: Column, deviations: float) -> Column:
-    """The beta quantile by Wilson's score bound, which holds up near 0 and 1."""
-    pull = deviations**2 / (pages + 1)
-    return (share + pull / 2 + F.sqrt(pull * (share * (1 - share) + pull / 4))) / (1 + pull)
+def _upper_bound(share: Column, doubt: Column, deviations: float) -> Column:
+    """The beta's quantile from its mean, variance and skewness (Cornish and Fisher)."""
+    lean = (1 - 2 * share) * F.zeroifnull(F.try_divide(doubt, share * (1 - share) + doubt))
+    return F.least(share + deviations * F.sqrt(doubt) + (deviations**2 - 1) / 3 * lean, F.lit(1.0))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -56,12 +56,15 @@ def test_hosts_borrow_from_their_domain_and_suffix(spark, as_if_large):
         "192.0.2.1": "allow",
         "lucky.spam.co.uk": "block",
         "user@new.spam.co.uk.:8080": "block",
-        "new.new.junk": "block",
+        "new.d1.junk": "block",
+        # Domains of one suffix differ widely here, so an unseen one is suspect but not condemned.
+        "new.new.junk": "allow",
         "h0.d0.junk": "allow",
     }
     judged = judge(spark, expected, labels, [Rule("allow", "d0.junk", "/")])
     assert {host: row.verdict for host, row in judged.items()} == expected
-    assert all(0 < row.good_share < row.upper_bound < 1 for row in judged.values())
+    assert judged["new.new.junk"].good_share < 0.3 < 0.6 < judged["new.new.co.uk"].good_share
+    assert all(0 < row.good_share < row.upper_bound <= 1 for row in judged.values())
 
 
 def test_shrunk_shares_are_closer_to_the_truth_than_raw_ones(spark):
