@@ -5,14 +5,17 @@ hot key. Here each event marks the stretch of time from which it can be reached,
 backwards through time adds the marks up.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.operators.frames import stack
 from cartwright.sources.scratch import materialize
 
-# The sweep runs in blocks of 2**24 microseconds, so no task holds more instants than that.
-_BLOCK_BITS = 24
+# The sweep runs in blocks of 2**24 microseconds, then over stretches of 2**18 such blocks, and
+# last over the seven stretches of a year. No task holds more of one key than one of these.
+_LEVEL_BITS = (24, 18)
 
 
 def following_events(moments: DataFrame, events: DataFrame, key: str, span: int) -> DataFrame:
@@ -33,37 +36,34 @@ def following_events(moments: DataFrame, events: DataFrame, key: str, span: int)
         events.select(key, "time", F.col("time").alias("next_time")),
         moments.select(key, "time", F.lit(True).alias("is_moment")),
     ]
-    timeline = materialize(
-        stack(marks)
-        .groupBy(key, "time")
-        .agg(*_totals(), F.max("is_moment").alias("is_moment"))
-        .withColumn("block", F.shiftright("time", _BLOCK_BITS))
+    instants = stack(marks).groupBy(key, "time")
+    timeline = materialize(instants.agg(*_totals(), F.max("is_moment").alias("is_moment")))
+    count = F.col("later_count") + F.zeroifnull("change")
+    first_time = F.when(count > 0, F.least("next_time", "later_time"))
+    return (
+        _with_later(timeline, key, _LEVEL_BITS)
+        .where("is_moment")
+        .select(key, "time", count.alias("event_count"), first_time.alias("first_time"))
     )
 
-    later_blocks = Window.partitionBy(key).orderBy(F.desc("block"))
-    later_blocks = later_blocks.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy(key, "block")
-        .agg(*_totals(), F.max("is_moment").alias("has_moment"))
-        .select(
-            key,
-            "block",
-            "has_moment",
-            F.sum("change").over(later_blocks).alias("carried_count"),
-            F.min("next_time").over(later_blocks).alias("carried_time"),
-        )
-        .where("has_moment")
-    )
 
-    from_here_on = Window.partitionBy(key, "block").orderBy(F.desc("time"))
-    count = F.zeroifnull("carried_count") + F.zeroifnull(F.sum("change").over(from_here_on))
-    next_time = F.least("carried_time", F.min("next_time").over(from_here_on))
-    first_time = F.when(F.col("event_count") > 0, F.col("next_time"))
-    return (
-        timeline.join(carried, [key, "block"])
-        .withColumns({"event_count": count, "next_time": next_time})
-        .where("is_moment")
-        .select(key, "time", "event_count", first_time.alias("first_time"))
+def _with_later(marks: DataFrame, key: str, level_bits: Sequence[int]) -> DataFrame:
+    """Add the totals of a key's later marks, from within their block and from the later blocks."""
+    if level_bits:
+        marks = marks.withColumn("block", F.shiftright("time", level_bits[0]))
+        blocks = marks.groupBy(key, F.col("block").alias("time")).agg(*_totals())
+        carried = _with_later(blocks, key, level_bits[1:])[key, "time", "later_count", "later_time"]
+        marks = marks.join(carried.withColumnRenamed("time", "block"), [key, "block"])
+        count, time, scope = F.col("later_count"), F.col("later_time"), [key, "block"]
+    else:
+        count, time, scope = F.lit(0), F.lit(None), [key]
+    later = Window.partitionBy(scope).orderBy(F.desc("time"))
+    later = later.rowsBetween(Window.unboundedPreceding, -1)
+    return marks.withColumns(
+        {
+            "later_count": count + F.zeroifnull(F.sum("change").over(later)),
+            "later_time": F.least(time, F.min("next_time").over(later)),
+        }
     )
 
 
@@ -77,9 +77,17 @@ def _reach(events: DataFrame, key: str, span: int) -> DataFrame:
     The times of one event that lie in the same slot, one span wide, are reached from one
     unbroken stretch. Each stretch stops where the one before it starts, so none counts twice.
     """
-    slots = events.groupBy(key, "event_id", F.expr(f"time - pmod(time, {span}) AS slot")).agg(
-        F.min("time").alias("first"), F.max("time").alias("last")
+    own_slot = F.col("time") - F.pmod("time", F.lit(span))
+    is_own = F.col("slot") == own_slot
+    slots = (
+        events.withColumn("slot", F.explode(F.array(own_slot, own_slot + span)))
+        .groupBy(key, "event_id", "slot")
+        .agg(
+            F.min(F.when(is_own, F.col("time"))).alias("first"),
+            F.max("time").alias("last"),
+            F.max(F.when(~is_own, F.col("time"))).alias("previous"),
+        )
+        .where(F.isnotnull("first"))
     )
-    previous = F.lag("last").over(Window.partitionBy(key, "event_id").orderBy("slot"))
-    stretches = slots.withColumn("out_of_reach", F.greatest(F.col("first") - span - 1, previous))
+    stretches = slots.withColumn("out_of_reach", F.greatest(F.col("first") - span - 1, "previous"))
     return stretches.selectExpr(key, "stack(2, last, 1, out_of_reach, -1) AS (time, change)")

@@ -16,6 +16,7 @@ from tests.support import Stop, Tables, export
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in an unhelpful zone and locale, neither of which may show in any result."""
     settings = {
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",

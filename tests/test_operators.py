@@ -136,7 +136,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert bag(found) == Counter(pair for pair in lowest.items() if pair[0] != pair[1])
 
 
-@pytest.mark.parametrize("unit", [1, 2**23])
+@pytest.mark.parametrize("unit", [1, 2**23, 2**39])
 def test_following_events_equals_a_range_join(spark, unit):
     rng, span = random.Random(3), 6 * unit
     moments = [(rng.randrange(3), rng.randrange(-60, 60) * unit) for _ in range(200)]
