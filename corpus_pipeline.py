@@ -16,27 +16,27 @@ from cartwright.llm.rows import store
 from cartwright.llm.tables import read_corpus_table
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive, or an outlier for its language and source."""
     return drop_low_quality(docs)
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that shares 80% of its five-word shingles."""
     return drop_near_duplicates(docs, shingle_words=5, min_percent=80)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have 5% of their words in passages of the benchmark."""
-    return drop_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def mask(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     return mask_personal_data(docs)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out each source to its weight: one row for each document and epoch."""
     return mix(docs, SOURCE_WEIGHTS)
 
