@@ -11,6 +11,7 @@ from cartwright.functions.dates import utc_text
 from cartwright.operators.frames import stack, stack_named
 from cartwright.operators.idsets import id_count, pack
 from cartwright.operators.ranking import top_per_group
+from cartwright.operators.sizing import file_count
 
 # Distinct-count sketches have 2**14 registers, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -78,7 +79,7 @@ def histogram_bounds(rows: DataFrame, value: Column) -> DataFrame:
     merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SIZE)
     inner = F.kll_sketch_get_quantile_bigint(merged, fractions)
     bounds = F.concat(F.array(F.min("low")), inner, F.array(F.max("high")))
-    whole = parts.agg(F.when(F.count("*") > 0, bounds).alias("bounds"))
+    whole = parts.agg(F.when(F.count("low") > 0, bounds).alias("bounds"))
     return whole.select(F.posexplode("bounds").alias("percent", "bound"))
 
 
@@ -92,6 +93,9 @@ def _profile(tables: Mapping[str, DataFrame], distinct: DataFrame, measure: str)
 
 
 def _in_parts(rows: DataFrame) -> GroupedData:
+    """The rows of a scan in groups of tasks, or as one part while there are few tasks."""
+    if file_count(rows) <= _MERGE_GROUPS:
+        return rows.groupBy()
     return rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("part"))
 
 
