@@ -92,14 +92,13 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 
 def measure(docs: DataFrame) -> DataFrame:
     """Each document's ``key``, its ``group`` and the counts that its signals are made of."""
+    lines = F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(SPACED_WORD))
     texts = docs.select(
         row_key("lang", "source").alias("key"),
         F.struct("lang", "source").alias("group"),
         "text",
         words("text").alias("words"),
-        F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(SPACED_WORD)).alias(
-            "lines"
-        ),
+        lines.alias("lines"),
     )
 
     def characters(pattern: str) -> Column:
