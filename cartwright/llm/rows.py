@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.sizing import broadcast_limit
 from cartwright.session import preferring
 from cartwright.sources.scratch import materialize
 
@@ -11,6 +12,8 @@ _STEP_SETTINGS = {
     # Rows are whole documents, of which a Python worker should hold few at a time.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# A key sets four bits in one 64-bit word. With four keys to a word, 0.5% of other keys match.
+_BITS_PER_KEY, _KEYS_PER_WORD, _BYTES_PER_WORD = 4, 4, 16
 
 
 def row_key(*other_columns: str) -> Column:
@@ -48,10 +51,20 @@ def unpack_with_text(rows: DataFrame, text: Column, **columns: Column) -> DataFr
 def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The documents whose key is not in the ``key`` column of ``unwanted``.
 
-    The keys are stored first, so Spark knows their true size and spares the texts a shuffle
-    whenever they fit a broadcast.
+    The keys are folded into a Bloom filter that is no larger than the session lets a broadcast be.
+    Documents that it clears stay where they are, and only the others are joined with the keys.
     """
-    return unpack(pack(docs, key=key).join(store(unwanted.select("key")), "key", "left_anti"))
+    keys, keyed = store(unwanted.select("key")), pack(docs, key=key)
+    most_words = broadcast_limit(docs.sparkSession) // _BYTES_PER_WORD
+    n_words = max(1, min(keys.count() // _KEYS_PER_WORD, most_words))
+    word = F.pmod(F.xxhash64("key"), F.lit(n_words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, key))" for seed in range(_BITS_PER_KEY)))
+    bloom = keys.groupBy(word).agg(F.bit_or(bits).alias("marked"))
+
+    probed = keyed.select("*", word).join(F.broadcast(bloom), "word", "left")
+    is_suspect = F.zeroifnull("marked").bitwiseAND(bits) == bits
+    suspects = probed.where(is_suspect).select("row", "key").join(keys, "key", "left_anti")
+    return unpack(probed.where(~is_suspect)).union(unpack(suspects))
 
 
 def store(rows: DataFrame) -> DataFrame:
