@@ -104,9 +104,10 @@ _NOT_PERSONS = _one_of(
     "The Of And For Avenue Bank City College Company County Foundation Hospital Inc Institute "
     "License Ltd Museum New Park Public Road Saint School States Street United University"
 )
-# Common top-level domains, country calling codes, IBAN countries and street types.
+# Common top-level domains, country calling codes, card prefixes, IBAN countries and street types.
 _TOP_DOMAINS = _one_of("com org net edu gov info io co uk de fr es it nl ca au br in jp")
 _CALLING_CODES = _one_of("1 7 31 32 33 34 39 41 43 44 46 48 49 52 54 55 57 61 81 82 86 91")
+_CARD_ISSUERS = "(?:2[2-7]|3[04-8]|4|5[1-5]|6011|6[245])"
 _IBAN_COUNTRIES = "(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|LU|NL|NO|PL|PT|SE)"
 _STREET_TYPES = _one_of("Street St Avenue Ave Road Rd Boulevard Blvd Lane Ln Drive Court Way")
 _MONTHS = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
@@ -141,8 +142,9 @@ KINDS = (
     Kind(
         "card",
         r"\d{13,19}+|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
-        layout=Evidence(r"^(?:\d[ -]?){15,16}$", _ONE_DIGIT_REPEATED),
-        gazetteer=Evidence("^(?:4|5[1-5]|2[2-7]|3[4-8]|6011|65)"),
+        # A bare run of digits could be any serial number, so only printed groups speak for a card.
+        layout=Evidence("[ -]", _ONE_DIGIT_REPEATED),
+        gazetteer=Evidence(f"^{_CARD_ISSUERS}", f"^(?!{_CARD_ISSUERS})"),
         context=Evidence(_one_of("card visa mastercard amex tarjeta carte karte"), _OTHER_NUMBERS),
         checksum=_passes_luhn,
     ),

@@ -101,6 +101,18 @@ def test_the_classifier_tells_personal_data_from_look_alikes_in_unseen_texts(spa
     assert [row.text for row in masked.orderBy("doc_id").collect()] == list(expected)
 
 
+def test_a_number_with_a_wrong_check_digit_is_a_card_only_on_other_evidence(spark):
+    # The numbers are made up for the test. Both cards pass the checksum with a last digit of 4.
+    cards = ["5555555555554444", "2223003122003214"]
+    stems = [*(card[:-1] for card in cards), "980791576280449", "000768719910195"]
+    serials = [f"box {stem}{last} left" for stem in stems for last in "01"]
+    mistyped = "my card 5555 5555 5555 4441 left"
+    texts = [*serials, *(f"box {card} left" for card in cards * 4)] * 20 + [mistyped]
+    masked = mask_personal_data(documents(spark, enumerate(texts)))
+    expected = {*serials, "box [card] left", "my card [card] left"}
+    assert {row.text for row in masked.collect()} == expected
+
+
 def test_masking_odd_and_hostile_texts(spark):
     crowded = " ".join(f"é{prose(number, 2)} a{number}@b.co" for number in range(3000))
     hostile = ["1 " * 30_000, "a." * 30_000 + "@", "9" * 60_000, "Aa " * 5000 + "Aa"]
