@@ -123,3 +123,22 @@ def test_fuzzy_search_shuffles_in_proportion_to_long_names(spark, tmp_path, as_i
         return work.bytes_shuffled
 
     assert bytes_shuffled(1600) < 5 * bytes_shuffled(400)
+
+
+@pytest.mark.parametrize("job", [cartwright.batch_product_search, cartwright.fuzzy_product_search])
+def test_shuffles_grow_in_step_with_log_and_catalogue(spark, tmp_path, as_if_large, job):
+    def bytes_shuffled(size):
+        draw, now = random.Random(size), utc("2026-01-01T00:00")
+        kinds = draw.choices(["lampara", "camiseta", "cuaderno"], k=size)
+        names = [f"{kind} {''.join(draw.choices(ascii_lowercase, k=12))}" for kind in kinds]
+        needles = [name[2:] for name in names[::8]] + [f"{name[2:-1]}!" for name in names[1::8]]
+        tables = {
+            PRODUCT: [(n, name, "", Decimal(1)) for n, name in enumerate(names)],
+            SEARCH_REQUEST: [(n, now, "product_name", needle) for n, needle in enumerate(needles)],
+        }
+        with recorded_work(spark) as work:
+            answers = job(spark, export(tmp_path / str(size), tables)).collect()
+        assert len({answer.needle for answer in answers}) == size // 8
+        return work.bytes_shuffled
+
+    assert bytes_shuffled(8000) < 5 * bytes_shuffled(2000)

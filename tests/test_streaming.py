@@ -92,3 +92,24 @@ def test_a_small_micro_batch_reads_little_of_a_long_history(spark, tmp_path, war
         result = job(spark, data_dir, store_dir=warehouse.root)
     assert work.rows_read < size / 4 and work.rows_written < 1000
     assert_meets_definition(job, result, data_dir)
+
+
+def test_the_last_of_forty_equal_micro_batches_cost_what_the_first_did(spark, tmp_path, warehouse):
+    size, noon = 200, utc("2026-01-01T12:00")
+    data_dir = export(tmp_path / "in", {CUSTOMER: [(1, "", "", "Aldea", noon)]})
+
+    def take(batches):
+        for batch in batches:
+            ids = range(batch * size, (batch + 1) * size)
+            orders = [(n, batch, noon, n, 1, noon, "PAID", Decimal(1)) for n in ids]
+            deliver(data_dir, {STAGED_ORDER: orders})
+        with recorded_work(spark) as work:
+            sales = cartwright.stream_sales_by_city(
+                spark, data_dir, store_dir=warehouse.root, files_per_batch=1
+            )
+        assert_meets_definition(cartwright.stream_sales_by_city, sales, data_dir)
+        return work
+
+    early, late = take(range(20)), take(range(20, 40))
+    assert late.rows_read < 1.25 * early.rows_read
+    assert late.rows_written < 1.25 * early.rows_written
