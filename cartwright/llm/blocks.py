@@ -5,8 +5,14 @@ packed into blocks of a few megabytes, with each word stored as a number. A bloc
 n-gram hashes, with its own counts, to the shards that own their ranges. Each shard adds the counts
 up and answers every block with the totals, in the order asked. A hot n-gram is thus one entry per
 block, and no task holds more than one block or one shard.
+
+Blocks and shards both grow with the corpus, so messages between all of them would grow with its
+square. No task therefore writes to more than ``MAX_FAN_OUT`` others. Where there are more shards,
+relays stand between: each pools what a few blocks ask about a wide range, asks about its narrower
+ranges as if it were a block itself, and hands the totals back. Two tiers of relays span petabytes.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -23,6 +29,7 @@ from cartwright.llm.rows import store
 from cartwright.llm.text import or_empty
 
 BLOCK_BYTES = 5 * 2**20
+MAX_FAN_OUT = 1024
 QUESTIONS = "block long, shard long, payload binary"
 
 _ENCODED = "lengths binary, words binary, vocabulary binary, size long"
@@ -52,6 +59,9 @@ class Blocks:
         tag: What to carry along with each document.
         block_bytes: The text in a block, which a longer document has to itself. A task needs about
             40 times as much memory. Larger blocks make fewer and fuller messages.
+
+    Attributes:
+        fan_out: Into how many ranges a block must cut its keys when it asks.
     """
 
     def __init__(self, docs: DataFrame, tag: Column, block_bytes: int = BLOCK_BYTES) -> None:
@@ -64,7 +74,9 @@ class Blocks:
         self.rows = store(packed.withColumn("block", F.monotonically_increasing_id()))
         size = self.rows.agg(F.sum("size")).first()[0] or 0
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.shards = max(math.ceil(size / block_bytes), cores)
+        shards = max(math.ceil(size / block_bytes), min(cores, MAX_FAN_OUT))
+        self._hops = next(hops for hops in itertools.count(1) if MAX_FAN_OUT**hops >= shards)
+        self.fan_out = math.ceil(shards ** (1 / self._hops))
 
     def map(self, step: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         """The rows that ``step`` makes of each block."""
@@ -76,6 +88,10 @@ class Blocks:
 
         return self.rows.mapInArrow(run, schema)
 
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """Add up the counts of every key over all blocks, and store each block's totals."""
+        return _answer(questions, self.fan_out, 1, self._hops)
+
     def map_answered(
         self, answers: DataFrame, step: Callable[[Block, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
@@ -94,19 +110,14 @@ def extend_hashes(shorter: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31) ^ words
 
 
-def ask(block: Block, shards: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> pa.Table:
+def ask(block: int, ranges: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> pa.Table:
     """The ``QUESTIONS`` for a block's sorted, distinct keys, which each have the given counts."""
-    owners, starts = np.unique(((keys >> 32) * shards) >> 32, return_index=True)
+    owners, starts = np.unique(((keys >> 32) * ranges) >> 32, return_index=True)
     payloads = [
         _pack(np.diff(keys[part], prepend=np.uint64(0)), *(count[part] for count in counts))
         for part in map(slice, starts, [*starts[1:], len(keys)])
     ]
-    return _messages([block.number] * len(owners), owners, payloads)
-
-
-def answer(questions: DataFrame) -> DataFrame:
-    """Add up the counts of every key over all blocks, and store each block's totals."""
-    return store(questions.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
+    return _messages([block] * len(owners), owners, payloads)
 
 
 def census(answers: DataFrame) -> dict[str, int]:
@@ -121,25 +132,61 @@ def read_answers(answers: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(column).view(np.int64) for column in zip(*parts)]
 
 
+def _answer(questions: DataFrame, fan_out: int, hop: int, hops: int) -> DataFrame:
+    """The stored answers to questions that are cut into ``fan_out ** hop`` ranges."""
+    if hop == hops:
+        return store(questions.groupBy("shard").applyInArrow(_add_up, _ANSWERS))
+    relay = F.pmod(F.xxhash64("block"), F.lit(fan_out ** (hops - hop)))
+    # Questions follow from stored blocks, so they are made again for the way back, not kept.
+    pooled = questions.withColumn("relay", relay).groupBy("relay", "shard")
+    onward = pooled.applyInArrow(lambda own: _pass_on(own, fan_out ** (hop + 1)), QUESTIONS)
+    answers = _answer(onward, fan_out, hop + 1, hops)
+    returned = answers.withColumn("wider", F.expr(f"shard DIV {fan_out}")).groupBy("block", "wider")
+    return store(pooled.cogroup(returned).applyInArrow(_hand_back, _ANSWERS))
+
+
+class _Pool:
+    """What several blocks ask about one range: the sorted ``keys`` and their summed ``counts``."""
+
+    def __init__(self, questions: pa.Table) -> None:
+        self._questions = questions.sort_by("block")
+        gaps, *counts = zip(*map(_unpack, self._questions["payload"]))
+        asked = np.concatenate([part.cumsum() for part in gaps])
+        self.keys, self._firsts, places = np.unique(asked, return_index=True, return_inverse=True)
+        self.counts = [np.bincount(places, np.concatenate(one)).astype(np.int64) for one in counts]
+        self._places, self._ends = places, np.cumsum([len(part) for part in gaps])
+
+    def reply(
+        self, flags: np.ndarray | int, totals: Sequence[np.ndarray], tally: list[int]
+    ) -> pa.Table:
+        """Each block's answer. A key's flag goes to the first that asked, and the tally on once."""
+        flagged = np.zeros(len(self._places), np.uint8)
+        flagged[self._firsts] = flags
+        payloads = [
+            _pack(flagged[part], *(total[self._places[part]] for total in totals))
+            for part in map(slice, [0, *self._ends], self._ends)
+        ]
+        blocks, shards = (self._questions[name].to_numpy() for name in ("block", "shard"))
+        on_first_row = pa.array([tally, *[None] * (len(payloads) - 1)])
+        return _messages(blocks, shards, payloads).append_column("census", on_first_row)
+
+
 def _add_up(questions: pa.Table) -> pa.Table:
-    questions = questions.sort_by("block")
-    gaps, *counts = zip(*map(_unpack, questions["payload"]))
-    keys = np.concatenate([part.cumsum() for part in gaps])
-    _, firsts, places = np.unique(keys, return_index=True, return_inverse=True)
-    totals = [np.bincount(places, np.concatenate(count)).astype(np.int64) for count in counts]
-    is_first = np.zeros(len(keys), np.uint8)
-    is_first[firsts] = 1
-
-    ends = np.cumsum([len(part) for part in gaps])
-    payloads = [
-        _pack(is_first[part], *(total[places[part]] for total in totals))
-        for part in map(slice, [0, *ends], ends)
-    ]
-    count = totals[0]
+    pool = _Pool(questions)
+    count = pool.counts[0]
     tally = [int(of.sum()) for of in (count, count > 0, count == 1, count == 2)]
-    on_first_row = [tally, *[None] * (len(gaps) - 1)]
-    answers = _messages(questions["block"].to_numpy(), questions["shard"].to_numpy(), payloads)
-    return answers.append_column("census", pa.array(on_first_row))
+    return pool.reply(1, pool.counts, tally)
+
+
+def _pass_on(questions: pa.Table, ranges: int) -> pa.Table:
+    pool = _Pool(questions)
+    return ask(questions["relay"][0].as_py(), ranges, pool.keys, pool.counts)
+
+
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    flags, *totals = read_answers(answers)
+    tallies = pc.list_flatten(answers["census"]).to_numpy().reshape(-1, len(_CENSUS))
+    return _Pool(questions).reply(flags, totals, tallies.sum(axis=0).tolist())
 
 
 def _messages(blocks: Sequence[int], shards: Sequence[int], payloads: list[bytes]) -> pa.Table:

@@ -25,7 +25,6 @@ from cartwright.llm.blocks import (
     QUESTIONS,
     Block,
     Blocks,
-    answer,
     ask,
     extend_hashes,
     read_answers,
@@ -84,7 +83,7 @@ def similarity_groups(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
     blocks = Blocks(docs, row_key(), block_bytes)
-    counts = answer(blocks.map(partial(_ask, shingle_words, blocks.shards), QUESTIONS))
+    counts = blocks.answer(blocks.map(partial(_ask, shingle_words, blocks.fan_out), QUESTIONS))
     profile = partial(_profile, shingle_words, min_percent)
     schema = f"key {blocks.tag_type}, n_shingles long, {_PROFILE_COLUMNS}"
     profiles = store(blocks.map_answered(counts, profile, schema))
@@ -228,9 +227,9 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.
     return keys, pairs >> 32, pairs & (2**32 - 1)
 
 
-def _ask(width: int, shards: int, block: Block) -> pa.Table:
+def _ask(width: int, ranges: int, block: Block) -> pa.Table:
     keys, _, shingles = _shingle_sets(block, width)
-    return ask(block, shards, keys, [np.bincount(shingles)])
+    return ask(block.number, ranges, keys, [np.bincount(shingles)])
 
 
 def _required_overlap(percent: int, size: int, other: int | np.ndarray) -> int | np.ndarray:

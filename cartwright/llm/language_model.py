@@ -23,7 +23,6 @@ from cartwright.llm.blocks import (
     QUESTIONS,
     Block,
     Blocks,
-    answer,
     ask,
     census,
     extend_hashes,
@@ -64,10 +63,11 @@ def score_texts(
     trained = F.coalesce(train, F.lit(False)).alias("trained")
     blocks = Blocks(docs, F.struct("doc_id", trained), block_bytes)
 
-    answers = {order: answer(blocks.map(partial(_ask_longest, order, blocks.shards), QUESTIONS))}
+    longest = blocks.map(partial(_ask_longest, order, blocks.fan_out), QUESTIONS)
+    answers = {order: blocks.answer(longest)}
     for length in range(order - 1, 0, -1):
-        step = partial(_ask_shorter, order, length, blocks.shards)
-        answers[length] = answer(blocks.map_answered(answers[length + 1], step, QUESTIONS))
+        step = partial(_ask_shorter, order, length, blocks.fan_out)
+        answers[length] = blocks.answer(blocks.map_answered(answers[length + 1], step, QUESTIONS))
     tallies = {length: census(rows) for length, rows in answers.items()}
 
     scores = blocks.map_answered(
@@ -135,13 +135,13 @@ class _Tokens:
         return np.add.reduceat(np.where(self.scored, values, 0), self.starts)
 
 
-def _ask_longest(order: int, shards: int, block: Block) -> pa.Table:
+def _ask_longest(order: int, ranges: int, block: Block) -> pa.Table:
     tokens = _Tokens(block, order)
     grams = tokens.grams(order)
-    return ask(block, shards, grams.keys, [tokens.training_counts(grams)])
+    return ask(block.number, ranges, grams.keys, [tokens.training_counts(grams)])
 
 
-def _ask_shorter(order: int, length: int, shards: int, block: Block, answers: pa.Table) -> pa.Table:
+def _ask_shorter(order: int, length: int, ranges: int, block: Block, answers: pa.Table) -> pa.Table:
     """Count what the longer n-grams add to their two ends, in the one block that speaks for each.
 
     The count of a shorter n-gram is the number of distinct words that it has followed.
@@ -155,7 +155,7 @@ def _ask_shorter(order: int, length: int, shards: int, block: Block, answers: pa
     counts = [tally(suffix), tally(prefix, count[own]), tally(prefix)]
     if length == 1:
         counts.append(tokens.training_counts(grams))
-    return ask(block, shards, grams.keys, counts)
+    return ask(block.number, ranges, grams.keys, counts)
 
 
 def _discount(tally: Mapping[str, int]) -> float:
