@@ -36,8 +36,8 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def salt(self, *spread_by: str) -> Column:
-        """The one salt of a row. It comes from the row's values, so a retried task repeats it."""
+    def salt(self, *spread_by: Column | str) -> Column:
+        """The one salt of a row. It is a hash and no random draw, so a retried task repeats it."""
         salt = F.pmod(F.hash(*spread_by), F.lit(self.salts))
         return F.when(self._is_hot(), salt).otherwise(0)
 
@@ -70,7 +70,7 @@ def salted_join(
     dimension: DataFrame,
     hot: HotKeys,
     how: str = "inner",
-    spread_by: Sequence[str] = (),
+    spread_by: Sequence[Column | str] = (),
 ) -> DataFrame:
     """Shuffle join that scatters the facts of hot keys and repeats their dimension rows."""
     if not hot:
@@ -107,6 +107,7 @@ def lookup(
     keys_like: DataFrame | None = None,
     costly: bool = False,
     spread_by: Sequence[str] = (),
+    repeats: bool = False,
 ) -> DataFrame:
     """Join facts, whose keys may be skewed, to a dimension.
 
@@ -114,14 +115,15 @@ def lookup(
     shuffled, with the hot keys salted.
 
     Args:
-        facts: The many side, cut to the columns needed. Identical rows share a salt, so it
-            should keep a row id or be aggregated already.
+        facts: The many side, cut to the columns needed.
         dimension: The side with few rows per key.
         on: The columns that both sides share.
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         keys_like: Rows that are cheaper to read and have every key of ``facts``, about as often.
         costly: Store the facts before sampling them, rather than compute them twice.
         spread_by: The columns that tell the facts of one key apart; all of them by default.
+        repeats: Many facts may agree even in those columns, so spread them by their partition too.
+            Spark then pushes no later filter down to the facts.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows: {how!r}")
@@ -133,7 +135,9 @@ def lookup(
     keys = facts if keys_like is None else keys_like
     if fits_broadcast(keys):
         return facts.join(dimension if how == "inner" else narrow(dimension, keys, on), on, how)
-    return salted_join(facts, dimension, find_hot_keys(keys, on), how, spread_by)
+    origin = [F.spark_partition_id()] if repeats else []
+    telling = [*(spread_by or facts.columns), *origin]
+    return salted_join(facts, dimension, find_hot_keys(keys, on), how, telling)
 
 
 def narrow(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
