@@ -14,6 +14,7 @@ from cartwright.plans.layouts.upkeep import compact_table
 from cartwright.session import build_session
 from cartwright.sources.parquet import write_parquet
 from cartwright.sources.readers import register_views
+from cartwright.sources.scratch import temporary_steps
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
@@ -66,11 +67,13 @@ def _conversion(annotation: Any) -> dict[str, Any]:
 
 
 def main(arguments: Sequence[str] | None = None, jobs: Jobs = COMMANDS) -> None:
-    """Run one job, and write its result or print the first rows of it."""
+    """Run one job, write its result or print the first rows, and remove its stored steps."""
     options = vars(build_parser(jobs).parse_args(arguments))
     job, output, shown = options.pop("job"), options.pop("output"), options.pop("show")
-    result = jobs[job](build_session(), options.pop("data_dir"), **options)
-    if output:
-        write_parquet(result, output)
-    else:
-        result.show(shown, truncate=False)
+    spark = build_session()
+    with temporary_steps(spark):
+        result = jobs[job](spark, options.pop("data_dir"), **options)
+        if output:
+            write_parquet(result, output)
+        else:
+            result.show(shown, truncate=False)

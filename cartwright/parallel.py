@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -16,8 +17,9 @@ _MAX_CONCURRENT_JOBS = 8
 
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run all steps to their end and return their results, or raise the first failure."""
+    inheriting = map(inheritable_thread_target(spark), steps)
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in inheriting]
     return [future.result() for future in futures]
 
 

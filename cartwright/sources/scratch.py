@@ -1,6 +1,9 @@
 """Working folders on the cluster's shared storage, which outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.session import is_local
 from cartwright.sources.parquet import write_parquet
 
+_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+
 
 def has_shared_folder(spark: SparkSession) -> bool:
     """Whether intermediate results can be stored."""
@@ -48,8 +53,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     write_parquet(rows, path)
+    if (folders := _temporary_folders.get()) is not None:
+        folders.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that ``materialize`` has made in it, and no others.
+
+    A result that still reads them must be written or collected inside the block.
+    """
+    folders: list[str] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _named_folder(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
