@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.arrays import let, total, window_hashes
-from cartwright.llm.rows import pack, row_key, store, unpack_with_text, without
+from cartwright.llm.rows import join_notes, row_key, store, unpack_with_text, without
 from cartwright.llm.text import BARE_WORD, ascii_lower, locate, merge_spans, replace_spans, words
 from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
@@ -53,7 +53,8 @@ def find_passages(
         found = windows.join(F.broadcast(hashes), "hash", "left_semi")
         return store(found.select("key", F.size("words").alias("n_words"), *_window_columns()))
 
-    hits = lookup(stack(map(candidates, range(passes))), index.select("phrase", "items"), "phrase")
+    unverified = stack(map(candidates, range(passes)))
+    hits = lookup(unverified, index.select("phrase", "items"), "phrase", repeats=True)
     span = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
     passages = hits.groupBy("key", "n_words").agg(
         merge_spans(F.collect_set(span)).alias("spans"),
@@ -70,7 +71,8 @@ def judge_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Dat
     """For every document: ``doc_id``, ``n_words``, ``n_hit``, ``items`` and ``contaminated``."""
     n_words = F.size(words("text", BARE_WORD)).cast("long")
     counted = docs.select(row_key().alias("key"), n_words.alias("n_words"))
-    return counted.join(find_passages(docs, benchmark, **options), "key", "left").select(
+    passages = store(find_passages(docs, benchmark, **options).drop("spans"))
+    return lookup(counted, passages, "key", "left", repeats=True).select(
         "key.doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
@@ -86,7 +88,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Every document, with each passage cut out from its first hit word to its last."""
-    passages = store(find_passages(docs, benchmark, **options).select("key", "spans"))
+    passages = find_passages(docs, benchmark, **options).select("key", "spans")
     text = F.col("row.text")
 
     def in_code_points(places: Column) -> Column:
@@ -97,7 +99,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFra
         return F.transform("spans", cut)
 
     cuts = F.when(F.col("spans").isNotNull(), let(locate(text, BARE_WORD), in_code_points))
-    marked = pack(docs, key=row_key()).join(passages, "key", "left")
+    marked = join_notes(docs, row_key(), passages, "left")
     return unpack_with_text(marked, replace_spans(text, cuts))
 
 

@@ -30,7 +30,7 @@ from cartwright.llm.blocks import (
     read_answers,
 )
 from cartwright.llm.divide_skip import InvertedLists
-from cartwright.llm.rows import pack, row_key, store, unpack, without
+from cartwright.llm.rows import join_notes, row_key, store, unpack, without
 from cartwright.operators.components import connected_components
 from cartwright.operators.frames import stack
 from cartwright.operators.joins import lookup
@@ -103,7 +103,8 @@ def similarity_groups(
     searched.append(search(_chunk_pairs(members, chunk_shingles)))
 
     described = ["key", "n_shingles", "digest"]
-    grouped = lookup(linkable.select(described), _groups(sets, stack(searched)), "digest")
+    groups = _groups(sets, stack(searched))
+    grouped = lookup(linkable.select(described), groups, "digest", repeats=True)
     rows = stack([grouped, profiles.where(F.col("digest").isNull()).select(described)])
     links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
     component = F.coalesce("first", "key")["doc_id"].alias("component_id")
@@ -119,7 +120,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     if repeated.isEmpty():
         return kept
     # Repeated rows have one key, so that all of them went; one of each comes back.
-    twins = pack(docs, key=row_key()).join(store(repeated), "key", "left_semi")
+    twins = join_notes(docs, row_key(), repeated, "left_semi")
     return kept.unionByName(unpack(first_per_group(twins, ["key"], [F.col("row").cast("string")])))
 
 

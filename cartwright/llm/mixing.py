@@ -86,7 +86,7 @@ def allot_words(
     size, draw, cut = F.col("size"), F.col("draw"), F.col("cut")
     last_epoch = F.when(draw < cut, size).when(draw == cut, F.least(size, "part")).otherwise(0)
     return unpack(
-        lookup(keyed, store(plan), "group", spread_by=["draw"]),
+        lookup(keyed, store(plan), "group", spread_by=["draw"], repeats=True),
         size=size,
         source_size=F.col("source_size"),
         target=F.col("target"),

@@ -69,7 +69,8 @@ def judge_quality(
     """
     measures = store(measure(docs))
     sketches = store(sketch(measures.where(~F.col("base_failed"))))
-    judged = lookup(measures, store(group_quartiles(sketches, min_docs)), "group", "left")
+    quartiles = store(group_quartiles(sketches, min_docs))
+    judged = lookup(measures, quartiles, "group", "left", repeats=True)
     noise = F.sqrt(F.greatest(F.try_divide(F.lit(_STEADY_WORDS), "n_words"), F.lit(1.0)))
 
     def outlier(name: str) -> Column:
@@ -87,7 +88,7 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns unchanged."""
     rejected = judge_quality(docs, **options).where(~F.col("kept"))
-    return without(docs, row_key("lang", "source"), rejected)
+    return without(docs, row_key("lang", "source"), rejected.select("key").distinct())
 
 
 def measure(docs: DataFrame) -> DataFrame:

@@ -79,9 +79,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     number = F.regexp_extract(url_path("url"), r"/([0-9]++)(?:/|\.html)?$", 1).try_cast("long")
     good = F.least(F.col("quality") == 1, F.col("toxic") == 0)
     labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id")
-    outcomes = lookup(
-        pages.withColumn("doc_id", number), labels.agg(F.min(good).alias("good")), "doc_id"
-    )
+    verdicts = labels.agg(F.min(good).alias("good"))
+    outcomes = lookup(pages.withColumn("doc_id", number), verdicts, "doc_id", repeats=True)
     return judge_urls(pages, outcomes, URL_RULES).drop("url")
 
 

@@ -75,7 +75,7 @@ def judge_urls(
     bound = _upper_bound(F.col("share"), F.col("doubt"), NormalDist().inv_cdf(confidence))
     reputations = store(_posteriors(seen, suffixes).select("site", "share", bound.alias("bound")))
 
-    judged = lookup(located, reputations, "site", spread_by=["path"])
+    judged = lookup(located, reputations, "site", spread_by=["path"], repeats=True)
     by_reputation = F.when(F.col("bound") < min_good_share, "block").otherwise("allow")
     return unpack(
         judged.withColumn("rule", _longest_rule(rules)),

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.sizing import broadcast_limit
+from cartwright.operators.frames import stack
+from cartwright.operators.joins import lookup
+from cartwright.operators.sizing import broadcast_limit, fits_broadcast
 from cartwright.session import preferring
 from cartwright.sources.scratch import materialize
 
@@ -48,26 +50,45 @@ def unpack_with_text(rows: DataFrame, text: Column, **columns: Column) -> DataFr
     return unpack(rows, text=new, n_chars=n_chars, **columns)
 
 
-def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
-    """The documents whose key is not in the ``key`` column of ``unwanted``.
+def join_notes(docs: DataFrame, key: Column, notes: DataFrame, how: str) -> DataFrame:
+    """The packed documents, joined by ``key`` to ``notes`` with as few texts moved as possible.
+
+    Notes that are too many to broadcast are folded into a Bloom filter that is not. Documents that
+    it clears stay where they are, and only the others are shuffled.
 
-    The keys are folded into a Bloom filter that is no larger than the session lets a broadcast be.
-    Documents that it clears stay where they are, and only the others are joined with the keys.
+    Args:
+        docs: The documents.
+        key: What identifies a document in the notes.
+        notes: One row for each ``key``, with any other columns.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    keys, keyed = store(unwanted.select("key")), pack(docs, key=key)
-    most_words = broadcast_limit(docs.sparkSession) // _BYTES_PER_WORD
-    n_words = max(1, min(keys.count() // _KEYS_PER_WORD, most_words))
-    word = F.pmod(F.xxhash64("key"), F.lit(n_words)).alias("word")
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, key))" for seed in range(_BITS_PER_KEY)))
-    bloom = keys.groupBy(word).agg(F.bit_or(bits).alias("marked"))
+    notes, keyed = store(notes), pack(docs, key=key)
+    if fits_broadcast(notes):
+        return keyed.join(F.broadcast(notes), "key", how)
+    suspects, cleared = _screen(keyed, notes)
+    joined = lookup(suspects, notes, "key", how, spread_by=["key"], repeats=True)
+    return stack([joined, cleared]) if how in ("left", "left_anti") else joined
 
-    probed = keyed.select("*", word).join(F.broadcast(bloom), "word", "left")
-    is_suspect = F.zeroifnull("marked").bitwiseAND(bits) == bits
-    suspects = probed.where(is_suspect).select("row", "key").join(keys, "key", "left_anti")
-    return unpack(probed.where(~is_suspect)).union(unpack(suspects))
+
+def without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
+    """The documents whose key is not among the distinct values of ``unwanted``'s column ``key``."""
+    return unpack(join_notes(docs, key, unwanted.select("key"), "left_anti"))
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and let Spark free the step's shuffle files."""
     with preferring(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
+
+
+def _screen(keyed: DataFrame, notes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the notes, and those whose key is certainly not."""
+    most_words = broadcast_limit(notes.sparkSession) // _BYTES_PER_WORD
+    n_words = max(1, min(notes.count() // _KEYS_PER_WORD, most_words))
+    word = F.pmod(F.xxhash64("key"), F.lit(n_words)).alias("word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, key))" for seed in range(_BITS_PER_KEY)))
+    bloom = notes.groupBy(word).agg(F.bit_or(bits).alias("marked"))
+
+    probed = keyed.select("*", word).join(F.broadcast(bloom), "word", "left")
+    is_suspect = F.zeroifnull("marked").bitwiseAND(bits) == bits
+    return probed.where(is_suspect)[keyed.columns], probed.where(~is_suspect)[keyed.columns]

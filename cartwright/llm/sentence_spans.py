@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.llm.rows import pack, row_key, store, unpack_with_text
+from cartwright.llm.rows import join_notes, row_key, store, unpack_with_text
 from cartwright.llm.text import merge_spans, replace_spans
 from cartwright.operators.joins import lookup
 
@@ -85,10 +85,10 @@ def find_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
 
     # Most spans occur once. Counting bare hashes sets them aside before any place is compared.
     repeated = store(spans.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    places = store(lookup(spans, repeated, "hash", "left_semi"))
+    places = store(lookup(spans, repeated, "hash", "left_semi", repeats=True))
     place = F.struct(F.col("key.doc_id").isNull().alias("lacks_id"), "key", "start")
     firsts = store(places.groupBy("hash").agg(F.min(place).alias("first")))
-    later = lookup(places, firsts, "hash").where(place != F.col("first"))
+    later = lookup(places, firsts, "hash", repeats=True).where(place != F.col("first"))
     covered = merge_spans(F.collect_set(F.struct("start", "end")))
     return later.groupBy("key").agg(covered.alias("spans"))
 
@@ -105,7 +105,7 @@ def remove_repeats(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
         The rows with their new ``text`` and ``n_chars``, and ``n_removed`` in code points. Other
         columns are kept.
     """
-    marked = pack(docs, key=row_key()).join(store(find_repeats(docs, rule)), "key", "left")
+    marked = join_notes(docs, row_key(), find_repeats(docs, rule), "left")
     text = F.col("row.text")
     cuts = F.transform("spans", lambda span: span.withField("filler", F.lit("")))
     marked = marked.withColumn("rest", replace_spans(text, cuts))

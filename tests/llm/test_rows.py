@@ -1,6 +1,8 @@
+from collections import Counter
+
 import pytest
 
-from cartwright.llm.rows import row_key, without
+from cartwright.llm.rows import join_notes, pack, row_key, without
 from tests.metrics import recorded_work
 
 
@@ -13,3 +15,16 @@ def test_dropping_is_exact_and_moves_only_suspects(spark, configure, limit, most
         kept = without(docs, row_key(), unwanted).collect()
     assert sorted(row.doc_id for row in kept) == [n for n in range(20_000) if n % 20]
     assert work.rows_shuffled < most_shuffled
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("limit", "most_shuffled"), [(8000, 4000), (2**20, 0)])
+def test_notes_join_as_usual_and_move_few_texts(spark, configure, how, limit, most_shuffled):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    docs = spark.range(20_000).selectExpr("nullif(id, 0) AS doc_id", "string(id) AS text")
+    noted = docs.where("text % 20 = 0")
+    notes = noted.select(row_key().alias("key"), noted.text.alias("note"))
+    with recorded_work(spark) as work:
+        joined = join_notes(docs, row_key(), notes, how).collect()
+    assert Counter(joined) == Counter(pack(docs, key=row_key()).join(notes, "key", how).collect())
+    assert work.rows_shuffled <= most_shuffled
