@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.sources.files import Files
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "pages": "page_id long, url string, html string",
@@ -14,3 +16,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """The declared columns of one table, in the types that its files have."""
     columns = [field.split()[0] for field in SCHEMAS[name].split(",")]
     return spark.read.parquet(f"{data_dir}/{name}.parquet").select(columns)
+
+
+def corpus_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """Text that changes whenever one of the named tables does, found without reading any rows."""
+    files = Files(spark, str(data_dir))
+    return "; ".join(files.digest(f"{data_dir}/{name}.parquet")[0] for name in names)

@@ -4,16 +4,20 @@ Each stage takes the session, the documents that the stage before it kept, and t
 corpus tables. All but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwright.cli import main
 from cartwright.llm.decontamination import drop_contaminated
 from cartwright.llm.jaccard import drop_near_duplicates
 from cartwright.llm.mixing import mix
 from cartwright.llm.pii import mask_personal_data
 from cartwright.llm.quality import drop_low_quality
 from cartwright.llm.queries import SOURCE_WEIGHTS
-from cartwright.llm.rows import store
-from cartwright.llm.tables import read_corpus_table
+from cartwright.llm.tables import corpus_stamp, read_corpus_table
+from cartwright.sources.scratch import temporary_steps
+from cartwright.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, *, store_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, each written as Parquet and read again.
+
+    Every stage becomes a table of its name in ``store_dir``, or else in a new shared folder, and
+    the steps that led to it are removed. A run on a kept ``store_dir`` goes on after the last
+    finished stage, unless the documents or the benchmark have changed. After changing a stage's
+    settings, take a new ``store_dir``.
+    """
+    warehouse = Warehouse(spark, store_dir)
+    made_from = corpus_stamp(spark, sf_dir, "documents", "benchmark")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = warehouse.refresh(name, made_from, partial(stage, spark, docs, sf_dir))
+        made_from += f"; {name}"
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -1,8 +1,13 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.support import corpus_folder, documents, odd_texts, prose
-from tests.support import bag
+from cartwright.sources.scratch import shared_folder
+from tests.llm.support import corpus_folder, document_rows, documents, odd_texts, prose
+from tests.support import Stop, bag
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
@@ -40,3 +45,29 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path)).collect() == []
+
+
+def test_a_run_resumes_follows_its_input_and_leaves_no_steps(
+    spark, tmp_path, warehouse, stop_before, monkeypatch
+):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:4])
+    texts = [prose(n, 30) for n in range(3)]
+    shared = Path(urlparse(shared_folder(spark)).path)
+    earlier_steps = set(shared.glob("*/step-*"))
+
+    def deliver(leaked):
+        corpus_folder(tmp_path, documents=document_rows(enumerate(texts)), benchmark=[(1, leaked)])
+
+    def run():
+        kept = corpus_pipeline.run(spark, str(tmp_path), store_dir=warehouse.root)
+        versions = [warehouse.version(name).number for name, _ in corpus_pipeline.STAGES]
+        return sorted(row.doc_id for row in kept.collect()), versions
+
+    deliver(texts[0])
+    stop_before("personal_data")
+    with pytest.raises(Stop):
+        run()
+    assert run() == ([1, 2], [1, 1])
+    deliver(texts[1])
+    assert run() == ([0, 2], [2, 2])
+    assert set(shared.glob("*/step-*")) == earlier_steps
