@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.operators import network
+from cartwright.operators import grid, network
 from cartwright.operators.baskets import Baskets, frequent_pairs
 from cartwright.operators.components import connected_components
 from cartwright.operators.frames import compare_rows
@@ -214,6 +214,46 @@ def test_two_overlapping_giant_baskets_are_counted_once_for_all_their_common_pro
     assert work.rows_shuffled < 50 * size
 
 
+def random_lines(spark, orders, size, products):
+    product = f"pmod(xxhash64(id), {products}) * 64 AS product_id"
+    lines = spark.range(orders * size)
+    return lines.selectExpr("id AS order_item_id", f"id div {size} AS order_id", product)
+
+
+def test_an_iteration_shuffles_a_few_rows_per_product_however_many_links(
+    spark, as_if_large, configure
+):
+    configure("spark.sql.shuffle.partitions", 32)
+    products = 1000
+    links = ProductNetwork.of(Baskets.of(random_lines(spark, 5000, 8, products)))
+    with recorded_work(spark) as work:
+        assert links.page_rank(2, 0.85).count() == products
+    assert work.rows_shuffled < 2 * 8 * products
+
+
+def test_neighbours_are_counted_without_shuffling_the_pairs_of_hubs(spark, as_if_large):
+    lines = random_lines(spark, 20, 400, 4000)
+    weights = brute_force.pair_weights(row[1:] for row in rows_of(lines))
+    links = ProductNetwork.of(Baskets.of(lines))
+    with recorded_work(spark) as work:
+        counts = dict(rows_of(links.neighbour_counts()))
+    assert counts == {p: len(n) for p, n in weights.items()}
+    assert work.rows_shuffled < 30 * lines.count()
+
+
+def test_a_network_with_a_hot_pair_is_the_same_on_a_finer_grid(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(grid, "STRIPE_NODES", 50)
+    hot_pair = F.expr("if(order_item_id % 4 < 2, order_item_id % 4, product_id)")
+    lines = random_lines(spark, 4000, 4, 200).withColumn("product_id", hot_pair)
+    weights = brute_force.pair_weights(row[1:] for row in rows_of(lines))
+    links = ProductNetwork.of(Baskets.of(lines))
+    assert (links.grid.rows, links.grid.columns) == (5, 5)
+    assert dict(rows_of(links.neighbour_counts())) == {p: len(n) for p, n in weights.items()}
+    scores = dict(rows_of(links.page_rank(2, 0.85)))
+    assert scores == pytest.approx(brute_force.page_rank(weights, 2), rel=1e-12)
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+
+
 def test_scores_are_broadcast_only_within_the_sessions_limit(mixed_baskets, configure):
     links = ProductNetwork.of(mixed_baskets[0])
     scores = links.products.selectExpr("product_id", "1.0D AS score")
