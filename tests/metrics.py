@@ -20,6 +20,7 @@ class Work:
     rows_written: int = 0
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
+    peak_task_memory: int = 0
     fetched_by_stage: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def largest_share(self) -> float:
@@ -33,6 +34,7 @@ class Work:
         self.rows_written += metrics["Output Metrics"]["Records Written"]
         self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        self.peak_task_memory = max(self.peak_task_memory, metrics["Peak Execution Memory"])
         fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
         self.fetched_by_stage[task["Stage ID"]].append(fetched)
 

@@ -2,10 +2,13 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import cartwright
+from cartwright.plans.loads.generate import ShopGenerator
 from cartwright.plans.reports.suite import REPORTS
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PRODUCT
+from tests.metrics import recorded_work
 from tests.support import (
     Stop,
     assert_meets_definition,
@@ -55,6 +58,43 @@ def test_filters_reach_the_scan(spark, sample_dir, configure, job, pushed):
     assert pushed in plan_of(job(spark, sample_dir))
 
 
+@pytest.fixture(scope="module")
+def growing_shops(spark, tmp_path_factory):
+    """A shop and one with six times its orders. In both, one order has a tenth of the lines."""
+    shop, folders = ShopGenerator(spark), []
+    hot_order = F.expr("if(order_item_id % 10 = 0, 1, order_id)")
+    for orders in (20_000, 120_000):
+        folders.append(folder := str(tmp_path_factory.mktemp("growing")))
+        tables = {
+            CUSTOMER: shop.customers(500),
+            PRODUCT: shop.products(500),
+            ORDERS: shop.orders(orders, 500),
+            ORDER_ITEM: shop.order_items(orders, 500).withColumn("order_id", hot_order),
+        }
+        for table, rows in tables.items():
+            rows.coalesce(1).write.parquet(f"{folder}/{table.export_name}.parquet")
+    return folders
+
+
+@pytest.mark.parametrize("job", [cartwright.revenue_cube])
+def test_a_tasks_memory_does_not_grow_with_the_orders(spark, growing_shops, configure, job):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    peaks = []
+    for data_dir in growing_shops:
+        with recorded_work(spark) as work:
+            assert job(spark, data_dir).collect()
+        peaks.append(work.peak_task_memory)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+def test_the_cube_counts_a_hot_order_once_with_all_its_lines(spark, growing_shops):
+    lines = spark.read.parquet(f"{growing_shops[0]}/{ORDER_ITEM.export_name}.parquet")
+    sums = ["count(DISTINCT order_id)", "sum(quantity)", "sum(quantity * unit_price)"]
+    (expected,) = rows_of(lines.selectExpr(*sums))
+    cube = rows_of(cartwright.revenue_cube(spark, growing_shops[0]))
+    assert (None, None, None, *expected) in cube
+
+
 def test_the_suite_resumes_and_reruns_only_what_changed(spark, awkward_dir, warehouse, stop_before):
     job = cartwright.run_report_suite
 
