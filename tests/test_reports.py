@@ -76,7 +76,7 @@ def growing_shops(spark, tmp_path_factory):
     return folders
 
 
-@pytest.mark.parametrize("job", [cartwright.revenue_cube])
+@pytest.mark.parametrize("job", [cartwright.revenue_cube, cartwright.top_cities_all_categories])
 def test_a_tasks_memory_does_not_grow_with_the_orders(spark, growing_shops, configure, job):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
     peaks = []
