@@ -95,6 +95,13 @@ def test_the_cube_counts_a_hot_order_once_with_all_its_lines(spark, growing_shop
     assert (None, None, None, *expected) in cube
 
 
+def test_ranked_cities_keep_all_revenue_of_a_hot_order(spark, growing_shops):
+    lines = spark.read.parquet(f"{growing_shops[0]}/{ORDER_ITEM.export_name}.parquet")
+    cities = cartwright.top_cities_all_categories(spark, growing_shops[0], k=500)
+    expected = rows_of(lines.selectExpr("sum(quantity * unit_price)"))
+    assert rows_of(cities.selectExpr("sum(total_revenue)")) == expected
+
+
 def test_the_suite_resumes_and_reruns_only_what_changed(spark, awkward_dir, warehouse, stop_before):
     job = cartwright.run_report_suite
 
