@@ -21,6 +21,8 @@ class Work:
     rows_shuffled: int = 0
     bytes_shuffled: int = 0
     peak_task_memory: int = 0
+    # Unlike the figure above, this one includes the hash tables of shuffle joins.
+    peak_task_heap: int = 0
     fetched_by_stage: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     def largest_share(self) -> float:
@@ -35,6 +37,7 @@ class Work:
         self.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
         self.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         self.peak_task_memory = max(self.peak_task_memory, metrics["Peak Execution Memory"])
+        self.peak_task_heap = max(self.peak_task_heap, metrics["Peak On Heap Execution Memory"])
         fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
         self.fetched_by_stage[task["Stage ID"]].append(fetched)
 

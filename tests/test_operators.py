@@ -42,6 +42,28 @@ def test_salted_lookup_equals_a_plain_join(facts, dimension, configure, how):
     assert bag(joined) == bag(facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize("how", JOIN_TYPES)
+@pytest.mark.parametrize("kept", ["true", "id % 3 = 1"])
+def test_streamed_lookup_equals_a_plain_join(spark, facts, dimension, configure, kept, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    untidy = dimension.union(frame(spark, "key long, value long", [(7, -7), (13, 0), (None, 1)]))
+    joined = lookup(facts.where(kept), untidy, "key", how, streamed=True)
+    assert "Sort" not in plan_of(joined)
+    assert bag(joined) == bag(facts.where(kept).join(untidy, "key", how))
+
+
+def test_streamed_lookup_holds_no_more_of_a_larger_dimension(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    peaks = []
+    for size in (60_000, 600_000):
+        rows = spark.range(size).selectExpr("string(id) AS key")
+        with recorded_work(spark) as work:
+            assert lookup(rows, rows, "key", streamed=True).count() == size
+        peaks.append(work.peak_task_heap)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 @pytest.mark.parametrize("how", JOIN_TYPES)
 def test_few_facts_filter_a_large_dimension_by_broadcast(spark, dimension, configure, how):
     few = frame(spark, "id long, key long", [(1, 7), (2, 7), (3, 8), (4, None)])

@@ -8,6 +8,7 @@ import cartwright
 from cartwright.plans.loads.generate import ShopGenerator
 from cartwright.plans.reports.suite import REPORTS
 from cartwright.sources.schema import CUSTOMER, ORDER_ITEM, ORDERS, PRODUCT
+from cartwright.sources.warehouse import Warehouse
 from tests.metrics import recorded_work
 from tests.support import (
     Stop,
@@ -87,6 +88,33 @@ def test_a_tasks_memory_does_not_grow_with_the_orders(spark, growing_shops, conf
     assert peaks[1] < 1.5 * peaks[0]
 
 
+@pytest.mark.parametrize("job", [cartwright.revenue_cube, cartwright.top_cities_all_categories])
+def test_a_tasks_memory_does_not_grow_without_broadcasts(spark, growing_shops, configure, job):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 1)
+    # Spark's default, under which adaptive execution never trades a sort for a hash table.
+    configure("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", 0)
+    peaks = []
+    for data_dir in growing_shops:
+        with recorded_work(spark) as work:
+            assert job(spark, data_dir).collect()
+        peaks.append(work.peak_task_heap)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
+@pytest.mark.parametrize(
+    "job", [cartwright.order_facts, cartwright.revenue_cube, cartwright.top_cities_all_categories]
+)
+def test_categories_and_cities_are_joined_without_a_sort(
+    spark, awkward_dir, as_if_large, monkeypatch, job
+):
+    monkeypatch.setattr(Warehouse, "replace", lambda self, name, rows: rows)
+    plan = plan_of(job(spark, awkward_dir))
+    assert "ShuffledHashJoin [product_id" in plan
+    assert "ShuffledHashJoin [customer_id" in plan
+
+
 def test_the_cube_counts_a_hot_order_once_with_all_its_lines(spark, growing_shops):
     lines = spark.read.parquet(f"{growing_shops[0]}/{ORDER_ITEM.export_name}.parquet")
     sums = ["count(DISTINCT order_id)", "sum(quantity)", "sum(quantity * unit_price)"]
